@@ -1,0 +1,141 @@
+"""Optimal assignment with joins alone, for components that fit in no task.
+
+This is the shortest augmenting path method, run for all waiting riders at once. Each phase finds,
+for every driver, the cheapest *chain* of reassignments that would free them. A chain ends at an
+idle driver or, failing that, with some rider losing their ride. Cheapest chains form a forest, so
+chains with different roots share nobody; one waiting rider per root is placed, and the assignment
+stays optimal for the riders placed so far.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from hailgrid.matching.greedy import greedy_across_tasks
+from hailgrid.matching.groups import TaskLimits
+from hailgrid.matching.solve import EDGE
+from hailgrid.workspace import materialize, materialize_counted
+
+# Fractional costs are counted in these parts of a second, so that sums along chains are exact.
+TICKS_PER_SECOND = 2**20
+
+
+def _chain(drops: str, extra: str, moves: str) -> str:
+    """A chain, ordered by: whether it drops a rider, its extra cost, its length, its moves."""
+    return f"named_struct('drops', {drops}, 'extra', {extra}, 'n', size({moves}), 'moves', {moves})"
+
+
+_MOVE = "array(struct(riderid, driverid, cost))"
+_LONGER_MOVES = f"concat({_MOVE}, chain.moves)"
+
+
+def augment_across_tasks(
+    edges: DataFrame, keys: Sequence[str], limits: TaskLimits, tolerance: float = 0.0
+) -> DataFrame:
+    given = edges
+    if not isinstance(edges.schema["cost"].dataType, IntegralType):
+        edges = edges.withColumn("cost", F.rint(F.col("cost") * TICKS_PER_SECOND))
+    edges = materialize(edges.selectExpr(*keys, "riderid", "driverid", "bigint(cost) AS cost"))
+
+    rider = [*keys, "riderid"]
+    matched = edges.limit(0)
+    waiting, n_waiting = materialize_counted(edges.select(*rider).distinct())
+    while n_waiting:
+        offers = _best_offers(edges, waiting, _cheapest_chains(edges, matched, keys), keys)
+        if tolerance:
+            completed, finished = _finish_early(edges, matched, offers, keys, limits, tolerance)
+            matched = matched.unionByName(completed)
+            offers = offers.join(finished, list(keys), "left_anti")
+
+        winners = materialize(
+            offers.groupBy(*keys, F.expr("element_at(moves, -1).driverid AS root"))
+            .agg(F.min(F.struct("value", "riderid", "moves")).alias("offer"))
+            .select(*keys, "offer.riderid", "offer.moves")
+        )
+        moves = winners.select(*keys, F.inline("moves"))
+        unmoved = matched.join(moves, [*keys, "driverid"], "left_anti")
+        matched = materialize(unmoved.unionByName(moves))
+        waiting, n_waiting = materialize_counted(
+            offers.select(*rider).join(winners, rider, "left_anti")
+        )
+    return given.join(matched.drop("cost"), [*rider, "driverid"], "left_semi")
+
+
+def _cheapest_chains(edges: DataFrame, matched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`(<keys>, driverid, chain)` for every driver, by Bellman-Ford from the chains' ends."""
+    driver = [*keys, "driverid"]
+    holds = matched.selectExpr(*keys, "riderid", "driverid AS held", "cost AS held_cost")
+    switches = materialize(edges.join(holds, [*keys, "riderid"]).where("driverid != held"))
+
+    # An idle driver is free as they are; a taken one is freed by dropping their rider.
+    no_moves = _chain("riderid IS NOT NULL", "coalesce(-cost, 0)", f"slice({_MOVE}, 1, 0)")
+    chains, n_fresh = materialize_counted(
+        edges.select(*driver)
+        .distinct()
+        .join(matched, driver, "left")
+        .selectExpr(*driver, f"{no_moves} AS chain", "true AS fresh")
+    )
+    longer = _chain("chain.drops", "chain.extra + cost - held_cost", _LONGER_MOVES)
+    while n_fresh:
+        extended = switches.join(chains.where("fresh"), driver).selectExpr(
+            *keys, "held AS driverid", f"{longer} AS chain", "true AS fresh"
+        )
+        chains, n_fresh = materialize_counted(
+            extended.unionByName(chains.withColumn("fresh", F.lit(False)))
+            .groupBy(*driver)
+            .agg(F.min(F.struct("chain", "fresh")).alias("best"))
+            .select(*driver, "best.*"),
+            where=F.col("fresh"),
+        )
+    return chains.drop("fresh")
+
+
+def _best_offers(
+    edges: DataFrame, waiting: DataFrame, chains: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Each waiting rider's cheapest way in: whether it `drops` a rider, its `value`, its `moves`.
+
+    Chains only get dearer, so a rider who could only displace a cheaper one is left out for good.
+    Equal offers are told apart by lot, which spreads riders with equal costs over the roots.
+    """
+    offer = f"""struct(chain.drops, cost + chain.extra AS value,
+                       xxhash64(riderid, driverid) AS lot, {_LONGER_MOVES} AS moves)"""
+    return materialize(
+        edges.join(waiting, [*keys, "riderid"], "left_semi")
+        .join(chains, [*keys, "driverid"])
+        .where("NOT chain.drops OR cost + chain.extra < 0")
+        .groupBy(*keys, "riderid")
+        .agg(F.expr(f"min({offer}) AS offer"))
+        .select(*keys, "riderid", "offer.drops", "offer.value", "offer.moves")
+    )
+
+
+def _finish_early(
+    edges: DataFrame,
+    matched: DataFrame,
+    offers: DataFrame,
+    keys: Sequence[str],
+    limits: TaskLimits,
+    tolerance: float,
+) -> tuple[DataFrame, DataFrame]:
+    """Greedy pairs for the waiting riders where that is provably good enough, and those problems.
+
+    No assignment beats the one in which every waiting rider gets their best offer at once. If the
+    greedy pairs reach its size and come within the tolerance of its cost, the search can stop.
+    """
+    idle = edges.join(offers, [*keys, "riderid"], "left_semi").join(
+        matched, [*keys, "driverid"], "left_anti"
+    )
+    pairs = materialize(greedy_across_tasks(idle, keys, limits.task_edges))
+    ledger = (
+        matched.selectExpr(*keys, "0 AS missing", "cost AS bound", "cost AS paid")
+        .union(offers.selectExpr(*keys, "int(NOT drops)", "value", "0"))
+        .union(pairs.selectExpr(*keys, "-1", "0", "cost"))
+    )
+    good_enough = (F.sum("missing") == 0) & (F.sum("paid") <= (1 + tolerance) * F.sum("bound"))
+    finished = materialize(
+        ledger.groupBy(*keys).agg(good_enough.alias("done")).where("done").select(*keys)
+    )
+    return pairs.join(finished, list(keys), "left_semi").select(*keys, *EDGE), finished

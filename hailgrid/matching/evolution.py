@@ -1,0 +1,148 @@
+"""Evolutionary search for a good assignment, with one population per problem."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from hailgrid.functions.randomness import DEFAULT_SEED
+from hailgrid.matching.greedy import greedy_in_task
+from hailgrid.matching.groups import TaskLimits
+from hailgrid.matching.min_cost import match_min_cost
+from hailgrid.matching.solve import dense_ids, solve_by_size
+
+# A task holds a whole population, so it takes far fewer edges than for the other methods.
+POPULATION_LIMITS = TaskLimits(problem_edges=500, task_edges=5_000)
+
+_MAX_DISPLACEMENTS = 6
+
+
+@dataclass(frozen=True)
+class Evolution:
+    """The settings of the search."""
+
+    population: int = 1000
+    generations: int = 50
+    crossover_rate: float = 0.9
+    mutation_rate: float = 0.1
+    seed: int = DEFAULT_SEED
+
+    def in_task(self, riders: np.ndarray, drivers: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        random = np.random.default_rng(self.seed)
+        plans = _Population(riders, drivers, costs, self.population, random)
+        for _ in range(self.generations):
+            if plans.cost.min() <= plans.lower_bound:
+                break
+            # Plans compete in random pairs; the loser is replaced by a child of the winner.
+            one, other = random.permutation(self.population // 2 * 2).reshape(2, -1)
+            one_wins = plans.cost[one] <= plans.cost[other]
+            winners, children = np.where(one_wins, one, other), np.where(one_wins, other, one)
+            plans.copy(winners, children)
+            crossed = children[random.random(len(children)) < self.crossover_rate]
+            plans.cross(crossed, random.choice(winners, len(crossed)))
+            plans.mutate(children[random.random(len(children)) < self.mutation_rate])
+        return plans.fittest_edges()
+
+
+def match_evolved(
+    edges: DataFrame,
+    keys: Sequence[str],
+    search: Evolution = Evolution(),
+    limits: TaskLimits = POPULATION_LIMITS,
+) -> DataFrame:
+    """Each problem's fittest plan: most riders served, then least cost.
+
+    The plan is never worse than the greedy one. A component whose population would not fit in a
+    task gets the optimal plan, which is what the search aims at.
+    """
+
+    def exactly(large: DataFrame, _parts: list[str]) -> DataFrame:
+        return match_min_cost(large, keys)
+
+    return solve_by_size(edges, keys, search.in_task, exactly, limits)
+
+
+class _Population:
+    """Valid plans as rows of a matrix: for each rider, which of their options they take.
+
+    A rider's options are their edges from cheap to dear, padded with "no driver" at a penalty.
+    """
+
+    def __init__(
+        self,
+        riders: np.ndarray,
+        drivers: np.ndarray,
+        costs: np.ndarray,
+        size: int,
+        random: np.random.Generator,
+    ):
+        (riders, n_riders), (drivers, self.nobody) = dense_ids(riders), dense_ids(drivers)
+        self.random = random
+        self.n_options = np.bincount(riders)
+        order = np.lexsort((drivers, costs, riders))
+        place = np.argsort(order) - (np.cumsum(self.n_options) - self.n_options)[riders]
+
+        shape = (n_riders, self.n_options.max() + 1)
+        penalty = float(np.abs(costs).max()) * n_riders + 1
+        self.option_edge, self.option_driver = np.full(shape, -1), np.full(shape, self.nobody)
+        self.option_cost = np.full(shape, penalty)
+        self.option_edge[riders, place] = np.arange(len(costs))
+        self.option_driver[riders, place] = drivers
+        self.option_cost[riders, place] = costs
+        cheapest = np.sort(self.option_cost[:, 0])[: self.nobody]
+        self.lower_bound = cheapest.sum() + penalty * (n_riders - len(cheapest))
+
+        self.choice = np.full((size, n_riders), shape[1] - 1, dtype=np.int32)
+        self.holder = np.full((size, self.nobody + 1), -1, dtype=np.int32)
+        self.cost = np.full(size, penalty * n_riders)
+        # The first plan is the greedy one; in the others, riders choose in a random order.
+        for edge in greedy_in_task(riders, drivers, costs)[:, None]:
+            self._take(np.array([0]), riders[edge], place[edge])
+        others = np.arange(1, size)
+        for turn in random.permuted(np.tile(np.arange(n_riders), (size - 1, 1)), axis=1).T:
+            self._take(others, turn, self._cheapest_free(others, turn))
+
+    def copy(self, sources: np.ndarray, targets: np.ndarray) -> None:
+        for table in (self.choice, self.holder, self.cost):
+            table[targets] = table[sources]
+
+    def cross(self, plans: np.ndarray, donors: np.ndarray) -> None:
+        """Adopt one differing choice from a donor, then its choice for whoever that displaces."""
+        differs = self.choice[plans] != self.choice[donors]
+        riders = (differs * self.random.random(differs.shape[1])).argmax(axis=1)
+        while len(plans):
+            riders = self._take(plans, riders, self.choice[donors, riders])
+            plans, donors, riders = (part[riders >= 0] for part in (plans, donors, riders))
+
+    def mutate(self, plans: np.ndarray) -> None:
+        """Move a rider to a random driver. The displaced take a free one, or displace in turn."""
+        riders = self.random.integers(len(self.n_options), size=len(plans))
+        options = self.random.integers(self.n_options[riders])
+        for remaining in range(_MAX_DISPLACEMENTS, -1, -1):
+            riders = self._take(plans, riders, options)
+            plans, riders = plans[riders >= 0], riders[riders >= 0]
+            if len(plans) == 0:
+                return
+            options = self._cheapest_free(plans, riders)
+            if remaining > 1:
+                options = np.minimum(options, self.random.integers(self.n_options[riders]))
+
+    def fittest_edges(self) -> np.ndarray:
+        edges = self.option_edge[np.arange(len(self.n_options)), self.choice[self.cost.argmin()]]
+        return edges[edges >= 0]
+
+    def _cheapest_free(self, plans: np.ndarray, riders: np.ndarray) -> np.ndarray:
+        return (self.holder[plans[:, None], self.option_driver[riders]] < 0).argmax(axis=1)
+
+    def _take(self, plans: np.ndarray, riders: np.ndarray, options: np.ndarray) -> np.ndarray:
+        """In each plan, give one rider an option. Returns who must now choose again, or -1."""
+        before = self.choice[plans, riders]
+        vacated, taken = self.option_driver[riders, before], self.option_driver[riders, options]
+        still_held = self.holder[plans, vacated] == riders
+        self.holder[plans[still_held], vacated[still_held]] = -1
+        displaced = self.holder[plans, taken]
+        self.holder[plans, taken] = np.where(taken == self.nobody, -1, riders)
+        self.choice[plans, riders] = options
+        self.cost[plans] += self.option_cost[riders, options] - self.option_cost[riders, before]
+        return displaced
