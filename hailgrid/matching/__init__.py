@@ -3,5 +3,5 @@
 Every method takes *edges*, `(<keys>, riderid, driverid, cost)` with one row per pair, where the
 key columns name independent problems, and returns the chosen edges. Work is divided by size: a
 small problem is solved inside one task, a large one is first split into connected components, and
-a component that is still too large is solved with joins across the cluster.
+a component that is still too large is solved in passes over the whole cluster.
 """

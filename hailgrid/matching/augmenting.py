@@ -1,4 +1,4 @@
-"""Optimal assignment with joins alone, for components that fit in no task.
+"""Optimal assignment with joins alone, for components whose very riders fit in no task.
 
 This is the shortest augmenting path method, run for all waiting riders at once. Each phase finds,
 for every driver, the cheapest *chain* of reassignments that would free them. A chain ends at an
@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 
 from hailgrid.matching.greedy import greedy_across_tasks
 from hailgrid.matching.groups import TaskLimits
-from hailgrid.matching.solve import EDGE
+from hailgrid.matching.solve import EDGE, of_problems
 from hailgrid.workspace import materialize, materialize_counted
 
 # Fractional costs are counted in these parts of a second, so that sums along chains are exact.
@@ -37,12 +37,14 @@ def augment_across_tasks(
     given = edges
     if not isinstance(edges.schema["cost"].dataType, IntegralType):
         edges = edges.withColumn("cost", F.rint(F.col("cost") * TICKS_PER_SECOND))
-    edges = materialize(edges.selectExpr(*keys, "riderid", "driverid", "bigint(cost) AS cost"))
+    stored = materialize(edges.selectExpr(*keys, "riderid", "driverid", "bigint(cost) AS cost"))
 
     rider = [*keys, "riderid"]
-    matched = edges.limit(0)
-    waiting, n_waiting = materialize_counted(edges.select(*rider).distinct())
+    matched = stored.limit(0)
+    waiting, n_waiting = materialize_counted(stored.select(*rider).distinct())
     while n_waiting:
+        # Finished problems must drop out: one that stopped early has no cheapest chains.
+        edges = of_problems(stored, waiting, keys)
         offers = _best_offers(edges, waiting, _cheapest_chains(edges, matched, keys), keys)
         if tolerance:
             completed, finished = _finish_early(edges, matched, offers, keys, limits, tolerance)

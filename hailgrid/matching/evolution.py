@@ -30,7 +30,10 @@ class Evolution:
 
     def in_task(self, riders: np.ndarray, drivers: np.ndarray, costs: np.ndarray) -> np.ndarray:
         random = np.random.default_rng(self.seed)
-        plans = _Population(riders, drivers, costs, self.population, random)
+        greedy = greedy_in_task(riders, drivers, costs)
+        # Where drivers are scarce the roles are exchanged, so that those who choose all can.
+        choosers, options = sorted((riders, drivers), key=lambda side: len(np.unique(side)))
+        plans = _Population(choosers, options, costs, greedy, self.population, random)
         for _ in range(self.generations):
             if plans.cost.min() <= plans.lower_bound:
                 break
@@ -74,6 +77,7 @@ class _Population:
         riders: np.ndarray,
         drivers: np.ndarray,
         costs: np.ndarray,
+        first_plan: np.ndarray,
         size: int,
         random: np.random.Generator,
     ):
@@ -96,8 +100,8 @@ class _Population:
         self.choice = np.full((size, n_riders), shape[1] - 1, dtype=np.int32)
         self.holder = np.full((size, self.nobody + 1), -1, dtype=np.int32)
         self.cost = np.full(size, penalty * n_riders)
-        # The first plan is the greedy one; in the others, riders choose in a random order.
-        for edge in greedy_in_task(riders, drivers, costs)[:, None]:
+        # In every plan but the first, riders choose in a random order.
+        for edge in first_plan[:, None]:
             self._take(np.array([0]), riders[edge], place[edge])
         others = np.arange(1, size)
         for turn in random.permuted(np.tile(np.arange(n_riders), (size - 1, 1)), axis=1).T:

@@ -18,8 +18,10 @@ class TaskLimits:
 
     # A problem with more edges is split into its components, to spread the work.
     problem_edges: int = 100_000
-    # A component with more edges does not go to one task at all (about 100 bytes per edge).
-    task_edges: int = 4_000_000
+    # A component with more edges does not go to one task at all (about 150 bytes per edge).
+    task_edges: int = 2_000_000
+    # Of such a component, a pass of optimal matching hands over twice this many edges per rider.
+    edges_per_pass: int = 8
 
 
 def split_by_size(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from hailgrid.matching.components import rider_components
 from hailgrid.matching.groups import TaskLimits, apply_per_group, split_by_size
+from hailgrid.workspace import materialize
 
 EDGE = ("riderid", "driverid", "cost")
 
@@ -53,6 +54,14 @@ def solve_in_tasks(
     return apply_per_group(edges, keys, choose, edges.select(*kept).schema)
 
 
+def of_problems(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the problems that occur in `wanted`.
+
+    The keys are stored first: seeing how few they are, Spark filters without shuffling the rows.
+    """
+    return rows.join(materialize(wanted.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def untouched_by(edges: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The edges whose rider and driver are both still free."""
     for end in ("riderid", "driverid"):
