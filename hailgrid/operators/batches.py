@@ -13,7 +13,7 @@ from hailgrid.operators.events import usable
 from hailgrid.operators.fleet import PING, STATUS
 from hailgrid.operators.ordering import number_rows
 from hailgrid.operators.zone_index import ZoneIndex
-from hailgrid.workspace import materialize, materialize_measured, side_by_side
+from hailgrid.workspace import materialize, materialize_measured, shuffle_width, side_by_side
 
 BATCH = ("batch_time", "city")
 
@@ -59,6 +59,7 @@ def drivers_per_batch(
         .where(f"since <= {calendar.last}")
         .groupBy("driverid", "since")
         .agg(F.max("status").alias("status"), F.max("ping").alias("ping"))
+        .repartition(shuffle_width(pings), "driverid")
     )
 
     in_order = Window.partitionBy("driverid").orderBy("since")

@@ -21,7 +21,8 @@ class Candidates:
     """The pairing problems of many batches.
 
     `riders` and `drivers` are as made by `riders_per_batch` and `drivers_per_batch`. They are
-    read more than once, so pass stored tables.
+    read more than once, so pass stored tables. `zones` counts both for each batch and zone, and
+    `most_pairs` is the size of the largest batch.
     """
 
     def __init__(
@@ -33,7 +34,7 @@ class Candidates:
     ):
         self.riders, self.drivers, self.rules = riders, drivers, rules
         batch = Window.partitionBy(*BATCH)
-        self._zones, measured = materialize_measured(
+        self.zones, measured = materialize_measured(
             zone_counts(riders, drivers).select(
                 *BATCH,
                 "movement_id",
@@ -41,18 +42,21 @@ class Candidates:
                 F.col("n_riders").alias("zone_riders"),
                 F.col("n_drivers").alias("zone_drivers"),
                 F.sum("n_riders").over(batch).alias("n_riders"),
+                (F.sum("n_riders").over(batch) * F.sum("n_drivers").over(batch)).alias("n_pairs"),
                 F.count("*").over(batch).alias("n_zones"),
             ),
             hours=F.collect_set("hod"),
+            most_pairs=F.max("n_pairs"),
         )
+        self.most_pairs: int = measured["most_pairs"] or 0
         self._history = estimates.history(travel_times, list(measured["hours"]))
 
     def lanes(self) -> DataFrame:
         """Each lane with its estimate, its drivers' `candidate_rank` and `shortlisted` flag."""
-        destinations = self._zones.where("zone_riders > 0").selectExpr(
-            *BATCH, "hod", "n_riders", "n_zones", "movement_id AS destid", "zone_riders"
+        destinations = self.zones.where("zone_riders > 0").selectExpr(
+            *BATCH, "hod", "n_riders", "n_pairs", "n_zones", "movement_id AS destid", "zone_riders"
         )
-        sources = self._zones.where("zone_drivers > 0").selectExpr(
+        sources = self.zones.where("zone_drivers > 0").selectExpr(
             *BATCH, "n_zones", "movement_id AS sourceid", "zone_drivers"
         )
         lanes = tiled_join(
@@ -82,7 +86,7 @@ class Candidates:
     def pairs(self, lanes: DataFrame | None = None) -> DataFrame:
         """Expand lanes, by default all, to their rider-driver pairs with both positions."""
         zone = [*BATCH, "movement_id"]
-        riders = self.riders.join(self._zones, zone).selectExpr(
+        riders = self.riders.join(self.zones, zone).selectExpr(
             *BATCH,
             "movement_id AS destid",
             "zone_riders",
@@ -91,7 +95,7 @@ class Candidates:
             "lat AS pickup_lat",
             "lon AS pickup_lon",
         )
-        drivers = self.drivers.join(self._zones, zone).selectExpr(
+        drivers = self.drivers.join(self.zones, zone).selectExpr(
             *BATCH,
             "movement_id AS sourceid",
             "zone_drivers",

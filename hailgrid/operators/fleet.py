@@ -12,7 +12,13 @@ from hailgrid.functions.columns import all_present
 from hailgrid.functions.randomness import DEFAULT_SEED, random_position
 from hailgrid.functions.times import add_seconds, floor_time, seconds_between
 from hailgrid.operators.events import usable
-from hailgrid.operators.ordering import join_latest_before, number_runs, number_table
+from hailgrid.operators.ordering import (
+    SLICE,
+    in_slices,
+    join_latest_before,
+    number_runs,
+    number_table,
+)
 from hailgrid.operators.zone_index import ZoneIndex
 
 STATUS = ("requesttime", "active")
@@ -134,12 +140,12 @@ def sessions(statuses: DataFrame) -> DataFrame:
 def zone_visits(pings: DataFrame, index: ZoneIndex) -> DataFrame:
     """Each driver's runs of consecutive pings in one zone, or outside all zones."""
     track = (
-        usable(pings)
-        .groupBy("driverid", "pingtime")
+        in_slices(usable(pings), ["driverid"], ["pingtime"])
+        .groupBy("driverid", "pingtime", SLICE)
         .agg(F.max(F.struct("lat", "lon")).alias("position"))
-        .select("driverid", "pingtime", "position.*")
+        .select("driverid", "pingtime", SLICE, "position.*")
     )
-    located = index.with_zone(track).select("driverid", "pingtime", "movement_id")
+    located = index.with_zone(track, city=None).drop("lat", "lon")
     return (
         number_runs(located, ["driverid"], "pingtime", "movement_id", "visit_no")
         .groupBy("driverid", "visit_no", "movement_id")

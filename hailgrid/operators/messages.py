@@ -63,7 +63,8 @@ def decode(messages: DataFrame) -> DataFrame:
     """Add `valid` and the fields of both kinds of event, null unless the message is a valid one.
 
     Valid means one complete UTF-8 JSON object with every key of its topic, each of the right JSON
-    type, a real time and coordinates in range. Messages of other topics never are.
+    type, a real time and coordinates in range. Messages of other topics never are. Only invalid
+    messages keep their `payload`.
     """
     request, status = (
         F.when(F.col("topic") == topic, parse_json_object("_text", PAYLOAD_FIELDS[topic]))
@@ -92,6 +93,7 @@ def decode(messages: DataFrame) -> DataFrame:
             "valid",
             *(F.expr(f"IF(valid, {value}, NULL) AS {name}") for name, value in fields.items()),
         )
+        .withColumn("payload", F.expr("IF(valid, NULL, payload)"))
     )
 
 

@@ -13,9 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hailgrid.workspace import materialize, materialize_counted
+from hailgrid.workspace import materialize, materialize_counted, shuffle_width
 
-_SLICE = "_slice"
+SLICE = "_slice"
+
+
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with their `SLICE`, which the operators here use in place of cutting their own.
+
+    Cutting reads its input twice, once for a sample, so do it before any costly work on the rows.
+    """
+    if SLICE in rows.columns:
+        return rows
+    ranges = rows.repartitionByRange(shuffle_width(rows), *keys, *order)
+    return ranges.withColumn(SLICE, F.spark_partition_id())
 
 
 def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -24,13 +35,13 @@ def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Data
     sliced, n_rows = materialize_counted(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
+    sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
     shifts = sizes.select(
-        _SLICE, (F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_last")).alias("_shift")
+        SLICE, (F.sum("_size").over(Window.orderBy(SLICE)) - F.col("_last")).alias("_shift")
     )
-    numbered = sliced.join(F.broadcast(shifts), _SLICE)
+    numbered = sliced.join(F.broadcast(shifts), SLICE)
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name)), n_rows
 
 
@@ -57,16 +68,16 @@ def number_rows(
     total: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in `order`; `total` names a column for the group's size."""
-    sliced = _slice(rows, keys, order)
-    sizes = sliced.groupBy(_SLICE, *keys).agg(F.count("*").alias("_size"))
+    sliced = _stored_slices(rows, keys, order)
+    sizes = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_size"))
     corrections = sizes.select(
-        _SLICE,
+        SLICE,
         *keys,
         F.sum("_size").over(_earlier_slices(keys)).alias("_before"),
         (F.sum("_size").over(Window.partitionBy(*keys)) - F.col("_size")).alias("_elsewhere"),
     ).where(F.col("_elsewhere") > 0)
 
-    piece = Window.partitionBy(_SLICE, *keys)
+    piece = Window.partitionBy(SLICE, *keys)
     added = [(F.row_number().over(piece.orderBy(*order)) + F.zeroifnull("_before")).alias(name)]
     if total:
         added.append((F.count("*").over(piece) + F.zeroifnull("_elsewhere")).alias(total))
@@ -80,25 +91,25 @@ def number_runs(
 
     `order` must be unique within a group.
     """
-    piece = Window.partitionBy(_SLICE, *keys).orderBy(order)
+    piece = Window.partitionBy(SLICE, *keys).orderBy(order)
     starts_run = (F.row_number().over(piece) == 1) | ~F.lag(value).over(piece).eqNullSafe(
         F.col(value)
     )
     sliced = materialize(
-        _with_slice(rows, keys, [order])
+        in_slices(rows, keys, [order])
         .withColumn("_starts", starts_run.cast("bigint"))
         .withColumn(name, F.sum("_starts").over(_so_far(piece)))
     )
-    ends = sliced.groupBy(_SLICE, *keys).agg(
+    ends = sliced.groupBy(SLICE, *keys).agg(
         F.min_by(value, order).alias("_first"),
         F.max_by(value, order).alias("_last"),
         F.max(name).alias("_runs"),
     )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
     continues = F.lag("_last").over(slices).eqNullSafe(F.col("_first"))
     corrections = (
         ends.withColumn("_step", F.lag("_runs").over(slices) - continues.cast("bigint"))
-        .select(_SLICE, *keys, F.sum("_step").over(_so_far(slices)).alias("_before"))
+        .select(SLICE, *keys, F.sum("_step").over(_so_far(slices)).alias("_before"))
         .where(F.col("_before").isNotNull())
     )
     run_no = F.col(name) + F.zeroifnull("_before")
@@ -109,19 +120,19 @@ def carry_forward(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Replace each null in the `values` columns by the group's latest earlier value."""
-    sliced = _slice(rows, keys, order)
-    ends = sliced.groupBy(_SLICE, *keys).agg(
+    sliced = _stored_slices(rows, keys, order)
+    ends = sliced.groupBy(SLICE, *keys).agg(
         *(F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(v) for v in values)
     )
     earlier = _earlier_slices(keys)
     corrections = ends.select(
-        _SLICE,
+        SLICE,
         *keys,
         F.count("*").over(earlier).alias("_earlier"),
         *(F.last(v, ignorenulls=True).over(earlier).alias(f"_carried_{v}") for v in values),
     ).where(F.col("_earlier") > 0)
 
-    so_far = _so_far(Window.partitionBy(_SLICE, *keys).orderBy(*order))
+    so_far = _so_far(Window.partitionBy(SLICE, *keys).orderBy(*order))
     filled = {
         v: F.coalesce(F.last(v, ignorenulls=True).over(so_far), f"_carried_{v}") for v in values
     }
@@ -147,21 +158,17 @@ def join_latest_before(
     return filled.where(~F.col("_is_history")).select(*rows.columns, *values)
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _stored_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Slice borders come from a sample, so the slices are stored before they are read twice."""
-    return materialize(_with_slice(rows, keys, order))
+    return materialize(in_slices(rows, keys, order))
 
 
 def _corrected(sliced: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sliced.join(F.broadcast(corrections), [_SLICE, *keys], "left")
+    return sliced.join(F.broadcast(corrections), [SLICE, *keys], "left")
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -1,6 +1,7 @@
 """The spatial join of points to zones, as an equi-join on grid cells."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +50,11 @@ class ZoneIndex:
         broadcast_bytes: int = BROADCAST_BYTES,
     ) -> "ZoneIndex":
         """Index `(movement_id, city, geometry)` rows, the geometry being WKT."""
-        entry = F.struct("movement_id", "city", "edges")
+        entry = F.struct(F.struct("movement_id", "city").alias("zone"), "edges")
         cells, measured = materialize_measured(
             _cut_into_cells(zones, finest_cell)
             .groupBy("cell_size", "cell_x", "cell_y")
-            .agg(F.collect_list(entry).alias("entries")),
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries")),
             cell_sizes=F.collect_set("cell_size"),
             n_entries=F.sum(F.size("entries")),
             n_edges=F.sum(F.size(F.flatten("entries.edges"))),
@@ -72,12 +73,10 @@ class ZoneIndex:
         city: str | None = "city",
     ) -> DataFrame:
         """Add the lowest id among the zones that cover each point, and its city; else nulls."""
-        probed, covering = self._probe(points, lat, lon)
-        added = [F.col("_zone.movement_id").alias(zone)]
-        if city:
-            added.append(F.col("_zone.city").alias(city))
-        located = probed.select(*points.columns, computed_once(F.array_min(covering)).alias("_zone"))
-        return located.select(*points.columns, *added)
+        lowest = computed_once(_lowest_zone(lat, lon, *self._lists))
+        located = self._probe(points, lat, lon).select(*points.columns, lowest.alias("_zone"))
+        added = {zone: F.col("_zone.movement_id")} | ({city: F.col("_zone.city")} if city else {})
+        return located.withColumns(added).drop("_zone")
 
     def inside_zones(self, points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
         """Like `with_zone`, leaving out the points that no zone covers."""
@@ -85,14 +84,17 @@ class ZoneIndex:
 
     def with_every_zone(self, points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
         """One row per point and covering zone, so a point on a shared border gives several."""
-        probed, covering = self._probe(points, lat, lon)
-        return probed.select(*points.columns, F.inline(F.array_distinct(covering)))
+        zones = F.inline(_covering_zones(lat, lon, *self._lists))
+        return self._probe(points, lat, lon).select(*points.columns, zones)
 
-    def _probe(self, points: DataFrame, lat: str, lon: str) -> tuple[DataFrame, Column]:
-        """Join the points to their cells; also return the array of zones that cover each."""
+    @property
+    def _lists(self) -> list[str]:
+        return [f"_entries{level}" for level in range(len(self.cell_sizes))]
+
+    def _probe(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
+        """Add the `_lists` columns: the entries of each point's cell on each grid."""
         columns = points.columns
-        found = [f"_entries{level}" for level in range(len(self.cell_sizes))]
-        for name, size in zip(found, self.cell_sizes):
+        for name, size in zip(self._lists, self.cell_sizes):
             grid = (
                 self.cells.where(F.col("cell_size") == size)
                 .selectExpr("cell_x AS _x", "cell_y AS _y", f"entries AS {name}")
@@ -104,7 +106,7 @@ class ZoneIndex:
                 points = salted_join(placed, grid, ["_x", "_y"], spread_by=columns, how="left")
             else:
                 points = placed.join(grid, ["_x", "_y"], "left")
-        return points, _covering_zones(lat, lon, *found)
+        return points
 
 
 @memoized
@@ -112,13 +114,25 @@ def _cell(coordinate: str, size: float) -> Column:
     return F.when(~F.isnan(coordinate), F.floor(F.col(coordinate) / size))
 
 
+def _covers(entry: Column, lat: str, lon: str) -> Column:
+    return (F.size(entry.edges) == 0) | geometry.edges_cover(entry.edges, lon, lat)
+
+
+@memoized
+def _lowest_zone(lat: str, lon: str, *entry_lists: str) -> Column:
+    """Entries are sorted by zone, so those after the first that covers the point go untested."""
+    nothing = F.lit(None).cast("STRUCT<movement_id BIGINT, city STRING>")
+
+    def first_covering(found: Column, entry: Column) -> Column:
+        return F.coalesce(found, F.when(_covers(entry, lat, lon), entry.zone))
+
+    return reduce(F.least, (F.aggregate(name, nothing, first_covering) for name in entry_lists))
+
+
 @memoized
 def _covering_zones(lat: str, lon: str, *entry_lists: str) -> Column:
-    entries = F.concat(*(F.coalesce(name, F.array()) for name in entry_lists))
-    covering = F.filter(
-        entries, lambda e: (F.size(e.edges) == 0) | geometry.edges_cover(e.edges, lon, lat)
-    )
-    return F.transform(covering, lambda e: e.dropFields("edges"))
+    entries = reduce(F.concat, (F.coalesce(name, F.array()) for name in entry_lists))
+    return F.array_distinct(F.filter(entries, lambda entry: _covers(entry, lat, lon)).zone)
 
 
 def _cut_into_cells(zones: DataFrame, finest_cell: float) -> DataFrame:
@@ -127,7 +141,7 @@ def _cut_into_cells(zones: DataFrame, finest_cell: float) -> DataFrame:
         zones.repartition(shuffle_width(zones), "movement_id")
         .withColumn("rings", F.explode(geometry.shape_from_wkt("geometry")))
         .select(
-            "movement_id",
+            F.col("movement_id").cast("bigint"),
             "city",
             geometry.bounding_box(F.col("rings")[0]).alias("box"),
             geometry.ring_edges("rings").alias("edges"),
@@ -149,7 +163,8 @@ def _cut_into_cells(zones: DataFrame, finest_cell: float) -> DataFrame:
     )
     # A cell that no edge enters is wholly inside or wholly outside, like its centre.
     on_border = F.expr(f"exists(edges, e -> NOT {_EAST_OF_CELL})")
-    return cells.where(on_border | geometry.edges_cover("edges", "centre_x", "centre_y")).withColumn(
+    inside = geometry.edges_cover("edges", "centre_x", "centre_y")
+    return cells.where(on_border | inside).withColumn(
         "edges", F.when(on_border, F.col("edges")).otherwise(F.array())
     )
 

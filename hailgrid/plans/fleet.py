@@ -40,7 +40,7 @@ def impute_driver_positions(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.impute_positions(
         fleet.active_drivers(tables["driver_status"]),
         fleet.last_positions(tables["driver_pings"]),
-        activity.cell_centres(tables["traversals"]),
+        activity.cell_centres(tables.spread("traversals")),
     )
 
 
@@ -58,7 +58,7 @@ def merge_driver_status(spark: SparkSession, folder: str) -> DataFrame:
     pool = StatusTable(spark, scratch_path(spark, "status"))
     pool.merge(tables["driver_status"])
     before = pool.read()
-    pool.merge_messages(0, tables["topic_messages"])
+    pool.merge_messages(0, tables.spread("topic_messages"))
     return pool.changes_since(before)
 
 

@@ -22,7 +22,7 @@ def locate_riders(spark: SparkSession, folder: str) -> DataFrame:
 def locate_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable ping with each zone that covers it, borders included."""
     tables = Inputs(spark, folder)
-    return tables.index.with_every_zone(usable(tables["driver_pings"])).drop("city")
+    return tables.index.with_every_zone(usable(tables.spread("driver_pings"))).drop("city")
 
 
 def zone_geometry_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,25 +56,25 @@ def rezoning_impact(spark: SparkSession, folder: str) -> DataFrame:
 def zone_traversal_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Cell activity rolled up to zones, for each kind of day."""
     tables = Inputs(spark, folder)
-    return activity.zone_activity(activity.cell_centres(tables["traversals"]), tables.index)
+    return activity.zone_activity(activity.cell_centres(tables.spread("traversals")), tables.index)
 
 
 def zone_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """Historical demand by zone and hour of day."""
     tables = Inputs(spark, folder)
-    return activity.hourly_pickups(tables["taxi_trips"], tables.index)
+    return activity.hourly_pickups(tables.spread("taxi_trips"), tables.index)
 
 
 def approx_zone_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different drivers passed through each zone in each hour."""
     tables = Inputs(spark, folder)
-    return sketches.distinct_drivers(tables["driver_pings"], tables.index)
+    return sketches.distinct_drivers(tables.spread("driver_pings"), tables.index)
 
 
 def approx_route_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """About the median, 90th and 99th percentile of the quoted pickup times in each zone."""
     tables = Inputs(spark, folder)
-    return sketches.route_time_quantiles(tables["route_quotes"], tables.index)
+    return sketches.route_time_quantiles(tables.spread("route_quotes"), tables.index)
 
 
 def approx_busiest_pickup_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hailgrid.operators.candidates import Candidates
 from hailgrid.operators.proposals import executed_rides
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.sources.tables import read_table, stream_table
+from hailgrid.workspace import on_all_cores
 
 EVENT_LOGS = ("rider_requests", "driver_status", "driver_pings")
 
@@ -22,6 +23,10 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def spread(self, name: str) -> DataFrame:
+        """A table whose every row is about to be parsed or located."""
+        return on_all_cores(self[name])
+
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.folder, name)
 

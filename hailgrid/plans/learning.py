@@ -25,7 +25,7 @@ def learn_missing_travel_times(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_zone_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's hourly pickups in the last week, next to a forecast from the weeks before."""
     tables = Inputs(spark, folder)
-    pickups = activity.located_trips(tables["taxi_trips"], tables.index)
+    pickups = activity.located_trips(tables.spread("taxi_trips"), tables.index)
     return forecast.forecast_last_week(pickups, tables["zones"])
 
 

@@ -35,7 +35,10 @@ def zones_of(points: str, name: str = "zone_of", edges: str = "borders") -> str:
   SELECT DISTINCT lat, lon, movement_id, city
   FROM (SELECT *, (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) AS side
         FROM (SELECT DISTINCT * FROM ({points}) AS points(lat, lon))
-        JOIN {edges} ON lat >= least(y1, y2) AND lat <= greatest(y1, y2))
+        JOIN (SELECT *, unnest(generate_series(floor(least(y1, y2) * 512)::BIGINT,
+                                               floor(greatest(y1, y2) * 512)::BIGINT)) AS band
+              FROM {edges}) ON band = floor(lat * 512)
+        WHERE lat BETWEEN least(y1, y2) AND greatest(y1, y2))
   GROUP BY lat, lon, movement_id, city, polygon_no
   HAVING bool_or(side = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2))
       OR count(*) FILTER ((y1 > lat) != (y2 > lat) AND (side > 0) = (y2 > y1) AND isfinite(lon)) % 2 = 1),

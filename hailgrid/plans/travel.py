@@ -38,7 +38,7 @@ def refresh_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     tables = Inputs(spark, folder)
     stored = SnapshotTable(spark, scratch_path(spark, "travel_times"), TRAVEL_TIMES)
     stored.replace(tables["travel_times"].distinct())
-    return base_tables.refresh_travel_times(stored, tables["taxi_trips"], tables.index)
+    return base_tables.refresh_travel_times(stored, tables.spread("taxi_trips"), tables.index)
 
 
 def enrich_route_times(
@@ -59,4 +59,5 @@ def fill_unrouted_costs(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The historical estimates and their pessimistic margin, tested against real route times."""
     tables = Inputs(spark, folder)
-    return quotes.estimate_accuracy(tables["route_quotes"], tables.index, tables["travel_times"])
+    logged = tables.spread("route_quotes")
+    return quotes.estimate_accuracy(logged, tables.index, tables["travel_times"])

@@ -8,7 +8,7 @@ from hailgrid.functions.times import time_label
 from hailgrid.operators import fleet, messages
 from hailgrid.operators.events import is_usable
 from hailgrid.sources.stores import Journal, SnapshotTable
-from hailgrid.workspace import side_by_side
+from hailgrid.workspace import materialize, side_by_side
 
 
 class EventLog:
@@ -70,7 +70,8 @@ class StatusTable:
 
     def merge_messages(self, delivery: int, topic_messages: DataFrame) -> None:
         """Merge the valid DRIVER messages, and keep the invalid ones with their raw payload."""
-        decoded = messages.decode(messages.on_topic(topic_messages, messages.DRIVER_TOPIC))
+        subscribed = messages.on_topic(topic_messages, messages.DRIVER_TOPIC)
+        decoded = materialize(messages.decode(subscribed))
         side_by_side(
             decoded.sparkSession,
             lambda: self.rejected.append(delivery, decoded.where("NOT valid")),

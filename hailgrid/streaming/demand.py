@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hailgrid.functions.times import WINDOW_SECONDS
 from hailgrid.operators.batches import with_batch_time
@@ -13,12 +12,12 @@ from hailgrid.operators.events import usable
 from hailgrid.operators.proposals import last_dispatch_micros
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.sources.stores import Journal
-from hailgrid.streaming.job import Landing, RunningAggregate, StreamJob, forgetting
+from hailgrid.streaming.job import Landing, MicroBatchJob, RunningAggregate, forgetting
 
 _WINDOW = f"{WINDOW_SECONDS} seconds"
 
 
-class RequestBatches(StreamJob):
+class RequestBatches(MicroBatchJob):
     """Hands the usable requests of newly landed files, with their `batch_time`, to a callback.
 
     Each micro-batch is stored first, so a callback that is repeated after a stop sees the same rows.
@@ -37,10 +36,7 @@ class RequestBatches(StreamJob):
     def result(self) -> DataFrame:
         return self._batches.read()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._hand_over)
-
-    def _hand_over(self, requests: DataFrame, batch_id: int) -> None:
+    def _process(self, requests: DataFrame, batch_id: int) -> None:
         self._batches.append(batch_id, requests)
         if self._on_batch:
             self._on_batch(self._batches.read([batch_id]), batch_id)

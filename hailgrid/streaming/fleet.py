@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hailgrid.functions.times import WINDOW_SECONDS
@@ -10,13 +9,13 @@ from hailgrid.operators import fleet
 from hailgrid.operators.events import usable
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.sources.stores import Changelog, Journal, SnapshotTable
-from hailgrid.streaming.job import RunningAggregate, StreamJob
-from hailgrid.workspace import short_lived_tables
+from hailgrid.streaming.job import RunningAggregate, MicroBatchJob
+from hailgrid.workspace import materialize
 
 _POSITION = "pingtime TIMESTAMP, lat DOUBLE, lon DOUBLE"
 
 
-class FleetMap(StreamJob):
+class FleetMap(MicroBatchJob):
     """One stored row per driver with their latest status, position and zone.
 
     The table is the job's only state: the rows of the drivers heard from are merged with what
@@ -36,17 +35,12 @@ class FleetMap(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._merge)
-
-    def _merge(self, events: DataFrame, _batch_id: int) -> None:
-        news = _latest_per_driver(events).persist()
-        try:
-            stored = self.table.read().join(news, "driverid", "left_semi").drop("movement_id")
-            merged = _latest_per_driver(news.unionByName(stored))
-            self.table.upsert(self._index.with_zone(merged), ["driverid"])
-        finally:
-            news.unpersist()
+    def _process(self, events: DataFrame, batch_id: int) -> None:
+        news = materialize(_latest_per_driver(events))
+        stored = self.table.read()
+        before = stored.join(news, "driverid", "left_semi").drop("movement_id")
+        merged = self._index.with_zone(_latest_per_driver(news.unionByName(before)), city=None)
+        self.table.replace(stored.join(news, "driverid", "left_anti").unionByName(merged), batch_id)
 
 
 def _latest_per_driver(events: DataFrame) -> DataFrame:
@@ -61,7 +55,7 @@ def _latest_per_driver(events: DataFrame) -> DataFrame:
     )
 
 
-class ActivationPositions(StreamJob):
+class ActivationPositions(MicroBatchJob):
     """Each activation with the first position reported within one dispatch interval of it.
 
     A stream-to-stream join would hold every ping in its state and multiply a busy driver's
@@ -84,18 +78,14 @@ class ActivationPositions(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._attach)
-
-    def _attach(self, arrived: DataFrame, batch_id: int) -> None:
+    def _process(self, arrived: DataFrame, batch_id: int) -> None:
         self._log.append(batch_id, arrived)
         events = self._log.read([batch_id])
         if earlier := [part for part in self._log.numbers() if part < batch_id]:
             events = events.unionByName(_around(self._log.read(earlier), events))
         activations = events.where("NOT is_ping").select("driverid", "active_at").distinct()
         pings = events.where("is_ping").select("driverid", *fleet.PING)
-        with short_lived_tables(self.spark):
-            self.table.update(batch_id, fleet.first_ping_after(activations, pings, WINDOW_SECONDS))
+        self.table.update(batch_id, fleet.first_ping_after(activations, pings, WINDOW_SECONDS))
 
 
 def _around(logged: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailgrid.sources.stores import Changelog
+from hailgrid.workspace import short_lived_tables
 
 
 class StreamJob(ABC):
@@ -39,6 +40,23 @@ class StreamJob(ABC):
         return self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
 
 
+class MicroBatchJob(StreamJob):
+    """A job that handles each micro-batch with batch operators."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def _process(self, rows: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch. Scratch tables made here are removed afterwards."""
+
+    def _writer(self) -> DataStreamWriter:
+        def process(rows: DataFrame, batch_id: int) -> None:
+            with short_lived_tables(self.spark):
+                self._process(rows, batch_id)
+
+        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
+
+
 class Landing(StreamJob):
     """Appends a stream to a Parquet folder, each row exactly once."""
 
@@ -48,15 +66,18 @@ class Landing(StreamJob):
         self._partition_by = partition_by
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.stream.schema).parquet(self.path).select(self.stream.columns)
+        landed = self.spark.read.schema(self.stream.schema).parquet(self.path)
+        return landed.select(self.stream.columns)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self._partition_by)
 
 
-class RunningAggregate(StreamJob):
-    """Keeps a streaming aggregation stored, writing only the rows that each micro-batch changes."""
+class RunningAggregate(MicroBatchJob):
+    """Keeps a streaming aggregation stored, writing only the rows that have changed."""
+
+    output_mode = "update"
 
     def __init__(self, aggregated: DataFrame, folder: str, keys: Sequence[str]):
         super().__init__(aggregated, folder)
@@ -65,10 +86,8 @@ class RunningAggregate(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: self.table.update(batch_id, changed)
-        )
+    def _process(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.update(batch_id, rows)
 
 
 def forgetting(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hailgrid import schemas
 from hailgrid.functions.times import WINDOW_SECONDS, floor_time, seconds_between
@@ -10,11 +9,11 @@ from hailgrid.operators import messages
 from hailgrid.sources.fleet_tables import StatusTable
 from hailgrid.sources.kafka import KafkaTopics
 from hailgrid.sources.stores import Journal
-from hailgrid.streaming.job import Landing, RunningAggregate, StreamJob, forgetting
-from hailgrid.workspace import side_by_side
+from hailgrid.streaming.job import Landing, MicroBatchJob, RunningAggregate, forgetting
+from hailgrid.workspace import on_all_cores, side_by_side
 
 
-class Publisher(StreamJob):
+class Publisher(MicroBatchJob):
     """Turns form posts into topic messages, and keeps the posts that it refuses.
 
     Messages go to the `published` journal, which stands in for the topics and holds no post
@@ -30,10 +29,7 @@ class Publisher(StreamJob):
     def result(self) -> DataFrame:
         return self.published.read()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(self._publish)
-
-    def _publish(self, posts: DataFrame, batch_id: int) -> None:
+    def _process(self, posts: DataFrame, batch_id: int) -> None:
         accepted = posts.where("payload IS NOT NULL").selectExpr(
             "post_id AS message_id", "topic", "received_at AS broker_time", "payload"
         )
@@ -46,7 +42,7 @@ class Publisher(StreamJob):
             self._broker.append(batch_id, self.published.read([batch_id]))
 
 
-class Intake(StreamJob):
+class Intake(MicroBatchJob):
     """Decodes both topics into one Parquet journal, where invalid messages keep their payload.
 
     Requests and statuses land in the same step, so a reader never sees one ahead of the other.
@@ -54,20 +50,17 @@ class Intake(StreamJob):
 
     def __init__(self, topic_messages: DataFrame, folder: str):
         subscribed = topic_messages.where(F.col("topic").isin(*messages.PAYLOAD_FIELDS))
-        decoded = messages.decode(subscribed).withColumn("payload", F.expr("IF(valid, NULL, payload)"))
-        super().__init__(decoded, folder)
-        self.landed = Journal(self.spark, f"{folder}/landed", decoded.schema)
+        super().__init__(subscribed, folder)
+        self.landed = Journal(self.spark, f"{folder}/landed", messages.decode(subscribed).schema)
 
     def result(self) -> DataFrame:
         return self.landed.read()
 
     def rejected(self) -> DataFrame:
-        return self.result().where("NOT valid").select("message_id", "topic", "broker_time", "payload")
+        return self.result().where("NOT valid").select(self.stream.columns)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(
-            lambda decoded, batch_id: self.landed.append(batch_id, decoded)
-        )
+    def _process(self, arrived: DataFrame, batch_id: int) -> None:
+        self.landed.append(batch_id, messages.decode(on_all_cores(arrived)))
 
 
 class RequestLanding(Landing):
@@ -80,12 +73,12 @@ class RequestLanding(Landing):
             "IF(valid, 'landed', 'rejected') AS outcome",
             *messages.REQUEST,
             "broker_time",
-            "IF(valid, NULL, payload) AS payload",
+            "payload",
         )
         super().__init__(decided, folder, partition_by=["outcome"])
 
 
-class DriverPool(StreamJob):
+class DriverPool(MicroBatchJob):
     """Keeps a `StatusTable` up to date from the DRIVER topic. The table is the job's only state."""
 
     def __init__(self, topic_messages: DataFrame, folder: str):
@@ -95,10 +88,8 @@ class DriverPool(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.foreachBatch(
-            lambda arrived, batch_id: self.table.merge_messages(batch_id, arrived)
-        )
+    def _process(self, arrived: DataFrame, batch_id: int) -> None:
+        self.table.merge_messages(batch_id, on_all_cores(arrived))
 
 
 class TopicHealth(RunningAggregate):

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 from hailgrid.filesystem import Folder, OwnFolder
 
+_WIDTH_SETTINGS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.shuffle.partitions",
+)
+_SPARK_DEFAULT_WIDTH = 200
+
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
 
@@ -24,12 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hailgrid-"))
     return context.getCheckpointDir()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @cache
 def _application_folder(context: SparkContext, parent: str) -> str:
     folder = OwnFolder(Folder(SparkSession.active(), parent), f"hailgrid-{context.applicationId}")
@@ -96,4 +106,18 @@ def shuffle_width(rows: DataFrame) -> int:
 
     Adaptive execution merges partitions by input bytes, which would starve such steps of cores.
     """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    for setting in _WIDTH_SETTINGS:
+        if width := spark.conf.get(setting, None):
+            return int(width)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_WIDTH)
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a table read from too few file splits, ahead of costly work on each row.
+
+    A large table has splits enough, and is not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned

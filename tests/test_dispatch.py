@@ -20,6 +20,7 @@ from hailgrid.operators.routing import PerPairRoutes, RouteProvider, StreetGrid
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.plans import dispatch as queries
 from hailgrid.plans import dispatch_sql, streams, travel
+from hailgrid.plans.inputs import Inputs
 from hailgrid.sources.rides import read_rides
 from tests.brute_force import check_outcomes, grouped
 from tests.support import NAN, at, bag, records, rows, square, table, zone_table
@@ -130,8 +131,8 @@ def test_estimates_ranks_and_costs(town, index):
     )
 
 
-@pytest.mark.parametrize("task_edges", [1000, 3], ids=["in sequence", "across tasks"])
-def test_the_provider_is_asked_once_about_each_shortlisted_pair(town, index, tmp_path, task_edges):
+@pytest.mark.parametrize("task_pairs", [1000, 3], ids=["in sequence", "across tasks"])
+def test_the_provider_is_asked_once_about_each_shortlisted_pair(town, index, tmp_path, task_pairs):
     town.rider(1, 1.5)
     for driverid in range(2, 6):
         town.driver(driverid, driverid + 0.5)
@@ -143,7 +144,7 @@ def test_the_provider_is_asked_once_about_each_shortlisted_pair(town, index, tmp
             log.write(f"{driver_lon}>{pickup_lon}\n")
         return 5000
 
-    policy = DispatchPolicy(provider=PerPairRoutes(logged), limits=TaskLimits(task_edges=task_edges))
+    policy = DispatchPolicy(provider=PerPairRoutes(logged), task_pairs=task_pairs)
     assert rows(town.replay(index, tmp_path / "out", policy), "driverid", "cost") == bag((4, 430))
     assert sorted(calls.read_text().split()) == ["2.5>1.5", "3.5>1.5"]
 
@@ -173,23 +174,26 @@ def test_every_rider_gets_an_outcome_and_a_rerun_replaces_only_its_batches(spark
     for riderid, lon in [(1, 1.25), (2, 1.375), (3, 30), (4, 50.5)]:
         town.rider(riderid, lon)
     town.rider(5, 1.5, second=130.5)
+    town.rider(5, 1.5, second=250)
     columns = "riderid", "outcome", "driverid", "cost", "batch_matches", "batch_cost"
     assert rows(town.dispatch(tmp_path), *columns) == bag(
         (1, "no_driver", None, None, 1, 1084),
         (2, "matched", 1, 1084, 1, 1084),
         (3, "outside_zones", None, None, None, None),
         (4, "no_driver", None, None, 0, 0),
-        (5, "matched", 1, 60, 1, 60),
+        *[(5, "matched", 1, 60, 1, 60)] * 2,
     )
     assert rows(spark.read.parquet(str(tmp_path / "unusable_events")), "kind") == bag(("status",))
 
     town.requests.clear()
     town.rider(6, 1.5, second=140.25)
+    town.rider(7, 30, second=250)
     town.dispatch(tmp_path)
     written = {file.parent.name: file.read_text() for file in (tmp_path / "rides").glob("*/*.csv")}
     assert written == {
         "batch_label=20240301-070200-000000": "2,1,2024-03-01T07:00:10.000000Z,0.5,1.375,0.5,1.5\n",
         "batch_label=20240301-070400-000000": "6,1,2024-03-01T07:02:20.250000Z,0.5,1.5,0.5,1.5\n",
+        "batch_label=20240301-070600-000000": "",
     }
 
 
@@ -237,11 +241,12 @@ def test_replay_mixes_spans_and_batches_too_large_for_a_task(town, index, tmp_pa
             town.leg(source, destination, chance.randrange(4) * 4000, chance.randrange(900) / 4)
 
     sides = batches.stored_batches(*town.logs(), index)
-    spans = cut_into_spans(*sides, task_edges=100)
+    spans = cut_into_spans(Candidates(*sides, town.travel_times()), task_pairs=100)
     assert {span.fits_tasks for span in spans} == {True, False}
     assert any(span.first < span.last for span in spans)
 
-    outcomes = town.replay(index, tmp_path, DispatchPolicy(method, limits=TaskLimits(100, 100)))
+    policy = DispatchPolicy(method, task_pairs=100, limits=TaskLimits(100, 100))
+    outcomes = town.replay(index, tmp_path, policy)
     times = {leg[:3]: leg[3:5] for leg in town.times}
     check_outcomes(records(outcomes), *map(records, sides), times, name, retire=True)
 
@@ -287,6 +292,13 @@ def test_logged_batches_are_dispatched_optimally(spark, four_cities, logged):
         assert {(row["batch_matches"], row["batch_cost"]) for row in batch} == {totals}
 
 
+def test_logged_batches_priced_across_the_cluster_are_optimal_too(spark, four_cities, logged, tmp_path):
+    tables = Inputs(spark, four_cities)
+    base, policy = (tables["zones"], tables["travel_times"]), DispatchPolicy(task_pairs=50)
+    outcomes = dispatch(*tables.event_logs(), *base, str(tmp_path), policy)
+    check_outcomes(records(outcomes), *logged, "min cost", retire=False)
+
+
 def test_logged_batches_are_replayed_optimally(spark, four_cities, logged):
     outcomes = records(queries.replay_dispatch_min_cost(spark, four_cities))
     check_outcomes(outcomes, *logged, "min cost", retire=True)
