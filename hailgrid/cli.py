@@ -54,9 +54,10 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Inputs(spark, options.tables)
+    broker = KafkaTopics(spark, options.kafka) if options.kafka else None
     service = DispatchService(
         options.raw,
-        KafkaTopics(spark, options.kafka).stream() if options.kafka else tables.stream("topic_messages"),
+        broker.stream() if broker else tables.stream("topic_messages"),
         tables.stream("driver_pings"),
         options.output,
         _policy(options),

@@ -22,13 +22,14 @@ def service_levels(outcomes: DataFrame, rules: EstimateRules = EstimateRules())
     """
     keys = ["city", "hour_start"]
     unknown = F.col("cost") >= rules.unknown
+    wait = seconds_between("requesttime", "batch_time") + F.col("cost")
     riders = outcomes.where("city IS NOT NULL").select(
         "city",
         floor_time("batch_time", HOUR_SECONDS).alias("hour_start"),
         "riderid",
         F.expr("outcome = 'matched' AS matched"),
         unknown.alias("unknown"),
-        F.when(~unknown, seconds_between("requesttime", "batch_time") + F.col("cost")).alias("wait"),
+        F.when(~unknown, wait).alias("wait"),
     )
     ranked = number_rows(
         riders.withColumn("has_wait", F.isnotnull("wait")),

@@ -59,10 +59,12 @@ def shape_from_wkt(text: ColumnOrName) -> Column:
             lambda pair: point(F.substring_index(pair, " ", 1), F.substring_index(pair, " ", -1)),
         )
 
+    def read_polygon(rings: Column) -> Column:
+        return F.transform(F.split(rings, r"\),\("), read_ring)
+
     def read_shape(compact: Column) -> Column:
         polygons = F.split(F.btrim(compact, F.lit("MULTIPOLYGON()")), r"\)\),\(\(")
-        shape = F.transform(polygons, lambda rings: F.transform(F.split(rings, r"\),\("), read_ring))
-        return F.when(matches_whole(compact, _COMPACT_WKT), shape)
+        return F.when(matches_whole(compact, _COMPACT_WKT), F.transform(polygons, read_polygon))
 
     single_spaced = F.trim(F.regexp_replace(F.upper(text), r"\s+", " "))
     return let(F.regexp_replace(single_spaced, r" ?([(),]) ?", "$1"), read_shape)

@@ -1,7 +1,7 @@
 """A model of trip durations: a line in the distance, times one factor per group a trip is in."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +48,13 @@ class DurationModel:
             weight = F.count("*") / (F.count("*") + grouping.prior)
             factor = F.exp(F.percentile_approx(error, 0.5, _MEDIAN_ACCURACY) * weight)
             table = model.predict(trips).groupBy(*grouping.keys).agg(factor.alias("_factor"))
-            model = cls(model.intercept, model.slope, (*model.factors, (grouping, materialize(table))))
+            model = replace(model, factors=(*model.factors, (grouping, materialize(table))))
         return model
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_seconds`, which is positive. A group never seen has the factor 1."""
-        trips = trips.withColumn("predicted_seconds", self.intercept + self.slope * F.col("distance"))
+        line = self.intercept + self.slope * F.col("distance")
+        trips = trips.withColumn("predicted_seconds", line)
         for grouping, table in self.factors:
             trips = (
                 trips.join(table, list(grouping.keys), "left")

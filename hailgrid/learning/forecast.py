@@ -1,11 +1,11 @@
 """A week-ahead forecast of each zone's hourly pickups.
 
-The forecast is a zone's daily rate, times its weekday's weight, times its hour's share of a day.
-Counts per zone and hour are small, so each rhythm is pooled: a zone's is pulled towards its
-city's, and a city's towards that of all cities.
+The forecast is a zone's pickups on that day of the week, times that hour's share of a day. Counts
+per zone are small, so each rhythm is pooled: a zone's is pulled towards its city's, and a city's
+towards that of all cities.
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,23 @@ OVERALL_PRIOR = 50
 CITY_PRIOR = 1000
 ZONE_PRIOR = 1000
 
-# Each rhythm's length, and its slot for an `hour` counted from the epoch.
-_RHYTHMS = {"hours": (24, "int(pmod(hour, 24))"), "weekdays": (7, "int(pmod(floor(hour / 24), 7))")}
+
+class _Rhythm(NamedTuple):
+    """A cycle of `length` slots; `slot` is the SQL for that of an `hour` counted from the epoch."""
+
+    name: str
+    length: int
+    slot: str
+
+    def tally(self, term: str) -> Column:
+        """An array with, for each `{slot}`, the sum of `term`."""
+        sums = ", ".join(f"sum({term.format(slot=slot)})" for slot in range(self.length))
+        return F.expr(f"array({sums})").alias(self.name)
+
+
+_DAY = _Rhythm("hours", 24, "int(pmod(hour, 24))")
+_WEEK = _Rhythm("weekdays", 7, "int(pmod(floor(hour / 24), 7))")
+_RHYTHMS = (_DAY, _WEEK)
 
 
 def forecast_last_week(pickups: DataFrame, zones: DataFrame) -> DataFrame:
@@ -38,20 +53,18 @@ def forecast_last_week(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     )
     if seen["last_day"] is None:
         zones, seen = zones.limit(0), {"first_day": 0, "last_day": 0}
-    test_day = seen["last_day"] - TEST_DAYS + 1
-    training_days = range(seen["first_day"], test_day)
-    # How often each weekday was observed, in case training is not a whole number of weeks.
-    exposure = [max(len(training_days[(slot - training_days.start) % 7 :: 7]), 1) for slot in range(7)]
-
-    profiles = _zone_profiles(counts.where(F.col("hour") < test_day * 24), zones)
-    daily = F.zip_with("weekdays", F.lit(exposure), lambda share, days: F.col("total") * share / days)
-    hour_slot, weekday_slot = (slot for _, slot in _RHYTHMS.values())
-    week = f"explode(sequence({test_day * 24}L, {(test_day + TEST_DAYS) * 24 - 1}L))"
+    training_days = range(seen["first_day"], seen["last_day"] - TEST_DAYS + 1)
+    first_hour = training_days.stop * 24
+    # Training need not be a whole number of weeks, so each weekday's occurrences are counted.
+    occurrences = [len(training_days[(day - training_days.start) % 7 :: 7]) for day in range(7)]
+
+    week = f"explode(sequence({first_hour}L, {first_hour + TEST_DAYS * 24 - 1}L))"
+    on_that_day = f"total * weekdays[{_WEEK.slot}] / greatest(occurrences[{_WEEK.slot}], 1)"
     return (
-        profiles.select("movement_id", "hours", daily.alias("daily"))
-        .withColumn("hour", F.expr(week))
-        .selectExpr("movement_id", "hour", f"daily[{weekday_slot}] * hours[{hour_slot}] AS forecast")
-        .join(counts.where(F.col("hour") >= test_day * 24), ["movement_id", "hour"], "left")
+        _zone_profiles(counts.where(F.col("hour") < first_hour), zones)
+        .withColumns({"occurrences": F.lit(occurrences), "hour": F.expr(week)})
+        .selectExpr("movement_id", "hour", f"{on_that_day} * hours[{_DAY.slot}] AS forecast")
+        .join(counts.where(F.col("hour") >= first_hour), ["movement_id", "hour"], "left")
         .selectExpr(
             "movement_id",
             f"timestamp_seconds(hour * {HOUR_SECONDS}) AS hour_start",
@@ -63,41 +76,29 @@ def forecast_last_week(pickups: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _zone_profiles(training: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone: its `total` pickups, and for each rhythm an array of shares that sum to 1."""
-
-    def tallies(term: Callable[[str, int], str], prefix: str) -> list[Column]:
-        return [
-            F.expr(f"array({', '.join(f'sum({term(name, slot)})' for slot in range(size))})").alias(
-                f"{prefix}_{name}"
-            )
-            for name, (size, _) in _RHYTHMS.items()
-        ]
-
-    def from_counts(name: str, slot: int) -> str:
-        return f"IF({_RHYTHMS[name][1]} = {slot}, actual, 0)"
-
-    def from_zones(name: str, slot: int) -> str:
-        return f"zone_{name}[{slot}]"
-
+    from_hours = [rhythm.tally(f"IF({rhythm.slot} = {{slot}}, actual, 0)") for rhythm in _RHYTHMS]
+    from_zones = [rhythm.tally(f"{rhythm.name}[{{slot}}]") for rhythm in _RHYTHMS]
     by_zone = materialize(
         zones.select("movement_id", "city")
         .join(training, "movement_id", "left")
         .groupBy("movement_id", "city")
-        .agg(F.zeroifnull(F.sum("actual")).alias("total"), *tallies(from_counts, "zone"))
-    )
-    overall = by_zone.agg(*tallies(from_zones, "all")).first()
-    by_city = by_zone.groupBy("city").agg(
-        F.sum("total").alias("city_total"), *tallies(from_zones, "city")
+        .agg(F.zeroifnull(F.sum("actual")).alias("total"), *from_hours)
     )
-    for name, (size, _) in _RHYTHMS.items():
-        smoothed = [(count or 0) + OVERALL_PRIOR / size for count in overall[f"all_{name}"]]
+    overall = by_zone.agg(*from_zones).first()
+
+    city_shares, zone_shares = [], []
+    for name, length, _ in _RHYTHMS:
+        smoothed = [(count or 0) + OVERALL_PRIOR / length for count in overall[name]]
         shares = F.lit([count / sum(smoothed) for count in smoothed])
-        by_city = by_city.withColumn(name, _pooled(f"city_{name}", "city_total", shares, CITY_PRIOR))
-    return salted_join(by_zone, by_city, ["city"], spread_by=["movement_id"]).select(
-        "movement_id",
-        "total",
-        *(_pooled(f"zone_{name}", "total", F.col(name), ZONE_PRIOR).alias(name) for name in _RHYTHMS),
-    )
+        city_shares.append(_pooled(name, shares, CITY_PRIOR).alias(f"city_{name}"))
+        zone_shares.append(_pooled(name, F.col(f"city_{name}"), ZONE_PRIOR).alias(name))
+
+    by_city = by_zone.groupBy("city").agg(F.sum("total").alias("total"), *from_zones)
+    return salted_join(
+        by_zone, by_city.select("city", *city_shares), ["city"], spread_by=["movement_id"]
+    ).select("movement_id", "total", *zone_shares)
 
 
-def _pooled(counts: str, total: str, broader: Column, prior: int) -> Column:
-    return F.zip_with(counts, broader, lambda n, share: (n + prior * share) / (F.col(total) + prior))
+def _pooled(counts: str, broader: Column, prior: int) -> Column:
+    weight = F.col("total") + prior
+    return F.zip_with(counts, broader, lambda count, share: (count + prior * share) / weight)

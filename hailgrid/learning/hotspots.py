@@ -29,7 +29,8 @@ def waiting_spots(points: DataFrame, k: int = 8, seed: int = DEFAULT_SEED) -> Da
     def choose_spots(summary: pd.DataFrame) -> pd.DataFrame:
         summary = summary.sort_values(["lat", "lon"], ignore_index=True)
         chosen = summary.iloc[_central_rows(summary, k, np.random.default_rng(seed))]
-        return pd.DataFrame({"city": [summary.city[0]], "spots": [chosen[["lat", "lon"]].to_dict("records")]})
+        places = chosen[["lat", "lon"]].to_dict("records")
+        return pd.DataFrame({"city": [summary.city[0]], "spots": [places]})
 
     points = materialize(points)
     spots = (
@@ -64,9 +65,9 @@ def _summarise(points: DataFrame, k: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("lat", "lon"))).alias("busiest"))
     )
     extent = "greatest(max(lon) - min(lon), max(lat) - min(lat), 1e-9)"
-    grids = points.groupBy("city").agg(F.expr(f"{extent} / {GRID_SIDE} AS cell")).join(busiest, "city")
+    grids = points.groupBy("city").agg(F.expr(f"{extent} / {GRID_SIDE} AS cell"))
     return (
-        salted_join(points, grids, ["city"], spread_by=["lat", "lon"])
+        salted_join(points, grids.join(busiest, "city"), ["city"], spread_by=["lat", "lon"])
         .groupBy(
             "city",
             F.expr("floor(lon / cell)"),
@@ -101,7 +102,9 @@ def _central_rows(summary: pd.DataFrame, k: int, random: np.random.Generator) ->
     return min(attempts, key=lambda rows: weights @ _squared_gaps(means, places[rows]).min(axis=1))
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """Lloyd's iteration from k-means++ seeds (Arthur and Vassilvitskii, 2007)."""
     centres, odds = np.empty((0, 2)), weights
     for _ in range(k):

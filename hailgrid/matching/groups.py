@@ -35,7 +35,8 @@ def split_by_size(
     oversize, n_oversize = materialize_counted(sizes.where(F.col("count") > limit).select(*keys))
     if n_oversize == 0:
         return rows, None
-    return rows.join(oversize, list(keys), "left_anti"), rows.join(oversize, list(keys), "left_semi")
+    small, large = (rows.join(oversize, list(keys), how) for how in ("left_anti", "left_semi"))
+    return small, large
 
 
 def apply_per_group(

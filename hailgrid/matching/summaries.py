@@ -24,7 +24,7 @@ def totals(rows: DataFrame, keys: Sequence[str], prefix: str = "batch") -> DataF
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], stored: bool = False) -> DataFrame:
-    """Repeat each problem's `totals` on its rows, which are first stored unless they already are."""
+    """Repeat each problem's `totals` on its rows, storing them first unless they are `stored`."""
     rows = rows if stored else materialize(rows)
     return salted_join(rows, totals(rows, keys), keys, spread_by=["riderid"], how="left").select(
         *rows.columns, "batch_matches", "batch_cost"

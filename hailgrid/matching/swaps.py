@@ -60,6 +60,7 @@ def _swap_across_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     new_edges = """filter(array(struct(riderid, driverid, cost),
                                 struct(other AS riderid, vacated AS driverid, back_cost AS cost)),
                           edge -> edge.riderid IS NOT NULL)"""
+    gain = F.expr("own_cost - cost + IF(other IS NULL, 0, other_cost - back_cost)")
     while True:
         own = plan.selectExpr(*keys, "riderid", "driverid AS vacated", "cost AS own_cost")
         holders = plan.selectExpr(*keys, "driverid", "riderid AS other", "cost AS other_cost")
@@ -68,7 +69,7 @@ def _swap_across_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where("cost < own_cost")
             .join(holders, [*keys, "driverid"], "left")
             .join(backs, [*keys, "other", "vacated"], "left")
-            .selectExpr("*", "own_cost - cost + IF(other IS NULL, 0, other_cost - back_cost) AS gain")
+            .withColumn("gain", gain)
             .where("gain > 0")
         )
         moves, n_moves = materialize_counted(

@@ -1,6 +1,6 @@
 """Where demand was: activity cells, historical trips and requests, rolled up to zones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import geometry
@@ -17,15 +17,16 @@ DESTINATION = ("destination_block_latitude", "destination_block_longitude")
 
 
 def cell_centres(traversals: DataFrame) -> DataFrame:
-    """One row per cell, with its outline replaced by its centre; null unless it is one good ring."""
+    """Each cell once, with its centre in place of its outline if that is one good ring."""
     outlines = traversals.withColumn("shape", computed_once(geometry.shape_from_wkt("wktgeometry")))
     one_ring = (
         (geometry.wkt_type("wktgeometry") == "POLYGON")
         & (F.size(geometry.shape_rings("shape")) == 1)
         & geometry.is_valid_shape("shape")
     )
+    centre = F.when(one_ring, geometry.vertex_mean(F.expr("shape[0][0]")))
     return (
-        outlines.withColumn("centre", computed_once(F.when(one_ring, geometry.vertex_mean(F.expr("shape[0][0]")))))
+        outlines.withColumn("centre", computed_once(centre))
         .selectExpr("hexid", "daytype", "traversals", "centre.y AS lat", "centre.x AS lon")
         .distinct()
     )
@@ -67,7 +68,7 @@ def located_trips(trips: DataFrame, index: ZoneIndex, *extras: str) -> DataFrame
 
 def hourly_pickups(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     """Per zone and hour of day: pickups, days with any, and the zone's share of its city."""
-    counts = (
+    counts = materialize(
         located_trips(trips, index)
         .groupBy("movement_id", hour_of_day("pickup_time").alias("hod"), "city")
         .agg(
@@ -75,8 +76,10 @@ def hourly_pickups(trips: DataFrame, index: ZoneIndex) -> DataFrame:
             F.count_distinct(floor_time("pickup_time", DAY_SECONDS)).alias("n_days"),
         )
     )
-    in_city = F.sum("n_pickups").over(Window.partitionBy("city", "hod"))
-    return counts.withColumn("city_share", F.col("n_pickups") / in_city)
+    cities = counts.groupBy("city", "hod").agg(F.sum("n_pickups").alias("in_city"))
+    return salted_join(counts, cities, ["city", "hod"], spread_by=["movement_id"]).selectExpr(
+        *counts.columns, "n_pickups / in_city AS city_share"
+    )
 
 
 def pickup_points(trips: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -119,11 +122,10 @@ def rezoning_impact(requests: DataFrame, old_map: DataFrame, new_map: DataFrame)
         "n_lost": "after IS NULL",
         "n_won": "before IS NULL",
     }
+    sums = [f"sum(n) FILTER (WHERE {test}) AS {name}" for name, test in conditions.items()]
     counts = (
         points.withColumn("movement_id", F.expr("explode(array_distinct(array(before, after)))"))
         .groupBy("movement_id")
-        .agg(*(F.expr(f"sum(n) FILTER (WHERE {test}) AS {name}") for name, test in conditions.items()))
-    )
-    return (
-        new_map.select("movement_id").join(counts, "movement_id", "left").fillna(0, list(conditions))
+        .agg(*map(F.expr, sums))
     )
+    return new_map.select("movement_id").join(counts, "movement_id", "left").fillna(0)

@@ -165,6 +165,7 @@ class _Calendar:
         return (
             spells.withColumn("day", F.expr(each_day))
             .join(days, "day")
-            .withColumns({"since": F.greatest("since", "opens"), "until": F.least("until", "closes")})
+            .withColumn("since", F.greatest("since", "opens"))
+            .withColumn("until", F.least("until", "closes"))
             .where("since <= until")
         )

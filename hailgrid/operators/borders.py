@@ -43,7 +43,7 @@ def zone_centres(zones: DataFrame) -> DataFrame:
 
 
 def nearest_borders(points: DataFrame, zones: DataFrame, radius: float) -> DataFrame:
-    """`(lat, lon, movement_id, city, distance)` for each distinct point within `radius` of a border.
+    """`(lat, lon, movement_id, city, distance)` of each point within `radius` of a border.
 
     Ties go to the lowest zone id. Points meet only the edges in the grid cells around them.
     """

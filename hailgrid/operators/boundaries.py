@@ -42,7 +42,7 @@ def split_features(files: DataFrame) -> DataFrame:
 
 
 def check_features(features: DataFrame) -> DataFrame:
-    """Turn `split_features` rows into zone rows, with a `problem` that is null if they are valid."""
+    """Turn `split_features` rows into zone rows with a `problem`, null for valid ones."""
     is_integer = matches_whole("id_json", r'-?\d+|"\d+"')
     parsed = features.select(
         "*",

@@ -73,7 +73,7 @@ class Candidates:
         """The lanes that a least-cost or cheapest-first assignment may need.
 
         In a batch of n riders the others take at most n - 1 drivers. A lane is therefore never
-        used if its riders are sure of n cheaper drivers elsewhere, and leaving it out loses nothing.
+        used if its riders are sure of n cheaper drivers elsewhere, so nothing is lost without it.
         """
         unrouted_drivers = F.expr("IF(shortlisted, 0, zone_drivers)")
         return (

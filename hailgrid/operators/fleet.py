@@ -12,14 +12,9 @@ from hailgrid.functions.columns import all_present
 from hailgrid.functions.randomness import DEFAULT_SEED, random_position
 from hailgrid.functions.times import add_seconds, floor_time, seconds_between
 from hailgrid.operators.events import usable
-from hailgrid.operators.ordering import (
-    SLICE,
-    in_slices,
-    join_latest_before,
-    number_runs,
-    number_table,
-)
+from hailgrid.operators.ordering import in_slices, join_latest_before, number_runs, number_table
 from hailgrid.operators.zone_index import ZoneIndex
+from hailgrid.workspace import materialize
 
 STATUS = ("requesttime", "active")
 PING = ("pingtime", "lat", "lon")
@@ -32,17 +27,9 @@ def last_event_times(statuses: DataFrame) -> DataFrame:
 
 def latest_status_events(statuses: DataFrame) -> DataFrame:
     """Every row at its driver's greatest time, ties and repeats included."""
-    newest_first = Window.partitionBy("driverid").orderBy(F.desc("requesttime"))
-    # Copies are counted first; the rank filter then trims each partition before the shuffle.
-    return (
-        usable(statuses)
-        .groupBy("driverid", *STATUS)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("recency", F.rank().over(newest_first))
-        .where(F.col("recency") == 1)
-        .transform(_repeat_rows, "copies")
-        .select("driverid", *STATUS)
-    )
+    # Stored, so that adaptive execution may split a row with very many copies.
+    latest = materialize(last_event_times(statuses))
+    return usable(statuses).join(latest, ["driverid", "requesttime"], "left_semi")
 
 
 def with_new_events(pool: DataFrame, events: DataFrame) -> DataFrame:
@@ -120,7 +107,8 @@ def impute_positions(
 
 def sessions(statuses: DataFrame) -> DataFrame:
     """Each driver's spells of being active, from an activation to the next deactivation."""
-    events = usable(statuses).groupBy("driverid", "requesttime").agg(F.max("active").alias("active"))
+    instants = usable(statuses).groupBy("driverid", "requesttime")
+    events = instants.agg(F.max("active").alias("active"))
     runs = number_runs(events, ["driverid"], "requesttime", "active", "run_no")
     active, time = F.col("active"), F.col("requesttime")
     # Runs alternate, so halving their numbers pairs each active run with the one that ends it.
@@ -140,10 +128,11 @@ def sessions(statuses: DataFrame) -> DataFrame:
 def zone_visits(pings: DataFrame, index: ZoneIndex) -> DataFrame:
     """Each driver's runs of consecutive pings in one zone, or outside all zones."""
     track = (
-        in_slices(usable(pings), ["driverid"], ["pingtime"])
-        .groupBy("driverid", "pingtime", SLICE)
+        usable(pings)
+        .groupBy("driverid", "pingtime")
         .agg(F.max(F.struct("lat", "lon")).alias("position"))
-        .select("driverid", "pingtime", SLICE, "position.*")
+        .select("driverid", "pingtime", "position.*")
+        .transform(in_slices, ["driverid"], ["pingtime"])
     )
     located = index.with_zone(track, city=None).drop("lat", "lon")
     return (
@@ -192,10 +181,3 @@ def silences(spans: DataFrame, stale_seconds: int = STALE_SECONDS) -> DataFrame:
         "driverid", "last_ping", F.lead("first_ping").over(in_order).alias("next_ping")
     )
     return gaps.where(F.coalesce("next_ping", newest) > add_seconds("last_ping", stale_seconds))
-
-
-def _repeat_rows(rows: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:
-    """Repeat each row `copies` times, in two steps so that no array grows with the count."""
-    chunks = rows.withColumn("_from", F.expr(f"explode(sequence(1L, {copies}, {chunk}L))"))
-    each = F.expr(f"explode(sequence(_from, least(_from + {chunk - 1}, {copies})))")
-    return chunks.withColumn("_copy", each).select(*rows.columns)

@@ -50,7 +50,8 @@ def encode_posts(posts: DataFrame) -> DataFrame:
         }
     )
     request = encode_request(F.col("_riderid"), F.col("_lat"), F.col("_lon"), "received_at")
-    status = encode_status(F.col("_driverid"), F.col("endpoint") == ACTIVATE_ENDPOINT, "received_at")
+    active = F.col("endpoint") == ACTIVATE_ENDPOINT
+    status = encode_status(F.col("_driverid"), active, "received_at")
     for_riders, for_drivers = feeds(RIDER_TOPIC), feeds(DRIVER_TOPIC)
     return fields.select(
         *posts.columns,
@@ -70,6 +71,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.when(F.col("topic") == topic, parse_json_object("_text", PAYLOAD_FIELDS[topic]))
         for topic in (RIDER_TOPIC, DRIVER_TOPIC)
     )
+    parsed = F.struct(request.alias("request"), status.alias("status"))
     time_text = F.coalesce("_json.request.requestTime", "_json.status.requestTime")
     is_request = all_present(*(f"_json.request.{name}" for name in REQUEST)) & on_globe(
         "_json.request.lat", "_json.request.lon"
@@ -85,7 +87,7 @@ def decode(messages: DataFrame) -> DataFrame:
     }
     return (
         messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
-        .withColumn("_json", computed_once(F.struct(request.alias("request"), status.alias("status"))))
+        .withColumn("_json", computed_once(parsed))
         .withColumn("_time", computed_once(parse_time(time_text, EVENT_TIME)))
         .withColumn("valid", F.isnotnull("_time") & (is_request | is_status))
         .select(

@@ -83,9 +83,8 @@ def drivers_in_reach(
         .agg(F.max("level").alias("level"), F.min(reach).alias("reach"))
         .withColumn("cell_x", _cells_in_reach("lon", "west"))
         .withColumn("cell_y", _cells_in_reach("lat", "south"))
-        .selectExpr(
-            *_CELL, "riderid", "movement_id AS destid", "lat AS pickup_lat", "lon AS pickup_lon", "reach"
-        )
+        .select(*_CELL, "riderid", "movement_id", "lat", "lon", "reach")
+        .withColumnsRenamed({"movement_id": "destid", "lat": "pickup_lat", "lon": "pickup_lon"})
     )
     distance = planar_length(F.expr("pickup_lon - driver_lon"), F.expr("pickup_lat - driver_lat"))
     return (
@@ -112,4 +111,5 @@ def _cells_in_reach(coordinate: str, origin: str) -> Column:
 def _cell(coordinate: str, origin: str) -> str:
     """The cell along one axis. The outermost cells extend without end."""
     n_cells = "shiftleft(1L, level)"
-    return f"greatest(0, least({n_cells} - 1, floor(({coordinate} - {origin}) / extent * {n_cells})))"
+    cell = f"floor(({coordinate} - {origin}) / extent * {n_cells})"
+    return f"greatest(0, least({n_cells} - 1, {cell}))"

@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from hailgrid.workspace import materialize, materialize_counted, shuffle_width
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows with their `SLICE`, which the operators here use in place of cutting their own.
+    """The rows with their slice, which the operators here then use and do not cut again.
 
     Cutting reads its input twice, once for a sample, so do it before any costly work on the rows.
     """
-    if SLICE in rows.columns:
+    if _SLICE in rows.columns:
         return rows
     ranges = rows.repartitionByRange(shuffle_width(rows), *keys, *order)
-    return ranges.withColumn(SLICE, F.spark_partition_id())
+    return ranges.withColumn(_SLICE, F.spark_partition_id())
 
 
 def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -35,13 +35,13 @@ def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Data
     sliced, n_rows = materialize_counted(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
     shifts = sizes.select(
-        SLICE, (F.sum("_size").over(Window.orderBy(SLICE)) - F.col("_last")).alias("_shift")
+        _SLICE, (F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_last")).alias("_shift")
     )
-    numbered = sliced.join(F.broadcast(shifts), SLICE)
+    numbered = sliced.join(F.broadcast(shifts), _SLICE)
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name)), n_rows
 
 
@@ -69,15 +69,15 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1 in `order`; `total` names a column for the group's size."""
     sliced = _stored_slices(rows, keys, order)
-    sizes = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_size"))
+    sizes = sliced.groupBy(_SLICE, *keys).agg(F.count("*").alias("_size"))
     corrections = sizes.select(
-        SLICE,
+        _SLICE,
         *keys,
         F.sum("_size").over(_earlier_slices(keys)).alias("_before"),
         (F.sum("_size").over(Window.partitionBy(*keys)) - F.col("_size")).alias("_elsewhere"),
     ).where(F.col("_elsewhere") > 0)
 
-    piece = Window.partitionBy(SLICE, *keys)
+    piece = Window.partitionBy(_SLICE, *keys)
     added = [(F.row_number().over(piece.orderBy(*order)) + F.zeroifnull("_before")).alias(name)]
     if total:
         added.append((F.count("*").over(piece) + F.zeroifnull("_elsewhere")).alias(total))
@@ -91,7 +91,7 @@ def number_runs(
 
     `order` must be unique within a group.
     """
-    piece = Window.partitionBy(SLICE, *keys).orderBy(order)
+    piece = Window.partitionBy(_SLICE, *keys).orderBy(order)
     starts_run = (F.row_number().over(piece) == 1) | ~F.lag(value).over(piece).eqNullSafe(
         F.col(value)
     )
@@ -100,16 +100,16 @@ def number_runs(
         .withColumn("_starts", starts_run.cast("bigint"))
         .withColumn(name, F.sum("_starts").over(_so_far(piece)))
     )
-    ends = sliced.groupBy(SLICE, *keys).agg(
+    ends = sliced.groupBy(_SLICE, *keys).agg(
         F.min_by(value, order).alias("_first"),
         F.max_by(value, order).alias("_last"),
         F.max(name).alias("_runs"),
     )
-    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    slices = Window.partitionBy(*keys).orderBy(_SLICE)
     continues = F.lag("_last").over(slices).eqNullSafe(F.col("_first"))
     corrections = (
         ends.withColumn("_step", F.lag("_runs").over(slices) - continues.cast("bigint"))
-        .select(SLICE, *keys, F.sum("_step").over(_so_far(slices)).alias("_before"))
+        .select(_SLICE, *keys, F.sum("_step").over(_so_far(slices)).alias("_before"))
         .where(F.col("_before").isNotNull())
     )
     run_no = F.col(name) + F.zeroifnull("_before")
@@ -121,18 +121,18 @@ def carry_forward(
 ) -> DataFrame:
     """Replace each null in the `values` columns by the group's latest earlier value."""
     sliced = _stored_slices(rows, keys, order)
-    ends = sliced.groupBy(SLICE, *keys).agg(
+    ends = sliced.groupBy(_SLICE, *keys).agg(
         *(F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(v) for v in values)
     )
     earlier = _earlier_slices(keys)
     corrections = ends.select(
-        SLICE,
+        _SLICE,
         *keys,
         F.count("*").over(earlier).alias("_earlier"),
         *(F.last(v, ignorenulls=True).over(earlier).alias(f"_carried_{v}") for v in values),
     ).where(F.col("_earlier") > 0)
 
-    so_far = _so_far(Window.partitionBy(SLICE, *keys).orderBy(*order))
+    so_far = _so_far(Window.partitionBy(_SLICE, *keys).orderBy(*order))
     filled = {
         v: F.coalesce(F.last(v, ignorenulls=True).over(so_far), f"_carried_{v}") for v in values
     }
@@ -152,8 +152,8 @@ def join_latest_before(
     timeline = rows.withColumn("_is_history", F.lit(False)).unionByName(
         history.withColumn("_is_history", F.lit(True)), allowMissingColumns=True
     )
-    # The hash lets a slice border fall among rows that share a key and a time.
-    timeline = timeline.withColumn("_spread", F.xxhash64(*timeline.columns))
+    # The hash lets a slice border fall among rows that share a key and a time, even among copies.
+    timeline = timeline.withColumn("_spread", F.xxhash64(*timeline.columns, F.spark_partition_id()))
     filled = carry_forward(timeline, keys, [time, "_is_history", *values, "_spread"], values)
     return filled.where(~F.col("_is_history")).select(*rows.columns, *values)
 
@@ -164,11 +164,11 @@ def _stored_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _corrected(sliced: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sliced.join(F.broadcast(corrections), [SLICE, *keys], "left")
+    return sliced.join(F.broadcast(corrections), [_SLICE, *keys], "left")
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -11,6 +11,7 @@ from hailgrid.operators.skew import salted_join
 from hailgrid.workspace import materialize
 
 PLAN = ("batch_id", "plan_id")
+MATCH = ("batch_id", "batch_time", "riderid", "driverid")
 
 
 def executed(plan_pairs: DataFrame) -> DataFrame:
@@ -83,7 +84,11 @@ def cheapest_valid(scores: DataFrame) -> DataFrame:
 
 def quoted_matches(matches: DataFrame, quotes: DataFrame) -> DataFrame:
     """The `last_quotes` of the pairs that occur in `matches`."""
-    return last_quotes(quotes.join(matches, list(PAIR), "left_semi"))
+    return only_pairs_of(last_quotes(quotes), matches)
+
+
+def only_pairs_of(pairs: DataFrame, matches: DataFrame) -> DataFrame:
+    return pairs.join(matches.select(*PAIR).distinct(), list(PAIR), "left_semi")
 
 
 def executed_rides(plan_pairs: DataFrame, quotes: DataFrame, requests: DataFrame) -> DataFrame:
@@ -96,15 +101,13 @@ def executed_rides(plan_pairs: DataFrame, quotes: DataFrame, requests: DataFrame
 def audit(plan_pairs: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each executed match with the first pool rule that it breaks, or 'ok'."""
     booking = ["driverid", "batch_time"]
-    matches = executed(plan_pairs).select("batch_id", "batch_time", "riderid", "driverid").distinct()
+    matches = executed(plan_pairs).select(*MATCH).distinct()
     bookings = matches.groupBy(*booking).agg(F.count("*").alias("n_riders"))
-    earlier = (
-        usable(statuses)
-        .select("driverid", F.col("requesttime").alias("batch_time"), F.struct(*STATUS).alias("status"))
-        .unionByName(
-            bookings.selectExpr(*booking, "batch_time AS last_sent"), allowMissingColumns=True
-        )
+    changes = usable(statuses).select(
+        "driverid", F.col("requesttime").alias("batch_time"), F.struct(*STATUS).alias("status")
     )
+    rides = bookings.selectExpr(*booking, "batch_time AS last_sent")
+    earlier = changes.unionByName(rides, allowMissingColumns=True)
     findings = join_latest_before(bookings, earlier, ["driverid"], "batch_time").selectExpr(
         *booking,
         "status.requesttime AS status_time",
@@ -114,4 +117,4 @@ def audit(plan_pairs: DataFrame, statuses: DataFrame) -> DataFrame:
                 WHEN last_sent > status.requesttime THEN 'not_reactivated'
                 ELSE 'ok' END AS finding""",
     )
-    return matches.join(findings, booking).select(*matches.columns, "status_time", "finding")
+    return matches.join(findings, booking).select(*MATCH, "status_time", "finding")

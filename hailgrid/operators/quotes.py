@@ -31,7 +31,7 @@ def last_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def with_legs(quotes: DataFrame, index: ZoneIndex, time_zone: str = "UTC") -> DataFrame:
-    """Add the leg from the driver's zone to the pickup's at the batch's hour, and the pickup's city."""
+    """Add the leg from driver to pickup at the batch's hour, and the pickup's city."""
     located = index.with_zone(quotes, "driver_lat", "driver_lon", zone="sourceid", city=None)
     located = index.with_zone(located, "pickup_lat", "pickup_lon", zone="destid")
     return located.withColumn("hod", hour_of_day("batch_time", time_zone))

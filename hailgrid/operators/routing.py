@@ -33,7 +33,7 @@ class RouteProvider(ABC):
             logging.getLogger(__name__).warning("No route for %s: %r", trips[0], error)
             return np.array([np.nan])
         if seconds.shape != (len(trips),):
-            raise ValueError(f"Asked for {len(trips)} routes but got answers of shape {seconds.shape}")
+            raise ValueError(f"Asked for {len(trips)} routes but got {seconds.shape} answers")
         return np.where(np.isfinite(seconds), np.rint(seconds), np.nan)
 
     def seconds(self, wanted: Column | None = None) -> Column:
@@ -100,5 +100,5 @@ class StreetGrid(RouteProvider):
         return F.when(routable if wanted is None else wanted & routable, seconds)
 
     def rival_reach(self, distance: Column) -> Column:
-        """How far away, in a straight line, a driver can be and still tie with one at `distance`."""
+        """How far, in a straight line, a driver can be and still tie with one at `distance`."""
         return distance * 2**0.5 + (abs(self.eastbound_seconds) + 1) / self.seconds_per_degree

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailgrid.functions.randomness import DEFAULT_SEED, random_bits, random_fraction, random_position
+from hailgrid.functions.randomness import (
+    DEFAULT_SEED,
+    random_bits,
+    random_fraction,
+    random_position,
+)
 from hailgrid.operators.ordering import number_table
 
 
@@ -21,7 +26,8 @@ def pick(rows: DataFrame, key: Sequence[str], n: int, seed: int = DEFAULT_SEED)
     shuffled = ["_lot", *key]
     lot = random_bits(seed, F.lit("pick"), *key)
     picked = rows.withColumn("_lot", lot).orderBy(*shuffled).limit(n)
-    return picked.select(F.row_number().over(Window.orderBy(*shuffled)).alias("pick_no"), *rows.columns)
+    pick_no = F.row_number().over(Window.orderBy(*shuffled))
+    return picked.select(pick_no.alias("pick_no"), *rows.columns)
 
 
 def resample(

@@ -22,7 +22,7 @@ def distinct_drivers(pings: DataFrame, index: ZoneIndex, precision: int = 14) ->
 
 
 def route_time_quantiles(quotes: DataFrame, index: ZoneIndex, accuracy: int = 2000) -> DataFrame:
-    """Per pickup zone, quantiles of the answers whose rank is within `1 / accuracy` of the true one."""
+    """Per pickup zone, quantiles of the answers, off in rank by at most `1 / accuracy`."""
     quantiles = F.percentile_approx("actualtime", [0.5, 0.9, 0.99], accuracy)
     return (
         index.inside_zones(answered(quotes), "pickup_lat", "pickup_lon")

@@ -92,17 +92,17 @@ def coverage(zones: DataFrame, travel_times: DataFrame) -> DataFrame:
 def measure_trips(trips: DataFrame, index: ZoneIndex, min_trips: int = 2) -> DataFrame:
     """Travel time rows, with `n_trips`, for each leg that at least `min_trips` trips took."""
     started = located_trips(trips.where("duration > 0"), index, *DESTINATION, "duration")
+    logs = F.ln("duration")
     return (
         index.with_zone(started, *DESTINATION, zone="destid", city=None)
         .where("destid IS NOT NULL")
-        .groupBy(
-            F.col("movement_id").alias("sourceid"), "destid", hour_of_day("pickup_time").alias("hod")
-        )
+        .withColumns({"sourceid": F.col("movement_id"), "hod": hour_of_day("pickup_time")})
+        .groupBy(*LEG)
         .agg(
             F.avg("duration").alias("mean_travel_time"),
             F.stddev_samp("duration").alias("standard_deviation_travel_time"),
-            F.exp(F.avg(F.ln("duration"))).alias("geometric_mean_travel_time"),
-            F.exp(F.stddev_samp(F.ln("duration"))).alias("geometric_standard_deviation_travel_time"),
+            F.exp(F.avg(logs)).alias("geometric_mean_travel_time"),
+            F.exp(F.stddev_samp(logs)).alias("geometric_standard_deviation_travel_time"),
             F.count("*").alias("n_trips"),
         )
         .where(F.col("n_trips") >= min_trips)

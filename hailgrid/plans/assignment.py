@@ -74,12 +74,13 @@ def best_plan(spark: SparkSession, folder: str) -> DataFrame:
 def improve_plan_by_swaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch's best proposal, improved until no exchange of drivers shortens it."""
     start = materialize(best_plan(spark, folder))
-    final = summaries.with_totals(improve_by_swaps(_edges(spark, folder), start, BY_BATCH), BY_BATCH)
-    return start.selectExpr(
-        "batch_id", "riderid", "driverid AS start_driverid", "total_cost AS start_total"
-    ).join(
-        final.selectExpr(*quotes.PAIR, "cost", "batch_cost AS final_total"), ["batch_id", "riderid"]
+    improved = improve_by_swaps(_edges(spark, folder), start, BY_BATCH)
+    rider = ["batch_id", "riderid"]
+    before = start.selectExpr(*rider, "driverid AS start_driverid", "total_cost AS start_total")
+    after = summaries.with_totals(improved, BY_BATCH).selectExpr(
+        *rider, "driverid", "cost", "batch_cost AS final_total"
     )
+    return before.join(after, rider)
 
 
 def compare_assignment_methods(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,13 +90,13 @@ def compare_assignment_methods(spark: SparkSession, folder: str) -> DataFrame:
         spark, lambda: match_min_cost(edges, BY_BATCH), lambda: match_greedy(edges, BY_BATCH)
     )
     sent = proposals.executed(read_table(spark, folder, "plan_pairs"))
-    executed = edges.join(sent, list(quotes.PAIR), "left_semi")
+    executed = proposals.only_pairs_of(edges, sent)
     methods = {"optimal": optimal, "greedy": greedy, "executed": executed}
     return summaries.compare(edges, methods, BY_BATCH)
 
 
 def export_rides(spark: SparkSession, folder: str) -> DataFrame:
-    """The executed matches with request times and positions, written as ride files and read back."""
+    """The executed matches with request times and positions, as read back from ride files."""
     path, fields = scratch_path(spark, "rides"), f"batch_id BIGINT, {RIDE}"
     write_rides(Inputs(spark, folder).rides, path, fields)
     return read_rides(spark, path, fields)

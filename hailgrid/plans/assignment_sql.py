@@ -15,9 +15,9 @@ scores AS (
                CAST(sum(cost) AS BIGINT) AS total, list(riderid) AS served,
                least(count(DISTINCT riderid), count(DISTINCT driverid)) = count(*) AS one_to_one
         FROM priced GROUP BY ALL) p),
-judged AS (SELECT *, one_to_one AND n_unpriced = 0 AND n_skipped = 0 AS valid FROM scores),
+checked AS (SELECT *, one_to_one AND n_unpriced = 0 AND n_skipped = 0 AS valid FROM scores),
 winners AS (
-  SELECT batch_id, plan_id, total_cost FROM judged WHERE valid
+  SELECT batch_id, plan_id, total_cost FROM checked WHERE valid
   QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY total_cost, plan_id) = 1)"""
 
 RIDES = f"""{MATCHES},{REQUESTS},
@@ -53,13 +53,15 @@ rivals AS MATERIALIZED (
 linked AS (
   SELECT batch_id, riderid, riderid AS origin FROM edges
   UNION
-  SELECT batch_id, rival, origin FROM linked JOIN rivals USING (batch_id, riderid) WHERE origin < rival),
+  SELECT batch_id, rival, origin FROM linked JOIN rivals USING (batch_id, riderid)
+  WHERE origin < rival),
 labelled AS (SELECT batch_id, riderid, min(origin) AS component FROM linked GROUP BY ALL)""",
     """
 SELECT * FROM labelled
 JOIN (SELECT batch_id, component, count(DISTINCT riderid) AS n_riders,
              count(DISTINCT driverid) AS n_drivers, count(*) AS n_edges
-      FROM edges JOIN labelled USING (batch_id, riderid) GROUP BY ALL) USING (batch_id, component)""",
+      FROM edges JOIN labelled USING (batch_id, riderid) GROUP BY ALL)
+            USING (batch_id, component)""",
 )
 
 PIVOT_COST_MATRIX = statement(
@@ -76,7 +78,7 @@ SELECT batch_id, riderid, row_no, n_columns, list(column_no ORDER BY column_no)
 FROM cells GROUP BY ALL""",
 )
 
-SCORE_PLANS = statement(SCORES, "SELECT * FROM judged")
+SCORE_PLANS = statement(SCORES, "SELECT * FROM checked")
 
 BEST_PLAN = statement(
     SCORES,

@@ -110,7 +110,8 @@ def point_intersects_polygon(spark: SparkSession, folder: str) -> DataFrame:
     box = geometry.bounding_box(geometry.shape_points("shape"))
     return (
         load_wkt_geometries(spark, folder)
-        .withColumns({"lat": (box.min_lat + box.max_lat) / 2, "lon": (box.min_lon + box.max_lon) / 2})
+        .withColumn("lat", (box.min_lat + box.max_lat) / 2)
+        .withColumn("lon", (box.min_lon + box.max_lon) / 2)
         .withColumn("covered", geometry.shape_covers("shape", geometry.point("lon", "lat")))
         .drop("shape")
     )

@@ -28,7 +28,8 @@ PROJECT_PICKUPS = f"""
 SELECT origin_block_latitude AS lat, origin_block_longitude AS lon, {PICKUP_TIME} AS date
 FROM ({FILTER_LOCATED_TRIPS})"""
 
-PARSE_PICKUP_TIME = f"SELECT trip_id, origindatetime_tr, {PICKUP_TIME} AS pickup_time FROM taxi_trips"
+PARSE_PICKUP_TIME = f"""
+SELECT trip_id, origindatetime_tr, {PICKUP_TIME} AS pickup_time FROM taxi_trips"""
 
 BATCH_HOUR_OF_DAY = statement(
     REQUESTS,
@@ -50,7 +51,8 @@ DECODE_JSON_EVENTS = statement(MESSAGES, "SELECT * FROM messages")
 ENCODE_JSON_EVENTS = statement(
     STATUSES,
     f"""
-SELECT *, CAST(json_object('driverid', driverid, 'requestTime', {iso('requesttime')}, 'active', active)
+SELECT *, CAST(json_object('driverid', driverid, 'requestTime', {iso('requesttime')}, 'active',
+       active)
                AS VARCHAR) AS payload
 FROM statuses""",
 )

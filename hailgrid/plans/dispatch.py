@@ -41,7 +41,8 @@ def zone_supply_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_pair_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every rider with every driver of their batch, and the historical estimate of the pickup."""
-    return Inputs(spark, folder).candidates.pairs().select(*PAIR, "sourceid", "destid", "avg", "std")
+    pairs = Inputs(spark, folder).candidates.pairs()
+    return pairs.select(*PAIR, "sourceid", "destid", "avg", "std")
 
 
 def shortlist_candidates(spark: SparkSession, folder: str) -> DataFrame:

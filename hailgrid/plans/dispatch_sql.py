@@ -31,18 +31,23 @@ pool AS (
   ASOF JOIN track t ON s.driverid = t.driverid AND batch_time > pingtime
   JOIN zone_of USING (lat, lon)),
 people AS (
-  SELECT batch_time, city, movement_id, riderid, NULL::BIGINT AS driverid FROM riders WHERE city IS NOT NULL
+  SELECT batch_time, city, movement_id, riderid, NULL::BIGINT AS driverid FROM riders
+  WHERE city IS NOT NULL
   UNION ALL SELECT batch_time, city, movement_id, NULL, driverid FROM pool)"""
 
 PAIRS = f"""{BATCHES},{HISTORY},
 pairs AS (
-  SELECT *, CAST(rank() OVER (PARTITION BY batch_time, riderid ORDER BY avg) AS INTEGER) AS candidate_rank,
+  SELECT *, CAST(rank() OVER (PARTITION BY batch_time, riderid ORDER BY avg) AS INTEGER)
+         AS candidate_rank,
          CAST(floor(60 + 8192 * (abs(dx) + abs(dy))) AS BIGINT) + IF(dx > 0, 15, 0) AS true_seconds
   FROM (SELECT *, {ESTIMATE}, pickup_lon - driver_lon AS dx, pickup_lat - driver_lat AS dy
         FROM (SELECT batch_time, riderid, driverid, city, n_riders, active_at,
-                     d.movement_id AS sourceid, r.movement_id AS destid, {utc_hour('batch_time')} AS hod,
-                     d.lat AS driver_lat, d.lon AS driver_lon, r.lat AS pickup_lat, r.lon AS pickup_lon
-              FROM (SELECT *, count(*) OVER (PARTITION BY batch_time, city) AS n_riders FROM riders) r
+                     d.movement_id AS sourceid, r.movement_id AS destid,
+                       {utc_hour('batch_time')} AS hod,
+                     d.lat AS driver_lat, d.lon AS driver_lon, r.lat AS pickup_lat,
+                       r.lon AS pickup_lon
+              FROM (SELECT *, count(*) OVER (PARTITION BY batch_time, city) AS n_riders
+                    FROM riders) r
               JOIN pool d USING (batch_time, city))
         LEFT JOIN history USING (sourceid, destid, hod)))"""
 
@@ -65,7 +70,8 @@ ZONE_SUPPLY_DEMAND = statement(
 SELECT batch_time, movement_id, n_riders, n_drivers,
        n_drivers + (SELECT count(*) FROM pool d JOIN history ON sourceid = d.movement_id
                     WHERE d.batch_time = z.batch_time AND d.city = z.city AND destid = z.movement_id
-                      AND sourceid != destid AND hod = {utc_hour('d.batch_time')} AND mean <= 300) AS n_nearby
+                      AND sourceid != destid AND hod = {utc_hour('d.batch_time')} AND mean <= 300)
+                        AS n_nearby
 FROM (SELECT batch_time, city, movement_id, count(riderid) AS n_riders, count(driverid) AS n_drivers
       FROM people GROUP BY ALL) z""",
 )
@@ -107,7 +113,8 @@ NEAREST_DRIVERS = statement(
     PAIRS,
     """
 SELECT batch_time, riderid,
-       CAST(row_number() OVER (PARTITION BY batch_time, riderid ORDER BY distance, driverid) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY batch_time, riderid
+         ORDER BY distance, driverid) AS INTEGER) AS place,
        driverid, distance
 FROM (SELECT *, sqrt(dx * dx + dy * dy) AS distance FROM pairs)
 QUALIFY place <= 5""",
@@ -117,8 +124,10 @@ ASSIGN_FIRST_COME = statement(
     BATCHES,
     """
 SELECT batch_time, riderid, city, queue_no, driverid
-FROM (SELECT *, row_number() OVER (PARTITION BY batch_time, city ORDER BY requesttime, riderid) AS queue_no
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_time, city
+      ORDER BY requesttime, riderid) AS queue_no
       FROM riders WHERE city IS NOT NULL)
-LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY batch_time, city ORDER BY active_at, driverid) AS queue_no
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY batch_time, city
+      ORDER BY active_at, driverid) AS queue_no
            FROM pool) USING (batch_time, city, queue_no)""",
 )

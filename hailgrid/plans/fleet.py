@@ -102,4 +102,4 @@ def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         )
         for name, id_column, time in logs
     ]
-    return reduce(lambda a, b: a.union(b), summaries)
+    return reduce(DataFrame.union, summaries)

@@ -128,7 +128,8 @@ last_rides AS (
   SELECT q.* FROM matches m JOIN last_quotes q USING (batch_id, riderid, driverid)
   WHERE m.batch_time = (SELECT max(batch_time) FROM matches))""",
     """
-SELECT 'free_driver' AS layer, driverid AS id, lat, lon FROM unretired JOIN positions USING (driverid)
+SELECT 'free_driver' AS layer, driverid AS id, lat, lon FROM unretired
+JOIN positions USING (driverid)
 UNION ALL SELECT 'waiting_rider', riderid, lat, lon FROM waiting
 UNION ALL SELECT 'matched_driver', driverid, driver_lat, driver_lon FROM last_rides
 UNION ALL SELECT 'pickup', riderid, pickup_lat, pickup_lon FROM last_rides""",
@@ -138,11 +139,12 @@ EVENT_QUALITY_REPORT = statement(
     MAP,
     """
 placed AS (
-  SELECT 'rider_requests' AS source, riderid AS id, requesttime AS time, lat, lon FROM rider_requests
+  SELECT 'rider_requests' AS source, riderid AS id, requesttime AS time, lat, lon
+  FROM rider_requests
   UNION ALL SELECT 'driver_pings', driverid, pingtime, lat, lon FROM driver_pings)""",
     zones_of("SELECT lat, lon FROM placed"),
     f"""
-judged AS (
+checked AS (
   SELECT source, id, time, [lat, lon] AS content,
          CASE WHEN id IS NULL OR time IS NULL OR lat IS NULL OR lon IS NULL THEN 'missing'
               WHEN NOT ({ON_GLOBE}) THEN 'bad_point'
@@ -159,9 +161,10 @@ SELECT source, count(verdict) AS n_rows,
        count(*) FILTER (verdict = 'outside') AS n_outside,
        count(*) FILTER (verdict = 'good') AS n_good,
        n_good - count(DISTINCT (id, time, content)) FILTER (verdict = 'good') AS n_repeats,
-       (SELECT count(*) FROM (SELECT 1 FROM judged j WHERE j.source = logs.source AND verdict = 'good'
+       (SELECT count(*) FROM (SELECT 1 FROM checked j
+         WHERE j.source = logs.source AND verdict = 'good'
                               GROUP BY id, time HAVING count(DISTINCT content) > 1)) AS n_conflicts
 FROM (VALUES ('rider_requests'), ('driver_status'), ('driver_pings')) logs(source)
-LEFT JOIN judged USING (source)
+LEFT JOIN checked USING (source)
 GROUP BY source""",
 )

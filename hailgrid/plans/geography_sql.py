@@ -95,7 +95,8 @@ ZONE_TRAVERSAL_ACTIVITY = statement(
     CELLS,
     zones_of("SELECT lat, lon FROM cells"),
     """
-SELECT movement_id, daytype, count(*) AS n_cells, CAST(sum(traversals) AS BIGINT) AS total_traversals,
+SELECT movement_id, daytype, count(*) AS n_cells,
+       CAST(sum(traversals) AS BIGINT) AS total_traversals,
        first(hexid ORDER BY traversals DESC, hexid) FILTER (traversals IS NOT NULL) AS busiest_hexid
 FROM cells JOIN zone_of USING (lat, lon) GROUP BY ALL""",
 )
@@ -113,7 +114,8 @@ FROM (SELECT movement_id, {utc_hour('pickup_time')} AS hod, city, count(*) AS n_
 
 APPROX_BUSIEST_PICKUP_POINTS = statement(
     MAP,
-    "origins AS (SELECT origin_block_latitude AS lat, origin_block_longitude AS lon FROM taxi_trips)",
+    """
+origins AS (SELECT origin_block_latitude AS lat, origin_block_longitude AS lon FROM taxi_trips)""",
     zones_of("SELECT lat, lon FROM origins"),
     """
 SELECT lat, lon, city, count(*) AS approx_pickups

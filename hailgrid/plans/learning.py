@@ -1,4 +1,4 @@
-"""Queries that fit a model and return its predictions, with part of the data held out to judge it."""
+"""Queries that fit a model and return its predictions, with some data held out to test it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -36,4 +36,5 @@ def resample_pickups(spark: SparkSession, folder: str, n: int | None = None) ->
     pickups = trips_with_latitude(read_table(spark, folder, "taxi_trips")).selectExpr(
         "trip_id", "origin_block_latitude AS lat", "origin_block_longitude AS lon"
     )
-    return sampling.resample(pickups.distinct(), ["trip_id"], n).withColumnRenamed("draw_no", "riderid")
+    draws = sampling.resample(pickups.distinct(), ["trip_id"], n)
+    return draws.withColumnRenamed("draw_no", "riderid")

@@ -9,7 +9,8 @@ def statement(*parts: str) -> str:
 
 def wkt_shape(text: str) -> str:
     """Polygons of rings of `[lon, lat]`, by rewriting WKT as a list literal."""
-    pairs = rf"regexp_replace(regexp_extract({text}, '\(.*\)', 0, 's'), '([^\s(),]+)\s+([^\s(),]+)', '(\1,\2)', 'g')"
+    body = rf"regexp_extract({text}, '\(.*\)', 0, 's')"
+    pairs = rf"regexp_replace({body}, '([^\s(),]+)\s+([^\s(),]+)', '(\1,\2)', 'g')"
     nested = f"IF({text} ILIKE '%MULTI%', {pairs}, '(' || {pairs} || ')')"
     return f"TRY_CAST(translate({nested}, '()', '[]') AS DOUBLE[][][][])"
 
@@ -29,7 +30,7 @@ def outline_edges(name: str, shapes: str) -> str:
 
 
 def zones_of(points: str, name: str = "zone_of", edges: str = "borders") -> str:
-    """For the `(lat, lon)` rows of a query: `<name>_all`, every covering zone, and `<name>`, the lowest."""
+    """For a query's `(lat, lon)`: every covering zone as `<name>_all`, the lowest as `<name>`."""
     return f"""
 {name}_all AS MATERIALIZED (
   SELECT DISTINCT lat, lon, movement_id, city
@@ -41,7 +42,8 @@ def zones_of(points: str, name: str = "zone_of", edges: str = "borders") -> str:
         WHERE lat BETWEEN least(y1, y2) AND greatest(y1, y2))
   GROUP BY lat, lon, movement_id, city, polygon_no
   HAVING bool_or(side = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2))
-      OR count(*) FILTER ((y1 > lat) != (y2 > lat) AND (side > 0) = (y2 > y1) AND isfinite(lon)) % 2 = 1),
+      OR count(*) FILTER ((y1 > lat) != (y2 > lat) AND (side > 0) = (y2 > y1)
+        AND isfinite(lon)) % 2 = 1),
 {name} AS (
   SELECT lat, lon, min(movement_id) AS movement_id, arg_min(city, movement_id) AS city
   FROM {name}_all GROUP BY lat, lon)"""
@@ -60,7 +62,8 @@ def label(time: str) -> str:
 
 
 def iso(time: str) -> str:
-    return f"replace(strftime(make_timestamp(epoch_us({time})), '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '')"
+    text = f"strftime(make_timestamp(epoch_us({time})), '%Y-%m-%dT%H:%M:%S.%f')"
+    return f"replace({text}, '.000000', '')"
 
 
 def seconds(start: str, end: str) -> str:
@@ -116,8 +119,10 @@ trips AS (
 CELLS = rf"""
 cells AS (
   SELECT hexid, daytype, traversals,
-         IF(closed, list_reduce([p[2] FOR p IN ring[:-2]], lambda a, b: a + b, 0e0) / (len(ring) - 1), NULL) AS lat,
-         IF(closed, list_reduce([p[1] FOR p IN ring[:-2]], lambda a, b: a + b, 0e0) / (len(ring) - 1), NULL) AS lon
+         IF(closed, list_reduce([p[2] FOR p IN ring[:-2]], lambda a, b: a + b, 0e0)
+                    / (len(ring) - 1), NULL) AS lat,
+         IF(closed, list_reduce([p[1] FOR p IN ring[:-2]], lambda a, b: a + b, 0e0)
+                    / (len(ring) - 1), NULL) AS lon
   FROM (SELECT DISTINCT hexid, daytype, traversals, ({wkt_shape('wktgeometry')})[1][1] AS ring,
                regexp_full_match(wktgeometry, '(?i)\s*POLYGON\s*\(\s*\([^()]+\)\s*\)\s*')
                  AND len(ring) >= 4 AND ring[1] = ring[-1] AS closed
@@ -129,15 +134,20 @@ payloads AS MATERIALIZED (
   FROM (SELECT *, try(decode(payload)) AS text FROM topic_messages)),
 payload_fields AS (
   SELECT message_id, topic, broker_time,
-    IF(json_type(j, '$.riderid') LIKE '%BIGINT', TRY_CAST(j ->> 'riderid' AS BIGINT), NULL) AS riderid,
+    IF(json_type(j, '$.riderid') LIKE '%BIGINT', TRY_CAST(j ->> 'riderid' AS BIGINT), NULL)
+      AS riderid,
     IF(json_type(j, '$.lat') != 'VARCHAR', TRY_CAST(j ->> 'lat' AS DOUBLE), NULL) AS lat,
     IF(json_type(j, '$.lon') != 'VARCHAR', TRY_CAST(j ->> 'lon' AS DOUBLE), NULL) AS lon,
-    IF(json_type(j, '$.driverid') LIKE '%BIGINT', TRY_CAST(j ->> 'driverid' AS BIGINT), NULL) AS driverid,
+    IF(json_type(j, '$.driverid') LIKE '%BIGINT', TRY_CAST(j ->> 'driverid' AS BIGINT), NULL)
+      AS driverid,
     IF(json_type(j, '$.active') = 'BOOLEAN', (j ->> 'active') = 'true', NULL) AS active,
-    IF(regexp_full_match(j ->> 'requestTime', '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?'),
+    IF(regexp_full_match(j ->> 'requestTime',
+      '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{{1,6}})?'),
        TRY_CAST((j ->> 'requestTime') || '+00' AS TIMESTAMPTZ), NULL) AS requesttime,
-    (topic = 'RIDER' AND requesttime IS NOT NULL AND riderid IS NOT NULL AND {ON_GLOBE}) IS TRUE AS is_request,
-    topic = 'DRIVER' AND requesttime IS NOT NULL AND driverid IS NOT NULL AND active IS NOT NULL AS is_status
+    (topic = 'RIDER' AND requesttime IS NOT NULL AND riderid IS NOT NULL AND {ON_GLOBE}) IS TRUE
+      AS is_request,
+    topic = 'DRIVER' AND requesttime IS NOT NULL AND driverid IS NOT NULL
+      AND active IS NOT NULL AS is_status
   FROM payloads),
 messages AS (
   SELECT message_id, topic, broker_time, is_request OR is_status AS valid,
@@ -146,7 +156,8 @@ messages AS (
          IF(is_status, driverid, NULL) AS driverid, IF(is_status, active, NULL) AS active,
          IF(valid, requesttime, NULL) AS requesttime
   FROM payload_fields),
-arrived_statuses AS (SELECT driverid, requesttime, active FROM messages WHERE driverid IS NOT NULL)"""
+arrived_statuses AS (SELECT driverid, requesttime, active FROM messages
+  WHERE driverid IS NOT NULL)"""
 
 DELIVERY = r"""
 features AS MATERIALIZED (
@@ -157,7 +168,8 @@ features AS MATERIALIZED (
 delivered AS (
   SELECT movement_id, city, display_name, shape
   FROM (SELECT *, feature ->> '$.properties.DISPLAY_NAME' AS display_name,
-          IF(regexp_full_match(CAST(feature -> '$.properties.MOVEMENT_ID' AS VARCHAR), '-?\d+|"\d+"'),
+          IF(regexp_full_match(CAST(feature -> '$.properties.MOVEMENT_ID' AS VARCHAR),
+            '-?\d+|"\d+"'),
              TRY_CAST(feature ->> '$.properties.MOVEMENT_ID' AS BIGINT), NULL) AS movement_id,
           TRY_CAST(CASE feature ->> '$.geometry.type'
                    WHEN 'Polygon' THEN '[' || (feature ->> '$.geometry.coordinates') || ']'
@@ -167,7 +179,8 @@ delivered AS (
   WHERE movement_id IS NOT NULL AND list_min([len(polygon) FOR polygon IN shape]) > 0
     AND list_bool_and([len(ring) >= 4 AND ring[1] = ring[-1] FOR ring IN flatten(shape)])
     AND list_bool_and([len(p) = 2 AND list_count(p) = 2 FOR p IN flatten(flatten(shape))])
-  QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY file_id DESC, feature_no DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY movement_id
+    ORDER BY file_id DESC, feature_no DESC) = 1)"""
 
 EDGES = """
 edges AS (

@@ -47,7 +47,8 @@ def retire_matched_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The active drivers, without those who were sent on a ride since activating."""
     tables = Inputs(spark, folder)
     sent = fleet.last_matches(proposals.executed(tables["plan_pairs"]))
-    return fleet.without_matched_since(fleet.active_drivers(tables["driver_status"]), "active_at", sent)
+    active = fleet.active_drivers(tables["driver_status"])
+    return fleet.without_matched_since(active, "active_at", sent)
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +103,7 @@ def attach_route_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_distributed(spark: SparkSession, folder: str, task_edges: int = 1000) -> DataFrame:
-    """The greedy assignment for small executors: no task holds more than `task_edges` of a batch."""
+    """The greedy assignment for small executors: a task holds at most `task_edges` of a batch."""
     edges = quotes.quoted_edges(read_table(spark, folder, "route_quotes"))
     return greedy_across_tasks(edges, BY_BATCH, task_edges)
 
@@ -120,7 +121,8 @@ def best_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def join_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """The executed pairs with their batch time, positions and route time."""
     tables = Inputs(spark, folder)
-    return proposals.quoted_matches(proposals.executed(tables["plan_pairs"]), tables["route_quotes"])
+    matches = proposals.executed(tables["plan_pairs"])
+    return proposals.quoted_matches(matches, tables["route_quotes"])
 
 
 def project_rides(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,8 @@ def stream_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's requests over the last ten minutes, every two minutes."""
     tables = Inputs(spark, folder)
     requests = tables.stream("rider_requests")
-    return demand.ZoneDemand(requests, tables.index, scratch_path(spark, "demand")).catch_up().result()
+    job = demand.ZoneDemand(requests, tables.index, scratch_path(spark, "demand"))
+    return job.catch_up().result()
 
 
 def stream_fleet_map(spark: SparkSession, folder: str) -> DataFrame:

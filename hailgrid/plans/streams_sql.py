@@ -15,7 +15,9 @@ from hailgrid.plans.shared_sql import (
     zones_of,
 )
 
-_NEWEST_STATUS = "row_number() OVER (PARTITION BY driverid ORDER BY requesttime DESC, active DESC) = 1"
+_NEWEST_STATUS = (
+    "row_number() OVER (PARTITION BY driverid ORDER BY requesttime DESC, active DESC) = 1"
+)
 
 PUBLISH_DRIVER_EVENTS = rf"""
 SELECT *, CAST(json_object('driverid', driverid, 'requestTime', request_time, 'active', active)
@@ -40,14 +42,16 @@ STREAM_DRIVER_STATUS = statement(
 STREAM_REQUEST_BATCHES = statement(
     REQUESTS,
     f"""
-SELECT riderid, lat, lon, requesttime, {window_start('requesttime')} + INTERVAL 2 MINUTE AS batch_time
+SELECT riderid, lat, lon, requesttime, {window_start('requesttime')}
+       + INTERVAL 2 MINUTE AS batch_time
 FROM requests""",
 )
 
 STREAM_LAND_REQUESTS = statement(
     MESSAGES,
     """
-SELECT DISTINCT message_id, IF(valid, 'landed', 'rejected') AS outcome, riderid, lat, lon, requesttime
+SELECT DISTINCT message_id, IF(valid, 'landed', 'rejected') AS outcome, riderid, lat, lon,
+       requesttime
 FROM messages WHERE topic = 'RIDER'""",
 )
 
@@ -82,7 +86,8 @@ STREAM_ZONE_DEMAND = statement(
     f"""
 SELECT {window_start('requesttime')} - to_minutes(back) AS window_start, movement_id,
        count(*) AS n_requests, max(requesttime) AS last_request
-FROM (SELECT DISTINCT *, unnest([0, 2, 4, 6, 8]) AS back FROM requests) JOIN zone_of USING (lat, lon)
+FROM (SELECT DISTINCT *, unnest([0, 2, 4, 6, 8]) AS back FROM requests)
+      JOIN zone_of USING (lat, lon)
 GROUP BY ALL""",
 )
 

@@ -45,7 +45,8 @@ def enrich_route_times(
     spark: SparkSession, folder: str, provider: RouteProvider = SHORT_TRIPS_ONLY
 ) -> DataFrame:
     """Each logged pair asked again of `provider`, and how far the answer has drifted."""
-    asked = read_table(spark, folder, "route_quotes").withColumn("route_seconds", provider.seconds())
+    logged = read_table(spark, folder, "route_quotes")
+    asked = logged.withColumn("route_seconds", provider.seconds())
     drift = F.col("route_seconds") - F.col("actualtime")
     return asked.select("quote_id", *quotes.PAIR, "route_seconds", drift.alias("drift"))
 

@@ -70,7 +70,8 @@ REFRESH_TRAVEL_TIMES = statement(
     f"""
 measured AS (
   SELECT a.movement_id AS sourceid, b.movement_id AS destid, {utc_hour('pickup_time')} AS hod,
-         avg(duration), stddev_samp(duration), exp(avg(ln(duration))), exp(stddev_samp(ln(duration))),
+         avg(duration), stddev_samp(duration), exp(avg(ln(duration))),
+           exp(stddev_samp(ln(duration))),
          count(*) AS n_trips
   FROM trips t JOIN zone_of a USING (lat, lon) JOIN zone_of b ON b.lat = to_lat AND b.lon = to_lon
   WHERE duration > 0 AND pickup_time IS NOT NULL
@@ -90,13 +91,15 @@ SELECT quote_id, batch_id, riderid, driverid,
           CAST(floor(60 + 8192 * way) AS BIGINT) + IF(pickup_lon > driver_lon, 15, 0),
           NULL) AS route_seconds,
        route_seconds - actualtime AS drift
-FROM (SELECT *, abs(pickup_lon - driver_lon) + abs(pickup_lat - driver_lat) AS way FROM route_quotes)"""
+FROM (SELECT *, abs(pickup_lon - driver_lon) + abs(pickup_lat - driver_lat) AS way
+      FROM route_quotes)"""
 
 FILL_UNROUTED_COSTS = statement(
     QUOTED_LEGS,
     EDGES,
     """
-SELECT batch_id, riderid, driverid, e.cost IS NOT NULL AS routed, coalesce(e.cost, avg + 3 * std) AS cost
+SELECT batch_id, riderid, driverid, e.cost IS NOT NULL AS routed,
+       coalesce(e.cost, avg + 3 * std) AS cost
 FROM quoted_legs LEFT JOIN edges e USING (batch_id, riderid, driverid)
 QUALIFY quote_id = max(quote_id) OVER (PARTITION BY batch_id, riderid, driverid)""",
 )

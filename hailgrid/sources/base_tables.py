@@ -75,7 +75,7 @@ class BaseTables:
             partial(self.load_zones, raw["zones"]),
             partial(self.load_pickups, raw["pickups"], multiline),
         )
-        return reduce(lambda a, b: a.union(b), (load.account() for load in loads))
+        return reduce(DataFrame.union, (load.account() for load in loads))
 
     def load_travel_times(self, path: str) -> Load:
         read = deliveries.read_travel_times(self.spark, path)
@@ -105,12 +105,12 @@ class BaseTables:
 
 
 def upsert_boundaries(zone_map: SnapshotTable, files: DataFrame) -> DataFrame:
-    """Merge the valid zones of a delivery into a stored map; return it with each zone's `change`."""
+    """Merge a delivery's valid zones into a stored map; return it with each zone's `change`."""
     delivered = materialize(boundaries.delivered_zones(files).select(*zone_map.schema.names))
     merged = zone_map.upsert_and_report(delivered, ["movement_id"])
     return merged.withColumn("n_points", geometry.wkt_point_count("geometry"))
 
 
 def refresh_travel_times(table: SnapshotTable, trips: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Upsert the times that `trips` took; return the table with each row's `n_trips` and `change`."""
+    """Upsert the times that `trips` took; return the table with `n_trips` and `change`."""
     return table.upsert_and_report(materialize(measure_trips(trips, index)), LEG)

@@ -48,8 +48,8 @@ def read_boundary_files(spark: SparkSession, path: str) -> DataFrame:
     """`(file_id, city, geojson)` for the files under `<path>/city=<name>/file_id=<number>/`."""
     if not any(name.startswith("city=") for name in Folder(spark, path).names(must_exist=True)):
         return no_rows(spark, StructType.fromDDL(schemas.ZONE_FILES))
-    files = spark.read.schema("geojson STRING, city STRING, file_id BIGINT").text(path, wholetext=True)
-    return files.select("file_id", "city", "geojson")
+    reader = spark.read.schema("geojson STRING, city STRING, file_id BIGINT")
+    return reader.text(path, wholetext=True).select("file_id", "city", "geojson").fillna("", "city")
 
 
 def _delimited(spark: SparkSession, multiline: bool = False) -> DataFrameReader:

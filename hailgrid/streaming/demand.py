@@ -20,7 +20,7 @@ _WINDOW = f"{WINDOW_SECONDS} seconds"
 class RequestBatches(MicroBatchJob):
     """Hands the usable requests of newly landed files, with their `batch_time`, to a callback.
 
-    Each micro-batch is stored first, so a callback that is repeated after a stop sees the same rows.
+    Each micro-batch is stored first, so a callback repeated after a stop sees the same rows.
     """
 
     def __init__(

@@ -13,6 +13,7 @@ from hailgrid.streaming.job import RunningAggregate, MicroBatchJob
 from hailgrid.workspace import materialize
 
 _POSITION = "pingtime TIMESTAMP, lat DOUBLE, lon DOUBLE"
+_DRIVER = f"driverid BIGINT, status_time TIMESTAMP, active BOOLEAN, {_POSITION}, movement_id BIGINT"
 
 
 class FleetMap(MicroBatchJob):
@@ -26,11 +27,7 @@ class FleetMap(MicroBatchJob):
         statuses = usable(statuses).withColumnRenamed("requesttime", "status_time")
         super().__init__(statuses.unionByName(usable(pings), allowMissingColumns=True), folder)
         self._index = index
-        self.table = SnapshotTable(
-            self.spark,
-            f"{folder}/table",
-            f"driverid BIGINT, status_time TIMESTAMP, active BOOLEAN, {_POSITION}, movement_id BIGINT",
-        )
+        self.table = SnapshotTable(self.spark, f"{folder}/table", _DRIVER)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -64,7 +61,8 @@ class ActivationPositions(MicroBatchJob):
     """
 
     def __init__(self, statuses: DataFrame, pings: DataFrame, folder: str):
-        activations = usable(statuses).where("active").selectExpr("driverid", "requesttime AS active_at")
+        active = usable(statuses).where("active")
+        activations = active.selectExpr("driverid", "requesttime AS active_at")
         events = activations.unionByName(usable(pings), allowMissingColumns=True).selectExpr(
             "*",
             "pingtime IS NOT NULL AS is_ping",

@@ -91,5 +91,5 @@ class RunningAggregate(MicroBatchJob):
 
 
 def forgetting(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:
-    """Bound a job's state by ignoring rows more than `max_delay` late. With None, all rows count."""
+    """Bound a job's state by ignoring rows more than `max_delay` late, if one is given."""
     return stream if max_delay is None else stream.withWatermark(time, max_delay)

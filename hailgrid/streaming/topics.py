@@ -64,7 +64,7 @@ class Intake(MicroBatchJob):
 
 
 class RequestLanding(Landing):
-    """Lands each RIDER message once: under `outcome=landed`, or with its payload under `rejected`."""
+    """Lands each RIDER message once, under `outcome=landed` or, with its payload, `rejected`."""
 
     def __init__(self, topic_messages: DataFrame, folder: str, max_delay: str | None = None):
         requests = messages.on_topic(topic_messages, messages.RIDER_TOPIC)
@@ -96,10 +96,10 @@ class TopicHealth(RunningAggregate):
     """Counts redelivered, invalid and late messages per topic and two minutes of arrival."""
 
     def __init__(self, topic_messages: DataFrame, folder: str, max_delay: str | None = None):
-        # Every delivery is counted, and each message's first is also judged, in one aggregation.
+        # Every delivery is counted, and each message's first is also checked, in one aggregation.
         deliveries = forgetting(topic_messages, "broker_time", max_delay)
-        judged = messages.decode(_first_deliveries(deliveries, None))
-        rows = judged.select("broker_time", "topic", "valid", "requesttime").unionByName(
+        checked = messages.decode(_first_deliveries(deliveries, None))
+        rows = checked.select("broker_time", "topic", "valid", "requesttime").unionByName(
             deliveries.select("broker_time", "topic"), allowMissingColumns=True
         )
         late = F.col("requesttime") < floor_time("broker_time", WINDOW_SECONDS)

@@ -20,6 +20,7 @@ _WIDTH_SETTINGS = (
     "spark.sql.shuffle.partitions",
 )
 _SPARK_DEFAULT_WIDTH = 200
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
@@ -75,7 +76,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.option(_SUCCESS_MARKER, False).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -104,7 +104,9 @@ def batch_costs(riders: list[dict], drivers: list[dict], times: dict) -> Costs:
 
 
 def check_outcomes(
-    outcomes: list[dict], riders: list[dict], pool: list[dict], times: dict, method: str, retire: bool
+    outcomes: list[
+        dict
+    ], riders: list[dict], pool: list[dict], times: dict, method: str, retire: bool
 ) -> None:
     """Walk through the batches in order, checking each against the result's own earlier rides."""
     decided = {(row["batch_time"], row["riderid"]): row for row in outcomes}

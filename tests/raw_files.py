@@ -21,9 +21,13 @@ def collection(*features) -> str:
 def write_raw_folder(folder: Path) -> str:
     """Zone 1 is the unit square and zone 2 its eastern neighbour."""
     east = [[x + 1, y] for x, y in RING]
-    zones = collection(feature("1", ' Praça "Nova" '), feature(2, None, [east]), feature("x", "bad"))
+    zones = collection(
+        feature("1", ' Praça "Nova" '), feature(2, None, [east]), feature("x", "bad")
+    )
     files = {
-        "travel_times/a.csv": ["a,b,c,d,e,f,g", "1,2,7,400.25,100,390,1.2", "2,5000000001,0,,3,4,5"],
+        "travel_times/a.csv": [
+            "a,b,c,d,e,f,g", "1,2,7,400.25,100,390,1.2", "2,5000000001,0,,3,4,5"
+        ],
         "travel_times/b.csv": ["from,to,hour,m,s,gm,gs", "1,2,7,400.25,100,390,1.2"],
         "traversals/cells.csv": [
             "hexid,dayType,traversals,wktGeometry",

@@ -89,17 +89,23 @@ def duckdb_views(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in schemas.INPUT_TABLES:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).to_view(name)
     return connection
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding."""
     actual, expected = _in_utc(actual), _in_utc(expected)
-    assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert [(f.name, f.type.id) for f in actual.schema] == [
+        (f.name, f.type.id) for f in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     flat = [field for field in expected.schema if not pa.types.is_nested(field.type)]
-    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
+    order = [
+        (f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in expected.column_names:
         if pa.types.is_floating(expected[name].type):

@@ -34,10 +34,16 @@ def test_all_four_deliveries_load_and_a_rerun_changes_nothing(spark, tmp_path):
         (1, "007", ' Praça "Nova" '), (2, "007", None)
     )
     assert rows(base.cells.read()) == bag(
-        (" a ", "weekday", 5, 1, 2), ("b", "weekend", None, None, None), ("", "weekday", 1, None, None)
+        (" a ", "weekday", 5, 1, 2), ("b", "weekend", None, None, None), (
+            "", "weekday", 1, None, None
+        )
+    )
+    assert rows(base.pickups.read()) == bag(
+        *[(1.5, 2.5, datetime(2024, 2, 1, 7, 5))] * 2, (0, None, None)
+    )
+    assert rows(base.rejected_features.read()) == bag(
+        (1, 2, "invalid_id"), (2, None, "unreadable_file")
     )
-    assert rows(base.pickups.read()) == bag(*[(1.5, 2.5, datetime(2024, 2, 1, 7, 5))] * 2, (0, None, None))
-    assert rows(base.rejected_features.read()) == bag((1, 2, "invalid_id"), (2, None, "unreadable_file"))
 
 
 def test_a_missing_boundary_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
@@ -74,7 +80,9 @@ def test_only_the_newest_valid_feature_changes_a_zone(spark, tmp_path):
         (8, "islands", collection(feature(2**40, "two parts", [[RING], [RING]], "MultiPolygon"))),
     ]
     stored = SnapshotTable(spark, str(tmp_path), schemas.ZONES)
-    stored.replace(table(spark, schemas.ZONES, [(n, "old town", "stored", square(0, 0)) for n in (1, 2)]))
+    stored.replace(
+        table(spark, schemas.ZONES, [(n, "old town", "stored", square(0, 0)) for n in (1, 2)])
+    )
     delivery = table(spark, schemas.ZONE_FILES, files)
     assert rows(upsert_boundaries(stored, delivery).drop("geometry")) == bag(
         (1, "new town", None, "updated", 5),
@@ -113,10 +121,15 @@ def test_refreshing_with_the_same_trips_again_changes_nothing(spark, tmp_path):
     trips = table(
         spark,
         schemas.TAXI_TRIPS,
-        [(n, 0.5, 0.5, None, f"02/01/2024 {hour}:00", 0.5, 1.5, seconds) for n, hour, seconds in journeys],
+        [
+            (n, 0.5, 0.5, None, f"02/01/2024 {hour}:00", 0.5, 1.5, seconds)
+            for n, hour, seconds in journeys
+        ],
     )
     stored = SnapshotTable(spark, str(tmp_path), schemas.TRAVEL_TIMES, partition_by="hod")
-    stored.replace(table(spark, schemas.TRAVEL_TIMES, [(1, 2, hod, 9, None, 9, 9) for hod in (7, 8)]))
+    stored.replace(
+        table(spark, schemas.TRAVEL_TIMES, [(1, 2, hod, 9, None, 9, 9) for hod in (7, 8)])
+    )
     for _ in range(2):
         measured, kept = refresh_travel_times(stored, trips, index).sort("hod").collect()
         assert measured[3:] == pytest.approx((250, 45000**0.5, 200, 4 ** (0.5**0.5), 2, "updated"))

@@ -18,7 +18,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_query_is_written_to_a_folder(spark, one_city, tmp_path):
     main(["query", "driver_roster", one_city, "--output", str(tmp_path / "roster")])
-    assert rows(spark.read.parquet(str(tmp_path / "roster"))) == rows(fleet.driver_roster(spark, one_city))
+    assert rows(spark.read.parquet(str(tmp_path / "roster"))) == rows(
+        fleet.driver_roster(spark, one_city)
+    )
 
 
 def test_load_prints_the_accounts(tmp_path, capsys):

@@ -60,7 +60,9 @@ class Town:
         return table(self.spark, schemas.TRAVEL_TIMES, self.times)
 
     def dispatch(self, folder: Path):
-        return dispatch(*self.logs(), zone_table(self.spark, *ZONES), self.travel_times(), str(folder))
+        return dispatch(
+            *self.logs(), zone_table(self.spark, *ZONES), self.travel_times(), str(folder)
+        )
 
     def replay(self, index: ZoneIndex, folder: Path, policy: DispatchPolicy = DispatchPolicy()):
         ledger = RideLedger(self.spark, str(folder))
@@ -260,15 +262,21 @@ def test_nearest_drivers_equal_a_full_comparison(spark):
 
     def people(name, sizes):
         places = [(city, *somewhere()) for city, n in sizes.items() for _ in range(n)]
-        made = [(at(0), city, number, 1, lat, lon) for number, (city, lat, lon) in enumerate(places)]
-        schema = f"batch_time TIMESTAMP, city STRING, {name} BIGINT, movement_id BIGINT, lat DOUBLE, lon DOUBLE"
-        return made, table(spark, schema, made)
+        made = [
+            (at(0), city, number, 1, lat, lon) for number, (city, lat, lon) in enumerate(places)
+        ]
+        schema = f"batch_time TIMESTAMP, city STRING, {name} BIGINT, movement_id BIGINT"
+        return made, table(spark, f"{schema}, lat DOUBLE, lon DOUBLE", made)
 
     riders, rider_table = people("riderid", {"big": 150, "small": 5, "empty": 2})
     drivers, driver_table = people("driverid", {"big": 600, "small": 3})
     expected = []
     for _, city, riderid, _, lat, lon in riders:
-        gaps = [(math.sqrt((lon - d[5]) ** 2 + (lat - d[4]) ** 2), d[2]) for d in drivers if d[1] == city]
+        gaps = [
+            (math.sqrt((lon - d[5]) ** 2 + (lat - d[4]) ** 2), d[2])
+            for d in drivers
+            if d[1] == city
+        ]
         expected += [(riderid, place, d) for place, (_, d) in enumerate(sorted(gaps)[:5], 1)]
 
     nearest = neighbours.nearest_drivers(rider_table, driver_table, leaf_drivers=1)
@@ -292,7 +300,9 @@ def test_logged_batches_are_dispatched_optimally(spark, four_cities, logged):
         assert {(row["batch_matches"], row["batch_cost"]) for row in batch} == {totals}
 
 
-def test_logged_batches_priced_across_the_cluster_are_optimal_too(spark, four_cities, logged, tmp_path):
+def test_logged_batches_priced_across_the_cluster_are_optimal_too(
+    spark, four_cities, logged, tmp_path
+):
     tables = Inputs(spark, four_cities)
     base, policy = (tables["zones"], tables["travel_times"]), DispatchPolicy(task_pairs=50)
     outcomes = dispatch(*tables.event_logs(), *base, str(tmp_path), policy)
@@ -308,7 +318,9 @@ def test_continuous_dispatch_of_the_logs_and_its_service_levels(spark, four_citi
     outcomes = records(streams.stream_dispatch(spark, four_cities))
     check_outcomes(outcomes, *logged, "greedy", retire=True)
 
-    located = [row | {"hour": row["batch_time"].replace(minute=0)} for row in outcomes if row["city"]]
+    located = [
+        row | {"hour": row["batch_time"].replace(minute=0)} for row in outcomes if row["city"]
+    ]
     expected = {}
     for key, group in grouped(located, "city", "hour").items():
         rides = [row for row in group if row["outcome"] == "matched"]
@@ -318,6 +330,8 @@ def test_continuous_dispatch_of_the_logs_and_its_service_levels(spark, four_citi
             if ride["cost"] < 99999
         )
         p90 = waits[math.ceil(9 * len(waits) / 10) - 1]
-        expected[key] = pytest.approx((len(group), len(rides), len(rides) - len(waits), fmean(waits), p90))
+        expected[key] = pytest.approx(
+            (len(group), len(rides), len(rides) - len(waits), fmean(waits), p90)
+        )
     levels = queries.dispatch_service_levels(spark, four_cities).collect()
     assert {tuple(row)[:2]: tuple(row)[2:] for row in levels} == expected

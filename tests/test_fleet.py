@@ -11,7 +11,9 @@ from tests.support import NAN, at, bag, physical_plan, rows, square, table, zone
 
 
 def statuses(spark, *changes):
-    return table(spark, schemas.DRIVER_STATUS, [(who, at(second), on) for who, second, on in changes])
+    return table(
+        spark, schemas.DRIVER_STATUS, [(who, at(second), on) for who, second, on in changes]
+    )
 
 
 def sent(spark, *matches):
@@ -20,7 +22,9 @@ def sent(spark, *matches):
 
 
 def test_ties_all_survive_and_active_wins_them(spark):
-    log = statuses(spark, (1, 5, True), (1, 5, False), (1, 5, True), (1, 9, None), (2, 5, False), (2, 3, True))
+    log = statuses(
+        spark, (1, 5, True), (1, 5, False), (1, 5, True), (1, 9, None), (2, 5, False), (2, 3, True)
+    )
     assert rows(fleet.latest_status_events(log), "driverid", "active") == bag(
         (1, True), (1, True), (1, False), (2, False)
     )
@@ -37,7 +41,9 @@ def test_one_drivers_position_is_filtered_in_the_scan(spark, one_city):
         one._jdf.queryExecution(), "formatted"
     )
     assert "partial_max" in physical_plan(one)
-    assert one.collect() == [r for r in queries.driver_locations(spark, one_city).collect() if r[0] == 77]
+    assert one.collect() == [
+        r for r in queries.driver_locations(spark, one_city).collect() if r[0] == 77
+    ]
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -52,8 +58,12 @@ def test_sessions(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_audit_reports_the_first_broken_rule(spark):
     log = statuses(spark, (1, 120, True), (2, 0, False), (3, 0, True), (4, 0, True), (4, 240, True))
-    matches = [(1, 1, 120), (2, 2, 120), (3, 3, 120), (4, 3, 120), (5, 4, 120), (6, 4, 240), (7, 4, 360)]
-    findings = dict(proposals.audit(sent(spark, *matches * 2), log).select("riderid", "finding").collect())
+    matches = [
+        (1, 1, 120), (2, 2, 120), (3, 3, 120), (4, 3, 120), (5, 4, 120), (6, 4, 240), (7, 4, 360)
+    ]
+    findings = dict(
+        proposals.audit(sent(spark, *matches * 2), log).select("riderid", "finding").collect()
+    )
     assert findings == {
         1: "no_status",
         2: "inactive",
@@ -67,7 +77,9 @@ def test_audit_reports_the_first_broken_rule(spark):
 
 def test_activating_at_the_moment_of_the_match_frees_a_driver(spark):
     log = statuses(spark, (1, 120, True), (2, 119, True), (3, 0, True))
-    pings = table(spark, schemas.DRIVER_PINGS, [(1, at(0), 0, 0), (2, at(0), 0, 0), (3, at(0), NAN, 0)])
+    pings = table(
+        spark, schemas.DRIVER_PINGS, [(1, at(0), 0, 0), (2, at(0), 0, 0), (3, at(0), NAN, 0)]
+    )
     free = fleet.free_drivers(log, pings, sent(spark, (8, 1, 120), (9, 2, 120)))
     assert rows(free) == bag((1, at(120), 0, 0))
 
@@ -76,7 +88,9 @@ def test_dashboard_before_any_dispatch(spark):
     layers = dashboard.map_layers(
         statuses(spark, (1, 0, True)),
         table(spark, schemas.DRIVER_PINGS, [(1, at(0), 2, 3)]),
-        table(spark, schemas.RIDER_REQUESTS, [(7, 4, 5, at(0)), (7, 4, 5, at(0)), (7, 4, 5, at(1))]),
+        table(
+            spark, schemas.RIDER_REQUESTS, [(7, 4, 5, at(0)), (7, 4, 5, at(0)), (7, 4, 5, at(1))]
+        ),
         sent(spark),
         table(spark, schemas.ROUTE_QUOTES, []),
     )
@@ -87,15 +101,21 @@ def test_quality_summary_counts_each_row_under_its_first_flaw(spark):
     index = ZoneIndex.build(zone_table(spark, (1, "a", square(0, 0))))
     points = [(None, NAN), (NAN, 0), (95, 0), (5, 5), (0, 0), (0, 0), (1, 1)]
     pings = table(spark, schemas.DRIVER_PINGS, [(1, at(0), *point) for point in points])
-    assert rows(events.quality_summary(pings, "driverid", "pingtime", index)) == bag((7, 1, 2, 1, 3, 1, 1))
-    assert rows(events.quality_summary(pings.limit(0), "driverid", "pingtime", index)) == bag((0,) * 7)
+    assert rows(
+        events.quality_summary(pings, "driverid", "pingtime", index)
+    ) == bag((7, 1, 2, 1, 3, 1, 1))
+    assert rows(
+        events.quality_summary(pings.limit(0), "driverid", "pingtime", index)
+    ) == bag((0,) * 7)
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_imputed_cells_are_uniform_and_repeatable(spark):
     drivers = spark.range(4000).toDF("driverid")
     nowhere = table(spark, schemas.DRIVER_PINGS, [])
-    cells = [(f"cell {n}", "weekday", 10**n, n, n) for n in range(4)] + [("lost", "weekday", 1, None, None)]
+    cells = [(f"cell {n}", "weekday", 10**n, n, n) for n in range(4)] + [
+        ("lost", "weekday", 1, None, None)
+    ]
     cells = table(spark, schemas.CELLS, cells)
     drawn = rows(fleet.impute_positions(drivers, nowhere, cells), "driverid", "hexid")
     counts = Counter(hexid for _, hexid in drawn)
@@ -110,7 +130,9 @@ def test_every_active_driver_gets_their_own_position_or_a_cells(spark, four_citi
     known = {who: (lat, lon) for who, _, lat, lon in sql.sql(fleet_sql.DRIVER_LOCATIONS).fetchall()}
     centres = {(cell[0], *cell[3:]) for cell in sql.sql(conversions_sql.CELL_CENTRES).fetchall()}
     result = queries.impute_driver_positions(spark, four_cities).collect()
-    assert sorted(r.driverid for r in result) == sorted(dict(sql.sql(fleet_sql.DRIVER_ROSTER).fetchall()))
+    assert sorted(r.driverid for r in result) == sorted(
+        dict(sql.sql(fleet_sql.DRIVER_ROSTER).fetchall())
+    )
     assert any(r.imputed for r in result)
     for r in result:
         assert (r.known_lat, r.known_lon) == known.get(r.driverid, (None, None))

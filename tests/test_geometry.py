@@ -27,7 +27,9 @@ COMB = "POLYGON ((-2 -2, 2 -2, 2 1, 1 1, 1 -1, 0 -1, 0 1, -1 0, -2 1, -2 -2))"
     ],
 )
 def test_borders_are_covered_and_holes_are_not(spark, wkt, expected):
-    covered = geometry.shape_covers(geometry.shape_from_wkt(F.lit(wkt)), geometry.point("lon", "lat"))
+    covered = geometry.shape_covers(
+        geometry.shape_from_wkt(F.lit(wkt)), geometry.point("lon", "lat")
+    )
     result = table(spark, POINTS, expected).withColumn("covered", covered)
     assert {(lon, lat): inside for lon, lat, inside in result.collect()} == expected
 
@@ -42,7 +44,9 @@ def test_index_equals_testing_every_zone(spark, finest_cell, broadcast_bytes):
     points = [(x / 4, y / 4) for x in range(-10, 19) for y in range(-10, 19)]
     points += [(chance.uniform(-3, 5), chance.uniform(-3, 5)) for _ in range(300)]
     shapes = [brute_force.parse_wkt(wkt) for wkt in outlines]
-    covering = {p: [n for n, shape in enumerate(shapes) if brute_force.covers(shape, *p)] for p in points}
+    covering = {
+        p: [n for n, shape in enumerate(shapes) if brute_force.covers(shape, *p)] for p in points
+    }
 
     index = ZoneIndex.build(zones, finest_cell, broadcast_bytes)
     located = table(spark, POINTS, points)
@@ -73,7 +77,9 @@ def test_empty_map_covers_nothing(spark):
 
 
 def test_profile_ignores_ring_direction_and_spacing(spark):
-    zones = zone_table(spark, (1, "a", LAKE), (2, "a", ISLANDS.replace(", ", " ,\n").replace("(", " ( ")))
+    zones = zone_table(
+        spark, (1, "a", LAKE), (2, "a", ISLANDS.replace(", ", " ,\n").replace("(", " ( "))
+    )
     assert rows(borders.geometry_profile(zones)) == bag(
         (1, 1, 1, 10, 0, 0, 4, 4, 15), (2, 2, 0, 9, 0, 0, 3, 3, 3)
     )
@@ -102,7 +108,9 @@ def test_only_one_complete_closed_ring_has_a_centre(spark):
         "": (None, None),
         None: (None, None),
     }
-    cells = table(spark, schemas.TRAVERSALS, [(str(wkt), "weekday", None, wkt) for wkt in centres] * 2)
+    cells = table(
+        spark, schemas.TRAVERSALS, [(str(wkt), "weekday", None, wkt) for wkt in centres] * 2
+    )
     assert rows(activity.cell_centres(cells), "hexid", "lat", "lon") == bag(
         *((str(wkt), *centre) for wkt, centre in centres.items())
     )
@@ -141,7 +149,8 @@ def test_points_put_the_longitude_first(spark, four_cities, sql):
     made = records(conversions.make_points(spark, four_cities))
     expected = sql.sql(
         """SELECT riderid, lon, lat FROM rider_requests
-           WHERE riderid IS NOT NULL AND requesttime IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180"""
+           WHERE riderid IS NOT NULL AND requesttime IS NOT NULL AND abs(lat) <= 90
+             AND abs(lon) <= 180"""
     )
     assert bag(*((r["riderid"], r["point"]["x"], r["point"]["y"]) for r in made)) == bag(
         *expected.fetchall()

@@ -18,7 +18,8 @@ PICKUPS = "movement_id BIGINT, pickup_time TIMESTAMP"
 
 @pytest.fixture(scope="module")
 def trips(sql):
-    located = "SELECT * REPLACE (pickup_time::TIMESTAMP AS pickup_time) FROM trips JOIN zone_of USING (lat, lon)"
+    located = """SELECT * REPLACE (pickup_time::TIMESTAMP AS pickup_time)
+                 FROM trips JOIN zone_of USING (lat, lon)"""
     return sql.sql(statement(MAP, TRIPS, zones_of("SELECT lat, lon FROM trips"), located)).df()
 
 
@@ -28,26 +29,38 @@ def predictions(result, *keys: str) -> np.ndarray:
 
 def test_route_time_error_is_under_half_that_of_the_median(spark, four_cities):
     result = learning.learn_route_times(spark, four_cities).toPandas()
-    assert result.quote_id.is_unique and len(result) == read_table(spark, four_cities, "route_quotes").count()
+    assert result.quote_id.is_unique and len(result) == read_table(
+        spark, four_cities, "route_quotes"
+    ).count()
     assert result.predicted_seconds.between(0, 1e6).all()
     answered = result[result.actualtime >= 0]
     test, median = answered[answered.held_out], answered[~answered.held_out].actualtime.median()
-    assert (test.actualtime - test.predicted_seconds).abs().mean() < (test.actualtime - median).abs().mean() / 2
+    assert (test.actualtime - test.predicted_seconds).abs().mean() < (
+        test.actualtime - median
+    ).abs().mean() / 2
 
 
 def test_held_out_answers_do_not_reach_the_route_model(spark, one_city):
     quotes, held_out = read_table(spark, one_city, "route_quotes"), F.expr("riderid % 5 = 0")
-    tampered = quotes.withColumn("actualtime", F.when(held_out, 10**6).otherwise(F.col("actualtime")))
-    honest, other = (predictions(durations.predict_route_times(q, held_out), "quote_id") for q in (quotes, tampered))
+    tampered = quotes.withColumn(
+        "actualtime", F.when(held_out, 10**6).otherwise(F.col("actualtime"))
+    )
+    honest, other = (
+        predictions(durations.predict_route_times(q, held_out), "quote_id")
+        for q in (quotes, tampered)
+    )
     np.testing.assert_allclose(honest, other)
     assert (predictions(durations.predict_route_times(quotes, F.lit(True)), "quote_id") > 0).all()
 
 
 def test_travel_time_error_is_small_and_every_gap_is_filled(spark, four_cities, sql):
     result = learning.learn_missing_travel_times(spark, four_cities)
-    keys = """SELECT sourceid, destid, hod, (sourceid + destid + hod) % 10 = 0, IF(mean > 0, mean, NULL)
+    keys = """SELECT sourceid, destid, hod, (sourceid + destid + hod) % 10 = 0,
+      IF(mean > 0, mean, NULL)
               FROM zone_pairs WHERE sourceid != destid"""
-    assert rows(result.drop("predicted_seconds")) == bag(*sql.sql(statement(ZONE_PAIRS, keys)).fetchall())
+    assert rows(result.drop("predicted_seconds")) == bag(
+        *sql.sql(statement(ZONE_PAIRS, keys)).fetchall()
+    )
     result = result.toPandas()
     assert result.predicted_seconds.between(1, 1e6).all()
     test = result[result.held_out].dropna()
@@ -58,7 +71,9 @@ def test_held_out_means_do_not_reach_the_travel_time_model(spark, one_city):
     zones, times = (read_table(spark, one_city, name) for name in ("zones", "travel_times"))
     tampered = times.withColumn("mean_travel_time", F.expr("IF(hod = 7, 1e6, mean_travel_time)"))
     honest, other = (
-        predictions(durations.predict_travel_times(zones, t, F.expr("hod = 7")), "sourceid", "destid", "hod")
+        predictions(
+            durations.predict_travel_times(zones, t, F.expr("hod = 7")), "sourceid", "destid", "hod"
+        )
         for t in (times, tampered)
     )
     np.testing.assert_allclose(honest, other)
@@ -71,13 +86,17 @@ def test_forecast_beats_each_zones_flat_mean(spark, four_cities, sql, trips):
     test_start = last_day - timedelta(days=6)
     test, training = trips[trips.pickup_time >= test_start], trips[trips.pickup_time < test_start]
     counted = test.groupby(["movement_id", test.pickup_time.dt.floor("h")]).size()
-    assert rows(result.where("actual > 0").drop("forecast")) == bag(*((*k, n) for k, n in counted.items()))
+    assert rows(result.where("actual > 0").drop("forecast")) == bag(
+        *((*k, n) for k, n in counted.items())
+    )
 
     result = result.toPandas()
     assert len(result) == 168 * len(sql.sql("FROM zones")) and (result.forecast >= 0).all()
     rates = training.groupby("movement_id").size() / (24 * (test_start - first_day).days)
     flat = result.movement_id.map(rates).fillna(0)
-    assert ((result.actual - result.forecast) ** 2).sum() < 0.95 * ((result.actual - flat) ** 2).sum()
+    assert ((result.actual - result.forecast) ** 2).sum() < 0.95 * (
+        (result.actual - flat) ** 2
+    ).sum()
 
 
 def test_forecast_ignores_the_test_week_and_allows_for_a_partial_week(spark):
@@ -116,7 +135,9 @@ def test_spots_explain_most_of_the_spread_of_pickups(spark, four_cities, trips):
 def test_spots_in_cities_with_few_or_very_uneven_points(spark):
     points = [("one", 1, 1, 5), ("two", 2, 0, 1), ("two", 1, 9, 3), ("uneven", 50, 50, 1)]
     points += [("uneven", n * 1e-7, 0, 1) for n in range(20)]
-    spots = hotspots.waiting_spots(table(spark, "city STRING, lat DOUBLE, lon DOUBLE, pickups BIGINT", points))
+    spots = hotspots.waiting_spots(
+        table(spark, "city STRING, lat DOUBLE, lon DOUBLE, pickups BIGINT", points)
+    )
     assert rows(spots.where("city != 'uneven'")) == bag(
         ("one", 1, 1, 1, 5, 5), ("two", 1, 1, 9, 3, 4), ("two", 2, 2, 0, 1, 4)
     )

@@ -24,7 +24,9 @@ ALL_IN_TASKS = TaskLimits()
 BY_COMPONENT = TaskLimits(problem_edges=5)
 ACROSS_TASKS = TaskLimits(problem_edges=5, task_edges=5)
 EVERY_DIVISION = pytest.mark.parametrize(
-    "limits", [ALL_IN_TASKS, BY_COMPONENT, ACROSS_TASKS], ids=["in tasks", "by component", "across tasks"]
+    "limits", [ALL_IN_TASKS, BY_COMPONENT, ACROSS_TASKS], ids=[
+        "in tasks", "by component", "across tasks"
+    ]
 )
 
 
@@ -68,8 +70,12 @@ PROBLEMS = {
 
 
 def edge_table(spark, problems: dict[int, Costs], cost_type: str = "BIGINT"):
-    edges = [(batch, *pair, cost) for batch, costs in problems.items() for pair, cost in costs.items()]
-    return table(spark, f"batch_id BIGINT, riderid BIGINT, driverid BIGINT, cost {cost_type}", edges)
+    edges = [
+        (batch, *pair, cost) for batch, costs in problems.items() for pair, cost in costs.items()
+    ]
+    return table(
+        spark, f"batch_id BIGINT, riderid BIGINT, driverid BIGINT, cost {cost_type}", edges
+    )
 
 
 def chosen_pairs(result, problems: dict[int, Costs]) -> dict[int, set]:
@@ -162,12 +168,16 @@ def test_dense_problems_are_solved_from_a_working_set(spark, monkeypatch, tolera
 
 def test_fractional_costs_across_tasks(spark):
     problems = {1: {pair: cost / 8 for pair, cost in random_problem(2, 6, 5, 3, top=12).items()}}
-    chosen = chosen_pairs(match_min_cost(edge_table(spark, problems, "DOUBLE"), KEYS, ACROSS_TASKS), problems)
+    chosen = chosen_pairs(
+        match_min_cost(edge_table(spark, problems, "DOUBLE"), KEYS, ACROSS_TASKS), problems
+    )
     assert size_and_cost(chosen[1], problems[1]) == brute_force.optimum(problems[1])
 
 
 def test_early_stop_stays_within_its_tolerance(spark):
-    problems = {n: {pair: 100 + cost for pair, cost in costs.items()} for n, costs in PROBLEMS.items()}
+    problems = {
+        n: {pair: 100 + cost for pair, cost in costs.items()} for n, costs in PROBLEMS.items()
+    }
     result = match_min_cost(edge_table(spark, problems), KEYS, ACROSS_TASKS, tolerance=0.05)
     for batch, pairs in chosen_pairs(result, problems).items():
         size, cost = size_and_cost(pairs, problems[batch])
@@ -193,8 +203,12 @@ def test_swaps_end_stable_and_no_dearer(spark, limits):
         batch: brute_force.greedy({pair: -cost for pair, cost in costs.items()})
         for batch, costs in PROBLEMS.items()
     }
-    plan = edge_table(spark, {batch: dict.fromkeys(pairs, 0) for batch, pairs in dearest_first.items()})
-    improved = chosen_pairs(improve_by_swaps(edge_table(spark, PROBLEMS), plan, KEYS, limits), PROBLEMS)
+    plan = edge_table(
+        spark, {batch: dict.fromkeys(pairs, 0) for batch, pairs in dearest_first.items()}
+    )
+    improved = chosen_pairs(
+        improve_by_swaps(edge_table(spark, PROBLEMS), plan, KEYS, limits), PROBLEMS
+    )
     for batch, costs in PROBLEMS.items():
         assert dict(improved[batch]).keys() == dict(dearest_first[batch]).keys()
         assert size_and_cost(improved[batch], costs) <= size_and_cost(dearest_first[batch], costs)
@@ -254,7 +268,9 @@ def assert_one_row_per_rider(result: list[dict], quoted: dict[int, Costs]) -> No
 def test_quoted_batches_are_solved_optimally(spark, four_cities, quoted, optima):
     result = records(assignment.assign_min_cost(spark, four_cities))
     assert_one_row_per_rider(result, quoted)
-    assert all((row["batch_matches"], row["batch_cost"]) == optima[row["batch_id"]] for row in result)
+    assert all(
+        (row["batch_matches"], row["batch_cost"]) == optima[row["batch_id"]] for row in result
+    )
     for batch, pairs in chosen_pairs(result, quoted).items():
         assert size_and_cost(pairs, quoted[batch]) == optima[batch]
 
@@ -270,7 +286,9 @@ def test_quoted_batches_are_solved_nearly_optimally(spark, four_cities, quoted,
 
 def test_best_proposals_are_improved_until_stable(spark, four_cities, sql, quoted):
     result = records(assignment.improve_plan_by_swaps(spark, four_cities))
-    start = sql.sql(f"SELECT batch_id, riderid, driverid, total_cost FROM ({assignment_sql.BEST_PLAN})")
+    start = sql.sql(
+        f"SELECT batch_id, riderid, driverid, total_cost FROM ({assignment_sql.BEST_PLAN})"
+    )
     assert bag(*(tuple(row.values())[:4] for row in result)) == bag(*start.fetchall())
     final = chosen_pairs(result, quoted)
     for row in result:
@@ -280,7 +298,9 @@ def test_best_proposals_are_improved_until_stable(spark, four_cities, sql, quote
 
 
 def test_methods_are_compared_per_batch(spark, four_cities, sql, quoted, optima):
-    sent = set(sql.sql("SELECT batch_id, riderid, driverid FROM plan_pairs WHERE executed").fetchall())
+    sent = set(
+        sql.sql("SELECT batch_id, riderid, driverid FROM plan_pairs WHERE executed").fetchall()
+    )
     expected = []
     for batch, costs in quoted.items():
         executed = [cost for pair, cost in costs.items() if (batch, *pair) in sent]

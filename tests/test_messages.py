@@ -18,7 +18,9 @@ STATUS = '{"driverid": 3, "requestTime": "2024-03-01T07:00:00", "active": true}'
 
 
 def applied(spark, function, texts):
-    result = table(spark, "text STRING", [(text,) for text in texts]).select("text", function("text"))
+    result = table(spark, "text STRING", [(text,) for text in texts]).select(
+        "text", function("text")
+    )
     return dict(result.collect())
 
 
@@ -38,16 +40,23 @@ def test_integers(spark):
 
 def test_decimals(spark):
     good = {" -1.5 ": -1.5, "3.": 3, ".5": 0.5, "+3.4e+01": 34, "500": 500}
-    bad = dict.fromkeys(["1,5", "nan", "inf", "Infinity", "1e999", "35°", "1d", "0x1p3", ".", "", None])
+    bad = dict.fromkeys(
+        ["1,5", "nan", "inf", "Infinity", "1e999", "35°", "1d", "0x1p3", ".", "", None]
+    )
     assert applied(spark, parsing.parse_decimal, good | bad) == good | bad
 
 
 def test_pickup_times(spark):
-    good = {"02/29/2024 23:59": datetime(2024, 2, 29, 23, 59), "03/10/2024 02:30": datetime(2024, 3, 10, 2, 30)}
+    good = {
+        "02/29/2024 23:59": datetime(2024, 2, 29, 23, 59),
+        "03/10/2024 02:30": datetime(2024, 3, 10, 2, 30),
+    }
     bad = ["02/30/2024 07:00", "02/01/2024 24:00", "2/5/2024 7:00", " 02/20/2024 13:05", "", None]
     bad += ["02/14/2024 09:15:30", "02/14/2024 09:15\n", "13/01/2024 00:00", "01/01/0000 00:00"]
     expected = good | dict.fromkeys(bad)
-    assert applied(spark, lambda text: times.parse_time(text, times.PICKUP_TIME), expected) == expected
+    assert applied(
+        spark, lambda text: times.parse_time(text, times.PICKUP_TIME), expected
+    ) == expected
 
 
 def test_another_time_form_can_be_given(spark):
@@ -58,7 +67,9 @@ def test_another_time_form_can_be_given(spark):
 
 def test_time_texts_windows_and_hours(spark):
     # The second falls in the hour that the session's zone skips; the third is before the epoch.
-    instants = [at(120), datetime(2024, 3, 10, 2, 30, 0, 50), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    instants = [
+        at(120), datetime(2024, 3, 10, 2, 30, 0, 50), datetime(1969, 12, 31, 23, 59, 59, 999999)
+    ]
     result = table(spark, "t TIMESTAMP", [(t,) for t in instants]).select(
         times.iso_text("t"),
         times.time_label("t"),
@@ -103,17 +114,25 @@ def test_flawed_requests_are_invalid(spark):
         ('"', "'"),
     ]
     payloads = [REQUEST.replace(*flaw) for flaw in flaws]
-    payloads += [REQUEST + tail for tail in ("x", "]", ",", REQUEST, f",{REQUEST}", ',{"_seal":0}]')]
-    payloads += [None, "", "null", "7", f"[{REQUEST}]", REQUEST[:-1], STATUS, REQUEST.encode("utf-16")]
+    payloads += [
+        REQUEST + tail for tail in ("x", "]", ",", REQUEST, f",{REQUEST}", ',{"_seal":0}]')
+    ]
+    payloads += [
+        None, "", "null", "7", f"[{REQUEST}]", REQUEST[:-1], STATUS, REQUEST.encode("utf-16")
+    ]
     payloads.append(REQUEST.encode().replace(b"{", b'{"note": "\xff", '))
     result = decoded(spark, "RIDER", payloads)
-    assert rows(result, "valid", *messages.REQUEST) == bag(*[(False, None, None, None, None)] * len(payloads))
+    assert rows(result, "valid", *messages.REQUEST) == bag(
+        *[(False, None, None, None, None)] * len(payloads)
+    )
 
 
 @pytest.mark.parametrize(("topic", "n_valid"), [("DRIVER", 1), ("driver", 0), ("RIDER", 0)])
 def test_statuses_need_their_topic_and_a_json_boolean(spark, topic, n_valid):
     payloads = [STATUS, STATUS.replace("true", '"true"'), STATUS.replace("true", "1")]
-    assert rows(messages.valid_statuses(decoded(spark, topic, payloads))) == bag(*[(3, at(0), True)] * n_valid)
+    assert rows(messages.valid_statuses(decoded(spark, topic, payloads))) == bag(
+        *[(3, at(0), True)] * n_valid
+    )
 
 
 def test_posts_survive_encoding_the_broker_and_decoding(spark):
@@ -127,7 +146,9 @@ def test_posts_survive_encoding_the_broker_and_decoding(spark):
     encoded = messages.encode_posts(table(spark, schemas.FORM_POSTS, posts))
     assert rows(encoded.where("payload IS NULL"), "post_id") == bag((4,), (5,))
 
-    sent = kafka.as_records(encoded.where("payload IS NOT NULL").withColumnRenamed("post_id", "message_id"))
+    sent = kafka.as_records(
+        encoded.where("payload IS NOT NULL").withColumnRenamed("post_id", "message_id")
+    )
     stored = sent.withColumns(
         {"partition": F.lit(1), "offset": F.col("key").cast("bigint"), "timestamp": F.lit(at(9))}
     )
@@ -142,7 +163,11 @@ def test_published_requests_are_the_acceptable_posts(spark, four_cities, sql):
     expected = {}
     for post in records(sql.sql("FROM form_posts WHERE endpoint = '/rider/request'")):
         try:
-            event = {"riderid": int(post["riderid"]), "lat": float(post["lat"]), "lon": float(post["lon"])}
+            event = {
+                "riderid": int(post["riderid"]),
+                "lat": float(post["lat"]),
+                "lon": float(post["lon"]),
+            }
             json.dumps(event, allow_nan=False)
         except (TypeError, ValueError):
             continue

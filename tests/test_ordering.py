@@ -72,7 +72,9 @@ def test_whole_table_is_numbered_without_gaps(spark, events):
 
 def test_zip_pairs_by_position_however_the_sides_are_split(spark):
     calls = spark.range(100, numPartitions=1)
-    replies = spark.range(100, numPartitions=9).selectExpr("id * 7 + 3 AS arrival", "nullif(id, 4) AS reply")
+    replies = spark.range(100, numPartitions=9).selectExpr(
+        "id * 7 + 3 AS arrival", "nullif(id, 4) AS reply"
+    )
     zipped = ordering.zip_by_position(calls, ["id"], replies, ["arrival"])
     assert rows(zipped, "position", "id", "reply") == Counter(
         (n + 1, n, None if n == 4 else n) for n in range(100)

@@ -13,11 +13,15 @@ from tests.support import records, rows
 
 @pytest.fixture(scope="module")
 def cells(sql) -> list[tuple]:
-    return sql.sql("SELECT DISTINCT hexid, daytype, traversals FROM traversals ORDER BY ALL").fetchall()
+    return sql.sql(
+        "SELECT DISTINCT hexid, daytype, traversals FROM traversals ORDER BY ALL"
+    ).fetchall()
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(("draw", "size"), [(sampling.sample, 0.2), (sampling.pick, 50), (sampling.resample, 700)])
+@pytest.mark.parametrize(
+    ("draw", "size"), [(sampling.sample, 0.2), (sampling.pick, 50), (sampling.resample, 700)]
+)
 def test_a_draw_depends_on_the_seed_but_not_on_order_or_splits(spark, draw, size):
     drawn = rows(draw(spark.range(500, numPartitions=1), ["id"], size))
     assert rows(draw(spark.range(499, -1, -1, numPartitions=6), ["id"], size)) == drawn
@@ -77,7 +81,9 @@ def test_quantile_estimates_are_answers_of_nearly_the_right_rank(spark, four_cit
     )
     answers = dict(sql.sql(listed).fetchall())
     estimated = geography.approx_route_time_quantiles(spark, four_cities).collect()
-    assert sorted(row[:2] for row in estimated) == sorted((zone, len(a)) for zone, a in answers.items())
+    assert sorted(row[:2] for row in estimated) == sorted(
+        (zone, len(a)) for zone, a in answers.items()
+    )
     for zone, n, *quantiles in estimated:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
             ranks = [rank for rank, answer in enumerate(answers[zone], 1) if answer == value]

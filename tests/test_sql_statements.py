@@ -24,7 +24,7 @@ STATEMENTS = {name: text for name in QUERIES if (text := _statement(name))}
 
 @pytest.fixture(scope="module")
 def runs(request, spark, four_cities):
-    """The plan and rows of each selected query. Small queries mostly wait, so several run at once."""
+    """The plan and rows of each selected query. They mostly wait, so several run at once."""
 
     def run(name: str):
         result = QUERIES[name](spark, four_cities)

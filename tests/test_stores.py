@@ -65,7 +65,13 @@ def test_an_older_status_never_overwrites_a_newer_one(spark, tmp_path):
     pool.merge(table(spark, schemas.DRIVER_STATUS, [(1, at(5), False), (2, at(5), False)]))
     before = pool.read()
     for _ in range(2):
-        pool.merge(table(spark, schemas.DRIVER_STATUS, [(1, at(3), True), (2, at(5), True), (3, at(0), False)]))
+        pool.merge(
+            table(
+                spark,
+                schemas.DRIVER_STATUS,
+                [(1, at(3), True), (2, at(5), True), (3, at(0), False)],
+            )
+        )
         assert rows(pool.changes_since(before)) == bag(
             (1, at(5), False, "kept"), (2, at(5), True, "updated"), (3, at(0), False, "inserted")
         )

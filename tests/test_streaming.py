@@ -46,7 +46,9 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "streamed", "needs", "final"), JOBS, ids=[j[0].__name__ for j in JOBS])
+@pytest.mark.parametrize(
+    ("job", "streamed", "needs", "final"), JOBS, ids=[j[0].__name__ for j in JOBS]
+)
 def test_shuffled_deliveries_and_restarts_do_not_change_the_result(
     spark, one_city, tmp_path, job, streamed, needs, final
 ):
@@ -56,7 +58,11 @@ def test_shuffled_deliveries_and_restarts_do_not_change_the_result(
     for third in range(3):
         for name in streamed:
             whole = pq.read_table(Path(one_city, f"{name}.parquet"))
-            deliver(tmp_path, name, whole.take(np.random.default_rng(0).permutation(len(whole))[third::3]))
+            deliver(
+                tmp_path,
+                name,
+                whole.take(np.random.default_rng(0).permutation(len(whole))[third::3]),
+            )
         arrivals = [Inputs(spark, str(tmp_path)).stream(name) for name in streamed]
         result = job(*arrivals, *static, str(tmp_path / "job")).catch_up().result()
     expected = duckdb_views(one_city).sql(final).to_arrow_table()
@@ -67,7 +73,9 @@ def test_a_bounded_delay_lets_old_state_go(spark, tmp_path):
     for second in (0, 4000, 1):
         deliver(tmp_path, "rider_requests", [(second, 0, 0, at(second))])
         requests = Inputs(spark, str(tmp_path)).stream("rider_requests")
-        job = demand.DispatchWindows(requests, str(tmp_path / "job"), max_delay="10 minutes").catch_up()
+        job = demand.DispatchWindows(
+            requests, str(tmp_path / "job"), max_delay="10 minutes"
+        ).catch_up()
     assert rows(job.result(), "window_start", "n_requests") == bag((at(0), 1), (at(3960), 1))
 
 
@@ -84,7 +92,10 @@ def test_a_silence_must_exceed_ten_minutes_and_a_late_ping_closes_it(spark, tmp_
 
 
 def test_a_publisher_stopped_after_writing_publishes_no_post_twice(spark, tmp_path):
-    posts = [(1, at(0), "/driver/activate", None, "5", None, None), (2, at(1), "/driver/pause", *[None] * 4)]
+    posts = [
+        (1, at(0), "/driver/activate", None, "5", None, None),
+        (2, at(1), "/driver/pause", *[None] * 4),
+    ]
     deliver(tmp_path, "form_posts", posts)
 
     def publisher(broker):
@@ -111,7 +122,9 @@ def dispatcher(spark, tmp_path):
     deliver(tmp_path, "driver_pings", [(who, at(0), 0.5, 0.5) for who in (1, 2, 3)])
 
     def after(requests=(), statuses=(), **options) -> Dispatcher:
-        deliver(tmp_path, "rider_requests", [(who, 0.5, 0.5, at(second)) for who, second in requests])
+        deliver(
+            tmp_path, "rider_requests", [(who, 0.5, 0.5, at(second)) for who, second in requests]
+        )
         deliver(tmp_path, "driver_status", [(who, at(second), on) for who, second, on in statuses])
         logs = [Inputs(spark, str(tmp_path)).stream(name) for name in EVENT_LOGS]
         no_times = table(spark, schemas.TRAVEL_TIMES, [])
@@ -121,7 +134,9 @@ def dispatcher(spark, tmp_path):
 
 
 def test_windows_wait_for_late_statuses(dispatcher):
-    job = dispatcher([(1, 10), (2, 400)], [(9, 130, False), (None, 0, True)], lateness_seconds=240).catch_up()
+    job = dispatcher(
+        [(1, 10), (2, 400)], [(9, 130, False), (None, 0, True)], lateness_seconds=240
+    ).catch_up()
     assert job.result().count() == 0
     assert rows(job.unusable_events(), "kind") == bag(("status",))
 
@@ -139,7 +154,9 @@ def test_a_crash_compaction_and_a_straggler_lose_no_ride_and_book_nobody_twice(
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(RideLedger, "export_rides", stop_once_recorded)
-        dispatcher([(1, 10), (2, 130)], [(1, 0, True), (2, 0, True), (3, 50, False), (9, 130, False)]).catch_up()
+        dispatcher(
+            [(1, 10), (2, 130)], [(1, 0, True), (2, 0, True), (3, 50, False), (9, 130, False)]
+        ).catch_up()
 
     job = dispatcher([(3, 20), (4, 250)], [(3, 40, True), (1, 250, True)], compact_seconds=0)
     assert rows(job.catch_up().finish().result(), "batch_time", "riderid", "driverid") == bag(
@@ -155,7 +172,9 @@ def test_the_service_goes_by_arrival_and_survives_a_restart(spark, tmp_path):
 
     def service_after(*arrivals) -> DispatchService:
         deliver(tmp_path, "topic_messages", arrivals)
-        sources = [Inputs(spark, str(tmp_path)).stream(n) for n in ("topic_messages", "driver_pings")]
+        sources = [
+            Inputs(spark, str(tmp_path)).stream(n) for n in ("topic_messages", "driver_pings")
+        ]
         return DispatchService(raw, *sources, str(tmp_path / "data")).catch_up()
 
     raw = write_raw_folder(tmp_path / "raw")
@@ -175,7 +194,8 @@ def test_the_service_goes_by_arrival_and_survives_a_restart(spark, tmp_path):
         message(6, 140, 30, riderid=2, lat=0.5, lon=0.5),
         message(7, 150, 150, riderid=3, lat=5, lon=5),
     ).finish()
-    assert rows(service.result(), "batch_time", "riderid", "requesttime", "outcome", "driverid") == bag(
+    columns = "batch_time", "riderid", "requesttime", "outcome", "driverid"
+    assert rows(service.result(), *columns) == bag(
         (at(120), 1, at(19), "matched", 1),
         (at(240), 2, at(30), "matched", 2),
         (at(240), 3, at(150), "outside_zones", None),

@@ -9,8 +9,19 @@ from tests.support import bag, rows, square, table, zone_table
 @pytest.fixture
 def network(spark):
     """A city of five zones and one of a single zone, with legs only at hour 7."""
-    zones = zone_table(spark, *((n, "a", square(n, 0)) for n in range(1, 6)), (9, "b", square(9, 0)))
-    means = {(1, 2): 10, (2, 3): 10, (3, 4): 10, (1, 3): 20, (4, 1): 5, (4, 3): 100, (2, 1): 0, (5, 1): None}
+    zones = zone_table(
+        spark, *((n, "a", square(n, 0)) for n in range(1, 6)), (9, "b", square(9, 0))
+    )
+    means = {
+        (1, 2): 10,
+        (2, 3): 10,
+        (3, 4): 10,
+        (1, 3): 20,
+        (4, 1): 5,
+        (4, 3): 100,
+        (2, 1): 0,
+        (5, 1): None,
+    }
     means |= {(1, 1): 1, (1, 9): 1, (9, 5): 1, (1, 404): 1}
     legs = [(*leg, 7, mean, None, None, None) for leg, mean in means.items()]
     return zones, table(spark, schemas.TRAVEL_TIMES, legs * 2)
@@ -21,7 +32,9 @@ def test_gaps_are_filled_by_the_fastest_chain_with_the_fewest_legs(network, task
     completed = rows(paths.complete_travel_times(*network, task_zones))
     assert completed.total() == 24 * 20 - 6
     assert bag(*(row for row in completed if row[3] is not None)) == bag(
-        (7, 1, 4, 30, 2), (7, 2, 4, 20, 2), (7, 2, 1, 25, 3), (7, 3, 1, 15, 2), (7, 3, 2, 25, 3), (7, 4, 2, 15, 2)
+        (
+            7, 1, 4, 30, 2
+        ), (7, 2, 4, 20, 2), (7, 2, 1, 25, 3), (7, 3, 1, 15, 2), (7, 3, 2, 25, 3), (7, 4, 2, 15, 2)
     )
 
 
