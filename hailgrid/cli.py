@@ -1,7 +1,8 @@
-"""The command line: `python -m hailgrid <command> ...`, or the same under `spark-submit`."""
+"""The command line: `python -m hailgrid <command> ...`."""
 
 import argparse
 from collections.abc import Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from hailgrid.dispatch.batch import dispatch
 from hailgrid.dispatch.ledger import RideLedger
 from hailgrid.dispatch.policy import GREEDY, MIN_COST, DispatchPolicy
 from hailgrid.dispatch.replay import replay
+from hailgrid.operators.routing import StreetGrid
 from hailgrid.plans.catalog import all_queries
 from hailgrid.plans.inputs import Inputs
 from hailgrid.session import build_session
@@ -63,6 +65,7 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
         _policy(options),
         options.lateness,
         options.multiline,
+        wall_clock=not options.to_end,
     )
     if options.to_end:
         _summarise(service.catch_up().finish().result())
@@ -72,7 +75,8 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _policy(options: argparse.Namespace) -> DispatchPolicy:
-    return DispatchPolicy(METHODS[options.method])
+    provider = resolve_name(options.provider) if options.provider else StreetGrid()
+    return DispatchPolicy(METHODS[options.method], provider)
 
 
 def _summarise(outcomes: DataFrame) -> None:
@@ -92,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     again = commands.add_parser("replay", help="dispatch the logged batches one after another")
     serve = commands.add_parser("serve", help="load the base tables and dispatch continuously")
     serve.add_argument("--kafka", metavar="SERVERS", help="read the topics from this broker")
-    serve.add_argument("--lateness", type=int, default=0, help="seconds to wait for stragglers")
+    serve.add_argument("--lateness", type=int, default=10, help="seconds to wait for stragglers")
     serve.add_argument("--to-end", action="store_true", help="the input is complete; stop after it")
 
     for command in (load, serve):
@@ -104,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="the folder to write to")
     for command, method in ((batch, "min-cost"), (again, "min-cost"), (serve, "greedy")):
         command.add_argument("--method", choices=METHODS, default=method)
+        command.add_argument("--provider", metavar="MODULE:NAME", help="a RouteProvider to import")
     jobs = {query: _query, load: _load, batch: _dispatch, again: _replay, serve: _serve}
     for command, run in jobs.items():
         command.set_defaults(run=run)

@@ -30,7 +30,11 @@ class Folder:
             if must_exist:
                 raise FileNotFoundError(self.path)
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
+        # Joined inside the JVM, since a call for each entry would be slow on a long journal.
+        jvm, entries = self.spark._jvm, self._system.listStatus(self._location)
+        children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        paths = jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+        return [path.rpartition("/")[2] for path in paths.splitlines()]
 
 
 class OwnFolder(Folder):

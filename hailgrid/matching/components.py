@@ -21,7 +21,7 @@ def rider_components(
     """
     anchors = materialize(edges.groupBy(*keys, "driverid").agg(F.min("riderid").alias("other")))
     links = edges.join(anchors, [*keys, "driverid"]).selectExpr(*keys, "riderid AS node", "other")
-    labels = _label_nodes(links.distinct(), keys, limits.task_edges, depth=0)
+    labels = label_nodes(links.distinct(), keys, limits.task_edges)
     return materialize(labels.withColumnRenamed("node", "riderid"))
 
 
@@ -46,7 +46,7 @@ def describe_components(
     )
 
 
-def _label_nodes(links: DataFrame, keys: Sequence[str], limit: int, depth: int) -> DataFrame:
+def label_nodes(links: DataFrame, keys: Sequence[str], limit: int, depth: int = 0) -> DataFrame:
     """`(<keys>, node, component)` for both ends of the `(<keys>, node, other)` links.
 
     A graph too large for a task is contracted: each node joins the one with the lowest random
@@ -84,7 +84,7 @@ def _label_nodes(links: DataFrame, keys: Sequence[str], limit: int, depth: int)
         )
         .distinct()
     )
-    above = materialize(_label_nodes(contracted, keys, limit, depth + 1))
+    above = materialize(label_nodes(contracted, keys, limit, depth + 1))
     return labels.unionByName(
         leaders.join(above.withColumnRenamed("node", "leader"), [*keys, "leader"], "left").select(
             *keys, "node", F.coalesce("component", "leader").alias("component")

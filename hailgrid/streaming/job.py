@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailgrid.sources.stores import Changelog
-from hailgrid.workspace import short_lived_tables
+from hailgrid.workspace import pinned_shuffle_width, short_lived_tables
 
 
 class StreamJob(ABC):
@@ -21,11 +21,11 @@ class StreamJob(ABC):
 
     def start(self, every: str = "1 second") -> StreamingQuery:
         """Run in the background until the returned query is stopped."""
-        return self._checkpointed().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> Self:
         """Process the input that has arrived so far, and stop."""
-        self._checkpointed().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self
 
     @abstractmethod
@@ -36,8 +36,11 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The sink of `stream`. It must be harmless to repeat a micro-batch."""
 
-    def _checkpointed(self) -> DataStreamWriter:
-        return self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        # State partitions are fixed at the first start, and adaptive execution never merges them.
+        with pinned_shuffle_width(self.stream):
+            return writer.trigger(**trigger).start()
 
 
 class MicroBatchJob(StreamJob):

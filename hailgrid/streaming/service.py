@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid.dispatch.policy import GREEDY, DispatchPolicy
-from hailgrid.functions.times import WINDOW_SECONDS
 from hailgrid.operators import messages
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.sources.base_tables import BaseTables
@@ -19,7 +18,8 @@ class DispatchService:
 
     Arrival at the broker decides which batch sees an event. A service made again with the same
     `data_folder` carries on where the last one stopped. `lateness_seconds` must cover how far
-    out of `broker_time` order the source can deliver.
+    out of `broker_time` order the source can deliver. With `wall_clock`, as a live service needs,
+    windows also close as time passes; the lateness must then cover the delay of the intake too.
     """
 
     def __init__(
@@ -31,8 +31,10 @@ class DispatchService:
         policy: DispatchPolicy = DispatchPolicy(GREEDY),
         lateness_seconds: int = 0,
         multiline: bool = False,
+        wall_clock: bool = False,
     ):
-        self.base = BaseTables(topic_messages.sparkSession, f"{data_folder}/base")
+        spark = topic_messages.sparkSession
+        self.base = BaseTables(spark, f"{data_folder}/base")
         self.base.load_all(raw_folder, multiline)
         self.intake = Intake(topic_messages, f"{data_folder}/intake")
         landed = self.intake.landed.stream()
@@ -45,11 +47,12 @@ class DispatchService:
             f"{data_folder}/dispatch",
             policy,
             lateness_seconds,
+            clock=spark.readStream.format("rate").load() if wall_clock else None,
         )
 
-    def start(self) -> list[StreamingQuery]:
-        """Run until the returned queries are stopped."""
-        return [self.intake.start("1 second"), self.dispatcher.start(f"{WINDOW_SECONDS} seconds")]
+    def start(self, every: str = "10 seconds") -> list[StreamingQuery]:
+        """Run until the returned queries are stopped, looking that often for a closed window."""
+        return [self.intake.start("1 second"), self.dispatcher.start(every)]
 
     def catch_up(self) -> Self:
         """Process the messages that have arrived so far, and stop."""

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from hailgrid.filesystem import Folder, OwnFolder
 
-_WIDTH_SETTINGS = (
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-    "spark.sql.shuffle.partitions",
-)
+_WIDTH = "spark.sql.shuffle.partitions"
+_ADAPTIVE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SPARK_DEFAULT_WIDTH = 200
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -108,13 +106,27 @@ def shuffle_width(rows: DataFrame) -> int:
     Adaptive execution merges partitions by input bytes, which would starve such steps of cores.
     """
     spark = rows.sparkSession
-    for setting in _WIDTH_SETTINGS:
+    for setting in (_ADAPTIVE_WIDTH, _WIDTH):
         if width := spark.conf.get(setting, None):
             return int(width)
     cores = spark.sparkContext.defaultParallelism
     return cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_WIDTH)
 
 
+@contextmanager
+def pinned_shuffle_width(rows: DataFrame) -> Iterator[None]:
+    """Inside the block, a session that has not set a number of partitions uses `shuffle_width`."""
+    conf = rows.sparkSession.conf
+    if conf.get(_WIDTH, None):
+        yield
+        return
+    conf.set(_WIDTH, shuffle_width(rows))
+    try:
+        yield
+    finally:
+        conf.unset(_WIDTH)
+
+
 def on_all_cores(scanned: DataFrame) -> DataFrame:
     """Spread a table read from too few file splits, ahead of costly work on each row.
 

@@ -22,7 +22,6 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Hadoop's local file system starts a process for every file; this way is the quickest.
             "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
             # Far from UTC and not a whole hour, to expose any reliance on the session's zone.

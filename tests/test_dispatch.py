@@ -12,7 +12,8 @@ from hailgrid import schemas
 from hailgrid.dispatch.batch import dispatch
 from hailgrid.dispatch.ledger import RideLedger
 from hailgrid.dispatch.policy import GREEDY, MIN_COST, DispatchPolicy
-from hailgrid.dispatch.replay import cut_into_spans, replay
+from hailgrid.dispatch.replay import replay
+from hailgrid.dispatch.spans import cut_into_spans
 from hailgrid.matching.groups import TaskLimits
 from hailgrid.operators import batches, neighbours
 from hailgrid.operators.candidates import Candidates, price
@@ -243,7 +244,7 @@ def test_replay_mixes_spans_and_batches_too_large_for_a_task(town, index, tmp_pa
             town.leg(source, destination, chance.randrange(4) * 4000, chance.randrange(900) / 4)
 
     sides = batches.stored_batches(*town.logs(), index)
-    spans = cut_into_spans(Candidates(*sides, town.travel_times()), task_pairs=100)
+    spans, _ = cut_into_spans(Candidates(*sides, town.travel_times()), task_pairs=100)
     assert {span.fits_tasks for span in spans} == {True, False}
     assert any(span.first < span.last for span in spans)
 
@@ -253,6 +254,23 @@ def test_replay_mixes_spans_and_batches_too_large_for_a_task(town, index, tmp_pa
     check_outcomes(records(outcomes), *map(records, sides), times, name, retire=True)
 
 
+def test_cities_that_keep_exchanging_drivers_are_replayed_together(town, index, tmp_path):
+    chance = random.Random(2)
+    for driverid in range(20):
+        town.driver(driverid, 1.5)
+    for second in range(10, 1200, 120):
+        for riderid, west in enumerate([1, 50]):
+            town.rider(riderid, west + chance.randrange(64) / 64, second)
+        town.statuses.append((chance.randrange(20), at(second), True))
+        town.pings += [(n, at(second), 0.5, chance.choice([1, 50]) + n / 32) for n in range(20)]
+
+    sides = batches.stored_batches(*town.logs(), index)
+    spans, merged = cut_into_spans(Candidates(*sides, town.travel_times()), task_pairs=10_000)
+    assert len(spans) == 1 and merged.count() == 2
+    outcomes = records(town.replay(index, tmp_path))
+    check_outcomes(outcomes, *map(records, sides), {}, "min cost", retire=True)
+
+
 def test_nearest_drivers_equal_a_full_comparison(spark):
     chance = random.Random(3)
 

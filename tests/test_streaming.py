@@ -1,6 +1,7 @@
 """Streaming jobs under late input, odd splits, stops and restarts."""
 
 import json
+import time
 from pathlib import Path
 
 import numpy as np
@@ -145,6 +146,18 @@ def test_windows_wait_for_late_statuses(dispatcher):
     assert rows(job.finish().result(), "riderid", "driverid") == bag((1, 1), (2, None))
 
 
+def test_a_clock_closes_a_window_that_no_later_event_would(spark, dispatcher):
+    clock = spark.readStream.format("rate").load()
+    job = dispatcher([(1, 10)], [(1, 0, True)], clock=clock, compact_every=2)
+    running, deadline = job.start(), time.monotonic() + 120
+    try:
+        while job.ledger.finished_until() is None and time.monotonic() < deadline:
+            running.awaitTermination(1)
+    finally:
+        running.stop()
+    assert rows(job.result(), "riderid", "driverid") == bag((1, 1))
+
+
 def test_a_crash_compaction_and_a_straggler_lose_no_ride_and_book_nobody_twice(
     spark, dispatcher, monkeypatch
 ):
@@ -158,7 +171,7 @@ def test_a_crash_compaction_and_a_straggler_lose_no_ride_and_book_nobody_twice(
             [(1, 10), (2, 130)], [(1, 0, True), (2, 0, True), (3, 50, False), (9, 130, False)]
         ).catch_up()
 
-    job = dispatcher([(3, 20), (4, 250)], [(3, 40, True), (1, 250, True)], compact_seconds=0)
+    job = dispatcher([(3, 20), (4, 250)], [(3, 40, True), (1, 250, True)], compact_every=1)
     assert rows(job.catch_up().finish().result(), "batch_time", "riderid", "driverid") == bag(
         (at(120), 1, 1), (at(240), 2, 2), (at(240), 3, None), (at(360), 4, 1)
     )
