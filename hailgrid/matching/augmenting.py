@@ -21,12 +21,6 @@ from hailgrid.workspace import materialize, materialize_counted
 # Fractional costs are counted in these parts of a second, so that sums along chains are exact.
 TICKS_PER_SECOND = 2**20
 
-
-def _chain(drops: str, extra: str, moves: str) -> str:
-    """A chain, ordered by: whether it drops a rider, its extra cost, its length, its moves."""
-    return f"named_struct('drops', {drops}, 'extra', {extra}, 'n', size({moves}), 'moves', {moves})"
-
-
 _MOVE = "array(struct(riderid, driverid, cost))"
 _LONGER_MOVES = f"concat({_MOVE}, chain.moves)"
 
@@ -34,6 +28,7 @@ _LONGER_MOVES = f"concat({_MOVE}, chain.moves)"
 def augment_across_tasks(
     edges: DataFrame, keys: Sequence[str], limits: TaskLimits, tolerance: float = 0.0
 ) -> DataFrame:
+    """The optimal edges, or ones proven to cost at most `1 + tolerance` times as much."""
     given = edges
     if not isinstance(edges.schema["cost"].dataType, IntegralType):
         edges = edges.withColumn("cost", F.rint(F.col("cost") * TICKS_PER_SECOND))
@@ -65,6 +60,11 @@ def augment_across_tasks(
     return given.join(matched.drop("cost"), [*rider, "driverid"], "left_semi")
 
 
+def _chain(drops: str, extra: str, moves: str) -> str:
+    """A chain, ordered by: whether it drops a rider, its extra cost, its length, its moves."""
+    return f"named_struct('drops', {drops}, 'extra', {extra}, 'n', size({moves}), 'moves', {moves})"
+
+
 def _cheapest_chains(edges: DataFrame, matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`(<keys>, driverid, chain)` for every driver, by Bellman-Ford from the chains' ends."""
     driver = [*keys, "driverid"]

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import geometry
 from hailgrid.functions.columns import computed_once
-from hailgrid.workspace import shuffle_width
+from hailgrid.operators.skew import Side, tiled_join
+from hailgrid.workspace import materialize, shuffle_width
+
+_CELL = ["cell_x", "cell_y"]
 
 
 def with_shape(zones: DataFrame) -> DataFrame:
@@ -48,38 +51,47 @@ def nearest_borders(points: DataFrame, zones: DataFrame, radius: float) -> DataF
     Ties go to the lowest zone id. Points meet only the edges in the grid cells around them.
     """
     size = 2.0 ** math.ceil(math.log2(radius))
+    x, y = F.col("lon"), F.col("lat")
+    around = (
+        points.select("lat", "lon", F.xxhash64("lat", "lon").alias("point"))
+        .distinct()
+        .withColumn("cell_x", _cells(x - radius, x + radius, size))
+        .withColumn("cell_y", _cells(y - radius, y + radius, size))
+    )
+    # A crowded cell's points are split into tiles, each of which meets all of its edges.
+    crowds = materialize(around.groupBy(*_CELL).count().withColumn("whole", F.lit(1)))
+    near = tiled_join(
+        Side(around.join(crowds, _CELL), "point", "count"),
+        Side(_edges_by_cell(zones, size).join(crowds, _CELL), "movement_id", "whole"),
+        _CELL,
+    )
+    return (
+        near.groupBy("lat", "lon", "movement_id", "city")
+        .agg(F.min(geometry.distance_to_edge(F.col("edge"), x, y)).alias("distance"))
+        .where(F.col("distance") <= radius)
+        .groupBy("lat", "lon")
+        .agg(F.min(F.struct("distance", "movement_id", "city")).alias("nearest"))
+        .select("lat", "lon", "nearest.*")
+    )
 
-    def cells(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
-    # A long edge is walked in steps of one cell, so that it is not listed in its whole box.
+def _edges_by_cell(zones: DataFrame, size: float) -> DataFrame:
+    """A long edge is walked in steps of one cell, so that it is not listed in its whole box."""
     e, step, steps = F.col("edge"), F.col("step"), F.col("steps")
 
     def stretch(start: Column, end: Column) -> Column:
-        return cells(*(start + (end - start) * at / steps for at in (step - 1, step)))
+        return _cells(*(start + (end - start) * at / steps for at in (step - 1, step)), size)
 
-    edges = (
+    return (
         with_shape(zones.repartition(shuffle_width(zones), "movement_id"))
         .withColumn("edge", F.explode(geometry.ring_edges(geometry.shape_rings("shape"))))
         .withColumn("steps", F.floor(F.greatest(F.abs(e.x2 - e.x1), e.y2 - e.y1) / size) + 1)
         .withColumn("step", F.explode(F.sequence(F.lit(1), steps)))
         .withColumn("cell_x", stretch(e.x1, e.x2))
         .withColumn("cell_y", stretch(e.y1, e.y2))
-        .select("cell_x", "cell_y", "movement_id", "city", "edge")
-    )
-    x, y = F.col("lon"), F.col("lat")
-    around = (
-        points.select("lat", "lon")
-        .distinct()
-        .withColumn("cell_x", cells(x - radius, x + radius))
-        .withColumn("cell_y", cells(y - radius, y + radius))
-    )
-    return (
-        around.join(edges.hint("merge"), ["cell_x", "cell_y"])
-        .groupBy("lat", "lon", "movement_id", "city")
-        .agg(F.min(geometry.distance_to_edge(e, x, y)).alias("distance"))
-        .where(F.col("distance") <= radius)
-        .groupBy("lat", "lon")
-        .agg(F.min(F.struct("distance", "movement_id", "city")).alias("nearest"))
-        .select("lat", "lon", "nearest.*")
+        .select(*_CELL, "movement_id", "city", "edge")
     )
+
+
+def _cells(start: Column, end: Column, size: float) -> Column:
+    return F.explode(F.sequence(F.floor(start / size), F.floor(end / size)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.geometry import planar_length
 from hailgrid.operators.batches import BATCH
-from hailgrid.workspace import materialize, shuffle_width
+from hailgrid.workspace import materialize
 
 # A pool of up to this many drivers is one cell; each doubling adds a grid twice as fine.
 LEAF_DRIVERS = 64
@@ -27,7 +27,9 @@ def nearest_drivers(
     """Each rider's `k` nearest drivers of the same batch, ties going to the lowest id."""
     # No grid separates drivers on one spot, but only the k lowest ids among them can be listed.
     same_spot = Window.partitionBy(*BATCH, "lat", "lon").orderBy("driverid")
-    listable = drivers.withColumn("place", F.row_number().over(same_spot)).where(f"place <= {k}")
+    listable = materialize(
+        drivers.withColumn("place", F.row_number().over(same_spot)).where(f"place <= {k}")
+    )
     nearest_first = Window.partitionBy("batch_time", "riderid").orderBy("distance", "driverid")
     return (
         drivers_in_reach(riders, listable, k, leaf_drivers=leaf_drivers)
@@ -87,12 +89,8 @@ def drivers_in_reach(
         .withColumnsRenamed({"movement_id": "destid", "lat": "pickup_lat", "lon": "pickup_lon"})
     )
     distance = planar_length(F.expr("pickup_lon - driver_lon"), F.expr("pickup_lat - driver_lat"))
-    return (
-        searches.repartition(shuffle_width(searches), "batch_time", "riderid")
-        .join(placed, list(_CELL))
-        .withColumn("distance", distance)
-        .where("distance <= reach")
-    )
+    nearby = searches.join(placed, list(_CELL)).withColumn("distance", distance)
+    return nearby.where("distance <= reach")
 
 
 def _on_every_grid(people: DataFrame, grids: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def duckdb_views(folder: str | Path) -> duckdb.DuckDBPyConnection:

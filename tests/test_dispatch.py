@@ -191,12 +191,13 @@ def test_every_rider_gets_an_outcome_and_a_rerun_replaces_only_its_batches(spark
     town.requests.clear()
     town.rider(6, 1.5, second=140.25)
     town.rider(7, 30, second=250)
-    town.dispatch(tmp_path)
+    with pytest.warns(UserWarning, match="out of date: batch_label=20240301-070600-000000$"):
+        town.dispatch(tmp_path)
     written = {file.parent.name: file.read_text() for file in (tmp_path / "rides").glob("*/*.csv")}
     assert written == {
         "batch_label=20240301-070200-000000": "2,1,2024-03-01T07:00:10.000000Z,0.5,1.375,0.5,1.5\n",
         "batch_label=20240301-070400-000000": "6,1,2024-03-01T07:02:20.250000Z,0.5,1.5,0.5,1.5\n",
-        "batch_label=20240301-070600-000000": "",
+        "batch_label=20240301-070600-000000": "5,1,2024-03-01T07:04:10.000000Z,0.5,1.5,0.5,1.5\n",
     }
 
 

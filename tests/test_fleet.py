@@ -37,9 +37,7 @@ def test_very_many_copies_of_the_latest_status_all_come_back(spark):
 
 def test_one_drivers_position_is_filtered_in_the_scan(spark, one_city):
     one = queries.driver_locations(spark, one_city, driverid=77)
-    assert "EqualTo(driverid,77)" in spark._jvm.PythonSQLUtils.explainString(
-        one._jdf.queryExecution(), "formatted"
-    )
+    assert "EqualTo(driverid,77)" in physical_plan(one)
     assert "partial_max" in physical_plan(one)
     assert one.collect() == [
         r for r in queries.driver_locations(spark, one_city).collect() if r[0] == 77
