@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.workspace import materialize
 
 MIN_SECONDS = 1.0
 
-# Keeps each group's median sketch to a few kilobytes.
-_MEDIAN_ACCURACY = 100
+# Quantiles are exact over values rounded to this relative step. So a group needs only a small
+# histogram however large it is, and a fit does not depend on how the rows are split.
+_RESOLUTION = 0.005
+_SMALLEST = 1e-9
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,8 @@ class Grouping:
 class DurationModel:
     """Factors are tables, not parameters held in memory, so a model can have any number of them.
 
-    Each is a median of what the earlier ones leave unexplained, which wild outliers do not move.
+    Each is a median of what the earlier ones leave unexplained. The line too is fitted to
+    quantiles, so wild outliers move nothing.
     """
 
     intercept: float
@@ -36,17 +39,11 @@ class DurationModel:
     @classmethod
     def fit(cls, trips: DataFrame, seconds: str, groupings: Sequence[Grouping]) -> "DurationModel":
         """Learn the column `seconds` from `distance` and the groupings' keys, in one pass each."""
-        intercept, slope, mean = trips.agg(
-            F.regr_intercept(seconds, "distance"), F.regr_slope(seconds, "distance"), F.avg(seconds)
-        ).first()
-        if slope is None or not slope > 0:
-            intercept, slope = mean or 0.0, 0.0
-        model = cls(max(intercept, MIN_SECONDS), slope)
-
-        error = F.ln(F.greatest(seconds, F.lit(MIN_SECONDS)) / F.col("predicted_seconds"))
+        model = cls(*_line_through_quartiles(trips, seconds))
+        ratio = F.greatest(seconds, F.lit(MIN_SECONDS)) / F.col("predicted_seconds")
         for grouping in groupings:
             weight = F.count("*") / (F.count("*") + grouping.prior)
-            factor = F.exp(F.percentile_approx(error, 0.5, _MEDIAN_ACCURACY) * weight)
+            factor = F.pow(_quantile(ratio, 0.5), weight)
             table = model.predict(trips).groupBy(*grouping.keys).agg(factor.alias("_factor"))
             model = replace(model, factors=(*model.factors, (grouping, materialize(table))))
         return model
@@ -62,3 +59,19 @@ class DurationModel:
                 .drop("_factor")
             )
         return trips
+
+
+def _line_through_quartiles(trips: DataFrame, seconds: str) -> tuple[float, float]:
+    """The intercept and slope that map the quartiles of distance to those of `seconds`."""
+    near, far, quick, slow = trips.agg(
+        *(_quantile(F.col(name), share) for name in ("distance", seconds) for share in (0.25, 0.75))
+    ).first()
+    if near is None:
+        return MIN_SECONDS, 0.0
+    slope = (slow - quick) / (far - near) if far > near else 0.0
+    return max(quick - slope * near, MIN_SECONDS), slope
+
+
+def _quantile(value: Column, share: float) -> Column:
+    steps = F.rint(F.ln(F.greatest(value, F.lit(_SMALLEST))) / _RESOLUTION).cast("int")
+    return F.exp(F.percentile(steps, share) * _RESOLUTION)

@@ -48,15 +48,14 @@ def forecast_last_week(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     hour = F.floor(F.unix_seconds("pickup_time") / HOUR_SECONDS).alias("hour")
     counts, seen = materialize_measured(
         pickups.groupBy("movement_id", hour).agg(F.count("*").alias("actual")),
-        first_day=F.floor(F.min("hour") / 24),
-        last_day=F.floor(F.max("hour") / 24),
+        days=F.collect_set(F.floor(F.col("hour") / 24)),
     )
-    if seen["last_day"] is None:
-        zones, seen = zones.limit(0), {"first_day": 0, "last_day": 0}
-    training_days = range(seen["first_day"], seen["last_day"] - TEST_DAYS + 1)
-    first_hour = training_days.stop * 24
-    # Training need not be a whole number of weeks, so each weekday's occurrences are counted.
-    occurrences = [len(training_days[(day - training_days.start) % 7 :: 7]) for day in range(7)]
+    if not seen["days"]:
+        zones = zones.limit(0)
+    first_hour = (max(seen["days"], default=0) - TEST_DAYS + 1) * 24
+    # A date without a single trip in any city is a gap in the records, and is not learned from.
+    weekdays = [day % 7 for day in seen["days"] if day * 24 < first_hour]
+    occurrences = [weekdays.count(weekday) for weekday in range(7)]
 
     week = f"explode(sequence({first_hour}L, {first_hour + TEST_DAYS * 24 - 1}L))"
     on_that_day = f"total * weekdays[{_WEEK.slot}] / greatest(occurrences[{_WEEK.slot}], 1)"

@@ -32,10 +32,11 @@ class _NumberedFolders:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
 
-    def numbers(self) -> list[int]:
+    def numbers(self, after: int | None = None) -> list[int]:
         prefix = f"{self.label}="
         names = self._folder.names()
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        found = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return sorted(number for number in found if after is None or number > after)
 
     def latest(self) -> int | None:
         return max(self.numbers(), default=None)
@@ -66,8 +67,11 @@ class Journal(_NumberedFolders):
 
     label = "part"
 
+    def has(self, part: int) -> bool:
+        return self._subfolder(part).exists()
+
     def append(self, part: int, rows: DataFrame) -> None:
-        if not self._subfolder(part).exists():
+        if not self.has(part):
             self._publish(part, rows)
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
@@ -80,29 +84,6 @@ class Journal(_NumberedFolders):
         return reader.parquet(self.path)
 
 
-class Changelog:
-    """A keyed table stored as a journal of changed rows, where the newest row of a key counts.
-
-    An update costs only what changed, which suits tables that grow with time.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self._journal = Journal(spark, path, StructType(list(schema)).add("revision", "long"))
-        self._columns, self._keys = schema.names, keys
-
-    def update(self, revision: int, rows: DataFrame) -> None:
-        self._journal.append(revision, rows.withColumn("revision", F.lit(revision).cast("long")))
-
-    def read(self) -> DataFrame:
-        revisions = self._journal.numbers()
-        rows = self._journal.read(revisions)
-        if len(revisions) > 1:
-            values = F.struct(*(name for name in self._columns if name not in self._keys))
-            newest = rows.groupBy(*self._keys).agg(F.max_by(values, "revision").alias("newest"))
-            rows = newest.select(*self._keys, "newest.*")
-        return rows.select(*self._columns)
-
-
 class SnapshotTable(_NumberedFolders):
     """A table that changes by publishing a new version; readers see the old one or the new one.
 
@@ -164,3 +145,52 @@ class SnapshotTable(_NumberedFolders):
             .join(delivered.join(before, list(keys), "left"), list(keys), "left")
             .select(*self.schema.names, *extras, change.alias("change"))
         )
+
+
+class Changelog:
+    """A keyed table stored as a snapshot and a journal of the rows changed since.
+
+    An update costs only what changed, which suits tables that grow with time. Every so often the
+    changes are folded into a new snapshot, so that a read has few parts to merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = 100,
+    ):
+        revised = StructType(list(schema)).add("revision", "long")
+        self._changes = Journal(spark, f"{path}/changes", revised)
+        self._snapshot = SnapshotTable(spark, f"{path}/snapshot", revised)
+        self._columns, self._keys, self._compact_every = schema.names, keys, compact_every
+
+    def has(self, revision: int) -> bool:
+        return self._changes.has(revision)
+
+    def update(self, revision: int, rows: DataFrame) -> None:
+        """Put `rows` in place of those with the same keys. Revisions must ascend."""
+        self._changes.append(revision, rows.withColumn("revision", F.lit(revision).cast("long")))
+        if len(self._unfolded()) >= self._compact_every:
+            self._snapshot.replace(self._newest_rows(), version=revision)
+
+    def read(self) -> DataFrame:
+        return self._newest_rows().select(*self._columns)
+
+    def _unfolded(self) -> list[int]:
+        return self._changes.numbers(after=self._snapshot.latest())
+
+    def _newest_rows(self) -> DataFrame:
+        revisions = self._unfolded()
+        rows = self._changes.read(revisions)
+        if len(revisions) <= 1 and self._snapshot.latest() is None:
+            return rows
+        values = F.struct(*(name for name in rows.columns if name not in self._keys))
+        return (
+            rows.union(self._snapshot.read())
+            .groupBy(*self._keys)
+            .agg(F.max_by(values, "revision").alias("newest"))
+            .select(*self._keys, "newest.*")
+        )

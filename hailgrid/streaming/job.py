@@ -90,7 +90,11 @@ class RunningAggregate(MicroBatchJob):
         return self.table.read()
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.update(batch_id, rows)
+        if self.table.has(batch_id):
+            # Stored before a stop, but Spark commits the state only by running the micro-batch.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.update(batch_id, rows)
 
 
 def forgetting(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:

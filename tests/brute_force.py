@@ -119,6 +119,7 @@ def check_outcomes(
             for driver in pools[time, city]
             if sent_at.get(driver["driverid"], driver["active_at"]) <= driver["active_at"]
         }
+        unmatched = "outside_zones" if city is None else "no_driver"
         costs, chosen = batch_costs(waiting, list(free.values()), times), set()
         for rider in waiting:
             row = decided[time, rider["riderid"]]
@@ -129,7 +130,7 @@ def check_outcomes(
                 "requesttime": rider["requesttime"],
                 "pickup_lat": rider["lat"],
                 "pickup_lon": rider["lon"],
-                "outcome": "matched" if position else "no_driver" if city else "outside_zones",
+                "outcome": "matched" if position else unmatched,
                 "driver_lat": position.get("lat"),
                 "driver_lon": position.get("lon"),
                 "cost": costs.get(pair),

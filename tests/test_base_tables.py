@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +53,14 @@ def test_a_missing_boundary_folder_is_an_error_but_an_empty_one_is_not(spark, tm
         deliveries.read_boundary_files(spark, str(tmp_path / "mistyped"))
 
 
+def test_trip_files_whose_headers_disagree_are_refused_and_not_misread(spark, tmp_path):
+    trips = Path(write_raw_folder(tmp_path / "raw"), "taxi_trips")
+    swapped = "NAME|ORIGIN_BLOCK_LATITUDE|ORIGINDATETIME_TR|ORIGIN_BLOCK_LONGITUDE"
+    (trips / "february.txt").write_text(f"{swapped}\ne|1.5||2.5\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        BaseTables(spark, str(tmp_path / "base")).load_pickups(str(trips))
+
+
 def test_only_the_newest_valid_feature_changes_a_zone(spark, tmp_path):
     flawed = [
         feature(1, "open", [RING[:-1] + [[9, 9]]]),

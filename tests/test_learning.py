@@ -53,6 +53,17 @@ def test_held_out_answers_do_not_reach_the_route_model(spark, one_city):
     assert (predictions(durations.predict_route_times(quotes, F.lit(True)), "quote_id") > 0).all()
 
 
+def test_absurd_answers_barely_move_the_route_model_and_splits_not_at_all(spark, one_city):
+    quotes = read_table(spark, one_city, "route_quotes")
+    spoilt = quotes.withColumn("actualtime", F.expr("IF(quote_id % 100 = 0, 1e15, actualtime)"))
+    plain, split, despite = (
+        predictions(durations.predict_route_times(variant, F.lit(False)), "quote_id")
+        for variant in (quotes, quotes.repartition(5), spoilt)
+    )
+    np.testing.assert_array_equal(plain, split)
+    np.testing.assert_allclose(plain, despite, rtol=0.1)
+
+
 def test_travel_time_error_is_small_and_every_gap_is_filled(spark, four_cities, sql):
     result = learning.learn_missing_travel_times(spark, four_cities)
     keys = """SELECT sourceid, destid, hod, (sourceid + destid + hod) % 10 = 0,

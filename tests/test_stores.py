@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hailgrid import schemas, workspace
 from hailgrid.sources.fleet_tables import EventLogs, PositionTable, StatusTable
-from hailgrid.sources.stores import Journal, SnapshotTable
+from hailgrid.sources.stores import Changelog, Journal, SnapshotTable
 from tests.support import NAN, at, bag, rows, table
 
 SCHEMA = "id BIGINT, name STRING"
@@ -46,6 +46,16 @@ def test_a_snapshot_table_retires_only_its_own_versions(spark, tmp_path):
     assert rows(stored.read()) == bag((0, "4"), (1, "3"))
 
 
+def test_a_changelog_reads_the_same_before_and_after_compaction(spark, tmp_path):
+    log = Changelog(spark, str(tmp_path), table(spark, SCHEMA, []).schema, ["id"], compact_every=2)
+    expected = {}
+    for revision, (key, name) in enumerate([(1, "a"), (2, "b"), (1, None), (3, "c"), (2, "d")]):
+        log.update(revision, table(spark, SCHEMA, [(key, name)]))
+        expected[key] = name
+        assert rows(log.read()) == bag(*expected.items())
+    assert (tmp_path / "snapshot" / "version=3").exists()
+
+
 def test_event_logs_keep_repeats_and_set_unusable_rows_aside(spark, tmp_path):
     logs = EventLogs(spark, str(tmp_path))
     requests = table(spark, schemas.RIDER_REQUESTS, [(1, 2, 3, at(0.5))] * 2 + [(2, NAN, 0, at(0))])

@@ -14,7 +14,7 @@ from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.plans import streams_sql
 from hailgrid.plans.inputs import EVENT_LOGS, Inputs
 from hailgrid.sources.rides import read_rides
-from hailgrid.sources.stores import Journal
+from hailgrid.sources.stores import Changelog, Journal
 from hailgrid.sources.tables import read_table
 from hailgrid.streaming import demand, fleet, topics
 from hailgrid.streaming.dispatcher import Dispatcher
@@ -27,6 +27,7 @@ from tests.support import (
     deliver,
     duckdb_views,
     rows,
+    settings,
     square,
     table,
     zone_table,
@@ -70,6 +71,28 @@ def test_shuffled_deliveries_and_restarts_do_not_change_the_result(
     assert_same_table(result.select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("checkpoint_format", ["1", "2"])
+def test_state_survives_a_stop_between_storing_and_committing(
+    spark, tmp_path, monkeypatch, checkpoint_format
+):
+    def windows_after(second):
+        deliver(tmp_path, "rider_requests", [(1, 0, 0, at(0)), (1, 0, 0, at(second))])
+        requests = Inputs(spark, str(tmp_path)).stream("rider_requests")
+        return demand.DispatchWindows(requests, str(tmp_path / "job")).catch_up().result()
+
+    def store_and_stop(*arguments, store=Changelog.update):
+        store(*arguments)
+        raise SystemError("power cut")
+
+    with settings(
+        spark, {"spark.sql.streaming.stateStore.checkpointFormatVersion": checkpoint_format}
+    ):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(Changelog, "update", store_and_stop)
+            windows_after(1)
+        assert rows(windows_after(2), "n_requests") == bag((3,))
+
+
 def test_a_bounded_delay_lets_old_state_go(spark, tmp_path):
     for second in (0, 4000, 1):
         deliver(tmp_path, "rider_requests", [(second, 0, 0, at(second))])
@@ -80,6 +103,16 @@ def test_a_bounded_delay_lets_old_state_go(spark, tmp_path):
     assert rows(job.result(), "window_start", "n_requests") == bag((at(0), 1), (at(3960), 1))
 
 
+def test_a_bounded_delay_applies_to_deliveries_and_messages_alike(spark, tmp_path):
+    for second in (0, 4000, 1):
+        deliver(tmp_path, "topic_messages", [(second, "RIDER", at(second), None)] * 2)
+        arrivals = Inputs(spark, str(tmp_path)).stream("topic_messages")
+        job = topics.TopicHealth(arrivals, str(tmp_path / "job"), "10 minutes").catch_up()
+    assert rows(job.result(), "window_start", "n_deliveries", "n_messages") == bag(
+        (at(0), 2, 1), (at(3960), 2, 1)
+    )
+
+
 def test_a_silence_must_exceed_ten_minutes_and_a_late_ping_closes_it(spark, tmp_path):
     def silences_after(*pings):
         deliver(tmp_path, "driver_pings", [(who, at(second), 0, 0) for who, second in pings])
