@@ -30,6 +30,7 @@ def memoized(build: Callable[..., Column]) -> Callable[..., Column]:
     return expression
 
 
+@memoized
 def all_present(*values: ColumnOrName) -> Column:
     """Whether none of the values is null."""
     return reduce(and_, (as_column(value).isNotNull() for value in values))

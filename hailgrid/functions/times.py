@@ -30,6 +30,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+@memoized
 def floor_time(time: ColumnOrName, seconds: int) -> Column:
     """The start of the period of that many seconds, counted from the epoch, that holds `time`."""
     epoch = F.unix_seconds(time)
@@ -63,6 +64,7 @@ def time_label(time: ColumnOrName) -> Column:
     return F.concat(F.translate(clock, " -:", "-"), F.lit("-"), fraction)
 
 
+@memoized
 def parse_time(text: ColumnOrName, form: tuple[str, str]) -> Column:
     """The UTC instant that the text names, or null unless it is a real time in that very form."""
     pattern, shape = form

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.workspace import shuffle_width
@@ -50,15 +50,15 @@ def tiled_join(left: Side, right: Side, keys: Sequence[str], tile: int = TILE_RO
     over the cluster. A group that fits one tile is not copied at all.
     """
 
-    def tiles(side: Side) -> Column:
-        return F.greatest(F.ceil(F.col(side.size) / tile), F.lit(1))
+    def tiles(side: Side) -> str:
+        return f"greatest(ceil({side.size} / {tile}), 1)"
 
     def deal(own: Side, own_axis: str, other: Side, other_axis: str) -> DataFrame:
-        return (
-            own.rows.withColumn(own_axis, F.pmod(F.xxhash64(own.member), tiles(own)))
-            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), tiles(other) - 1)))
-            .repartition(shuffle_width(own.rows), *keys, "_row", "_column")
-        )
+        return own.rows.selectExpr(
+            "*",
+            f"pmod(xxhash64({own.member}), {tiles(own)}) AS {own_axis}",
+            f"explode(sequence(0, {tiles(other)} - 1)) AS {other_axis}",
+        ).repartition(shuffle_width(own.rows), *keys, "_row", "_column")
 
     rows = deal(left, "_row", right, "_column")
     columns = deal(right, "_column", left, "_row").drop(left.size, right.size)
