@@ -55,7 +55,7 @@ def label_nodes(links: DataFrame, keys: Sequence[str], limit: int, depth: int =
     """
 
     def label_in_task(graph: pa.Table) -> pa.Table:
-        nodes, labels = _lowest_reachable(graph["node"].to_numpy(), graph["other"].to_numpy())
+        nodes, labels = lowest_reachable(graph["node"].to_numpy(), graph["other"].to_numpy())
         problem = graph.select(keys).take(np.zeros(len(nodes), dtype=np.int64))
         return problem.append_column("node", [nodes]).append_column("component", [labels])
 
@@ -92,7 +92,7 @@ def label_nodes(links: DataFrame, keys: Sequence[str], limit: int, depth: int =
     )
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lowest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct nodes of some links, and for each the lowest node connected to it."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     a, b = np.split(ends, 2)
