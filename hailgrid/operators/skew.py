@@ -10,6 +10,7 @@ from hailgrid.workspace import shuffle_width
 
 SALTS = 8
 TILE_ROWS = 512
+BUSIEST_KEYS = 10_000
 
 
 def salted_join(
@@ -31,6 +32,25 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_skewed(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    load: str,
+    how: str = "inner",
+    busiest: int = BUSIEST_KEYS,
+) -> DataFrame:
+    """An inner, left or semi join to stored per-key `facts`, whose `load` counts the key's rows.
+
+    The facts of the `busiest` keys are broadcast, so their rows do not move. Every other key has at
+    most one row in `busiest`, and is joined as usual.
+    """
+    keys = list(keys)
+    hot = F.broadcast(facts.orderBy(F.desc(load), *keys).limit(busiest))
+    others = rows.join(hot, keys, "left_anti").join(facts, keys, how)
+    return rows.join(hot, keys, "inner" if how == "left" else how).unionByName(others)
+
+
 class Side(NamedTuple):
     """One input of `tiled_join`.
 
