@@ -83,16 +83,23 @@ def _is_main(element: Element) -> bool:
 def _wrappers(elements: list[Element]) -> set[Element]:
     """Elements that hold the article whatever they are called, as a form around a whole page does."""
     half = (elements[0].size - elements[0].linked) / 2
-    marked, wrappers = set(), set()
+    titled, with_article, wrappers = set(), set(), set()
     for element in reversed(elements):
-        if element in marked or element.tag in ("h1", "article", "main"):
-            marked.add(element.parent)
-            if element.size - element.linked > half and not _words(element) & _DISCUSSION_WORDS:
-                wrappers.add(element)
-        if element.tag in ("main", "body", "html"):
-            wrappers.add(element)
-        if element in wrappers or (element.tag == "h1" and element.parent.tag == "article"):
-            wrappers.add(element.parent)
+        if element in titled or element.tag in ("h1", "main"):
+            titled |= {element, element.parent}
+        if element in with_article or element.tag == "article":
+            if _words(element) & _DISCUSSION_WORDS:
+                with_article.discard(element)
+            else:
+                with_article |= {element, element.parent}
+        marked = element in titled or element in with_article
+        if (
+            element in wrappers
+            or element.tag in ("main", "body", "html")
+            or (element.tag == "article" and element in titled)
+            or (marked and element.size - element.linked > half)
+        ):
+            wrappers |= {element, element.parent}
     return wrappers
 
 
@@ -138,9 +145,10 @@ def _container(weights: dict[Element, int]) -> Element:
 
 
 def _continues(element: Element, weights: dict[Element, int]) -> bool:
-    """Whether an element's text goes on beside it, in a paragraph or in an element like itself."""
+    """Whether an element's text goes on beside it, in a paragraph or in a section like itself."""
+    kind = element.tag, element.names
     return any(
-        sibling.tag == "p" or (sibling.tag, sibling.names) == (element.tag, element.names)
+        sibling.tag == "p" or ((sibling.tag, sibling.names) == kind and sibling.children())
         for sibling in element.parent.children()
         if sibling is not element and weights.get(sibling)
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import let
 from hailgrid.llm.arrays import offsets_of, owners_of
-from hailgrid.llm.frames import join_skewed, spare_names
+from hailgrid.llm.frames import spare_names
+from hailgrid.operators.skew import join_skewed
 from hailgrid.workspace import materialize, materialize_counted
 
 # Up to this many line hashes (16 MB) are sent to every executor, and no text is shuffled.

@@ -1,4 +1,4 @@
-"""Joins and grouped work that stay even when one key holds a large share of the rows."""
+"""Spark helpers: working columns, measured broadcasts, and work on many small groups."""
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 # The most rows of a few fixed-width columns that are broadcast: some 60 MB as a hash table.
 BROADCAST_ROWS = 500_000
-BUSIEST_KEYS = 10_000
 _ROWS_PER_RESULT = 20_000
 
 Columns = tuple[np.ndarray, ...]
@@ -44,25 +43,6 @@ def broadcast_if_small(table: DataFrame, n_rows: int, limit: int = BROADCAST_ROW
     return F.broadcast(table) if n_rows <= limit else table
 
 
-def join_skewed(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    load: str,
-    how: str = "inner",
-    busiest: int = BUSIEST_KEYS,
-) -> DataFrame:
-    """An inner, left or semi join to stored per-key `facts`, whose `load` counts the key's rows.
-
-    The facts of the `busiest` keys are broadcast, so their rows do not move. Every other key has at
-    most one row in `busiest`, and is joined as usual.
-    """
-    keys = list(keys)
-    hot = F.broadcast(facts.orderBy(F.desc(load), *keys).limit(busiest))
-    others = rows.join(hot, keys, "left_anti").join(facts, keys, how)
-    return rows.join(hot, keys, "inner" if how == "left" else how).unionByName(others)
-
-
 def map_tiles(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailgrid.llm.frames import BROADCAST_ROWS, join_skewed, spare_names
+from hailgrid.llm.frames import BROADCAST_ROWS, spare_names
+from hailgrid.operators.skew import join_skewed
 from hailgrid.workspace import materialize, materialize_counted
 
 # A document's lot is a random number. Its leading bits name the document's block.
@@ -178,13 +179,14 @@ def _stopping_places(lots: DataFrame, quotas: DataFrame, seed: int, attach: Call
     This finds the block in which the tokens run out, then the sub-block of that block, and so on
     down to one document. A running sum thus covers at most 1,024 rows, whatever a source's size.
     """
-    search = quotas.withColumn("stop", F.lit(0).cast("long"))
+    search = quotas.selectExpr("*", "`left` > 0 AS partial", "0L AS stop")
+    plan = search.drop("stop").columns
     place = _place(F.col("lot"), F.col("source"), F.col("whole_epochs"), seed)
     for bits in range(_LOT_BITS, 0, -_BLOCK_BITS):
         blocks = (
             attach(lots, search, "source", "n_rows")
             .where(F.shiftright(place, bits) == F.shiftright("stop", bits))
-            .groupBy(*quotas.columns, F.shiftright(place, bits - _BLOCK_BITS).alias("block"))
+            .groupBy(*plan, F.shiftright(place, bits - _BLOCK_BITS).alias("block"))
             .agg(F.sum("tokens").alias("n"), F.min(place).alias("stop"), F.max(place).alias("last"))
         )
         before = F.sum("n").over(Window.partitionBy("source").orderBy("block")) - F.col("n")
@@ -192,7 +194,7 @@ def _stopping_places(lots: DataFrame, quotas: DataFrame, seed: int, attach: Call
             blocks.withColumn("left", F.col("left") - before).where("`left` BETWEEN 0 AND n - 1"),
             F.col("stop") != F.col("last"),
         )
-        search = border.select(*quotas.columns, "stop")
+        search = border.select(*plan, "stop")
         if not n_undecided:
             break
-    return search
+    return search.withColumn("stop", F.expr("IF(partial, stop, 0)"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import text_slices
 from hailgrid.llm.articles import article_text, prose_elements
-from hailgrid.llm.frames import BROADCAST_ROWS, BUSIEST_KEYS, join_skewed, spare_names
+from hailgrid.llm.frames import BROADCAST_ROWS, spare_names
 from hailgrid.llm.html_tree import parse
 from hailgrid.llm.words import SLICE_BYTES
+from hailgrid.operators.skew import BUSIEST_KEYS, join_skewed
 from hailgrid.workspace import materialize, materialize_counted
 
 # Every page has this subtree, so that its count is the host's number of pages.

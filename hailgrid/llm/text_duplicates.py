@@ -26,15 +26,10 @@ from hailgrid.llm.arrays import (
     unpack_rows,
 )
 from hailgrid.llm.bag_minhash import shingle_bags, signatures
-from hailgrid.llm.frames import (
-    BROADCAST_ROWS,
-    broadcast_if_small,
-    join_skewed,
-    map_tiles,
-    spare_names,
-)
+from hailgrid.llm.frames import BROADCAST_ROWS, broadcast_if_small, map_tiles, spare_names
 from hailgrid.llm.linking import TASK_LINKS, components, spanning_links
 from hailgrid.llm.words import SLICE_BYTES
+from hailgrid.operators.skew import join_skewed
 from hailgrid.workspace import materialize, materialize_counted
 
 # What a text costs a tile besides its shingles, counted in shingles.

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import list_rows, unlist_rows
-from hailgrid.llm.frames import Columns, join_skewed, map_tiles
+from hailgrid.llm.frames import Columns, map_tiles
 from hailgrid.llm.linking import TASK_LINKS, components, spanning_links
 from hailgrid.llm.vectors import VectorSpace, pack_vectors, project
 from hailgrid.operators.ordering import number_table
+from hailgrid.operators.skew import join_skewed
 from hailgrid.workspace import materialize, materialize_counted
 
 _KEY_BITS = 62
