@@ -3,6 +3,7 @@
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -59,7 +60,8 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. A pre-token is merged once, however often it occurs."""
-        split, numbers = regex.compile(self.pattern).findall, defaultdict(count().__next__)
+        split = partial(regex.compile(self.pattern).findall, concurrent=False)
+        numbers = defaultdict(count().__next__)
         numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
         ids, offsets = _Chain(self, [piece.encode() for piece in numbers]).merge_all()
         lengths = np.diff(offsets)
