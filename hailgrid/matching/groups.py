@@ -22,6 +22,8 @@ class TaskLimits:
     task_edges: int = 2_000_000
     # Of such a component, a pass of optimal matching hands over twice this many edges per rider.
     edges_per_pass: int = 8
+    # After this many passes, an auction takes over.
+    max_passes: int = 40
 
 
 def split_by_size(

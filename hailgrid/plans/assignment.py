@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.matching import summaries
+from hailgrid.matching.auction import match_by_auction
 from hailgrid.matching.components import describe_components
-from hailgrid.matching.evolution import match_evolved
 from hailgrid.matching.greedy import match_greedy
-from hailgrid.matching.groups import TaskLimits
 from hailgrid.matching.min_cost import match_min_cost
 from hailgrid.matching.swaps import improve_by_swaps
 from hailgrid.operators import proposals, quotes
@@ -17,10 +16,8 @@ from hailgrid.workspace import materialize, scratch_path, side_by_side
 
 BY_BATCH = ("batch_id",)
 
-# Near-optimal matching trades this share of the cost for time, in components that one task could
-# not be trusted to solve within a dispatch interval.
+# Near-optimal matching trades up to this share of the cost for time.
 COST_TOLERANCE = 0.05
-INTERVAL_LIMITS = TaskLimits(task_edges=1_000_000)
 
 
 def assign_min_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,17 +35,10 @@ def assign_greedy(spark: SparkSession, folder: str) -> DataFrame:
 def assign_near_optimal(spark: SparkSession, folder: str) -> DataFrame:
     """As many pairs as possible, at a total proven to be within 5% of the least."""
     edges = _edges(spark, folder)
-    chosen = match_min_cost(edges, BY_BATCH, INTERVAL_LIMITS, COST_TOLERANCE)
+    chosen = match_by_auction(edges, BY_BATCH, COST_TOLERANCE)
     return summaries.per_rider(edges, chosen, BY_BATCH)
 
 
-def evolve_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batch's best plan after 50 generations of 1,000: one row per rider, with the totals."""
-    edges = _edges(spark, folder)
-    riders = summaries.per_rider(edges, match_evolved(edges, BY_BATCH), BY_BATCH)
-    return summaries.with_totals(riders.drop("n_edges"), BY_BATCH)
-
-
 def split_batch_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each rider's group of rivals for the same drivers, which can be solved on its own."""
     return describe_components(_edges(spark, folder), BY_BATCH)

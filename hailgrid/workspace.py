@@ -85,6 +85,11 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def observed(observation: Observation) -> dict[str, Any]:
+    """What was observed; nothing if Spark found a stage empty and dropped it with its observer."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like `materialize`, also returning the number of rows, or of those that meet a condition."""
     n_rows = F.count("*") if where is None else F.count_if(where)
@@ -92,6 +97,27 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     return stored, measured["n_rows"]
 
 
+class LoopTable:
+    """The state of a loop, of which only the latest version is kept on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = Folder(spark, scratch_path(spark, "loop"))
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `materialize_measured`. What the call before returned can no longer be read."""
+        folder = OwnFolder(self._parent, "version")
+        token = _table_folder.set(folder.path)
+        try:
+            stored = materialize_measured(rows, **measures) if measures else (materialize(rows), {})
+        finally:
+            _table_folder.reset(token)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time, and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as threads:

@@ -1,18 +1,22 @@
 import random
+from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hailgrid.matching import auction
+from hailgrid.matching.bidding import auction_in_task
 from hailgrid.matching.components import describe_components
-from hailgrid.matching.evolution import Evolution, match_evolved
 from hailgrid.matching.greedy import greedy_in_task, match_greedy
 from hailgrid.matching.groups import TaskLimits
 from hailgrid.matching.min_cost import match_min_cost
 from hailgrid.matching.shortest_paths import min_cost_in_task, most_rewarding
 from hailgrid.matching.solve import solve_by_size
 from hailgrid.matching.swaps import improve_by_swaps
+from hailgrid.matching.working_set import refine_working_set
 from hailgrid.plans import assignment, assignment_sql
 from hailgrid.plans.shared_sql import EDGES, statement
 from tests import brute_force
@@ -24,9 +28,9 @@ ALL_IN_TASKS = TaskLimits()
 BY_COMPONENT = TaskLimits(problem_edges=5)
 ACROSS_TASKS = TaskLimits(problem_edges=5, task_edges=5)
 EVERY_DIVISION = pytest.mark.parametrize(
-    "limits", [ALL_IN_TASKS, BY_COMPONENT, ACROSS_TASKS], ids=[
-        "in tasks", "by component", "across tasks"
-    ]
+    "limits",
+    [ALL_IN_TASKS, BY_COMPONENT, ACROSS_TASKS],
+    ids=["in tasks", "by component", "across tasks"],
 )
 
 
@@ -121,26 +125,33 @@ def test_greedy_equals_a_walk_over_the_sorted_edges(costs):
     assert run_in_task(greedy_in_task, costs) == brute_force.greedy(costs)
 
 
-@given(small_problems(st.integers(0, 9000)))
-@settings(max_examples=60, deadline=None, database=None)
-def test_evolution_is_valid_repeatable_and_no_worse_than_greedy(costs):
-    search = Evolution(population=20, generations=10, mutation_rate=0.8)
-    evolved = run_in_task(search.in_task, costs)
-    (size, cost), (greedy_size, greedy_cost) = (
-        size_and_cost(pairs, costs) for pairs in (evolved, brute_force.greedy(costs))
-    )
-    assert (-size, cost) <= (-greedy_size, greedy_cost)
-    assert run_in_task(search.in_task, dict(reversed(costs.items()))) == evolved
+@given(
+    small_problems(st.integers(0, 3))
+    | small_problems(st.integers(0, 10**9))
+    | small_problems(st.integers(-40, 1_600_000).map(lambda quarters: quarters / 4))
+)
+@settings(max_examples=300, deadline=None, database=None)
+def test_an_auction_without_tolerance_is_optimal(costs):
+    best = brute_force.optimum_by_enumeration(costs)
+    assert size_and_cost(run_in_task(auction_in_task, costs), costs) == best
 
 
-def test_generations_improve_on_the_first_population():
-    costs = random_problem(1, 60, 60, 12, top=1000)
-    first, last = (
-        size_and_cost(run_in_task(Evolution(generations=n).in_task, costs), costs) for n in (0, 50)
-    )
-    size, cost = brute_force.optimum(costs)
-    assert (-last[0], last[1]) < (-first[0], first[1])
-    assert last[0] == size and last[1] <= 1.1 * cost
+@pytest.mark.parametrize("shape", [(400, 400, 4), (400, 380, 3), (60, 60, 60)])
+def test_an_auction_stopped_early_keeps_its_guarantee(shape):
+    costs = {(r, d): cost + d for (r, d), cost in random_problem(0, *shape).items()}
+    size, cost = size_and_cost(run_in_task(partial(auction_in_task, tolerance=0.05), costs), costs)
+    best_size, best_cost = size_and_cost(run_in_task(min_cost_in_task, costs), costs)
+    assert size == best_size and cost <= 1.05 * best_cost
+
+
+def test_a_component_of_100_000_edges_takes_few_rounds_on_the_cluster(spark, monkeypatch):
+    costs = random_problem(1, 10_000, 16_000, 10, top=1000)
+    rounds = Mock(wraps=auction._with_highest_offers)
+    monkeypatch.setattr(auction, "_with_highest_offers", rounds)
+    result = refine_working_set(edge_table(spark, {1: costs}), KEYS, TaskLimits(task_edges=10_000))
+    best = size_and_cost(run_in_task(min_cost_in_task, costs), costs)
+    assert size_and_cost(chosen_pairs(result, {1: costs})[1], costs) == best
+    assert 1 < rounds.call_count <= 40
 
 
 @EVERY_DIVISION
@@ -150,20 +161,21 @@ def test_min_cost_is_optimal_however_work_is_divided(spark, limits):
         assert size_and_cost(chosen[batch], costs) == brute_force.optimum(costs)
 
 
-@pytest.mark.parametrize("tolerance", [0, 0.05])
-def test_dense_problems_are_solved_from_a_working_set(spark, monkeypatch, tolerance):
+@pytest.mark.parametrize("max_passes", [40, 3], ids=["to the end", "finished by auction"])
+def test_dense_problems_are_solved_from_a_working_set(spark, monkeypatch, max_passes):
     chance = random.Random(8)
     problems = {
         batch: {(r, d): 4 * d + chance.randrange(90) for r in range(n) for d in range(m)}
         for batch, (n, m) in enumerate([(40, 60), (50, 40)])
     }
-    monkeypatch.setattr("hailgrid.matching.working_set.augment_across_tasks", None)
-    limits = TaskLimits(task_edges=1200, edges_per_pass=3)
-    result = match_min_cost(edge_table(spark, problems), KEYS, limits, tolerance)
+    auctions = Mock(wraps=auction.auction_across_tasks)
+    monkeypatch.setattr("hailgrid.matching.working_set.auction_across_tasks", auctions)
+    task_edges = 1200 if max_passes == 40 else 5000
+    limits = TaskLimits(task_edges=task_edges, edges_per_pass=3, max_passes=max_passes)
+    result = refine_working_set(edge_table(spark, problems), KEYS, limits)
     for batch, pairs in chosen_pairs(result, problems).items():
-        size, cost = size_and_cost(pairs, problems[batch])
-        best_size, best_cost = brute_force.optimum(problems[batch])
-        assert size == best_size and cost <= (1 + tolerance) * best_cost
+        assert size_and_cost(pairs, problems[batch]) == brute_force.optimum(problems[batch])
+    assert auctions.called == (max_passes == 3)
 
 
 def test_fractional_costs_across_tasks(spark):
@@ -178,7 +190,7 @@ def test_early_stop_stays_within_its_tolerance(spark):
     problems = {
         n: {pair: 100 + cost for pair, cost in costs.items()} for n, costs in PROBLEMS.items()
     }
-    result = match_min_cost(edge_table(spark, problems), KEYS, ACROSS_TASKS, tolerance=0.05)
+    result = auction.match_by_auction(edge_table(spark, problems), KEYS, 0.05, TaskLimits(30, 30))
     for batch, pairs in chosen_pairs(result, problems).items():
         size, cost = size_and_cost(pairs, problems[batch])
         best_size, best_cost = brute_force.optimum(problems[batch])
@@ -215,13 +227,6 @@ def test_swaps_end_stable_and_no_dearer(spark, limits):
         assert brute_force.is_swap_stable(improved[batch], costs)
 
 
-def test_components_too_large_for_a_population_are_solved_exactly(spark):
-    problems = {3: PROBLEMS[3], 6: PROBLEMS[6]}
-    result = match_evolved(edge_table(spark, problems), KEYS, limits=ACROSS_TASKS)
-    for batch, pairs in chosen_pairs(result, problems).items():
-        assert size_and_cost(pairs, problems[batch]) == brute_force.optimum(problems[batch])
-
-
 def test_no_task_is_given_more_than_the_limit(spark):
     def at_most_five(riders, _drivers, _costs):
         if len(riders) > 5:
@@ -275,9 +280,8 @@ def test_quoted_batches_are_solved_optimally(spark, four_cities, quoted, optima)
         assert size_and_cost(pairs, quoted[batch]) == optima[batch]
 
 
-@pytest.mark.parametrize("query", [assignment.assign_near_optimal, assignment.evolve_assignments])
-def test_quoted_batches_are_solved_nearly_optimally(spark, four_cities, quoted, optima, query):
-    result = records(query(spark, four_cities))
+def test_quoted_batches_are_solved_nearly_optimally(spark, four_cities, quoted, optima):
+    result = records(assignment.assign_near_optimal(spark, four_cities))
     assert_one_row_per_rider(result, quoted)
     for batch, pairs in chosen_pairs(result, quoted).items():
         size, cost = size_and_cost(pairs, quoted[batch])
