@@ -9,7 +9,7 @@ from hailgrid.functions.times import HOUR_SECONDS, floor_time, hour_of_day, seco
 from hailgrid.operators.batches import BATCH, zone_counts
 from hailgrid.operators.candidates import Candidates, is_shortlisted
 from hailgrid.operators.estimates import EstimateRules, history
-from hailgrid.operators.neighbours import drivers_in_reach
+from hailgrid.operators.neighbours import Metric, drivers_in_reach
 from hailgrid.operators.ordering import number_rows
 from hailgrid.operators.routing import StreetGrid
 from hailgrid.workspace import materialize
@@ -52,8 +52,8 @@ def shortlist_tradeoff(
 ) -> DataFrame:
     """Per city and shortlist factor: the calls made, and how often a best driver was among them.
 
-    Pairs and calls are counted on lanes. A rider's best drivers are looked for only as far out
-    as the provider's rule allows one to be, so no batch is expanded to all of its pairs.
+    Pairs and calls are counted on lanes. A rider's best drivers come from a nearest-neighbour
+    search by the provider's own rule, so no batch is expanded to all of its pairs.
     """
     lane = [*BATCH, "sourceid", "destid"]
     lanes = materialize(
@@ -61,7 +61,8 @@ def shortlist_tradeoff(
             *lane, "candidate_rank", "n_riders", "zone_riders * zone_drivers AS n_pairs"
         )
     )
-    rivals = drivers_in_reach(candidates.riders, candidates.drivers, 1, provider.rival_reach)
+    by_time = Metric(provider.unrounded_seconds, slack=1 + max(-provider.eastbound_seconds, 0))
+    rivals = drivers_in_reach(candidates.riders, candidates.drivers, 1, by_time)
     best = (
         rivals.groupBy(*lane, "riderid")
         .agg(F.min(provider.seconds()).alias("seconds"))

@@ -1,38 +1,55 @@
 """Exact nearest drivers, without comparing a rider with the whole of a large pool.
 
-The drivers of each batch are counted on a stack of ever finer grids. The finest cell around a
-rider that holds enough drivers bounds how far the nearest ones can be, and only the cells within
-that reach are joined. Dense places thus search small cells and sparse places large ones.
+Each batch's drivers are sorted along a space-filling curve and packed into a balanced tree of
+bounding boxes. All riders descend it together. At each level, the boxes in view guarantee k drivers
+within some distance, the rider's *reach*, and only the boxes whose nearest edge is within reach are
+opened.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.geometry import planar_length
 from hailgrid.operators.batches import BATCH
-from hailgrid.workspace import materialize
+from hailgrid.operators.ordering import number_rows
+from hailgrid.operators.skew import join_skewed
+from hailgrid.workspace import materialize, materialize_measured
 
-# A pool of up to this many drivers is one cell; each doubling adds a grid twice as fine.
-LEAF_DRIVERS = 64
+FANOUT = 12
+# With more riders than this in a batch, the boxes that most of them open are broadcast.
+CROWDED_BATCH = 100_000
 
-_CELL = (*BATCH, "level", "cell_x", "cell_y")
+_NODE = [*BATCH, "node"]
 _ROUNDING_SLACK = 1e-9
+# The shifts and masks that move the 32 bits of a number to every second place.
+_SPREADING = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
 
 
-def nearest_drivers(
-    riders: DataFrame, drivers: DataFrame, k: int = 5, leaf_drivers: int = LEAF_DRIVERS
-) -> DataFrame:
+@dataclass(frozen=True)
+class Metric:
+    """A `length` of the way east and north from a driver to a rider, never less for a longer way.
+
+    Drivers up to `slack` further than the k-th nearest count as tied with them.
+    """
+
+    length: Callable[[Column, Column], Column] = planar_length
+    slack: float = 0.0
+
+
+def nearest_drivers(riders: DataFrame, drivers: DataFrame, k: int = 5, **tuning: int) -> DataFrame:
     """Each rider's `k` nearest drivers of the same batch, ties going to the lowest id."""
-    # No grid separates drivers on one spot, but only the k lowest ids among them can be listed.
-    same_spot = Window.partitionBy(*BATCH, "lat", "lon").orderBy("driverid")
-    listable = materialize(
-        drivers.withColumn("place", F.row_number().over(same_spot)).where(f"place <= {k}")
-    )
     nearest_first = Window.partitionBy("batch_time", "riderid").orderBy("distance", "driverid")
     return (
-        drivers_in_reach(riders, listable, k, leaf_drivers=leaf_drivers)
+        drivers_in_reach(riders, drivers, k, **tuning)
         .withColumn("place", F.row_number().over(nearest_first))
         .where(f"place <= {k}")
         .select("batch_time", "riderid", "place", "driverid", "distance")
@@ -40,74 +57,110 @@ def nearest_drivers(
 
 
 def drivers_in_reach(
+    riders: DataFrame, drivers: DataFrame, k: int, metric: Metric = Metric(), **tuning: int
+) -> DataFrame:
+    """Pairs that include each rider's `k` nearest drivers, and a driver of each spot that ties."""
+    return drivers_in_view(riders, drivers, k, metric, **tuning).where("distance <= reach")
+
+
+def drivers_in_view(
     riders: DataFrame,
     drivers: DataFrame,
     k: int,
-    widen: Callable[[Column], Column] = lambda reach: reach,
-    leaf_drivers: int = LEAF_DRIVERS,
+    metric: Metric = Metric(),
+    fanout: int = FANOUT,
+    crowded_batch: int = CROWDED_BATCH,
 ) -> DataFrame:
-    """Pairs that include, for each rider, every driver within `widen` of the k-th nearest one."""
-    extent = "greatest(max(lon) - min(lon), max(lat) - min(lat), 1e-6)"
-    grids = materialize(
-        drivers.groupBy(*BATCH).agg(
-            F.min("lon").alias("west"),
-            F.min("lat").alias("south"),
-            F.expr(f"{extent} AS extent"),
-            F.expr(f"int(greatest(ceil(log2(count(*) / {leaf_drivers})), 0)) AS depth"),
-        )
-    )
-    placed = _on_every_grid(drivers, grids).selectExpr(
-        *_CELL, "driverid", "movement_id AS sourceid", "lat AS driver_lat", "lon AS driver_lon"
-    )
-    full_cells = materialize(
-        placed.groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("n_drivers"),
-            *(
-                bound(f"driver_{axis}").alias(f"{name}_{axis}")
-                for name, bound in (("min", F.min), ("max", F.max))
-                for axis in ("lon", "lat")
-            ),
-        )
-        .where(f"n_drivers >= {k} OR level = 0")
+    """Every pair that the search looks at, with its `distance` and the rider's `reach`."""
+    riders = riders.where("city IS NOT NULL")
+    most_riders = riders.groupBy(*BATCH).count().agg(F.max("count")).first()[0] or 0
+
+    def opened(view: DataFrame, level: DataFrame) -> DataFrame:
+        if most_riders <= crowded_batch:
+            joined = view.join(level, _NODE)
+        else:
+            view = materialize(view)
+            visited = materialize(level.join(view.groupBy(*_NODE).count(), _NODE))
+            joined = join_skewed(view, visited, _NODE, "count")
+        return joined.select(*view.drop("node").columns, F.inline("children"))
+
+    view = riders.selectExpr(
+        *BATCH,
+        "riderid",
+        "movement_id AS destid",
+        "lat AS pickup_lat",
+        "lon AS pickup_lon",
+        "double('inf') AS reach",
+        "0L AS node",
     )
+    leaves, *upper_levels = _tree(drivers, k, fanout)
+    for level in reversed(upper_levels):
+        view = _within_reach(opened(view, level), k, metric).select(view.columns)
+    distance = metric.length(F.expr("pickup_lon - driver_lon"), F.expr("pickup_lat - driver_lat"))
+    return opened(view, leaves).withColumn("distance", distance)
 
-    far_corner = planar_length(
-        F.expr("greatest(lon - min_lon, max_lon - lon)"),
-        F.expr("greatest(lat - min_lat, max_lat - lat)"),
-    )
-    reach = widen(far_corner) + _ROUNDING_SLACK
-    rider = (*BATCH, "riderid", "movement_id", "lat", "lon", "west", "south", "extent")
-    searches = (
-        _on_every_grid(riders, grids)
-        .join(full_cells, list(_CELL))
-        .groupBy(*rider)
-        .agg(F.max("level").alias("level"), F.min(reach).alias("reach"))
-        .withColumn("cell_x", _cells_in_reach("lon", "west"))
-        .withColumn("cell_y", _cells_in_reach("lat", "south"))
-        .select(*_CELL, "riderid", "movement_id", "lat", "lon", "reach")
-        .withColumnsRenamed({"movement_id": "destid", "lat": "pickup_lat", "lon": "pickup_lon"})
-    )
-    distance = planar_length(F.expr("pickup_lon - driver_lon"), F.expr("pickup_lat - driver_lat"))
-    nearby = searches.join(placed, list(_CELL)).withColumn("distance", distance)
-    return nearby.where("distance <= reach")
 
+def _tree(drivers: DataFrame, k: int, fanout: int) -> list[DataFrame]:
+    """The levels from the leaves up. A node has its box, its number of drivers and its children."""
+    # No box separates drivers on one spot, but only the k lowest ids among them can be listed.
+    same_spot = Window.partitionBy(*BATCH, "lat", "lon").orderBy("driverid")
+    listable = drivers.withColumn("place", F.row_number().over(same_spot)).where(f"place <= {k}")
+    placed = number_rows(_on_curve(listable.drop("place")), BATCH, ["curve", "driverid"], "place")
+
+    def parents(nodes: DataFrame, *fields: str) -> DataFrame:
+        return nodes.groupBy(*BATCH, F.expr(f"node DIV {fanout} AS node")).agg(
+            F.sum("n_drivers").alias("n_drivers"),
+            *(F.min(side).alias(side) for side in ("west", "south")),
+            *(F.max(side).alias(side) for side in ("east", "north")),
+            F.expr(f"collect_list(struct({', '.join(fields)})) AS children"),
+        )
 
-def _on_every_grid(people: DataFrame, grids: DataFrame) -> DataFrame:
-    return (
-        people.join(grids, list(BATCH))
-        .withColumn("level", F.expr("explode(sequence(0, depth))"))
-        .selectExpr("*", f"{_cell('lon', 'west')} AS cell_x", f"{_cell('lat', 'south')} AS cell_y")
+    points = placed.selectExpr(
+        "*", "place - 1 AS node", "1 AS n_drivers", "lon west", "lon east", "lat south", "lat north"
     )
+    driver = "driverid", "movement_id AS sourceid", "lat AS driver_lat", "lon AS driver_lon"
+    leaves, measured = materialize_measured(parents(points, *driver), last=F.max("node"))
+    levels, last = [leaves], measured["last"]
+    while last:
+        levels.append(parents(levels[-1], "node", "n_drivers", "west", "south", "east", "north"))
+        last //= fanout
+    return [level.select(*_NODE, "children") for level in levels]
+
+
+def _on_curve(points: DataFrame) -> DataFrame:
+    """Add each point's place on a Z-order curve over the globe, to about a centimetre."""
+    spread = points.selectExpr("*", "floor((lon + 180) * 1e7) AS x", "floor((lat + 90) * 1e7) AS y")
+    for shift, mask in _SPREADING.items():
+        spread = spread.withColumns(
+            {axis: F.expr(f"({axis} | shiftleft({axis}, {shift})) & {mask}") for axis in "xy"}
+        )
+    return spread.selectExpr(*points.columns, "x | shiftleft(y, 1) AS curve")
 
 
-def _cells_in_reach(coordinate: str, origin: str) -> Column:
-    first, last = (_cell(f"{coordinate} {sign} reach", origin) for sign in "-+")
-    return F.expr(f"explode(sequence({first}, {last}))")
+def _within_reach(boxes: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Shorten each rider's reach by the boxes in view, and keep those that it touches."""
 
+    def way_from(lon: str, lat: str) -> Column:
+        return metric.length(F.expr(f"pickup_lon - {lon}"), F.expr(f"pickup_lat - {lat}"))
 
-def _cell(coordinate: str, origin: str) -> str:
-    """The cell along one axis. The outermost cells extend without end."""
-    n_cells = "shiftleft(1L, level)"
-    cell = f"floor(({coordinate} - {origin}) / extent * {n_cells})"
-    return f"greatest(0, least({n_cells} - 1, {cell}))"
+    sw, nw, se, ne = (way_from(lon, lat) for lon in ("west", "east") for lat in ("south", "north"))
+    # Each side of a box touches a driver.
+    to_one = F.least(*(F.greatest(*side) for side in ((sw, nw), (se, ne), (sw, se), (nw, ne))))
+    measured = boxes.withColumns(
+        {
+            "to_one": to_one,
+            "to_k": F.when(F.col("n_drivers") >= k, F.greatest(sw, nw, se, ne)),
+            "to_edge": way_from(
+                "least(greatest(pickup_lon, west), east)",
+                "least(greatest(pickup_lat, south), north)",
+            ),
+        }
+    )
+    in_view = (
+        Window.partitionBy("batch_time", "riderid")
+        .orderBy("to_one")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    sure = F.least(F.nth_value("to_one", k).over(in_view), F.min("to_k").over(in_view))
+    reach = F.least("reach", sure + (metric.slack + _ROUNDING_SLACK))
+    return measured.where("to_edge <= reach").withColumn("reach", reach).where("to_edge <= reach")

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -12,6 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ENDPOINTS = ("driver_lat", "driver_lon", "pickup_lat", "pickup_lon")
+# After this many failed calls in a row, a provider counts as being down.
+MAX_FAILED_CALLS = 64
+
+
+class ProviderDown(Exception):
+    """Raised by a provider that can answer nothing now, to be spared the rest of the chunk."""
 
 
 class RouteProvider(ABC):
@@ -22,18 +28,23 @@ class RouteProvider(ABC):
         """Seconds for each row of `ENDPOINTS` values; NaN where there is no route. May raise."""
 
     def answers(self, trips: np.ndarray) -> np.ndarray:
-        """Whole seconds from `route`. A call that raises is halved until only bad rows fail."""
-        if len(trips) == 0:
-            return np.empty(0)
-        try:
-            seconds = np.asarray(self.route(trips), dtype=float)
-        except Exception as error:
-            if len(trips) > 1:
-                return np.concatenate([self.answers(half) for half in np.array_split(trips, 2)])
-            logging.getLogger(__name__).warning("No route for %s: %r", trips[0], error)
-            return np.array([np.nan])
-        if seconds.shape != (len(trips),):
-            raise ValueError(f"Asked for {len(trips)} routes but got {seconds.shape} answers")
+        """Whole seconds from `route`. A call that raises is halved until only bad rows fail.
+
+        Pairs without an answer, also during an outage, fall back to their estimate.
+        """
+        seconds, breaker = np.full(len(trips), np.nan), _Breaker()
+        pending = [np.arange(len(trips))] if len(trips) else []
+        while pending and not breaker.tripped:
+            rows = pending.pop()
+            try:
+                answered = np.asarray(self.route(trips[rows]), dtype=float)
+            except Exception as error:
+                breaker.failed(error, trips[rows])
+                pending += reversed(np.array_split(rows, 2)) if len(rows) > 1 else []
+                continue
+            if answered.shape != rows.shape:
+                raise ValueError(f"Asked for {len(rows)} routes but got {answered.shape} answers")
+            seconds[rows], breaker.n_failed = answered, 0
         return np.where(np.isfinite(seconds), np.rint(seconds), np.nan)
 
     def seconds(self, wanted: Column | None = None) -> Column:
@@ -60,15 +71,36 @@ class PerPairRoutes(RouteProvider):
     concurrency: int = 8
 
     def route(self, trips: np.ndarray) -> np.ndarray:
+        breaker = _Breaker()
+
+        def try_call(trip: list[float]) -> float | None:
+            if breaker.tripped:
+                return None
+            try:
+                answer = self.call(*trip)
+            except Exception as error:
+                breaker.failed(error, [trip])
+                return None
+            breaker.n_failed = 0
+            return answer
+
         with ThreadPoolExecutor(self.concurrency) as calls:
-            return np.array(list(calls.map(self._try_call, trips.tolist())), dtype=float)
+            return np.array(list(calls.map(try_call, trips.tolist())), dtype=float)
 
-    def _try_call(self, trip: list[float]) -> float | None:
-        try:
-            return self.call(*trip)
-        except Exception as error:
-            logging.getLogger(__name__).warning("No route for %s: %r", trip, error)
-            return None
+
+class _Breaker:
+    """Tells when to stop calling a provider."""
+
+    def __init__(self) -> None:
+        self.n_failed, self.tripped = 0, False
+
+    def failed(self, error: Exception, trips: Sequence) -> None:
+        self.n_failed += 1
+        if isinstance(error, ProviderDown) or self.n_failed >= MAX_FAILED_CALLS:
+            self.tripped = True
+            logging.getLogger(__name__).warning("The route provider is down: %r", error)
+        elif len(trips) == 1:
+            logging.getLogger(__name__).warning("No route for %s: %r", trips[0], error)
 
 
 @dataclass(frozen=True)
@@ -99,6 +131,7 @@ class StreetGrid(RouteProvider):
         routable = length <= self.max_degrees
         return F.when(routable if wanted is None else wanted & routable, seconds)
 
-    def rival_reach(self, distance: Column) -> Column:
-        """How far, in a straight line, a driver can be and still tie with one at `distance`."""
-        return distance * 2**0.5 + (abs(self.eastbound_seconds) + 1) / self.seconds_per_degree
+    def unrounded_seconds(self, east: Column, north: Column) -> Column:
+        """What the way adds to the starting time, before rounding and without any discount."""
+        delay = F.when(east > 0, max(self.eastbound_seconds, 0)).otherwise(0)
+        return self.seconds_per_degree * (F.abs(east) + F.abs(north)) + delay
