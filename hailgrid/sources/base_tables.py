@@ -1,9 +1,10 @@
 """The four base tables, and the jobs that load and maintain them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid import schemas
@@ -15,7 +16,7 @@ from hailgrid.operators.travel_times import measure_trips
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.sources import deliveries
 from hailgrid.sources.stores import SnapshotTable
-from hailgrid.workspace import materialize, side_by_side
+from hailgrid.workspace import materialize, observed, side_by_side
 
 # The subfolder of a raw folder from which each base table is loaded.
 RAW_SUBFOLDERS = {
@@ -28,21 +29,19 @@ RAW_SUBFOLDERS = {
 
 @dataclass(frozen=True)
 class Load:
-    """What one load read, and the table that it stored."""
+    """How many rows one load read, and the table that it stored."""
 
     name: str
-    read: DataFrame
+    rows_read: int
     stored: DataFrame
 
     def account(self) -> DataFrame:
         """One row that counts the rows read, stored, and stored with a null."""
-        read = self.read.select(F.lit(False).alias("stored"), F.lit(True).alias("complete"))
-        stored = self.stored.select(F.lit(True), all_present(*self.stored.columns))
-        return read.union(stored).select(
+        return self.stored.select(
             F.lit(self.name).alias("base_table"),
-            F.expr("count_if(NOT stored) AS rows_read"),
-            F.expr("count_if(stored) AS rows_stored"),
-            F.expr("count_if(NOT complete) AS rows_with_null"),
+            F.lit(self.rows_read).cast("long").alias("rows_read"),
+            F.count("*").alias("rows_stored"),
+            F.count_if(~all_present(*self.stored.columns)).alias("rows_with_null"),
         )
 
 
@@ -79,29 +78,32 @@ class BaseTables:
 
     def load_travel_times(self, path: str) -> Load:
         read = deliveries.read_travel_times(self.spark, path)
-        return self._store("travel_times", read, read.distinct())
+        return self._store("travel_times", read, DataFrame.distinct)
 
     def load_cells(self, path: str, multiline: bool = False) -> Load:
         read = deliveries.read_traversals(self.spark, path, multiline)
-        return self._store("cells", read, activity.cell_centres(read))
+        return self._store("cells", read, activity.cell_centres)
 
     def load_zones(self, path: str) -> Load:
         files = deliveries.read_boundary_files(self.spark, path)
         checked = materialize(boundaries.check_features(boundaries.split_features(files)))
         self.rejected_features.replace(checked.where("problem IS NOT NULL"))
         features = checked.where("feature_no IS NOT NULL")
-        return self._store("zones", features, boundaries.newest_zones(checked))
+        return self._store("zones", features, boundaries.newest_zones)
 
     def load_pickups(self, path: str, multiline: bool = False) -> Load:
         read = deliveries.read_taxi_trips(self.spark, path, multiline)
-        return self._store("pickups", read, activity.as_pickups(activity.trips_with_latitude(read)))
+        return self._store(
+            "pickups", read, lambda trips: activity.as_pickups(activity.trips_with_latitude(trips))
+        )
 
-    def _store(self, name: str, read: DataFrame, rows: DataFrame) -> Load:
+    def _store(self, name: str, read: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> Load:
         table: SnapshotTable = getattr(self, name)
-        table.replace(rows)
+        counted = Observation()
+        table.replace(clean(read.observe(counted, F.count("*").alias("n_rows"))))
         stored = table.read()
         stored.createOrReplaceTempView(f"base_{name}")
-        return Load(name, read, stored)
+        return Load(name, observed(counted).get("n_rows", 0), stored)
 
 
 def upsert_boundaries(zone_map: SnapshotTable, files: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ def test_all_four_deliveries_load_and_a_rerun_changes_nothing(spark, tmp_path):
         (1, "007", ' Praça "Nova" '), (2, "007", None)
     )
     assert rows(base.cells.read()) == bag(
-        (" a ", "weekday", 5, 1, 2), ("b", "weekend", None, None, None), (
-            "", "weekday", 1, None, None
-        )
+        (" a ", "weekday", 5, 1, 2),
+        ("b", "weekend", None, None, None),
+        ("", "weekday", 1, None, None),
     )
     assert rows(base.pickups.read()) == bag(
         *[(1.5, 2.5, datetime(2024, 2, 1, 7, 5))] * 2, (0, None, None)
@@ -143,3 +143,11 @@ def test_refreshing_with_the_same_trips_again_changes_nothing(spark, tmp_path):
         measured, kept = refresh_travel_times(stored, trips, index).sort("hod").collect()
         assert measured[3:] == pytest.approx((250, 45000**0.5, 200, 4 ** (0.5**0.5), 2, "updated"))
         assert kept == (1, 2, 8, 9, None, 9, 9, None, "kept")
+
+
+def test_trip_types_are_inferred_only_on_request(spark, tmp_path):
+    path = f"{write_raw_folder(tmp_path)}/taxi_trips"
+    plain, typed = (deliveries.read_taxi_trips(spark, path, infer_types=x) for x in (False, True))
+    assert {kind for _, kind in plain.dtypes} == {"string"}
+    assert [kind for _, kind in typed.dtypes] == ["string", "double", "string", "double"]
+    assert rows(typed, "origin_block_latitude") == bag((1.5,), (1.5,), (0,), (None,))
