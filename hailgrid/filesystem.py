@@ -45,10 +45,16 @@ class OwnFolder(Folder):
 
     def publish_as(self, target: Folder) -> None:
         """Give the finished folder its public name in one atomic step."""
-        if target.exists() or not self._system.rename(self._location, target._location):
-            raise OSError(f"Could not publish {target.path}; is another writer active?")
+        self._rename(self, target)
         self.path, self._location = target.path, target._location
 
+    def publish_child_as(self, name: str, target: Folder) -> None:
+        self._rename(self.child(name), target)
+
+    def _rename(self, source: Folder, target: Folder) -> None:
+        if target.exists() or not self._system.rename(source._location, target._location):
+            raise OSError(f"Could not publish {target.path}; is another writer active?")
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 

@@ -7,7 +7,7 @@ from hailgrid import schemas
 from hailgrid.functions.times import time_label
 from hailgrid.operators import fleet, messages
 from hailgrid.operators.events import is_usable
-from hailgrid.sources.stores import Journal, SnapshotTable
+from hailgrid.sources.stores import Journal, MergingTable, SnapshotTable
 from hailgrid.workspace import materialize, side_by_side
 
 
@@ -59,14 +59,16 @@ class StatusTable:
     """Every driver's current status. Merges are idempotent, and their order does not matter."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._pool = SnapshotTable(spark, f"{folder}/pool", schemas.DRIVER_STATUS)
+        self._pool = MergingTable(
+            spark, f"{folder}/pool", schemas.DRIVER_STATUS, fleet.current_status
+        )
         self.rejected = Journal(spark, f"{folder}/rejected", schemas.TOPIC_MESSAGES)
 
     def read(self) -> DataFrame:
         return self._pool.read()
 
     def merge(self, statuses: DataFrame) -> None:
-        self._pool.replace(fleet.current_status(fleet.with_new_events(self.read(), statuses)))
+        self._pool.add(self._pool.next_revision(), fleet.current_status(statuses))
 
     def merge_messages(self, delivery: int, topic_messages: DataFrame) -> None:
         """Merge the valid DRIVER messages, and keep the invalid ones with their raw payload."""

@@ -30,8 +30,9 @@ class KafkaTopics:
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": bootstrap_servers}
 
-    def stream(self) -> DataFrame:
+    def stream(self, messages_per_trigger: int = 10_000_000) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(**self._options)
+        reader = reader.option("maxOffsetsPerTrigger", messages_per_trigger)
         topics = f"{RIDER_TOPIC},{DRIVER_TOPIC}"
         return as_messages(reader.load(subscribe=topics, startingOffsets="earliest"))
 

@@ -4,8 +4,9 @@ All these tables write under a hidden name and publish by renaming, so they need
 own streaming checkpoints need: a file system with atomic renames, and one writer at a time.
 """
 
+import time
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,8 @@ class Journal(_NumberedFolders):
 class SnapshotTable(_NumberedFolders):
     """A table that changes by publishing a new version; readers see the old one or the new one.
 
-    An instance retires the versions that it wrote itself once `keep` newer ones exist. Versions
-    found on disk are left alone.
+    An instance removes the versions that it wrote itself once they have been out of date for
+    `retain_seconds`. Versions found on disk are left alone.
     """
 
     label = "version"
@@ -99,15 +100,16 @@ class SnapshotTable(_NumberedFolders):
         path: str,
         schema: str | StructType,
         partition_by: str | None = None,
-        keep: int = 10,
+        retain_seconds: float = 6 * 3600,
     ):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
-        self._keep = keep
-        self._written: deque[OwnFolder] = deque()
+        self._retain_seconds = retain_seconds
+        self._current: OwnFolder | None = None
+        self._outdated: deque[tuple[float, OwnFolder]] = deque()
 
     def read(self) -> DataFrame:
-        """The current version. The result does not change when a later one is published."""
+        """The current version. It stays readable for `retain_seconds` after a later one appears."""
         return self._read(self.numbers()[-1:])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -117,9 +119,11 @@ class SnapshotTable(_NumberedFolders):
             version = 0 if latest is None else latest + 1
         elif latest is not None and version <= latest:
             return
-        self._written.append(self._publish(version, rows))
-        if len(self._written) > self._keep:
-            self._written.popleft().remove()
+        previous, self._current, now = self._current, self._publish(version, rows), time.monotonic()
+        if previous:
+            self._outdated.append((now, previous))
+        while self._outdated and self._outdated[0][0] + self._retain_seconds <= now:
+            self._outdated.popleft()[1].remove()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add `rows`, in place of any stored rows with the same keys. `rows` is read twice."""
@@ -147,13 +151,54 @@ class SnapshotTable(_NumberedFolders):
         )
 
 
-class Changelog:
-    """A keyed table stored as a snapshot and a journal of the rows changed since.
+class MergingTable:
+    """A table stored as a snapshot and a journal of what has been added since.
 
-    An update costs only what changed, which suits tables that grow with time. Every so often the
-    changes are folded into a new snapshot, so that a read has few parts to merge.
+    An addition costs only its own rows. `merge` reduces any union of additions to the table, and
+    must give the same when applied again or in pieces. Every so often the journal is folded into a
+    new snapshot, so that a read has few parts to merge.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        compact_every: int = 100,
+    ):
+        self._changes = Journal(spark, f"{path}/changes", schema)
+        self._snapshot = SnapshotTable(spark, f"{path}/snapshot", schema)
+        self._merge, self._compact_every = merge, compact_every
+        self._unused = 0
+
+    def has(self, revision: int) -> bool:
+        return self._changes.has(revision)
+
+    def next_revision(self) -> int:
+        self._unused = self._unused or self._changes.latest() or 0
+        while self.has(self._unused):
+            self._unused += 1
+        return self._unused
+
+    def add(self, revision: int, merged: DataFrame) -> None:
+        """Add rows that are merged among themselves. Revisions count up; one comes only once."""
+        self._changes.append(revision, merged)
+        if (revision + 1) % self._compact_every == 0:
+            self._snapshot.replace(self.read(), version=revision)
+
+    def read(self) -> DataFrame:
+        folded = self._snapshot.latest()
+        revisions = self._changes.numbers(after=folded)
+        rows = self._changes.read(revisions)
+        if len(revisions) <= 1 and folded is None:
+            return rows
+        return self._merge(rows.union(self._snapshot.read()))
+
+
+class Changelog:
+    """A keyed `MergingTable` in which the newest revision of a row counts."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -163,34 +208,55 @@ class Changelog:
         compact_every: int = 100,
     ):
         revised = StructType(list(schema)).add("revision", "long")
-        self._changes = Journal(spark, f"{path}/changes", revised)
-        self._snapshot = SnapshotTable(spark, f"{path}/snapshot", revised)
-        self._columns, self._keys, self._compact_every = schema.names, keys, compact_every
+        self._table = MergingTable(spark, path, revised, self._newest_rows, compact_every)
+        self._columns, self._keys = schema.names, keys
 
     def has(self, revision: int) -> bool:
-        return self._changes.has(revision)
+        return self._table.has(revision)
 
     def update(self, revision: int, rows: DataFrame) -> None:
-        """Put `rows` in place of those with the same keys. Revisions must ascend."""
-        self._changes.append(revision, rows.withColumn("revision", F.lit(revision).cast("long")))
-        if len(self._unfolded()) >= self._compact_every:
-            self._snapshot.replace(self._newest_rows(), version=revision)
+        """Put `rows` in place of those with the same keys."""
+        self._table.add(revision, rows.withColumn("revision", F.lit(revision).cast("long")))
 
     def read(self) -> DataFrame:
-        return self._newest_rows().select(*self._columns)
+        return self._table.read().select(*self._columns)
 
-    def _unfolded(self) -> list[int]:
-        return self._changes.numbers(after=self._snapshot.latest())
-
-    def _newest_rows(self) -> DataFrame:
-        revisions = self._unfolded()
-        rows = self._changes.read(revisions)
-        if len(revisions) <= 1 and self._snapshot.latest() is None:
-            return rows
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))
-        return (
-            rows.union(self._snapshot.read())
-            .groupBy(*self._keys)
-            .agg(F.max_by(values, "revision").alias("newest"))
-            .select(*self._keys, "newest.*")
-        )
+        newest = rows.groupBy(*self._keys).agg(F.max_by(values, "revision").alias("newest"))
+        return newest.select(*self._keys, "newest.*")
+
+
+class PeriodLog:
+    """A journal for each value of an integer `period` column, so that a read opens only its own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema, self._period = schema, period
+
+    def append(self, part: int, rows: DataFrame) -> list[int]:
+        """Add a part to the periods that do not have it yet, and return all of its periods."""
+        draft = OwnFolder(self._folder, "_draft")
+        filed = rows.withColumn("_period", F.col(self._period)).hint("rebalance", "_period")
+        filed.write.parquet(draft.path, partitionBy="_period")
+        periods = [int(name.partition("=")[2]) for name in draft.names() if "=" in name]
+        for period in periods:
+            journal = self._folder.child(str(period))
+            if not journal.child(f"part={part}").exists():
+                journal.create()
+                draft.publish_child_as(f"_period={period}", journal.child(f"part={part}"))
+        draft.remove()
+        return periods
+
+    def read(self, periods: Iterable[int], parts: Callable[[int], bool]) -> DataFrame:
+        """The chosen parts of some periods."""
+        journals = (self._folder.child(str(period)) for period in periods)
+        paths = [
+            f"{journal.path}/{name}"
+            for journal in journals
+            for name in journal.names()
+            if parts(int(name.removeprefix("part=")))
+        ]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)

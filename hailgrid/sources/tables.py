@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hailgrid.filesystem import Folder
 from hailgrid.schemas import INPUT_TABLES
 
+# A job that has fallen behind catches up in micro-batches of this many files.
+FILES_PER_TRIGGER = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
@@ -18,7 +21,7 @@ def register_view(spark: SparkSession, path: str, name: str, cache: bool = False
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Read a table as a stream that picks up the files added to it."""
     reader = spark.readStream.schema(INPUT_TABLES[name])

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.times import WINDOW_SECONDS
 from hailgrid.operators.batches import with_batch_time
-from hailgrid.operators.dashboard import requests_since
 from hailgrid.operators.events import usable
-from hailgrid.operators.proposals import last_dispatch_micros
+from hailgrid.operators.proposals import executed
 from hailgrid.operators.zone_index import ZoneIndex
-from hailgrid.sources.stores import Journal
-from hailgrid.streaming.job import Landing, MicroBatchJob, RunningAggregate, forgetting
+from hailgrid.sources.stores import Journal, MergingTable
+from hailgrid.streaming.job import MicroBatchJob, RunningAggregate
+from hailgrid.workspace import materialize
 
 _WINDOW = f"{WINDOW_SECONDS} seconds"
 
@@ -49,9 +49,10 @@ class DispatchWindows(RunningAggregate):
     cluster. A window's riders are gathered into a list only when the result is read.
     """
 
-    def __init__(self, requests: DataFrame, folder: str, max_delay: str | None = None):
+    def __init__(self, requests: DataFrame, folder: str):
         counts = (
-            _distinct_requests(requests, max_delay)
+            usable(requests)
+            .dropDuplicates()
             .groupBy(F.window("requesttime", _WINDOW), "riderid")
             .agg(F.count("*").alias("n_requests"))
         )
@@ -70,16 +71,29 @@ class DispatchWindows(RunningAggregate):
         )
 
 
-class WaitingRiders(Landing):
-    """The requests made since the last dispatch, of the executed `plan_pairs`, began."""
+class WaitingRiders(MicroBatchJob):
+    """The requests made since the last dispatch began, by a stream of executed `plan_pairs`.
+
+    The table is the job's only state, and it forgets the requests that a dispatch has taken.
+    """
 
     def __init__(self, requests: DataFrame, plan_pairs: DataFrame, folder: str):
-        self._last_dispatch = last_dispatch_micros(plan_pairs)
-        super().__init__(requests_since(requests, self._last_dispatch).dropDuplicates(), folder)
+        requests = usable(requests).select("riderid", "requesttime", "lat", "lon")
+        dispatches = executed(plan_pairs).selectExpr("batch_time AS requesttime")
+        super().__init__(requests.unionByName(dispatches, allowMissingColumns=True), folder)
+        self.table = MergingTable(self.spark, f"{folder}/table", requests.schema, _since_dispatch)
 
     def result(self) -> DataFrame:
-        # An earlier run of the job may have landed requests that a dispatch has since taken.
-        return requests_since(super().result(), self._last_dispatch)
+        return self.table.read().where("riderid IS NOT NULL")
+
+    def _process(self, arrived: DataFrame, batch_id: int) -> None:
+        self.table.add(batch_id, _since_dispatch(materialize(arrived.distinct())))
+
+
+def _since_dispatch(rows: DataFrame) -> DataFrame:
+    """The last dispatch, which is a row without a rider, and the distinct requests from then on."""
+    began = rows.where("riderid IS NULL").agg(F.max("requesttime")).scalar()
+    return rows.where(F.col("requesttime") >= F.coalesce(began, "requesttime")).distinct()
 
 
 class ZoneDemand(RunningAggregate):
@@ -91,16 +105,11 @@ class ZoneDemand(RunningAggregate):
         index: ZoneIndex,
         folder: str,
         period: str = "10 minutes",
-        max_delay: str | None = None,
     ):
         demand = (
-            index.inside_zones(_distinct_requests(requests, max_delay))
+            index.inside_zones(usable(requests).dropDuplicates())
             .groupBy(F.window("requesttime", period, _WINDOW), "movement_id")
             .agg(F.count("*").alias("n_requests"), F.max("requesttime").alias("last_request"))
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
         super().__init__(demand, folder, ["window_start", "movement_id"])
-
-
-def _distinct_requests(requests: DataFrame, max_delay: str | None) -> DataFrame:
-    return forgetting(usable(requests), "requesttime", max_delay).dropDuplicates()

@@ -8,9 +8,8 @@ from hailgrid.functions.times import WINDOW_SECONDS
 from hailgrid.operators import fleet
 from hailgrid.operators.events import usable
 from hailgrid.operators.zone_index import ZoneIndex
-from hailgrid.sources.stores import Changelog, Journal, SnapshotTable
-from hailgrid.streaming.job import RunningAggregate, MicroBatchJob
-from hailgrid.workspace import materialize
+from hailgrid.sources.stores import Changelog, MergingTable, PeriodLog
+from hailgrid.streaming.job import MicroBatchJob, RunningAggregate
 
 _POSITION = "pingtime TIMESTAMP, lat DOUBLE, lon DOUBLE"
 _DRIVER = f"driverid BIGINT, status_time TIMESTAMP, active BOOLEAN, {_POSITION}, movement_id BIGINT"
@@ -19,34 +18,31 @@ _DRIVER = f"driverid BIGINT, status_time TIMESTAMP, active BOOLEAN, {_POSITION},
 class FleetMap(MicroBatchJob):
     """One stored row per driver with their latest status, position and zone.
 
-    The table is the job's only state: the rows of the drivers heard from are merged with what
-    arrived, located again and upserted.
+    The table is the job's only state: a micro-batch adds one located row for each driver heard
+    from, and reads nothing back.
     """
 
     def __init__(self, statuses: DataFrame, pings: DataFrame, index: ZoneIndex, folder: str):
         statuses = usable(statuses).withColumnRenamed("requesttime", "status_time")
         super().__init__(statuses.unionByName(usable(pings), allowMissingColumns=True), folder)
         self._index = index
-        self.table = SnapshotTable(self.spark, f"{folder}/table", _DRIVER)
+        self.table = MergingTable(self.spark, f"{folder}/table", _DRIVER, _latest_per_driver)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _process(self, events: DataFrame, batch_id: int) -> None:
-        news = materialize(_latest_per_driver(events))
-        stored = self.table.read()
-        before = stored.join(news, "driverid", "left_semi").drop("movement_id")
-        merged = self._index.with_zone(_latest_per_driver(news.unionByName(before)), city=None)
-        self.table.replace(stored.join(news, "driverid", "left_anti").unionByName(merged), batch_id)
+        self.table.add(batch_id, self._index.with_zone(_latest_per_driver(events), city=None))
 
 
 def _latest_per_driver(events: DataFrame) -> DataFrame:
     """A struct of nulls, from the other stream, is less than any real one."""
+    position = [name for name in (*fleet.PING, "movement_id") if name in events.columns]
     return (
         events.groupBy("driverid")
         .agg(
             F.max(F.struct("status_time", "active")).alias("status"),
-            F.max(F.struct(*fleet.PING)).alias("ping"),
+            F.max(F.struct(*position)).alias("ping"),
         )
         .select("driverid", "status.*", "ping.*")
     )
@@ -69,7 +65,7 @@ class ActivationPositions(MicroBatchJob):
             f"floor(unix_seconds(coalesce(active_at, pingtime)) / {WINDOW_SECONDS}) AS window_no",
         )
         super().__init__(events, folder)
-        self._log = Journal(self.spark, f"{folder}/events", events.schema)
+        self._log = PeriodLog(self.spark, f"{folder}/events", events.schema, "window_no")
         schema = StructType.fromDDL(f"driverid BIGINT, active_at TIMESTAMP, {_POSITION}")
         self.table = Changelog(self.spark, f"{folder}/table", schema, ["driverid", "active_at"])
 
@@ -77,10 +73,11 @@ class ActivationPositions(MicroBatchJob):
         return self.table.read()
 
     def _process(self, arrived: DataFrame, batch_id: int) -> None:
-        self._log.append(batch_id, arrived)
-        events = self._log.read([batch_id])
-        if earlier := [part for part in self._log.numbers() if part < batch_id]:
-            events = events.unionByName(_around(self._log.read(earlier), events))
+        windows = self._log.append(batch_id, arrived)
+        adjacent = {window + step for window in windows for step in (-1, 0, 1)}
+        events = self._log.read(windows, lambda part: part == batch_id)
+        earlier = self._log.read(adjacent, lambda part: part < batch_id)
+        events = events.unionByName(_around(earlier, events))
         activations = events.where("NOT is_ping").select("driverid", "active_at").distinct()
         pings = events.where("is_ping").select("driverid", *fleet.PING)
         self.table.update(batch_id, fleet.first_ping_after(activations, pings, WINDOW_SECONDS))
@@ -88,15 +85,13 @@ class ActivationPositions(MicroBatchJob):
 
 def _around(logged: DataFrame, arrived: DataFrame) -> DataFrame:
     """The logged activations that `arrived` can affect, and the pings that any of them can use."""
-    first, last = arrived.agg(F.min("window_no") - 1, F.max("window_no") + 1).first()
     wanted = arrived.select("driverid", "window_no").distinct().selectExpr(
         "driverid",
         """stack(5, false, window_no - 1, false, window_no,
                     true, window_no - 1, true, window_no, true, window_no + 1)
            AS (is_ping, window_no)""",
     )
-    recent = logged.where(F.col("window_no").between(first, last))
-    return recent.join(wanted, ["driverid", "is_ping", "window_no"], "left_semi")
+    return logged.join(wanted, ["driverid", "is_ping", "window_no"], "left_semi")
 
 
 class StalePositions(RunningAggregate):

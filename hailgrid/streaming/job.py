@@ -95,8 +95,3 @@ class RunningAggregate(MicroBatchJob):
             rows.write.format("noop").mode("append").save()
         else:
             self.table.update(batch_id, rows)
-
-
-def forgetting(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:
-    """Bound a job's state by ignoring rows more than `max_delay` late, if one is given."""
-    return stream if max_delay is None else stream.withWatermark(time, max_delay)

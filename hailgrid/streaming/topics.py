@@ -9,7 +9,7 @@ from hailgrid.operators import messages
 from hailgrid.sources.fleet_tables import StatusTable
 from hailgrid.sources.kafka import KafkaTopics
 from hailgrid.sources.stores import Journal
-from hailgrid.streaming.job import Landing, MicroBatchJob, RunningAggregate, forgetting
+from hailgrid.streaming.job import Landing, MicroBatchJob, RunningAggregate
 from hailgrid.workspace import on_all_cores, side_by_side
 
 
@@ -66,9 +66,9 @@ class Intake(MicroBatchJob):
 class RequestLanding(Landing):
     """Lands each RIDER message once, under `outcome=landed` or, with its payload, `rejected`."""
 
-    def __init__(self, topic_messages: DataFrame, folder: str, max_delay: str | None = None):
+    def __init__(self, topic_messages: DataFrame, folder: str):
         requests = messages.on_topic(topic_messages, messages.RIDER_TOPIC)
-        decided = messages.decode(_first_deliveries(requests, max_delay)).selectExpr(
+        decided = messages.decode(_first_deliveries(requests)).selectExpr(
             "message_id",
             "IF(valid, 'landed', 'rejected') AS outcome",
             *messages.REQUEST,
@@ -95,12 +95,11 @@ class DriverPool(MicroBatchJob):
 class TopicHealth(RunningAggregate):
     """Counts redelivered, invalid and late messages per topic and two minutes of arrival."""
 
-    def __init__(self, topic_messages: DataFrame, folder: str, max_delay: str | None = None):
+    def __init__(self, topic_messages: DataFrame, folder: str):
         # Every delivery is counted, and each message's first is also checked, in one aggregation.
-        deliveries = forgetting(topic_messages, "broker_time", max_delay)
-        checked = messages.decode(_first_deliveries(deliveries, None))
+        checked = messages.decode(_first_deliveries(topic_messages))
         rows = checked.select("broker_time", "topic", "valid", "requesttime").unionByName(
-            deliveries.select("broker_time", "topic"), allowMissingColumns=True
+            topic_messages.select("broker_time", "topic"), allowMissingColumns=True
         )
         late = F.col("requesttime") < floor_time("broker_time", WINDOW_SECONDS)
         health = rows.groupBy(F.window("broker_time", f"{WINDOW_SECONDS} seconds"), "topic").agg(
@@ -114,8 +113,5 @@ class TopicHealth(RunningAggregate):
         super().__init__(flat, folder, ["window_start", "topic"])
 
 
-def _first_deliveries(topic_messages: DataFrame, max_delay: str | None) -> DataFrame:
-    """Copies agree on their time; having it in the key lets a watermark expire the state."""
-    return forgetting(topic_messages, "broker_time", max_delay).dropDuplicates(
-        ["message_id", "topic", "broker_time"]
-    )
+def _first_deliveries(topic_messages: DataFrame) -> DataFrame:
+    return topic_messages.dropDuplicates(["message_id", "topic"])

@@ -1,5 +1,6 @@
 """Builders of small inputs, and ways to compare results."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -50,7 +51,11 @@ def deliver(folder: Path, name: str, records: Iterable[tuple] | pa.Table) -> Non
     path.mkdir(parents=True, exist_ok=True)
     if not isinstance(records, pa.Table):
         records = _arrow(schemas.INPUT_TABLES[name], records)
-    pq.write_table(records, path / f"{len(list(path.iterdir()))}.parquet")
+    # A running stream must not see half a file, and takes files in the order of their times.
+    number, draft = len(list(path.iterdir())), path / ".draft"
+    pq.write_table(records, draft)
+    os.utime(draft, (0, START.timestamp() + number))
+    draft.rename(path / f"{number}.parquet")
 
 
 def rows(result: DataFrame, *columns: str) -> Counter:

@@ -37,15 +37,26 @@ def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     assert rows(stored.read()) == bag((1, "old"), (2, "new"))
 
 
-def test_a_snapshot_table_retires_only_its_own_versions(spark, tmp_path):
+def test_a_snapshot_table_retires_only_its_own_old_versions(spark, tmp_path, monkeypatch):
     SnapshotTable(spark, str(tmp_path), SCHEMA).replace(table(spark, SCHEMA, [(0, "earlier run")]))
-    stored = SnapshotTable(spark, str(tmp_path), SCHEMA, keep=2)
+    clock = SimpleNamespace(monotonic=iter([0, 1, 2, 62]).__next__)
+    monkeypatch.setattr("hailgrid.sources.stores.time", clock)
+    stored = SnapshotTable(spark, str(tmp_path), SCHEMA, retain_seconds=60)
     for number in range(1, 5):
+        assert stored.numbers() == list(range(number))
         stored.upsert(table(spark, SCHEMA, [(number % 2, str(number))]), ["id"])
     assert stored.numbers() == [0, 3, 4]
     assert rows(stored.read()) == bag((0, "4"), (1, "3"))
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    loop = workspace.LoopTable(spark)
+    first, _ = loop.advance(spark.range(3))
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    second, measured = loop.advance(first.where("id > 0"), total=F.sum("id"))
+    assert (second.count(), measured, first_file.exists()) == (2, {"total": 3}, False)
+
+
 def test_a_changelog_reads_the_same_before_and_after_compaction(spark, tmp_path):
     log = Changelog(spark, str(tmp_path), table(spark, SCHEMA, []).schema, ["id"], compact_every=2)
     expected = {}
