@@ -11,12 +11,15 @@ from hailgrid.dispatch.ledger import RideLedger
 from hailgrid.dispatch.policy import GREEDY, MIN_COST, DispatchPolicy
 from hailgrid.dispatch.replay import replay
 from hailgrid.operators.routing import StreetGrid
+from hailgrid.operators.time_zones import city_clocks
 from hailgrid.plans.catalog import all_queries
 from hailgrid.plans.inputs import Inputs
 from hailgrid.session import build_session
 from hailgrid.sources.base_tables import BaseTables
 from hailgrid.sources.kafka import KafkaTopics
-from hailgrid.streaming.service import DispatchService
+from hailgrid.streaming.service import DispatchService, FormService
+from hailgrid.streaming.topics import Publisher
+from hailgrid.workspace import materialize
 
 METHODS = {"min-cost": MIN_COST, "greedy": GREEDY}
 
@@ -45,27 +48,43 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dispatch(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Inputs(spark, options.tables)
     base = tables["zones"], tables["travel_times"]
-    _summarise(dispatch(*tables.event_logs(), *base, options.output, _policy(options)))
+    _summarise(dispatch(*tables.event_logs(), *base, options.output, _policy(tables, options)))
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     tables, ledger = Inputs(spark, options.tables), RideLedger(spark, options.output)
-    replay(*tables.event_logs(), tables.index, tables["travel_times"], ledger, _policy(options))
-    _summarise(ledger.outcomes())
+    policy, drawn = _policy(tables, options), tables.drawn_positions if options.impute else None
+    replay(*tables.event_logs(), tables.index, tables["travel_times"], ledger, policy, drawn)
+    late = ledger.late_requests.read().selectExpr("'too_late' AS outcome")
+    _summarise(ledger.outcomes().select("outcome").union(late))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    broker = KafkaTopics(spark, options.kafka) if options.kafka else None
+    posts = Inputs(spark, options.tables).stream("form_posts")
+    publisher = Publisher(posts, options.output, broker)
+    if options.to_end:
+        publisher.catch_up().result().groupBy("topic").count().orderBy("topic").show()
+    else:
+        publisher.start().awaitTermination()
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Inputs(spark, options.tables)
-    broker = KafkaTopics(spark, options.kafka) if options.kafka else None
-    service = DispatchService(
+    if options.kafka:
+        arrivals = KafkaTopics(spark, options.kafka).stream()
+    else:
+        arrivals = tables.whole_deliveries("form_posts" if options.posts else "topic_messages")
+    service = (FormService if options.posts else DispatchService)(
         options.raw,
-        broker.stream() if broker else tables.stream("topic_messages"),
-        tables.stream("driver_pings"),
+        arrivals,
+        tables.whole_deliveries("driver_pings"),
         options.output,
-        _policy(options),
-        options.lateness,
-        options.multiline,
+        policy=_policy(tables, options),
+        lateness_seconds=options.lateness,
+        multiline=options.multiline,
         wall_clock=not options.to_end,
+        impute=options.impute,
     )
     if options.to_end:
         _summarise(service.catch_up().finish().result())
@@ -74,9 +93,16 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
-def _policy(options: argparse.Namespace) -> DispatchPolicy:
-    provider = resolve_name(options.provider) if options.provider else StreetGrid()
-    return DispatchPolicy(METHODS[options.method], provider)
+def _policy(tables: Inputs, options: argparse.Namespace) -> DispatchPolicy:
+    time_zones = None
+    if options.local_hours:
+        time_zones = materialize(city_clocks(tables["city_time_zones"], tables["zones"]))
+    return DispatchPolicy(
+        METHODS[options.method],
+        resolve_name(options.provider) if options.provider else StreetGrid(),
+        max_wait_seconds=getattr(options, "max_wait", 0),
+        time_zones=time_zones,
+    )
 
 
 def _summarise(outcomes: DataFrame) -> None:
@@ -95,21 +121,37 @@ def _parser() -> argparse.ArgumentParser:
     batch = commands.add_parser("dispatch", help="dispatch every logged batch on its own")
     again = commands.add_parser("replay", help="dispatch the logged batches one after another")
     serve = commands.add_parser("serve", help="load the base tables and dispatch continuously")
-    serve.add_argument("--kafka", metavar="SERVERS", help="read the topics from this broker")
     serve.add_argument("--lateness", type=int, default=10, help="seconds to wait for stragglers")
-    serve.add_argument("--to-end", action="store_true", help="the input is complete; stop after it")
+    source = serve.add_mutually_exclusive_group()
+    source.add_argument("--kafka", metavar="SERVERS", help="read the topics from this broker")
+    source.add_argument("--posts", action="store_true", help="start from the web form posts")
+    publish = commands.add_parser("publish", help="turn web form posts into topic messages")
+    publish.add_argument("--kafka", metavar="SERVERS", help="also send them to this broker")
 
     for command in (load, serve):
         command.add_argument("raw", help="the folder of raw deliveries")
         command.add_argument("--multiline", action="store_true", help="fields may span lines")
-    for command in (query, batch, again, serve):
+    for command in (query, batch, again, serve, publish):
         command.add_argument("tables", help="the folder of input tables")
-    for command in (load, batch, again, serve):
+    for command in (load, batch, again, serve, publish):
         command.add_argument("output", help="the folder to write to")
+    for command in (serve, publish):
+        command.add_argument("--to-end", action="store_true", help="stop at the end of the input")
+    for command in (again, serve):
+        command.add_argument("--impute", action="store_true", help="also use drivers without pings")
+        command.add_argument("--max-wait", type=int, default=0, help="seconds to retry a rider for")
     for command, method in ((batch, "min-cost"), (again, "min-cost"), (serve, "greedy")):
         command.add_argument("--method", choices=METHODS, default=method)
         command.add_argument("--provider", metavar="MODULE:NAME", help="a RouteProvider to import")
-    jobs = {query: _query, load: _load, batch: _dispatch, again: _replay, serve: _serve}
+        command.add_argument("--local-hours", action="store_true", help="go by each city's clock")
+    jobs = {
+        query: _query,
+        load: _load,
+        batch: _dispatch,
+        again: _replay,
+        serve: _serve,
+        publish: _publish,
+    }
     for command, run in jobs.items():
         command.set_defaults(run=run)
     return parser

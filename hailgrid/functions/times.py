@@ -44,9 +44,10 @@ def batch_time_of(time: ColumnOrName) -> Column:
 
 
 @memoized
-def hour_of_day(time: ColumnOrName, time_zone: str = "UTC") -> Column:
+def hour_of_day(time: ColumnOrName, time_zone: Column | str = "UTC") -> Column:
     """The hour, 0 to 23, on the clocks of `time_zone`."""
-    clock = time if time_zone == "UTC" else F.from_utc_timestamp(time, time_zone)
+    is_utc = isinstance(time_zone, str) and time_zone == "UTC"
+    clock = time if is_utc else F.from_utc_timestamp(time, time_zone)
     return (F.pmod(F.unix_seconds(clock), F.lit(DAY_SECONDS)) / HOUR_SECONDS).cast("int")
 
 

@@ -12,6 +12,7 @@ from hailgrid.functions.times import DAY_SECONDS, WINDOW_SECONDS, batch_time_of,
 from hailgrid.operators.events import usable
 from hailgrid.operators.fleet import PING, STATUS
 from hailgrid.operators.ordering import number_rows
+from hailgrid.operators.skew import Side, join_skewed, tiled_join
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.workspace import materialize, materialize_measured, shuffle_width, side_by_side
 
@@ -37,10 +38,16 @@ def riders_per_batch(requests: DataFrame, index: ZoneIndex) -> DataFrame:
 
 
 def drivers_per_batch(
-    requests: DataFrame, statuses: DataFrame, pings: DataFrame, index: ZoneIndex
+    requests: DataFrame,
+    statuses: DataFrame,
+    pings: DataFrame,
+    index: ZoneIndex,
+    everyone: bool = False,
 ) -> DataFrame:
     """The drivers who were active and inside a zone at each batch time that has a request.
 
+    With `everyone`, also the active drivers outside all zones or without a position.
+
     The logs are first reduced to one row per driver and window, so the busiest id brings no more
     rows to the ordered step than there are windows. A position is located once per spell in
     which nothing changed, and not once per batch.
@@ -72,22 +79,27 @@ def drivers_per_batch(
         F.max("status").over(so_far).alias("status"),
         F.max("ping").over(so_far).alias("ping"),
     )
-    on_duty = spells.where("status.active AND ping IS NOT NULL").selectExpr(
+    on_duty = spells.where("status.active").selectExpr(
         "driverid", "since", "until", "status.requesttime AS active_at", "ping.lat", "ping.lon"
     )
-    return calendar.expand(index.inside_zones(on_duty)).select(
+    located = index.with_zone(on_duty) if everyone else index.inside_zones(on_duty)
+    return calendar.expand(located).select(
         "batch_time", "driverid", "active_at", "lat", "lon", "movement_id", "city"
     )
 
 
 def stored_batches(
-    requests: DataFrame, statuses: DataFrame, pings: DataFrame, index: ZoneIndex
+    requests: DataFrame,
+    statuses: DataFrame,
+    pings: DataFrame,
+    index: ZoneIndex,
+    everyone: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The riders and the drivers of all batches, stored for steps that read them repeatedly."""
     riders, drivers = side_by_side(
         requests.sparkSession,
         lambda: materialize(riders_per_batch(requests, index)),
-        lambda: materialize(drivers_per_batch(requests, statuses, pings, index)),
+        lambda: materialize(drivers_per_batch(requests, statuses, pings, index, everyone)),
     )
     return riders, drivers
 
@@ -104,6 +116,22 @@ def batch_counts(riders: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
+def all_pairs(riders: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Every rider with every driver of their batch, made in tiles: both zones and positions."""
+    sizes = materialize(batch_counts(riders, drivers).select(*BATCH, "n_riders", "n_drivers"))
+    riders = riders.selectExpr(
+        *BATCH, "riderid", "movement_id AS destid", "lat AS pickup_lat", "lon AS pickup_lon"
+    )
+    drivers = drivers.selectExpr(
+        *BATCH, "driverid", "movement_id AS sourceid", "lat AS driver_lat", "lon AS driver_lon"
+    )
+    return tiled_join(
+        Side(join_skewed(riders, sizes, BATCH, "n_riders"), "riderid", "n_riders"),
+        Side(join_skewed(drivers, sizes, BATCH, "n_drivers"), "driverid", "n_drivers"),
+        BATCH,
+    )
+
+
 def pair_first_come(riders: DataFrame, drivers: DataFrame) -> DataFrame:
     """Give the n-th rider to ask the n-th driver to have become free, or none."""
     queues = (

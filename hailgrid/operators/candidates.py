@@ -13,16 +13,17 @@ from hailgrid.operators import estimates
 from hailgrid.operators.batches import BATCH, zone_counts
 from hailgrid.operators.estimates import EstimateRules
 from hailgrid.operators.routing import RouteProvider
-from hailgrid.operators.skew import Side, tiled_join
+from hailgrid.operators.skew import Side, salted_join, tiled_join
 from hailgrid.workspace import materialize_measured
 
 
 class Candidates:
     """The pairing problems of many batches.
 
-    `riders` and `drivers` are as made by `riders_per_batch` and `drivers_per_batch`. They are
-    read more than once, so pass stored tables. `zones` counts both for each batch and zone, and
-    `most_pairs` is the size of the largest batch.
+    `riders` and `drivers` are as made by `riders_per_batch` and `drivers_per_batch`. They are read
+    more than once, so pass stored tables. `zones` counts both for each batch and zone, and
+    `most_pairs` is the size of the largest batch. `time_zones` gives some cities a clock of their
+    own.
     """
 
     def __init__(
@@ -31,14 +32,19 @@ class Candidates:
         drivers: DataFrame,
         travel_times: DataFrame,
         rules: EstimateRules = EstimateRules(),
+        time_zones: DataFrame | None = None,
     ):
         self.riders, self.drivers, self.rules = riders, drivers, rules
+        counts, time_zone = zone_counts(riders, drivers), rules.time_zone
+        if time_zones is not None:
+            counts = salted_join(counts, time_zones, ["city"], spread_by=["batch_time"], how="left")
+            time_zone = F.coalesce("time_zone", F.lit(time_zone))
         batch = Window.partitionBy(*BATCH)
         self.zones, measured = materialize_measured(
-            zone_counts(riders, drivers).select(
+            counts.select(
                 *BATCH,
                 "movement_id",
-                hour_of_day("batch_time", rules.time_zone).alias("hod"),
+                hour_of_day("batch_time", time_zone).alias("hod"),
                 F.col("n_riders").alias("zone_riders"),
                 F.col("n_drivers").alias("zone_drivers"),
                 F.sum("n_riders").over(batch).alias("n_riders"),

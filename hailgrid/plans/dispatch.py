@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.dispatch import reports
-from hailgrid.dispatch.batch import dispatch
+from hailgrid.dispatch.batch import dispatch, dispatch_by_local_hours
 from hailgrid.dispatch.ledger import RideLedger
 from hailgrid.dispatch.policy import GREEDY, MIN_COST, DispatchPolicy, Method
 from hailgrid.dispatch.replay import replay
@@ -81,6 +81,13 @@ def dispatch_batch(spark: SparkSession, folder: str) -> DataFrame:
     return dispatch(*tables.event_logs(), tables["zones"], tables["travel_times"], output)
 
 
+def dispatch_local_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """`dispatch_batch` with the travel times of each city's local hour."""
+    tables = Inputs(spark, folder)
+    base = [tables[name] for name in ("zones", "travel_times", "city_time_zones")]
+    return dispatch_by_local_hours(*tables.event_logs(), *base, scratch_path(spark, "dispatch"))
+
+
 def replay_dispatch_min_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The logs replayed batch after batch, with least-cost matching and retirement of drivers."""
     return _replayed(Inputs(spark, folder), MIN_COST).select(

@@ -5,6 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailgrid.dispatch.drawn import DrawnPositions
+from hailgrid.operators.activity import cell_centres
 from hailgrid.operators.batches import stored_batches
 from hailgrid.operators.candidates import Candidates
 from hailgrid.operators.proposals import executed_rides
@@ -30,6 +32,10 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.folder, name)
 
+    def whole_deliveries(self, name: str) -> DataFrame:
+        """A stream that takes all files present at once, as they are in no order of event time."""
+        return stream_table(self.spark, self.folder, name, files_per_trigger=None)
+
     def event_logs(self) -> list[DataFrame]:
         """Requests, statuses and pings."""
         return [self[name] for name in EVENT_LOGS]
@@ -38,6 +44,10 @@ class Inputs:
     def index(self) -> ZoneIndex:
         return ZoneIndex.build(self["zones"])
 
+    @cached_property
+    def drawn_positions(self) -> DrawnPositions:
+        return DrawnPositions(cell_centres(self.spread("traversals")), self.index)
+
     @cached_property
     def batches(self) -> tuple[DataFrame, DataFrame]:
         """The riders and the drivers of every batch."""

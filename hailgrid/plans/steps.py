@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from hailgrid.functions.times import hour_of_day
 from hailgrid.matching.greedy import greedy_across_tasks
 from hailgrid.operators import estimates, fleet, messages, proposals, quotes
-from hailgrid.operators.batches import with_batch_time
+from hailgrid.operators.batches import all_pairs, with_batch_time
 from hailgrid.operators.candidates import with_cost
 from hailgrid.operators.events import usable
 from hailgrid.operators.routing import ENDPOINTS
@@ -53,7 +53,8 @@ def retire_matched_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every rider with every driver of their batch: both zones and both positions."""
-    return Inputs(spark, folder).candidates.pairs().select(*PAIR, "sourceid", "destid", *ENDPOINTS)
+    pairs = all_pairs(*Inputs(spark, folder).batches)
+    return pairs.select(*PAIR, "sourceid", "destid", *ENDPOINTS)
 
 
 def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:

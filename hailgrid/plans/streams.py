@@ -1,18 +1,21 @@
 """Queries that run a streaming job over everything that has arrived, and return its result."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.dispatch.policy import GREEDY, DispatchPolicy
+from hailgrid.dispatch.retries import request_histories
 from hailgrid.operators import messages
+from hailgrid.operators.batches import drivers_per_batch
 from hailgrid.plans.inputs import EVENT_LOGS, Inputs
 from hailgrid.sources.tables import stream_table
 from hailgrid.streaming import demand, fleet, topics
 from hailgrid.streaming.dispatcher import Dispatcher
+from hailgrid.streaming.service import FormService, Maps
 from hailgrid.workspace import scratch_path
 
-# How long after its own time a status may still be landed.
-LANDING_DELAY_SECONDS = 45 * 60
-
 
 def publish_rider_events(spark: SparkSession, folder: str) -> DataFrame:
     """The acceptable ride request posts, as published on the RIDER topic."""
@@ -68,8 +71,8 @@ def stream_dispatch_windows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_waiting_riders(spark: SparkSession, folder: str) -> DataFrame:
     """The requests received since the last dispatch began."""
     tables = Inputs(spark, folder)
-    requests = tables.stream("rider_requests")
-    job = demand.WaitingRiders(requests, tables["plan_pairs"], scratch_path(spark, "waiting"))
+    requests, plans = tables.stream("rider_requests"), tables.stream("plan_pairs")
+    job = demand.WaitingRiders(requests, plans, scratch_path(spark, "waiting"))
     return job.catch_up().result()
 
 
@@ -105,14 +108,42 @@ def stream_stale_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """Every rider's outcome under continuous cheapest-pair-first dispatch."""
+    return _dispatched(Inputs(spark, folder))
+
+
+def retry_unmatched_riders(
+    spark: SparkSession, folder: str, max_wait_seconds: int = 600
+) -> DataFrame:
+    """Every request's fate if riders who got no driver join later batches for a while."""
+    policy = DispatchPolicy(GREEDY, max_wait_seconds=max_wait_seconds)
+    return request_histories(_dispatched(Inputs(spark, folder), policy=policy), max_wait_seconds)
+
+
+def dispatch_imputed_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active driver's fate if those who never sent a position start from a drawn cell."""
+    tables = Inputs(spark, folder)
+    outcomes = _dispatched(tables, drawn=tables.drawn_positions)
+    pool = drivers_per_batch(*tables.event_logs(), tables.index, everyone=True)
+    return tables.drawn_positions.driver_outcomes(pool, outcomes)
+
+
+def posts_to_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of every form post on its way through both topics and dispatch."""
     tables = Inputs(spark, folder)
-    job = Dispatcher(
-        *(tables.stream(name) for name in EVENT_LOGS),
-        tables.index,
-        tables["travel_times"],
-        scratch_path(spark, "dispatch"),
-        lateness_seconds=LANDING_DELAY_SECONDS,
+    service = FormService(
+        Maps(tables["zones"], tables["travel_times"]),
+        tables.whole_deliveries("form_posts"),
+        tables.whole_deliveries("driver_pings"),
+        scratch_path(spark, "service"),
     )
+    return service.catch_up().finish().account()
+
+
+def _dispatched(tables: Inputs, **options: Any) -> DataFrame:
+    """What has been landed is one delivery, so no row is late and no lateness bound is needed."""
+    logs = [tables.whole_deliveries(name) for name in EVENT_LOGS]
+    folder = scratch_path(tables.spark, "dispatch")
+    job = Dispatcher(*logs, tables.index, tables["travel_times"], folder, **options)
     return job.catch_up().finish().result()
 
 

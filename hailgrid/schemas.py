@@ -29,6 +29,7 @@ PLAN_PAIRS = (
     "plan_id BIGINT, batch_id BIGINT, batch_time TIMESTAMP, "
     "riderid BIGINT, driverid BIGINT, executed BOOLEAN"
 )
+CITY_TIME_ZONES = "entry_id BIGINT, city STRING, time_zone STRING"
 
 INPUT_TABLES = {
     "zones": ZONES,
@@ -43,6 +44,7 @@ INPUT_TABLES = {
     "form_posts": FORM_POSTS,
     "route_quotes": ROUTE_QUOTES,
     "plan_pairs": PLAN_PAIRS,
+    "city_time_zones": CITY_TIME_ZONES,
 }
 
 # Base tables that differ from the deliveries they are loaded from.

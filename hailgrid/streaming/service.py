@@ -1,30 +1,43 @@
 """The whole service: base tables, topic intake and continuous dispatch, under one data folder."""
 
-from typing import Self
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hailgrid.dispatch.drawn import DrawnPositions
 from hailgrid.dispatch.policy import GREEDY, DispatchPolicy
+from hailgrid.functions.times import batch_time_of
 from hailgrid.operators import messages
+from hailgrid.operators.dashboard import ServiceViews
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.sources.base_tables import BaseTables
 from hailgrid.streaming.dispatcher import Dispatcher
-from hailgrid.streaming.topics import Intake
+from hailgrid.streaming.topics import Intake, Publisher
+
+
+class Maps(NamedTuple):
+    """Base tables that are loaded already. The activity cells are needed only to impute."""
+
+    zones: DataFrame
+    travel_times: DataFrame
+    cells: DataFrame | None = None
 
 
 class DispatchService:
-    """Loads the base tables from `raw_folder`, then turns topic messages into rides.
+    """Turns topic messages into rides, on the given maps or on those loaded from a raw folder.
 
     Arrival at the broker decides which batch sees an event. A service made again with the same
     `data_folder` carries on where the last one stopped. `lateness_seconds` must cover how far
     out of `broker_time` order the source can deliver. With `wall_clock`, as a live service needs,
     windows also close as time passes; the lateness must then cover the delay of the intake too.
+    With `impute`, drivers who never sent a position are dispatched from a drawn activity cell.
     """
 
     def __init__(
         self,
-        raw_folder: str,
+        maps: Maps | str,
         topic_messages: DataFrame,
         pings: DataFrame,
         data_folder: str,
@@ -32,22 +45,34 @@ class DispatchService:
         lateness_seconds: int = 0,
         multiline: bool = False,
         wall_clock: bool = False,
+        impute: bool = False,
     ):
         spark = topic_messages.sparkSession
-        self.base = BaseTables(spark, f"{data_folder}/base")
-        self.base.load_all(raw_folder, multiline)
+        if isinstance(maps, str):
+            base = BaseTables(spark, f"{data_folder}/base")
+            base.load_all(maps, multiline)
+            maps = Maps(base.zones.read(), base.travel_times.read(), base.cells.read())
         self.intake = Intake(topic_messages, f"{data_folder}/intake")
-        landed = self.intake.landed.stream()
+        landed, index = self.intake.landed.stream(), ZoneIndex.build(maps.zones)
+        # An invalid message has no fields and is unusable, but shows how far the broker has come.
+        requests, statuses = (
+            messages.on_topic(landed, topic).select(*fields, "broker_time")
+            for topic, fields in (
+                (messages.RIDER_TOPIC, messages.REQUEST),
+                (messages.DRIVER_TOPIC, messages.STATUS_EVENT),
+            )
+        )
         self.dispatcher = Dispatcher(
-            messages.valid_requests(landed, "broker_time"),
-            messages.valid_statuses(landed, "broker_time"),
+            requests,
+            statuses,
             pings,
-            ZoneIndex.build(self.base.zones.read()),
-            self.base.travel_times.read(),
+            index,
+            maps.travel_times,
             f"{data_folder}/dispatch",
             policy,
             lateness_seconds,
             clock=spark.readStream.format("rate").load() if wall_clock else None,
+            drawn=DrawnPositions(maps.cells, index) if impute else None,
         )
 
     def start(self, every: str = "10 seconds") -> list[StreamingQuery]:
@@ -60,10 +85,61 @@ class DispatchService:
         self.dispatcher.catch_up()
         return self
 
-    def finish(self) -> Self:
-        """Dispatch the windows that are still open. Call this once the topics have ended."""
-        self.dispatcher.finish()
+    def finish(self, keep_newest_open: bool = False) -> Self:
+        """Dispatch the open windows, or all but the broker's present one, as they are now."""
+        self.dispatcher.finish(keep_newest_open)
         return self
 
     def result(self) -> DataFrame:
         return self.dispatcher.result()
+
+    def views(self) -> ServiceViews:
+        """The roster, positions, waiting riders and map layers as of now, also while running."""
+        return self.dispatcher.views()
+
+
+class FormService(DispatchService):
+    """The service with a publisher in front, so that it takes web form posts."""
+
+    def __init__(
+        self, maps: Maps | str, posts: DataFrame, pings: DataFrame, data_folder: str, **options: Any
+    ):
+        self.publisher = Publisher(posts, f"{data_folder}/publisher")
+        super().__init__(maps, self.publisher.published.stream(), pings, data_folder, **options)
+
+    def start(self, every: str = "10 seconds") -> list[StreamingQuery]:
+        return [self.publisher.start("1 second"), *super().start(every)]
+
+    def catch_up(self) -> Self:
+        self.publisher.catch_up()
+        return super().catch_up()
+
+    def account(self) -> DataFrame:
+        """What became of every post.
+
+        It was 'refused' by the publisher, 'rejected' by the intake, a driver's 'status',
+        'superseded' by its rider's later request in the same window, still 'waiting', or has
+        dispatch's outcome.
+        """
+        landed = self.intake.result().select(
+            F.col("message_id").alias("post_id"),
+            "valid",
+            *messages.REQUEST,
+            F.when(F.isnotnull("riderid"), batch_time_of("broker_time")).alias("batch_time"),
+        )
+        decided = (
+            landed.where("riderid IS NOT NULL")
+            .groupBy("batch_time", "riderid")
+            .agg(F.expr("max(struct(requesttime, lat, lon, post_id)).post_id AS post_id"))
+            .join(self.result(), ["batch_time", "riderid"], "left")
+            .selectExpr("post_id", "ifnull(outcome, 'waiting') AS fate", "city", "driverid", "cost")
+        )
+        published = landed.join(decided, "post_id", "left").selectExpr(
+            "post_id",
+            """CASE WHEN NOT valid THEN 'rejected'
+                    WHEN riderid IS NULL THEN 'status'
+                    ELSE coalesce(fate, 'superseded') END AS outcome""",
+            *("batch_time", "riderid", "city", "driverid", "cost"),
+        )
+        refused = self.publisher.refused.read().selectExpr("post_id", "'refused' AS outcome")
+        return published.unionByName(refused, allowMissingColumns=True)

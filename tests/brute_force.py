@@ -91,7 +91,8 @@ def batch_costs(riders: list[dict], drivers: list[dict], times: dict) -> Costs:
     for rider in riders:
         estimates = []
         for driver in drivers:
-            leg = driver["movement_id"], rider["movement_id"], rider["batch_time"].hour
+            hour = rider.get("local_hod", rider["batch_time"].hour)
+            leg = driver["movement_id"], rider["movement_id"], hour
             known = (0, 300) if leg[0] == leg[1] else times.get(leg, (None, None))
             estimates.append([99999 if value is None else value for value in known])
         ranking = sorted(avg for avg, _ in estimates)
@@ -104,9 +105,12 @@ def batch_costs(riders: list[dict], drivers: list[dict], times: dict) -> Costs:
 
 
 def check_outcomes(
-    outcomes: list[
-        dict
-    ], riders: list[dict], pool: list[dict], times: dict, method: str, retire: bool
+    outcomes: list[dict],
+    riders: list[dict],
+    pool: list[dict],
+    times: dict,
+    method: str,
+    retire: bool,
 ) -> None:
     """Walk through the batches in order, checking each against the result's own earlier rides."""
     decided = {(row["batch_time"], row["riderid"]): row for row in outcomes}

@@ -6,8 +6,11 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from hailgrid.operators.zone_index import ZoneIndex
+from hailgrid.plans import dispatch_sql
 from hailgrid.session import build_session
-from tests.support import duckdb_views, settings
+from tests.support import duckdb_views, records, settings, zone_table
+from tests.town import ZONES, Town
 
 # Collected times are naive and local, so the tests need a known local zone.
 os.environ["TZ"] = "UTC"
@@ -43,17 +46,41 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def one_city() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def four_cities() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sql(four_cities: str) -> Iterator[duckdb.DuckDBPyConnection]:
     with duckdb_views(four_cities) as connection:
         yield connection
+
+
+@pytest.fixture(scope="session")
+def logged(sql: duckdb.DuckDBPyConnection) -> tuple:
+    """The riders, pools and travel times of the logs, according to DuckDB."""
+    times = {leg[:3]: leg[3:5] for leg in sql.sql("FROM travel_times").fetchall()}
+    sides = (dispatch_sql.BATCH_RIDERS, dispatch_sql.BATCH_DRIVER_POOL)
+    return *(records(sql.sql(side)) for side in sides), times
+
+
+@pytest.fixture
+def town(spark: SparkSession) -> Town:
+    return Town(spark)
+
+
+@pytest.fixture(scope="session")
+def index(spark: SparkSession) -> ZoneIndex:
+    return ZoneIndex.build(zone_table(spark, *ZONES))

@@ -32,3 +32,9 @@ def test_replay_writes_as_many_rides_as_it_reports(spark, one_city, tmp_path, ca
     main(["replay", one_city, str(tmp_path), "--method", "greedy"])
     n_rides = read_rides(spark, str(tmp_path / "rides")).count()
     assert n_rides > 0 and f"|matched|{n_rides}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_publish_counts_the_messages_of_each_topic(one_city, tmp_path, capsys):
+    main(["publish", one_city, str(tmp_path), "--to-end"])
+    printed = capsys.readouterr().out
+    assert "RIDER" in printed and "DRIVER" in printed

@@ -1,84 +1,29 @@
 import math
 import random
-from dataclasses import dataclass, field
-from pathlib import Path
+from datetime import UTC
 from statistics import fmean
+from unittest.mock import Mock
+from zoneinfo import ZoneInfo, available_timezones
 
 import numpy as np
 import pytest
-from pyspark.sql import SparkSession
 
 from hailgrid import schemas
 from hailgrid.dispatch.batch import dispatch
 from hailgrid.dispatch.ledger import RideLedger
 from hailgrid.dispatch.policy import GREEDY, MIN_COST, DispatchPolicy
-from hailgrid.dispatch.replay import replay
 from hailgrid.dispatch.spans import cut_into_spans
 from hailgrid.matching.groups import TaskLimits
 from hailgrid.operators import batches, neighbours
 from hailgrid.operators.candidates import Candidates, price
-from hailgrid.operators.routing import PerPairRoutes, RouteProvider, StreetGrid
-from hailgrid.operators.zone_index import ZoneIndex
+from hailgrid.operators.routing import PerPairRoutes, ProviderDown, RouteProvider, StreetGrid
+from hailgrid.operators.time_zones import city_clocks
 from hailgrid.plans import dispatch as queries
-from hailgrid.plans import dispatch_sql, streams, travel
+from hailgrid.plans import streams, travel
 from hailgrid.plans.inputs import Inputs
 from hailgrid.sources.rides import read_rides
 from tests.brute_force import check_outcomes, grouped
-from tests.support import NAN, at, bag, records, rows, square, table, zone_table
-
-# Zones 1 to 5 of one city lie in a row, each a degree wide; zone 9 is another city.
-ZONES = [(n, "row", square(n, 0)) for n in range(1, 6)] + [(9, "far", square(50, 0))]
-
-
-@dataclass
-class Town:
-    """Event logs to fill in by hand. Everyone is at latitude 0.5, so a longitude names a zone."""
-
-    spark: SparkSession
-    requests: list = field(default_factory=list)
-    statuses: list = field(default_factory=list)
-    pings: list = field(default_factory=list)
-    times: list = field(default_factory=list)
-
-    def rider(self, riderid: int, lon: float, second: float = 10) -> None:
-        self.requests.append((riderid, 0.5, lon, at(second)))
-
-    def driver(self, driverid: int, lon: float, second: float = 0) -> None:
-        self.statuses.append((driverid, at(second), True))
-        self.pings.append((driverid, at(second), 0.5, lon))
-
-    def leg(self, source: int, destination: int, avg: float | None, std: float | None) -> None:
-        self.times += [(source, destination, 7, avg, std, None, None)] * 2
-
-    def logs(self) -> list:
-        return [
-            table(self.spark, schemas.RIDER_REQUESTS, self.requests),
-            table(self.spark, schemas.DRIVER_STATUS, self.statuses),
-            table(self.spark, schemas.DRIVER_PINGS, self.pings),
-        ]
-
-    def travel_times(self):
-        return table(self.spark, schemas.TRAVEL_TIMES, self.times)
-
-    def dispatch(self, folder: Path):
-        return dispatch(
-            *self.logs(), zone_table(self.spark, *ZONES), self.travel_times(), str(folder)
-        )
-
-    def replay(self, index: ZoneIndex, folder: Path, policy: DispatchPolicy = DispatchPolicy()):
-        ledger = RideLedger(self.spark, str(folder))
-        replay(*self.logs(), index, self.travel_times(), ledger, policy)
-        return ledger.outcomes()
-
-
-@pytest.fixture
-def town(spark) -> Town:
-    return Town(spark)
-
-
-@pytest.fixture(scope="module")
-def index(spark) -> ZoneIndex:
-    return ZoneIndex.build(zone_table(spark, *ZONES))
+from tests.support import NAN, at, bag, records, rows, table
 
 
 def test_a_rider_counts_once_per_window_with_their_latest_request(town, index):
@@ -163,6 +108,17 @@ def test_a_failing_bulk_call_costs_only_the_bad_rows():
     np.testing.assert_array_equal(answers, [0, 10, 21, np.nan, 42, 52])
 
 
+@pytest.mark.parametrize(("error", "most_calls"), [(ProviderDown, 8), (ConnectionError, 100)])
+def test_a_provider_that_is_down_is_soon_left_alone(error, most_calls):
+    class Bulk(RouteProvider):
+        route = Mock(side_effect=error)
+
+    one_by_one = PerPairRoutes(Mock(side_effect=error))
+    for provider, call in ((Bulk(), Bulk.route), (one_by_one, one_by_one.call)):
+        assert np.isnan(provider.answers(np.zeros((10_000, 4)))).all()
+        assert 0 < call.call_count <= most_calls
+
+
 def test_the_street_grid_answers_alike_in_python_and_natively(spark, one_city):
     class ThroughPython(StreetGrid):
         seconds = RouteProvider.seconds
@@ -189,16 +145,30 @@ def test_every_rider_gets_an_outcome_and_a_rerun_replaces_only_its_batches(spark
     assert rows(spark.read.parquet(str(tmp_path / "unusable_events")), "kind") == bag(("status",))
 
     town.requests.clear()
+    town.statuses.pop()
+    town.driver(2, 50.5)
+    town.rider(4, 50.5)
     town.rider(6, 1.5, second=140.25)
-    town.rider(7, 30, second=250)
-    with pytest.warns(UserWarning, match="out of date: batch_label=20240301-070600-000000$"):
-        town.dispatch(tmp_path)
-    written = {file.parent.name: file.read_text() for file in (tmp_path / "rides").glob("*/*.csv")}
+    town.rider(5, 30, second=250)
+    town.dispatch(tmp_path)
+    written = {
+        (file.parent.name, line)
+        for file in (tmp_path / "rides").glob("*/*.csv")
+        for line in file.read_text().splitlines()
+    }
     assert written == {
-        "batch_label=20240301-070200-000000": "2,1,2024-03-01T07:00:10.000000Z,0.5,1.375,0.5,1.5\n",
-        "batch_label=20240301-070400-000000": "6,1,2024-03-01T07:02:20.250000Z,0.5,1.5,0.5,1.5\n",
-        "batch_label=20240301-070600-000000": "5,1,2024-03-01T07:04:10.000000Z,0.5,1.5,0.5,1.5\n",
+        ("batch_label=20240301-070200-000000", "2,1,2024-03-01T07:00:10.000000Z,0.5,1.375,0.5,1.5"),
+        ("batch_label=20240301-070200-000000", "4,2,2024-03-01T07:00:10.000000Z,0.5,50.5,0.5,50.5"),
+        ("batch_label=20240301-070400-000000", "6,1,2024-03-01T07:02:20.250000Z,0.5,1.5,0.5,1.5"),
     }
+    assert rows(spark.read.parquet(str(tmp_path / "unusable_events")), "kind") == bag(("status",))
+
+    town.requests.clear()
+    town.statuses.clear()
+    town.rider(8, 1.5)
+    emptied = table(spark, "batch_time TIMESTAMP, city STRING", [(at(240), "row")])
+    town.dispatch(tmp_path, covered=emptied)
+    assert rows(read_rides(spark, str(tmp_path / "rides")), "riderid") == bag((4,))
 
 
 def test_nobody_to_dispatch(town, index, tmp_path):
@@ -230,6 +200,8 @@ def test_a_resumed_replay_keeps_finished_batches_and_writes_missing_rides(
     town.rider(3, 1.5, second=130)
     assert rows(town.replay(index, tmp_path), "riderid", "driverid") == bag((1, 1), (3, None))
     assert rows(read_rides(spark, str(tmp_path / "rides")), "riderid", "driverid") == bag((1, 1))
+    late = RideLedger(spark, str(tmp_path)).late_requests.read()
+    assert rows(late, "riderid", "batch_time") == bag((2, at(120)))
 
 
 @pytest.mark.parametrize(("method", "name"), [(GREEDY, "greedy"), (MIN_COST, "min cost")])
@@ -240,14 +212,17 @@ def test_replay_mixes_spans_and_batches_too_large_for_a_task(town, index, tmp_pa
     for window, n_riders in enumerate([1, 1, 12, 2, 2, 2, 2, 3, 3, 9]):
         for riderid in range(n_riders):
             town.rider(riderid, chance.randrange(64, 384) / 64, second=120 * window)
+        town.rider(99, 50.5, second=120 * window)
+        town.driver(99, 50.25, second=360 * window)
     for source in range(1, 5):
         for destination in range(1, 6):
             town.leg(source, destination, chance.randrange(4) * 4000, chance.randrange(900) / 4)
 
     sides = batches.stored_batches(*town.logs(), index)
-    spans, _ = cut_into_spans(Candidates(*sides, town.travel_times()), task_pairs=100)
+    spans, _ = cut_into_spans(Candidates(*sides, town.travel_times()).zones, sides[1], 100)
     assert {span.fits_tasks for span in spans} == {True, False}
-    assert any(span.first < span.last for span in spans)
+    assert any(span.first < span.last for span in spans if span.crowded)
+    assert [span.last - span.first for span in spans if not span.crowded] == [9 * 120]
 
     policy = DispatchPolicy(method, task_pairs=100, limits=TaskLimits(100, 100))
     outcomes = town.replay(index, tmp_path, policy)
@@ -266,13 +241,14 @@ def test_cities_that_keep_exchanging_drivers_are_replayed_together(town, index,
         town.pings += [(n, at(second), 0.5, chance.choice([1, 50]) + n / 32) for n in range(20)]
 
     sides = batches.stored_batches(*town.logs(), index)
-    spans, merged = cut_into_spans(Candidates(*sides, town.travel_times()), task_pairs=10_000)
-    assert len(spans) == 1 and merged.count() == 2
+    spans, regions = cut_into_spans(Candidates(*sides, town.travel_times()).zones, sides[1], 10_000)
+    assert len(spans) == 1 and regions.merged.count() == 2
     outcomes = records(town.replay(index, tmp_path))
     check_outcomes(outcomes, *map(records, sides), {}, "min cost", retire=True)
 
 
-def test_nearest_drivers_equal_a_full_comparison(spark):
+@pytest.mark.parametrize("tuning", [{"fanout": 3}, {"crowded_batch": 0}], ids=str)
+def test_nearest_drivers_equal_a_full_comparison(spark, tuning):
     chance = random.Random(3)
 
     def somewhere():
@@ -298,16 +274,28 @@ def test_nearest_drivers_equal_a_full_comparison(spark):
         ]
         expected += [(riderid, place, d) for place, (_, d) in enumerate(sorted(gaps)[:5], 1)]
 
-    nearest = neighbours.nearest_drivers(rider_table, driver_table, leaf_drivers=1)
+    nearest = neighbours.nearest_drivers(rider_table, driver_table, **tuning)
     assert rows(nearest, "riderid", "place", "driverid") == bag(*expected)
 
 
-@pytest.fixture(scope="module")
-def logged(sql) -> tuple:
-    """The riders, pools and travel times of the logs, according to DuckDB."""
-    times = {leg[:3]: leg[3:5] for leg in sql.sql("FROM travel_times").fetchall()}
-    sides = (dispatch_sql.BATCH_RIDERS, dispatch_sql.BATCH_DRIVER_POOL)
-    return *(records(sql.sql(side)) for side in sides), times
+@pytest.mark.parametrize(
+    ("k", "metric"),
+    [(5, neighbours.Metric()), (1, neighbours.Metric(StreetGrid().unrounded_seconds, slack=1))],
+    ids=["straight line", "street grid"],
+)
+def test_riders_in_the_outskirts_do_not_meet_the_whole_centre(spark, k, metric):
+    def people(n, *place):
+        return spark.range(n).selectExpr(
+            "timestamp_seconds(0) batch_time", "'a' city", "1L movement_id", *place
+        )
+
+    riders = people(200, "id AS riderid", "sin(id) AS lat", "cos(id) AS lon")
+    downtown = "id AS driverid", "rand(1) / 50 AS lat", "rand(2) / 50 AS lon"
+    few, many = (
+        neighbours.drivers_in_view(riders, people(n, *downtown), k, metric).count() / 200
+        for n in (2000, 8000)
+    )
+    assert many < 1.4 * few < 200
 
 
 def test_logged_batches_are_dispatched_optimally(spark, four_cities, logged):
@@ -328,6 +316,31 @@ def test_logged_batches_priced_across_the_cluster_are_optimal_too(
     check_outcomes(records(outcomes), *logged, "min cost", retire=False)
 
 
+def test_only_a_valid_newest_entry_sets_a_time_zone(spark):
+    names = ["Asia/Tokyo", "asia/tokyo", "Asia/Kathmandu", " Asia/Tokyo", None, "EST", "Asia/Tokyo"]
+    entries = table(spark, schemas.CITY_TIME_ZONES, zip(range(7), "aabcdeF", names))
+    clocks = city_clocks(entries, table(spark, "city STRING", zip("abbcdef")))
+    assert rows(clocks, "city", "time_zone", "fell_back") == bag(
+        ("b", "Asia/Kathmandu", False), *((city, "UTC", True) for city in "acdef")
+    )
+
+
+def test_logged_batches_are_optimal_by_local_hours(spark, four_cities, sql, logged):
+    entries = sql.sql("SELECT city, time_zone FROM city_time_zones ORDER BY entry_id")
+    entered = dict(entries.fetchall())
+    valid = {name for name in available_timezones() if "/" in name}
+
+    def with_clock(row: dict) -> dict:
+        name = entered[row["city"]] if entered.get(row["city"]) in valid else "UTC"
+        hour = row["batch_time"].replace(tzinfo=UTC).astimezone(ZoneInfo(name)).hour
+        return row | {"time_zone": row["city"] and name, "local_hod": row["city"] and hour}
+
+    outcomes, (riders, *rest) = records(queries.dispatch_local_hours(spark, four_cities)), logged
+    assert outcomes == [with_clock(row) for row in outcomes]
+    assert any(row["local_hod"] not in (None, row["batch_time"].hour) for row in outcomes)
+    check_outcomes(outcomes, [with_clock(row) for row in riders], *rest, "min cost", retire=False)
+
+
 def test_logged_batches_are_replayed_optimally(spark, four_cities, logged):
     outcomes = records(queries.replay_dispatch_min_cost(spark, four_cities))
     check_outcomes(outcomes, *logged, "min cost", retire=True)

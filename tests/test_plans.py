@@ -3,7 +3,7 @@
 import re
 
 from hailgrid.operators import estimates
-from hailgrid.plans import dispatch, geography
+from hailgrid.plans import dispatch, geography, steps
 from hailgrid.sources.base_tables import BaseTables
 from hailgrid.sources.tables import read_table
 from tests.support import physical_plan
@@ -26,3 +26,7 @@ def test_requests_are_filtered_in_the_scan_and_shuffled_once(spark, one_city):
 def test_locating_and_pricing_stay_in_the_jvm(spark, one_city):
     for query in (geography.locate_drivers, dispatch.price_candidate_pairs):
         assert not re.search("Python|Pandas|InArrow", physical_plan(query(spark, one_city)))
+
+
+def test_plain_pairs_do_not_read_the_travel_times(spark, one_city):
+    assert "travel_time" not in physical_plan(steps.candidate_pairs(spark, one_city))

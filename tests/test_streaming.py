@@ -7,18 +7,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from hailgrid import schemas
 from hailgrid.dispatch.ledger import RideLedger
+from hailgrid.operators.messages import decode, valid_requests, valid_statuses
 from hailgrid.operators.zone_index import ZoneIndex
 from hailgrid.plans import streams_sql
 from hailgrid.plans.inputs import EVENT_LOGS, Inputs
 from hailgrid.sources.rides import read_rides
 from hailgrid.sources.stores import Changelog, Journal
-from hailgrid.sources.tables import read_table
+from hailgrid.sources.tables import read_table, stream_table
 from hailgrid.streaming import demand, fleet, topics
 from hailgrid.streaming.dispatcher import Dispatcher
-from hailgrid.streaming.service import DispatchService
+from hailgrid.streaming.service import DispatchService, FormService, Maps
 from tests.raw_files import write_raw_folder
 from tests.support import (
     assert_same_table,
@@ -40,7 +42,7 @@ JOBS = [
     (topics.TopicHealth, ["topic_messages"], [], streams_sql.STREAM_TOPIC_HEALTH),
     (demand.RequestBatches, ["rider_requests"], [], streams_sql.STREAM_REQUEST_BATCHES),
     (demand.DispatchWindows, ["rider_requests"], [], streams_sql.STREAM_DISPATCH_WINDOWS),
-    (demand.WaitingRiders, ["rider_requests"], ["plan_pairs"], streams_sql.STREAM_WAITING_RIDERS),
+    (demand.WaitingRiders, ["rider_requests", "plan_pairs"], [], streams_sql.STREAM_WAITING_RIDERS),
     (demand.ZoneDemand, ["rider_requests"], ["zones"], streams_sql.STREAM_ZONE_DEMAND),
     (fleet.FleetMap, EVENT_LOGS[1:], ["zones"], streams_sql.STREAM_FLEET_MAP),
     (fleet.ActivationPositions, EVENT_LOGS[1:], [], streams_sql.STREAM_ACTIVATION_POSITIONS),
@@ -93,24 +95,46 @@ def test_state_survives_a_stop_between_storing_and_committing(
         assert rows(windows_after(2), "n_requests") == bag((3,))
 
 
-def test_a_bounded_delay_lets_old_state_go(spark, tmp_path):
-    for second in (0, 4000, 1):
-        deliver(tmp_path, "rider_requests", [(second, 0, 0, at(second))])
-        requests = Inputs(spark, str(tmp_path)).stream("rider_requests")
-        job = demand.DispatchWindows(
-            requests, str(tmp_path / "job"), max_delay="10 minutes"
-        ).catch_up()
-    assert rows(job.result(), "window_start", "n_requests") == bag((at(0), 1), (at(3960), 1))
+def test_a_running_list_of_waiting_riders_is_cleared_by_a_dispatch(spark, tmp_path):
+    deliver(tmp_path, "rider_requests", [(1, 0, 0, at(10)), (2, 0, 0, at(120))])
+    deliver(tmp_path, "plan_pairs", [(1, 1, at(240), 1, 1, False)])
+    arrivals = [Inputs(spark, str(tmp_path)).stream(n) for n in ("rider_requests", "plan_pairs")]
+    job = demand.WaitingRiders(*arrivals, str(tmp_path / "job"))
+    running = job.start()
+    try:
+        running.processAllAvailable()
+        assert rows(job.result(), "riderid") == bag((1,), (2,))
+        deliver(tmp_path, "plan_pairs", [(2, 1, at(120), 1, 1, True)])
+        running.processAllAvailable()
+        assert rows(job.result(), "riderid") == bag((2,))
+    finally:
+        running.stop()
 
 
-def test_a_bounded_delay_applies_to_deliveries_and_messages_alike(spark, tmp_path):
-    for second in (0, 4000, 1):
-        deliver(tmp_path, "topic_messages", [(second, "RIDER", at(second), None)] * 2)
-        arrivals = Inputs(spark, str(tmp_path)).stream("topic_messages")
-        job = topics.TopicHealth(arrivals, str(tmp_path / "job"), "10 minutes").catch_up()
-    assert rows(job.result(), "window_start", "n_deliveries", "n_messages") == bag(
-        (at(0), 2, 1), (at(3960), 2, 1)
+@pytest.mark.parametrize("job", [topics.DriverPool, fleet.FleetMap, fleet.ActivationPositions])
+def test_a_trigger_costs_only_what_arrived(spark, index, tmp_path, monkeypatch, job):
+    n_triggers = 30
+    for n in range(n_triggers):
+        status = {"driverid": n, "requestTime": at(120 * n).isoformat(), "active": True}
+        deliver(tmp_path, "topic_messages", [(n, "DRIVER", at(0), json.dumps(status).encode())])
+        deliver(tmp_path, "driver_status", [(n, at(120 * n), True)])
+        deliver(tmp_path, "driver_pings", [(n, at(120 * n), 0.5, 1.5)])
+    messages, statuses, pings = (
+        stream_table(spark, str(tmp_path), name, files_per_trigger=1)
+        for name in ("topic_messages", *EVENT_LOGS[1:])
     )
+    inputs = {topics.DriverPool: [messages], fleet.FleetMap: [statuses, pings, index]}
+    opened, read = [0], DataFrameReader.parquet
+
+    def counted(reader, *paths):
+        opened.append(len(paths))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counted)
+    finished = job(*inputs.get(job, [statuses, pings]), str(tmp_path / "job")).catch_up()
+    assert max(opened) <= 3
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/**/*.parquet"))
+    assert finished.result().count() == n_triggers <= written <= 3 * n_triggers
 
 
 def test_a_silence_must_exceed_ten_minutes_and_a_late_ping_closes_it(spark, tmp_path):
@@ -155,7 +179,8 @@ def dispatcher(spark, tmp_path):
     index = ZoneIndex.build(zone_table(spark, (1, "a", square(0, 0))))
     deliver(tmp_path, "driver_pings", [(who, at(0), 0.5, 0.5) for who in (1, 2, 3)])
 
-    def after(requests=(), statuses=(), **options) -> Dispatcher:
+    def after(requests=(), statuses=(), pings=((9, 9000),), **options) -> Dispatcher:
+        deliver(tmp_path, "driver_pings", [(who, at(second), 0.5, 0.5) for who, second in pings])
         deliver(
             tmp_path, "rider_requests", [(who, 0.5, 0.5, at(second)) for who, second in requests]
         )
@@ -179,6 +204,16 @@ def test_windows_wait_for_late_statuses(dispatcher):
     assert rows(job.finish().result(), "riderid", "driverid") == bag((1, 1), (2, None))
 
 
+def test_windows_wait_for_lagging_pings(dispatcher):
+    job = dispatcher([(1, 10), (2, 4000)], [(4, 0, True), (9, 4000, False)], [], compact_every=1)
+    assert job.catch_up().result().count() == 0
+    job = dispatcher([(3, 20)], pings=[(4, 30), (9, 4000)]).catch_up()
+    assert rows(job.result(), "batch_time", "riderid", "driverid") == bag(
+        (at(120), 1, 4), (at(120), 3, None)
+    )
+    assert job.late_events().count() == 0
+
+
 def test_a_clock_closes_a_window_that_no_later_event_would(spark, dispatcher):
     clock = spark.readStream.format("rate").load()
     job = dispatcher([(1, 10)], [(1, 0, True)], clock=clock, compact_every=2)
@@ -206,16 +241,84 @@ def test_a_crash_compaction_and_a_straggler_lose_no_ride_and_book_nobody_twice(
 
     job = dispatcher([(3, 20), (4, 250)], [(3, 40, True), (1, 250, True)], compact_every=1)
     assert rows(job.catch_up().finish().result(), "batch_time", "riderid", "driverid") == bag(
-        (at(120), 1, 1), (at(240), 2, 2), (at(240), 3, None), (at(360), 4, 1)
+        (at(120), 1, 1), (at(240), 2, 2), (at(360), 4, 1)
+    )
+    assert rows(job.late_events(), "kind", "requesttime", "batch_time") == bag(
+        ("request", at(20), at(120)), ("status", at(40), at(120))
     )
     assert rows(read_rides(spark, job.ledger.rides_path), "riderid") == bag((1,), (2,), (4,))
 
 
-def test_the_service_goes_by_arrival_and_survives_a_restart(spark, tmp_path):
-    def message(number, arrived, happened, **event):
-        payload = json.dumps(event | {"requestTime": at(happened).isoformat()}).encode()
-        return number, "RIDER" if "riderid" in event else "DRIVER", at(arrived), payload
+def message(number: int, arrived: float, happened: float, **event) -> tuple:
+    payload = json.dumps(event | {"requestTime": at(happened).isoformat()}).encode()
+    return number, "RIDER" if "riderid" in event else "DRIVER", at(arrived), payload
+
 
+def test_a_status_dated_in_the_future_closes_no_window_after_compaction(spark, index, tmp_path):
+    def dispatcher_after(*arrivals) -> Dispatcher:
+        deliver(tmp_path, "topic_messages", arrivals)
+        tables = Inputs(spark, str(tmp_path))
+        decoded = decode(tables.stream("topic_messages"))
+        events = (valid(decoded, "broker_time") for valid in (valid_requests, valid_statuses))
+        base = index, table(spark, schemas.TRAVEL_TIMES, []), str(tmp_path / "job")
+        return Dispatcher(*events, tables.stream("driver_pings"), *base, compact_every=1).catch_up()
+
+    def request(second: int) -> tuple:
+        return message(second, second, second, riderid=second, lat=0.5, lon=1.5)
+
+    deliver(tmp_path, "driver_pings", [(1, at(90_000), 0.5, 1.5)])
+    dispatcher_after(message(1, 5, 86_400, driverid=1, active=True), request(10), request(130))
+    dispatcher_after(request(140))
+    job = dispatcher_after(request(150)).finish()
+    assert rows(job.result(), "riderid", "batch_time") == bag(
+        (10, at(120)), *((second, at(240)) for second in (130, 140, 150))
+    )
+
+
+def test_posts_become_rides_and_map_layers(spark, tmp_path):
+    def service_after(*posts) -> FormService:
+        deliver(tmp_path, "form_posts", [(second, at(second), *form) for second, *form in posts])
+        sources = [Inputs(spark, str(tmp_path)).stream(n) for n in ("form_posts", "driver_pings")]
+        return FormService(maps, *sources, str(tmp_path / "data"), impute=True).catch_up()
+
+    def stored_files() -> set[Path]:
+        return set((tmp_path / "data").rglob("*"))
+
+    cells = table(spark, schemas.CELLS, [("only", "weekday", 1, 0.5, 0.25)])
+    zones = zone_table(spark, (1, "a", square(0, 0)))
+    maps = Maps(zones, table(spark, schemas.TRAVEL_TIMES, []), cells)
+    deliver(tmp_path, "driver_pings", [(2, at(0), 0.5, 1), (2, at(135), 7, 7), (2, at(136), 8, 8)])
+    service = service_after(
+        *((n, "/driver/activate", None, str(n), None, None) for n in (1, 2)),
+        (3, "/driver/pause", None, "1", None, None),
+        (4, "/rider/request", "7", None, "0.5", "1"),
+        (5, "/rider/request", "7", None, "0.5", "0.5"),
+        (130, "/rider/request", "8", None, "0.25", "0.5"),
+        (135, "/rider/request", "9", None, "95", "0.5"),
+    )
+    before, views = stored_files(), service.views()
+    assert rows(views.map_layers()) == bag(
+        ("free_driver", 2, 7, 7),
+        ("waiting_rider", 8, 0.25, 0.5),
+        ("matched_driver", 1, 0.5, 0.25),
+        ("pickup", 7, 0.5, 0.5),
+    )
+    assert rows(views.roster()) == bag((2, at(2))) and stored_files() == before
+
+    service = service_after((140, "/rider/request", "9", None, "5", "5")).finish()
+    assert rows(service.views().map_layers()) == bag(("free_driver", 2, 8, 8))
+    assert rows(service.account(), "post_id", "outcome", "batch_time", "city", "driverid") == bag(
+        *((n, "status", None, None, None) for n in (1, 2)),
+        (3, "refused", None, None, None),
+        (4, "superseded", at(120), None, None),
+        (5, "matched", at(120), "a", 1),
+        (130, "no_driver", at(240), "a", None),
+        (135, "rejected", None, None, None),
+        (140, "outside_zones", at(240), None, None),
+    )
+
+
+def test_the_service_goes_by_arrival_and_survives_a_restart(spark, tmp_path):
     def service_after(*arrivals) -> DispatchService:
         deliver(tmp_path, "topic_messages", arrivals)
         sources = [
