@@ -89,14 +89,19 @@ def coverage(zones: DataFrame, travel_times: DataFrame) -> DataFrame:
     )
 
 
+def zoned_trips(trips: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Each trip with a valid time and duration once, if both `sourceid` and `destid` are zones."""
+    started = located_trips(trips.where("duration > 0"), index, *DESTINATION, "duration")
+    ended = index.with_zone(started, *DESTINATION, zone="destid", city=None)
+    return ended.where("destid IS NOT NULL").withColumnRenamed("movement_id", "sourceid")
+
+
 def measure_trips(trips: DataFrame, index: ZoneIndex, min_trips: int = 2) -> DataFrame:
     """Travel time rows, with `n_trips`, for each leg that at least `min_trips` trips took."""
-    started = located_trips(trips.where("duration > 0"), index, *DESTINATION, "duration")
     logs = F.ln("duration")
     return (
-        index.with_zone(started, *DESTINATION, zone="destid", city=None)
-        .where("destid IS NOT NULL")
-        .withColumns({"sourceid": F.col("movement_id"), "hod": hour_of_day("pickup_time")})
+        zoned_trips(trips, index)
+        .withColumn("hod", hour_of_day("pickup_time"))
         .groupBy(*LEG)
         .agg(
             F.avg("duration").alias("mean_travel_time"),

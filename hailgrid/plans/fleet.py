@@ -5,11 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.functions.times import hour_of_day
 from hailgrid.operators import activity, dashboard, events, fleet, proposals
+from hailgrid.operators.rebalancing import rebalance
+from hailgrid.operators.tours import minimum_fleet
+from hailgrid.operators.travel_times import cost_matrix, zoned_trips
 from hailgrid.plans.inputs import Inputs
 from hailgrid.sources.fleet_tables import PositionTable, StatusTable
 from hailgrid.sources.tables import read_table
-from hailgrid.workspace import scratch_path
+from hailgrid.workspace import materialize_measured, scratch_path
 
 
 def latest_driver_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +38,27 @@ def available_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.free_drivers(tables["driver_status"], tables["driver_pings"], matches)
 
 
+def rebalance_idle_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where to send each free driver, so that zones are staffed by their usual pickups."""
+    tables = Inputs(spark, folder)
+    zones, index = tables["zones"], tables.index
+    free, newest = materialize_measured(
+        index.with_zone(available_drivers(spark, folder)), hod=hour_of_day(F.max("active_at"))
+    )
+    hod = newest["hod"] or 0
+    pickups = activity.hourly_pickups(tables.spread("taxi_trips"), index).where(F.col("hod") == hod)
+    legs = cost_matrix(zones, tables["travel_times"], hod)
+    moves = rebalance(free.where("city IS NOT NULL"), zones, pickups, legs)
+    return moves.select("driverid", "city", F.lit(hod).alias("hod"), *moves.columns[2:])
+
+
+def plan_minimum_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's historical trips of each day, chained into the tours of the fewest vehicles."""
+    tables = Inputs(spark, folder)
+    trips = zoned_trips(tables.spread("taxi_trips"), tables.index)
+    return minimum_fleet(trips, cost_matrix(tables["zones"], tables["travel_times"]))
+
+
 def impute_driver_positions(spark: SparkSession, folder: str) -> DataFrame:
     """A position for every active driver: a random cell's centre for those who never sent one."""
     tables = Inputs(spark, folder)
