@@ -9,11 +9,11 @@ from hailgrid.llm.html_tree import HEADINGS, Element
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr hidden masthead
-    menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended
-    related search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr
+    hidden masthead menu modal nav navbar navigation newsletter notice overlay pager pagination
+    popup promo recommended related search share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 _DISCUSSION_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th tr".split())
@@ -22,7 +22,7 @@ _MENU_LINK_SHARE = 0.6
 
 
 def prose_elements(elements: list[Element]) -> set[Element]:
-    """The elements that look like running text: plain paragraphs, or one of a row of equal leaves."""
+    """What looks like running text: plain paragraphs, and leaves with a sibling of their kind."""
     kinds = Counter((element.parent, element.tag, element.names) for element in elements)
     return {
         element
@@ -81,7 +81,7 @@ def _is_main(element: Element) -> bool:
 
 
 def _wrappers(elements: list[Element]) -> set[Element]:
-    """Elements that hold the article whatever they are called, as a form around a whole page does."""
+    """What holds the article whatever it is called, as a form around a whole page does."""
     half = (elements[0].size - elements[0].linked) / 2
     titled, with_article, wrappers = set(), set(), set()
     for element in reversed(elements):

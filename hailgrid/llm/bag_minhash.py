@@ -20,7 +20,7 @@ _POINTS_PER_STEP = 100_000
 
 
 class Bags(NamedTuple):
-    """Bag `b` has the distinct `elements[offsets[b]:offsets[b + 1]]`, at least one, with weights."""
+    """Bag `b` has the weighted, distinct `elements[offsets[b]:offsets[b + 1]]`, at least one."""
 
     elements: np.ndarray
     weights: np.ndarray
@@ -71,7 +71,8 @@ def signatures(bags: Bags, n_components: int) -> np.ndarray:
     earliest = np.full((len(horizons), n_components), np.inf)
     unfinished = np.arange(len(horizons))
     while len(unfinished):
-        for chosen in np.array_split(unfinished, 1 + len(unfinished) * n_points // _POINTS_PER_STEP):
+        n_steps = 1 + len(unfinished) * n_points // _POINTS_PER_STEP
+        for chosen in np.array_split(unfinished, n_steps):
             items = ranges(bags.offsets[chosen], n_elements[chosen])
             owners = chosen[owners_of(n_elements[chosen])]
             units = _early_units(bags.elements[items], bags.weights[items], owners, horizons)
@@ -86,8 +87,9 @@ def _early_units(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bag, first point and random state of each unit of weight with a point before the horizon.
 
-    A node's first point belongs to one of its two parts, in proportion to their widths, and the other
-    part starts afresh from that time. Low ranges are split off first, since most weights are 1.
+    A node's first point belongs to one of its two parts, in proportion to their widths, and the
+    other part starts afresh from that time. Low ranges are split off first, since most weights are
+    1.
     """
     states = mix(elements)
     times = _exponential(states) / _MAX_WEIGHT

@@ -66,7 +66,7 @@ def remove_boilerplate(
 
 
 def line_occurrences(docs: DataFrame, text: str, site: str, doc_id: str) -> DataFrame:
-    """`(key, site, position, line)`, all but the position hashed, of each line that is not blank."""
+    """`(key, site, position, line)` of each line that is not blank; all but one are hashes."""
     keyed = docs.select(
         _row_key(doc_id, text).alias("key"),
         F.xxhash64(site).alias("site"),

@@ -80,8 +80,9 @@ class Vocabulary:
 class _Chain:
     """Pre-tokens laid end to end, with gaps between them, as one doubly linked list of tokens.
 
-    A position stands for the pair that starts there. The queue hands out all positions of the lowest
-    rank at once, so the time is linear in the number of bytes even for one very long pre-token.
+    A position stands for the pair that starts there. The queue hands out all positions of the
+    lowest rank at once, so the time is linear in the number of bytes even for one very long
+    pre-token.
     """
 
     def __init__(self, vocabulary: Vocabulary, pieces: list[bytes]):
@@ -177,7 +178,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -> DataFrame:
-    """Every row with the bytes of its ids in `decoded`, which is null if an id is null or unknown."""
+    """Every row with the bytes of its ids in `decoded`; null if an id is null or unknown."""
     shared = broadcast_model(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")

@@ -15,8 +15,8 @@ HEXADECIMAL = string.digits + "abcdef"
 class Feistel:
     """A mixed-radix Feistel network whose round function is keyed SHA-256.
 
-    It follows the design of format-preserving ciphers, but is not a certified one such as FF1. A key
-    derived from the secret is a literal in the query plan: where others can read plans, set
+    It follows the design of format-preserving ciphers, but is not a certified one such as FF1. A
+    key derived from the secret is a literal in the query plan: where others can read plans, set
     `spark.sql.redaction.string.regex` to `feistel-key-\\w+`.
     """
 
@@ -53,7 +53,7 @@ class Feistel:
         return let(radices, all_rounds)
 
     def permute_characters(self, value: Column, alphabets: tuple[str, ...], tweak: str) -> Column:
-        """Permute the characters that are in one of the lower-case `alphabets`, each within its own.
+        """Permute the characters that are in the lower-case `alphabets`, each within its own.
 
         Case and all other characters keep their places and do not affect the result, so one value
         gets the same pseudonym however it is punctuated.

@@ -39,8 +39,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Element:
     """`content` holds child elements and finished blocks of text, in page order.
 
-    `names` joins the class, id and role. `size` counts the characters in the subtree, `linked` those
-    of them in links, and `digest` is a hash of the subtree's tags and text.
+    `names` joins the class, id and role. `size` counts the characters in the subtree, `linked`
+    those of them in links, and `digest` is a hash of the subtree's tags and text.
     """
 
     __slots__ = ("content", "digest", "linked", "names", "parent", "size", "tag")

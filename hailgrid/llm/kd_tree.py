@@ -46,6 +46,7 @@ class KdTree:
             far_gaps[np.arange(len(rows)), self.axes[nodes]] = beyond**2
             reached = far_gaps.sum(axis=1) <= radii[rows]
             near, far = 2 * nodes + 1 + (beyond >= 0), 2 * nodes + 2 - (beyond >= 0)
-            rows, nodes = np.concatenate([rows, rows[reached]]), np.concatenate([near, far[reached]])
+            rows = np.concatenate([rows, rows[reached]])
+            nodes = np.concatenate([near, far[reached]])
             gaps = np.concatenate([gaps, far_gaps[reached]])
         return rows, nodes - len(self.axes), gaps.sum(axis=1)

@@ -66,7 +66,7 @@ class Spelling:
 
 
 class FeatureTable:
-    """The words or the n-grams that training has met more than once. The last row is for all others.
+    """The words or n-grams that training met more than once. The last row is for all others.
 
     Besides a learned embedding, each has its `evidence`: the log ratio of its counts in the two
     classes (Wang and Manning, 2012), which lets the network learn from few examples. Training texts

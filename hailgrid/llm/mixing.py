@@ -1,7 +1,8 @@
 """Temperature mixing: flattening the sources' token shares, and drawing documents to match.
 
 A source's weight is its share of the tokens to the power of an exponent, normalised. An exponent of
-1 keeps the natural shares, and 0 weighs all sources alike. Only built-in Spark functions touch rows.
+1 keeps the natural shares, and 0 weighs all sources alike. Only built-in Spark functions touch
+rows.
 """
 
 import math
@@ -131,7 +132,7 @@ def source_quotas(lots: DataFrame, target: MixTarget) -> DataFrame:
 
 
 def mixing_exponent(sizes: Sizes, target: MixTarget) -> float:
-    """The largest exponent that reaches the entropy, raised as far as the repetition limit needs."""
+    """The largest exponent that reaches the entropy, raised if the repetition limit needs it."""
     if len(sizes) < 2:
         return 1.0
     wanted = target.entropy * math.log(sum(sizes.values()))

@@ -46,13 +46,14 @@ def pseudonymize(docs: DataFrame, secret: str, *, text: str = "text") -> DataFra
     """Every row, with the personal data in its text replaced and listed in `pseudonyms`.
 
     `KINDS` says what is found. Numbers and dates must pass their checksum or range check, or they
-    stay. A pseudonym is a valid value of the same kind and punctuation. It depends only on the value
-    and the secret, so equal values stay linked across documents and runs, without a lookup table or
-    a shuffle. Different values stay different. As in any permutation, a value may by chance be its
-    own pseudonym: one date in 73,049 is. Names and postal addresses are not found.
-
-    `pseudonyms` holds `(kind, pseudonym)` in the order of the text. A null or empty text stays as it
-    is, with an empty list. Texts of any length are searched whole, and repeated rows are all kept.
+    stay. A pseudonym is a valid value of the same kind and punctuation. It depends only on the
+    value and the secret, so equal values stay linked across documents and runs, without a lookup
+    table or a shuffle. Different values stay different. As in any permutation, a value may by
+    chance be its own pseudonym: one date in 73,049 is. Names and postal addresses are not found.
+
+    `pseudonyms` holds `(kind, pseudonym)` in the order of the text. A null or empty text stays as
+    it is, with an empty list. Texts of any length are searched whole, and repeated rows are all
+    kept.
     """
     cipher, (found,) = Feistel(secret), spare_names(docs, "found")
 
@@ -205,7 +206,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
 KINDS = {
     "email": Kind(r"[\p{L}\w.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     "credential": Kind(
-        rf"{_SETTING}(?=[^\s\d]{{0,63}}+\d)[\w/+!@#$%^&*-]{{8,1024}}+|{_ISSUER}[A-Za-z\d]{{16,255}}+",
+        rf"{_SETTING}(?=[^\s\d]{{0,63}}+\d)[\w/+!@#$%^&*-]{{8,1024}}+"
+        rf"|{_ISSUER}[A-Za-z\d]{{16,255}}+",
         _credential,
     ),
     "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),

@@ -99,8 +99,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn word vectors from all documents, and the network from a sample of the labelled ones.
 
-    A label of 1 marks a good text. Labels that are null, contradict each other, or belong to no text
-    are ignored. If only one class is left, that is the score of every text; if none, all score 1.
+    A label of 1 marks a good text. Labels that are null, contradict each other, or belong to no
+    text are ignored. If only one class is left, that is the score of every text; if none, all score
+    1.
     """
     words = learn_word_vectors(docs, settings.space, text=text)
     shared = broadcast_model(docs.sparkSession, words)

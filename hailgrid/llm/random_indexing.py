@@ -16,7 +16,7 @@ from hailgrid.llm.arrays import mix, pack_rows, text_slices, unpack_rows
 from hailgrid.llm.words import DIGIT, LOWER, SLICE_BYTES, SYMBOL, UPPER, Words, split_words
 
 _SIGNS = (1, -1, 1, -1)
-# Words share a slot only with words of the same shape: where its slots start and end, in sixteenths.
+# Only words of one shape share a slot. Where each shape's slots start and end, in sixteenths:
 _SHAPES = {
     LOWER: (0, 10),
     LOWER | UPPER: (10, 13),

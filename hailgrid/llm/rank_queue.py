@@ -11,8 +11,8 @@ class RankQueue:
     """One bucket of positions per rank, under a hierarchy of 64-bit occupancy bitmaps.
 
     A bit of the lowest level says that a bucket is filled, and a bit of any other level that a word
-    below it is not zero. Finding the lowest rank takes one find-first-set per level: three for up to
-    262,144 ranks, however many positions are waiting.
+    below it is not zero. Finding the lowest rank takes one find-first-set per level: three for up
+    to 262,144 ranks, however many positions are waiting.
     """
 
     def __init__(self, n_ranks: int):

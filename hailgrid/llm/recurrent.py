@@ -1,8 +1,9 @@
 """A bidirectional gated recurrent network with attention pooling, over windows of words.
 
-A batch of windows is a `(steps, windows)` matrix of row numbers into a table of word inputs. A short
-window is padded with `PADDING`. States are `(steps, directions, windows, units)`, each direction in
-its own reading order, and gates carry an axis for reset, update and candidate before that.
+A batch of windows is a `(steps, windows)` matrix of row numbers into a table of word inputs. A
+short window is padded with `PADDING`. States are `(steps, directions, windows, units)`, each
+direction in its own reading order, and gates carry an axis for reset, update and candidate before
+that.
 """
 
 from typing import NamedTuple

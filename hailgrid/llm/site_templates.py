@@ -62,7 +62,8 @@ def extract_articles(
         copies = per_host.join(busy, host, "left").select(
             host, digests, F.explode(F.sequence(F.lit(0), spread - 1)).alias(salt)
         )
-        salted = hosted.join(busy, host, "left").withColumn(salt, F.pmod(F.xxhash64(url, html), spread))
+        drawn = F.pmod(F.xxhash64(url, html), spread)
+        salted = hosted.join(busy, host, "left").withColumn(salt, drawn)
         joined = salted.join(copies, [host, salt], "left")
 
     @F.arrow_udf("string")
@@ -99,7 +100,8 @@ def site_templates(
             "layout": list({_WHOLE_PAGE, *(element.digest for element in elements)} - prose),
         }
 
-    fields = [("article", pa.int64()), *((name, pa.list_(pa.int64())) for name in ("prose", "layout"))]
+    hashes = pa.list_(pa.int64())
+    fields = [("article", pa.int64()), ("prose", hashes), ("layout", hashes)]
 
     @F.arrow_udf("article long, prose array<long>, layout array<long>")
     def subtrees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

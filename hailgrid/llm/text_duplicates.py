@@ -37,6 +37,7 @@ _TEXT_OVERHEAD = 1000
 # Pairs whose signatures agree less than the threshold by this many deviations are not verified.
 _SCREEN_DEVIATIONS = 5
 _TILE = ["bucket", "row", "column"]
+_LINK = "node long, other long"
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,10 @@ def near_duplicate_classes(
     """`(<doc_id>, class_id, class_size, kept)` for every row; other columns are ignored.
 
     Texts are linked if their multisets of shingles overlap by the threshold or more, and a class is
-    what links connect. Its id is its lowest document id, the one that is `kept`. Case and white space
-    do not matter. A text shorter than a shingle is linked only with texts of the same words, and all
-    null and blank texts form one class. Repeated rows are all returned and counted. A null id is the
-    class id only if the class has no other.
+    what links connect. Its id is its lowest document id, the one that is `kept`. Case and white
+    space do not matter. A text shorter than a shingle is linked only with texts of the same words,
+    and all null and blank texts form one class. Repeated rows are all returned and counted. A null
+    id is the class id only if the class has no other.
     """
     grouped = _grouped_texts(docs, similarity, limits, text, doc_id)
     rows = materialize(docs.select(doc_id, _digest(text)).toDF("id", "digest"))
@@ -93,7 +94,7 @@ def drop_near_duplicates(
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the `near_duplicate_classes`: one with its lowest id."""
+    """Exactly one row, unchanged, of each of the `near_duplicate_classes`, with its lowest id."""
     digest, stays, load = spare_names(docs, "digest", "stays", "load")
     grouped, n_grouped = materialize_counted(
         _grouped_texts(docs, similarity, limits, text, doc_id)
@@ -150,7 +151,8 @@ def _signed_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         buckets = np.tile(np.arange(similarity.bands, dtype=np.uint64), (len(texts), 1))
         for row in np.hsplit(points, similarity.band_rows):
             buckets = mix(buckets ^ row)
-        columns = bags.sizes(), list_rows(buckets.view(np.int64)), pack_rows(points.astype(np.uint8))
+        sketches = pack_rows(points.astype(np.uint8))
+        columns = bags.sizes(), list_rows(buckets.view(np.int64)), sketches
         return pa.StructArray.from_arrays(columns, ["size", "buckets", "sketch"])
 
     @F.arrow_udf("size long, buckets array<long>, sketch binary")
@@ -188,7 +190,7 @@ def _link_texts(
 
     def verified(seats: DataFrame) -> DataFrame:
         tiles = seats.join(bags, "node")
-        return map_tiles(tiles, _TILE, lambda tile: _verify(tile, similarity), "node long, other long")
+        return map_tiles(tiles, _TILE, lambda tile: _verify(tile, similarity), _LINK)
 
     known = components(verified(_pivot_seats(followers, limits)), limits.task_links)
     seats, n_seats = materialize_counted(_outsider_seats(followers, known, limits))
@@ -252,7 +254,7 @@ def _pivot_seats(followers: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _outsider_seats(followers: DataFrame, known: DataFrame, limits: Limits) -> DataFrame:
-    """Tiles in which the texts outside a bucket's largest component meet all texts of the bucket."""
+    """Tiles in which the texts outside a bucket's largest component meet all of the bucket."""
     members = materialize(
         followers.where("n_members > 2")
         .join(known, "node", "left")

@@ -131,7 +131,7 @@ def window_starts(offsets: np.ndarray, window: int, stride: int) -> tuple[np.nda
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`prior` is the share of toxic labels, and without a scorer the score of any text with words."""
+    """`prior` is the share of toxic labels; without a scorer, any text with words scores that."""
 
     scorer: WindowScorer | None
     prior: float
@@ -174,8 +174,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a sample of whole labelled texts, whose bounds also bound the size of the model.
 
-    A label of 1 marks a toxic text. Labels that are null, contradict each other, or belong to no text
-    are ignored. If only one class is left, that is the score of every text; if none, all score 0.
+    A label of 1 marks a toxic text. Labels that are null, contradict each other, or belong to no
+    text are ignored. If only one class is left, that is the score of every text; if none, all score
+    0.
     """
     labelled = usable_labels(docs, labels, label, doc_id)
     sample = _training_sample(docs, labelled, settings, text, doc_id)

@@ -28,7 +28,7 @@ def sample_labels(labelled: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_texts(sample: DataFrame, docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """`(lot, label, text)` for a bounded sample. Of several texts under one id, the first counts."""
+    """`(lot, label, text)` for a bounded sample. Of several texts of one id, the least counts."""
     return (
         docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(sample), "id")

@@ -29,7 +29,7 @@ _KEY_BITS = 62
 class Passes:
     threshold: float = 0.95
     window: int = 64
-    # The most that the chance may be of missing a pair at the threshold. It sets the passes' number.
+    # The highest chance of missing a pair at the threshold. It sets the number of passes.
     miss_rate: float = 1e-4
     seed: int = 0
     # These two change how the work is split, not its result.
@@ -55,10 +55,10 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """`(<vec_id>, n_links, component_id, kept)` for every row; other columns are ignored.
 
-    Two rows are linked if their cosine, in double precision, reaches the threshold. A component's id
-    is its lowest vector id, the one that is `kept`. Repeated rows are all returned, and link with each
-    other. A row links with nothing if its id or vector is null, or the vector is zero, holds a null or
-    non-finite component, or is not of the table's most common length.
+    Two rows are linked if their cosine, in double precision, reaches the threshold. A component's
+    id is its lowest vector id, the one that is `kept`. Repeated rows are all returned, and link
+    with each other. A row links with nothing if its id or vector is null, or the vector is zero,
+    holds a null or non-finite component, or is not of the table's most common length.
     """
     packed, space = pack_vectors(rows, vec_id, vector)
     keyed = packed.withColumn("digest", F.unhex(F.md5("vector")))
@@ -77,7 +77,8 @@ def near_duplicate_vectors(
             "node long, other long, n_links long",
         )
     )
-    labels = components(found.where("node != other").select("node", "other").distinct(), passes.task_links)
+    links = found.where("node != other").select("node", "other").distinct()
+    labels = components(links, passes.task_links)
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = materialize(
         nodes.join(counts.join(labels, "node"), "node", "left").selectExpr(
@@ -121,7 +122,8 @@ def _seats(nodes: DataFrame, n_nodes: int, space: VectorSpace, passes: Passes) -
     entries = materialize(nodes.select("node", keys("vector").alias("keys")))
     entries = entries.select("node", F.posexplode("keys").alias("pass", "key"))
     ranked, _ = number_table(entries, ["pass", "key", "node"], "rank")
-    ranked = ranked.withColumn("lead", F.shiftright("key", _KEY_BITS - passes.leading_bits(n_nodes)))
+    lead = F.shiftright("key", _KEY_BITS - passes.leading_bits(n_nodes))
+    ranked = ranked.withColumn("lead", lead)
     long_runs = materialize(
         ranked.groupBy("pass", "lead")
         .agg(F.min("rank").alias("first"), F.max("rank").alias("last"), F.count("*").alias("size"))

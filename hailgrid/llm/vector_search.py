@@ -4,8 +4,8 @@ The Gaussian is 2-stable: a squared distance in the projection is the true one t
 variable. A search walks a kd-tree of the projections outwards and verifies what it meets, until a
 vector as near as its k-th best would almost surely have been met already.
 
-The top of the tree cuts the table into cells, and tasks build the rest. A query searches its own cell
-first, and then only the cells that the chi-square test cannot rule out.
+The top of the tree cuts the table into cells, and tasks build the rest. A query searches its own
+cell first, and then only the cells that the chi-square test cannot rule out.
 """
 
 import math
@@ -35,7 +35,7 @@ class Search:
     # The least probability with which each true neighbour is found.
     confidence: float = 0.98
     seed: int = 0
-    # The top of the tree is fitted on about this many vectors, and has at most 2 ** max_depth cells.
+    # The top of the tree is fitted on about this many vectors, and has up to 2 ** max_depth cells.
     sample_rows: int = 65_536
     max_depth: int = 12
     # A task holds about this many indexed vectors, and this many queries.
@@ -105,8 +105,8 @@ class VectorIndex:
     def nearest(self, queries: DataFrame) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: each query's k nearest found, or all if fewer.
 
-        The score is the Euclidean distance in double precision, and ties go to the lower id. A query
-        does not find the row of its own id.
+        The score is the Euclidean distance in double precision, and ties go to the lower id. A
+        query does not find the row of its own id.
         """
         vectors, space = self._distinct(queries)
         own = self._projection.space
@@ -241,14 +241,17 @@ def _search_tile(tile: pa.Table, projection: _Projection, search: Search) -> Col
         n_values = sizes[next_leaves[walking]].sum() * vectors.shape[1]
         for part in np.array_split(walking, min(len(walking), 1 + n_values // _VALUES_PER_STEP)):
             leaves = next_leaves[part]
-            query, met = np.repeat(part, sizes[leaves]), by_leaf[ranges(starts[leaves], sizes[leaves])]
+            query = np.repeat(part, sizes[leaves])
+            met = by_leaf[ranges(starts[leaves], sizes[leaves])]
             plausible = _squared(probes, query, points, met) <= radii[query]
             query, met = query[plausible], met[plausible]
             best.offer(query, ids[met], _squared(queries, query, vectors, met))
     return best.columns()
 
 
-def _squared(left: np.ndarray, lefts: np.ndarray, right: np.ndarray, rights: np.ndarray) -> np.ndarray:
+def _squared(
+    left: np.ndarray, lefts: np.ndarray, right: np.ndarray, rights: np.ndarray
+) -> np.ndarray:
     differences = left.take(lefts, axis=0)
     differences -= right.take(rights, axis=0)
     return np.einsum("pd,pd->p", differences, differences)

@@ -36,7 +36,8 @@ def pack_vectors(rows: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame,
     def packed(vectors: pa.Array) -> pa.Array:
         values = vectors.flatten().to_numpy(zero_copy_only=False)
         ends = offsets_of(vectors.value_lengths().fill_null(0).to_numpy())
-        flaws, nonzeros = (np.diff(offsets_of(x)[ends]) for x in (~np.isfinite(values), values != 0))
+        marks = ~np.isfinite(values), values != 0
+        flaws, nonzeros = (np.diff(offsets_of(marked)[ends]) for marked in marks)
         parts = zip(np.split(values, ends[1:-1]), (flaws == 0) & (nonzeros > 0))
         return pa.array([part.tobytes() if usable else None for part, usable in parts], pa.binary())
 
