@@ -2,9 +2,10 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-Every stage takes the session, what the stage before it kept, and the folder of the tables. Its result
-is written as Parquet and read again, so a lost executor repeats at most one stage. All stages but the
-last return the columns that they were given, and an empty input gives an empty result.
+Every stage takes the session, what the stage before it kept, and the folder of the tables. Its
+result is written as Parquet and read again, so a lost executor repeats at most one stage. All
+stages but the last return the columns that they were given, and an empty input gives an empty
+result.
 """
 
 import argparse
