@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
+from itertools import takewhile
 
 from hailgrid.llm.html_tree import HEADINGS, Element
 
@@ -76,31 +77,34 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found: set[Element] = set()
+    for element in elements:
+        found.update(list(takewhile(lambda above: above not in found, _lineage(element))))
+    return found
+
+
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or "main" in element.names.split()
 
 
 def _wrappers(elements: list[Element]) -> set[Element]:
     """What holds the article whatever it is called, as a form around a whole page does."""
-    half = (elements[0].size - elements[0].linked) / 2
-    titled, with_article, wrappers = set(), set(), set()
-    for element in reversed(elements):
-        if element in titled or element.tag in ("h1", "main"):
-            titled |= {element, element.parent}
-        if element in with_article or element.tag == "article":
-            if _words(element) & _DISCUSSION_WORDS:
-                with_article.discard(element)
-            else:
-                with_article |= {element, element.parent}
-        marked = element in titled or element in with_article
-        if (
-            element in wrappers
-            or element.tag in ("main", "body", "html")
-            or (element.tag == "article" and element in titled)
-            or (marked and element.size - element.linked > half)
-        ):
-            wrappers |= {element, element.parent}
-    return wrappers
+    titled = _with_ancestors(element for element in elements if element.tag in ("h1", "main"))
+    discussion, size = set(), elements[0].size - elements[0].linked
+    for element in elements:
+        if element.parent in discussion:
+            discussion.add(element)
+        elif element.names and element not in titled and _words(element) & _DISCUSSION_WORDS:
+            discussion.add(element)
+            size -= element.size - element.linked
+
+    def wraps(element: Element) -> bool:
+        has_most_text = 2 * (element.size - element.linked) > size
+        signs = element in titled, element.tag == "article", has_most_text
+        return element.tag in ("main", "body", "html") or sum(signs) >= 2
+
+    return _with_ancestors(x for x in elements if x not in discussion and wraps(x))
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
@@ -120,7 +124,7 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
 
 
 def _container(weights: dict[Element, int]) -> Element:
-    """The marked article, or else the least element around the title that has most of the text."""
+    """The marked article, or else the least element around the title that has enough text."""
     root = next(iter(weights))
     titles = [element for element in weights if element.tag == "h1"]
     title = max(titles, key=lambda element: weights[element.parent], default=None)
@@ -133,22 +137,32 @@ def _container(weights: dict[Element, int]) -> Element:
     main = max(filter(_is_main, weights), key=weights.get, default=root)
     if not weights[main]:
         main = root
-    if main not in around_title:
+    paragraphs: Counter[Element] = Counter()
+    for element, weight in weights.items():
+        if element.tag == "p":
+            paragraphs[element.parent] += weight
+    if main in around_title:
+        start, heading = title.parent, weights[title]
+    elif main is root and paragraphs:
+        start, heading = max(paragraphs, key=paragraphs.get), 0
+    else:
         return main
-    for element in _lineage(title.parent):
-        if element is main:
-            break
-        if 2 * (weights[element] - weights[title]) > weights[main] - weights[title]:
-            if not _continues(element, weights):
-                return element
+
+    rest = weights[main] - heading
+    for element in takewhile(lambda above: above not in (main, root), _lineage(start)):
+        # Paragraphs right beside the title need not outweigh everything else on the page.
+        beside_title = paragraphs[element] if heading else 0
+        enough = max(2 * (weights[element] - heading), 4 * beside_title) > rest
+        if enough and not _continues(element, weights, paragraphs):
+            return element
     return main
 
 
-def _continues(element: Element, weights: dict[Element, int]) -> bool:
+def _continues(element: Element, weights: dict[Element, int], paragraphs: Counter) -> bool:
     """Whether an element's text goes on beside it, in a paragraph or in a section like itself."""
     kind = element.tag, element.names
     return any(
-        sibling.tag == "p" or ((sibling.tag, sibling.names) == kind and sibling.children())
+        sibling.tag in ("p", "h2") or ((sibling.tag, sibling.names) == kind and paragraphs[sibling])
         for sibling in element.parent.children()
         if sibling is not element and weights.get(sibling)
     )

@@ -32,6 +32,7 @@ COMMENT = "<p>A reader disagrees with all of this, and does so at remarkable len
         f"<div>{BODY}</div><div class='comment-list'><article>{COMMENT * 9}</article></div>",
         f"<article>{BODY}<div class='ad-slot'>Advert</div><p hidden>Secret</p></article>",
         f"<article>{BODY}</article><article><h2>Teaser</h2><p>Another story</p></article>",
+        f"<div class=x1>{BODY}</div><div class=x2><div>{COMMENT}</div><div>{COMMENT}</div></div>",
         f"<table><tr><td>{MENU}<td>{BODY}</table>",
         f"<TITLE>Tab</TITLE><script>x='</p><p>no'</script><!-- <p>no --><style>p{{}}</style>{BODY}",
         f"<div title='a > b'>{BODY}<svg><text>chart</text></svg><button>More</button><script>cut",
