@@ -42,7 +42,7 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one layer of rectified units, and a logit divided by a temperature."""
+    """Scaled inputs, one layer of rectified units, and a logit divided by a temperature."""
 
     centre: np.ndarray
     scale: np.ndarray
@@ -138,7 +138,10 @@ def train_network(features: np.ndarray, targets: np.ndarray, settings: QualitySe
         "output": random_weights(rng, settings.hidden_units, 1).ravel(),
         "output_bias": np.zeros(1, np.float32),
     }
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-4, weights)
+    # Each pooled statistic gets the same total spread, or the wide ones would drown the others.
+    widths = settings.space.pooled_widths
+    scale = (features.std(axis=0) + 1e-4) * np.repeat(widths, widths).astype(np.float32)
+    network = Network(features.mean(axis=0), scale, weights)
     optimizer = Adam(weights, settings.weight_decay)
     for step in range(settings.steps):
         batch = rng.integers(len(targets), size=settings.batch_rows)

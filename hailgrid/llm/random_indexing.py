@@ -43,6 +43,11 @@ class IndexSpace:
         if self.n_slots < _SLOTS_PER_BLOCK or self.n_slots % _SLOTS_PER_BLOCK:
             raise ValueError(f"n_slots must be a positive multiple of {_SLOTS_PER_BLOCK}")
 
+    @property
+    def pooled_widths(self) -> tuple[int, ...]:
+        """How many columns each statistic of `WordVectors.pool` has."""
+        return self.dimensions, self.dimensions, 1, 1, 1
+
     def slots(self, words: Words) -> np.ndarray:
         spans = np.zeros((SYMBOL + 1, 2), np.uint64)
         spans[list(_SHAPES)] = np.array(list(_SHAPES.values())) * (self.n_slots // 16)
