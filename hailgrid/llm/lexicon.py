@@ -8,6 +8,8 @@ import pandas as pd
 from hailgrid.llm.arrays import GOLDEN, offsets_of, owners_of, ranges
 from hailgrid.llm.words import split_words
 
+UNKNOWN = -1
+
 _GRAM_LENGTHS = (3, 5)
 _MIN_COUNT = 2
 _BORDER = ord(" ")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import offsets_of, owners_of, ranges, text_slices
 from hailgrid.llm.frames import broadcast_model
-from hailgrid.llm.lexicon import FeatureTable, Spelling
+from hailgrid.llm.lexicon import UNKNOWN, FeatureTable, Spelling
 from hailgrid.llm.recurrent import PADDING, AttentiveGru
 from hailgrid.llm.training import Adam, sample_labels, sigmoid, usable_labels, with_texts
 from hailgrid.workspace import materialize
@@ -36,6 +36,8 @@ class ToxicitySettings:
     embedding_rate: float = 0.5
     # The share of words hidden in training, so that a text is not recognised by many words only.
     word_dropout: float = 0.25
+    # The share of words that training shows by their characters alone, as if they were new.
+    unknown_words: float = 0.05
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -72,8 +74,9 @@ class WindowScorer:
             sequence, offsets = self._thinned(texts, batch, rng)
             used, sequence = np.unique(sequence, return_inverse=True)
             grams = gram_rows[ranges(texts.gram_offsets[used], n_grams[used])]
+            known = rng.random(len(used)) >= settings.unknown_words
             features = [
-                (self.words, word_rows[used], np.arange(len(used) + 1)),
+                (self.words, np.where(known, word_rows[used], UNKNOWN), np.arange(len(used) + 1)),
                 (self.grams, grams, offsets_of(n_grams[used])),
             ]
             inputs = np.hstack([table.inputs(*rows, fold) for table, *rows in features])
