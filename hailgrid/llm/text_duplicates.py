@@ -4,7 +4,9 @@
 2. The texts that share a band are each compared with one of them, the bucket's pivot. That settles
    nearly all of a group of near copies in linear time.
 3. Where a bucket still holds several classes, the texts outside its largest class are compared with
-   all others, in tiles. No bucket is capped, so the classes are those of verifying all candidates.
+   all others, in tiles. In a large bucket they first meet one block of it, which takes in most.
+
+No bucket is capped, so the classes are those of verifying all candidates.
 """
 
 import math
@@ -30,12 +32,13 @@ from hailgrid.llm.frames import BROADCAST_ROWS, broadcast_if_small, map_tiles, s
 from hailgrid.llm.linking import TASK_LINKS, components, spanning_links
 from hailgrid.llm.words import SLICE_BYTES
 from hailgrid.operators.skew import join_skewed
-from hailgrid.workspace import materialize, materialize_counted
+from hailgrid.workspace import materialize, materialize_counted, materialize_measured
 
 # What a text costs a tile besides its shingles, counted in shingles.
 _TEXT_OVERHEAD = 1000
 # Pairs whose signatures agree less than the threshold by this many deviations are not verified.
 _SCREEN_DEVIATIONS = 5
+_FEW_BLOCKS = 3
 _TILE = ["bucket", "row", "column"]
 _LINK = "node long, other long"
 
@@ -193,10 +196,16 @@ def _link_texts(
         return map_tiles(tiles, _TILE, lambda tile: _verify(tile, similarity), _LINK)
 
     known = components(verified(_pivot_seats(followers, limits)), limits.task_links)
-    seats, n_seats = materialize_counted(_outsider_seats(followers, known, limits))
-    if not n_seats:
-        return known
-    return components(verified(seats).union(known.select("node", "component")), limits.task_links)
+    for first_block_only in (True, False):
+        members, divided, n_blocks = _divided_buckets(followers, known, limits)
+        if not n_blocks:
+            break
+        exhaustive = not first_block_only or n_blocks <= _FEW_BLOCKS
+        links = verified(_outsider_seats(members, divided, exhaustive))
+        known = components(links.union(known.select("node", "component")), limits.task_links)
+        if exhaustive:
+            break
+    return known
 
 
 def _bags_of(
@@ -253,14 +262,16 @@ def _pivot_seats(followers: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
-def _outsider_seats(followers: DataFrame, known: DataFrame, limits: Limits) -> DataFrame:
-    """Tiles in which the texts outside a bucket's largest component meet all of the bucket."""
+def _divided_buckets(
+    followers: DataFrame, known: DataFrame, limits: Limits
+) -> tuple[DataFrame, DataFrame, int | None]:
+    """Members with their components, the buckets with several of those, and their most blocks."""
     members = materialize(
         followers.where("n_members > 2")
         .join(known, "node", "left")
         .selectExpr("bucket", "band", "node", "cost", "coalesce(component, node) AS component")
     )
-    divided = materialize(
+    divided, measured = materialize_measured(
         members.groupBy("bucket", "component")
         .agg(F.sum("cost").alias("cost"))
         .groupBy("bucket")
@@ -270,8 +281,14 @@ def _outsider_seats(followers: DataFrame, known: DataFrame, limits: Limits) -> D
             _blocks(F.sum("cost") - F.max("cost"), limits).alias("n_rows"),
             _blocks(F.sum("cost"), limits).alias("n_columns"),
         )
-        .where("n_rows > 0")
+        .where("n_rows > 0"),
+        n_blocks=F.max("n_columns"),
     )
+    return members, divided, measured["n_blocks"]
+
+
+def _outsider_seats(members: DataFrame, divided: DataFrame, exhaustive: bool) -> DataFrame:
+    """Tiles in which the texts outside a bucket's largest component meet all blocks, or one."""
     own_row, own_column = _block_of_node("n_rows"), _block_of_node("n_columns")
     outside = F.col("component") != F.col("largest")
 
@@ -279,10 +296,17 @@ def _outsider_seats(followers: DataFrame, known: DataFrame, limits: Limits) -> D
         return F.struct(row.alias("row"), column.alias("column"))
 
     down = F.transform(F.expr("sequence(0, n_rows - 1)"), lambda row: tile(row, own_column))
-    across = F.transform(F.expr("sequence(0, n_columns - 1)"), lambda column: tile(own_row, column))
+    columns = F.expr("sequence(0, n_columns - 1)" if exhaustive else "array(0L)")
+    across = F.transform(columns, lambda column: tile(own_row, column))
+    is_target = F.lit(exhaustive) | (own_column == 0)
+    tiles = (
+        F.when(outside & is_target, F.array_union(down, across))
+        .when(outside, across)
+        .when(is_target, down)
+    )
     return (
         join_skewed(members, divided, ["bucket"], "load")
-        .select("*", F.inline(F.when(outside, F.array_union(down, across)).otherwise(down)))
+        .select("*", F.inline(tiles))
         .select(
             *_TILE,
             "band",
