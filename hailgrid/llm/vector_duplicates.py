@@ -81,13 +81,15 @@ def near_duplicate_vectors(
     labels = components(links, passes.task_links)
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = materialize(
-        nodes.join(counts.join(labels, "node"), "node", "left").selectExpr(
+        nodes.join(counts.join(labels, "node"), "node", "left")
+        .selectExpr(
             "digest",
             "lowest",
             "n_copies",
             "coalesce(n_links, 0) + n_copies - 1 AS n_links",
             "coalesce(component, node) AS component",
-        ).where("n_links > 0")
+        )
+        .where("n_links > 0")
     )
     ids = labelled.groupBy("component").agg(
         F.min("lowest").alias("component_id"), F.count("*").alias("n_nodes")

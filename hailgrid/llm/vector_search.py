@@ -76,8 +76,8 @@ class VectorIndex:
     """An index of every usable row of a table, stored for the life of the application.
 
     A row takes no part, in the index or as a query, if its id or vector is null, or the vector is
-    zero, holds a null or non-finite component, or is not of the most common length. Rows that share
-    an id count once, with the vector that is lowest as bytes. Other columns are ignored.
+    zero, holds a null or non-finite component, or is not of the index's most common length. Rows
+    that share an id count once, with the vector that is lowest as bytes. Other columns are ignored.
     """
 
     def __init__(
@@ -99,7 +99,8 @@ class VectorIndex:
         self._tree = self._fit_tree(vectors)
         placed = materialize(self._in_cells(vectors))
         # No cut can part identical vectors, so a crowded cell is dealt into shards by id.
-        self._shards = F.broadcast(materialize(_parts(placed, search.shard_rows, "n_shards")))
+        n_shards = F.ceil(F.count("*") / search.shard_rows).alias("n_shards")
+        self._shards = _per_cell(placed.groupBy("cell").agg(n_shards))
         self._indexed = self._in_shards(placed)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
@@ -108,17 +109,14 @@ class VectorIndex:
         The score is the Euclidean distance in double precision, and ties go to the lower id. A
         query does not find the row of its own id.
         """
-        vectors, space = self._distinct(queries)
         own = self._projection.space
-        if space.n_vectors and own.n_vectors and space.dtype != own.dtype:
+        vectors, space = self._distinct(queries, own.dimensions)
+        if space.n_vectors and space.dtype != own.dtype:
             raise ValueError(f"The queries are {space.dtype}, but the index is {own.dtype}")
-        comparable = vectors if space.dimensions == own.dimensions else vectors.limit(0)
-        asked = materialize(self._in_shards(self._in_cells(comparable)))
+        asked = materialize(self._in_shards(self._in_cells(vectors)))
         at_home = materialize(self._visit(asked.withColumn("bound", F.lit(math.inf))))
-        bounds = (
-            at_home.groupBy(F.col("query_id").alias("id"))
-            .agg(F.when(F.count("*") == self._search.k, F.max("distance")).alias("bound"))
-        )
+        bound = F.when(F.count("*") == self._search.k, F.max("distance"))
+        bounds = at_home.groupBy(F.col("query_id").alias("id")).agg(bound.alias("bound"))
         elsewhere, n_visits = materialize_counted(
             self._other_shards(asked.join(bounds, "id", "left").fillna(math.inf, "bound"))
         )
@@ -130,8 +128,10 @@ class VectorIndex:
             .where(F.col("rank") <= self._search.k)
         )
 
-    def _distinct(self, rows: DataFrame) -> tuple[DataFrame, VectorSpace]:
-        packed, space = pack_vectors(rows, *self._columns)
+    def _distinct(
+        self, rows: DataFrame, dimensions: int | None = None
+    ) -> tuple[DataFrame, VectorSpace]:
+        packed, space = pack_vectors(rows, *self._columns, dimensions)
         return packed.dropna().groupBy("id").agg(F.min("vector").alias("vector")), space
 
     def _fit_tree(self, vectors: DataFrame) -> KdTree:
@@ -190,7 +190,7 @@ class VectorIndex:
         search, projection = self._search, self._projection
         per_shard = visits.groupBy("cell").count().join(self._shards, "cell")
         n_blocks = F.ceil(F.col("count") / F.col("n_shards") / search.block_queries)
-        blocks = F.broadcast(per_shard.select("cell", n_blocks.alias("n_blocks")))
+        blocks = _per_cell(per_shard.select("cell", n_blocks.alias("n_blocks")))
         shared = "cell", "shard", "id", "vector"
         queries = visits.join(blocks, "cell").selectExpr(
             *shared, "pmod(hash(id), n_blocks) AS block", "bound"
@@ -210,8 +210,9 @@ def _depth(n_rows: int, rows_per_leaf: int) -> int:
     return math.ceil(math.log2(max(1, n_rows / rows_per_leaf)))
 
 
-def _parts(placed: DataFrame, rows_per_part: int, name: str) -> DataFrame:
-    return placed.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
+def _per_cell(table: DataFrame) -> DataFrame:
+    """Broadcast one row per cell, of which `max_depth` bounds the number."""
+    return F.broadcast(materialize(table))
 
 
 def _search_tile(tile: pa.Table, projection: _Projection, search: Search) -> Columns:

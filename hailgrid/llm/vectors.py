@@ -24,10 +24,13 @@ class VectorSpace:
         return unpack_rows(packed, self.dtype).astype(np.float64)
 
 
-def pack_vectors(rows: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame, VectorSpace]:
+def pack_vectors(
+    rows: DataFrame, vec_id: str, vector: str, dimensions: int | None = None
+) -> tuple[DataFrame, VectorSpace]:
     """`(id, vector)` for every row, the vector as bytes, or null where the row is not usable.
 
-    A usable row has an id, and a vector that is finite, not zero, and of the most common length.
+    A usable row has an id, and a vector that is finite, not zero, and of the given length or else
+    of the most common one.
     """
     single = rows.select(vector).schema[0].dataType.elementType == FloatType()
     dtype, sql_type = ("float32", "array<float>") if single else ("float64", "array<double>")
@@ -46,6 +49,8 @@ def pack_vectors(rows: DataFrame, vec_id: str, vector: str) -> tuple[DataFrame,
         rows.select(F.col(vec_id).cast("long"), packed(identified)).toDF("id", "vector")
     )
     lengths = stored.dropna().groupBy(F.length("vector").alias("n_bytes")).count()
+    if dimensions is not None:
+        lengths = lengths.where(F.col("n_bytes") == dimensions * np.dtype(dtype).itemsize)
     n_bytes, n_vectors = lengths.orderBy(F.desc("count"), F.desc("n_bytes")).first() or (0, 0)
     usable = stored.withColumn("vector", F.when(F.length("vector") == n_bytes, F.col("vector")))
     return usable, VectorSpace(n_bytes // np.dtype(dtype).itemsize, n_vectors, dtype)
