@@ -14,6 +14,7 @@ from hailgrid.llm.frames import spare_names
 
 _DIGITS = (string.digits,)
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase)
+_HEXTET = r"\p{XDigit}{1,4}"
 
 # The 73,049 days of the years 1900 to 2099, as two digits.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
@@ -179,6 +180,11 @@ def _ipv4(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(_numbers(value)) < 256, written)
 
 
+def _hexadecimal_address(value: Column, cipher: Feistel) -> Column:
+    permuted = cipher.permute_characters(F.lower(value), (HEXADECIMAL,), "address")
+    return let(permuted, lambda new: F.when(value.rlike("[A-F]"), F.upper(new)).otherwise(new))
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
     """One day gets the same pseudonym in every format."""
     n_high, n_low = _DAY_RADICES
@@ -218,6 +224,12 @@ KINDS = {
     ),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _social_security),
     "ipv4": Kind(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
+    "ipv6": Kind(
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+        rf"|(?=\D{{0,3}}\d)\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
+        _hexadecimal_address,
+    ),
+    "mac": Kind(r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", _hexadecimal_address),
     "date": Kind("|".join(dict.fromkeys(_DATE_FORMATS.values())), _date),
 }
 _ANY_KIND = r"(?<![A-Za-z\d])(?:{})(?:(?![A-Za-z\d])|(?=T\d\d:))".format(

@@ -25,6 +25,8 @@ PERSONAL = {
     "+44 20 7946 0958": "phone",
     "667-45-6789": "ssn",
     "203.0.113.9": "ipv4",
+    "2001:db8:0:1:2:3:4:ff00": "ipv6",
+    "00:00:5E:00:53:AF": "mac",
     "2024-02-29": "date",
     "02/29/2024": "date",
     "29.02.2024": "date",
@@ -39,6 +41,7 @@ HARMLESS = [
     "666-45-6789",
     "203.0.113.256",
     "1.2.3.4.5",
+    "face::add at 12:30:45",
     "2023-02-29",
     "1492-10-12",
     "version 2.0 of 1999, token: something",
@@ -74,7 +77,7 @@ def test_personal_data_is_replaced_in_place(replaced, pseudonym, value):
     assert new != value
     assert replaced[value]["text"] == f"Né ({new}). And {new}"
     assert replaced[value]["pseudonyms"] == [{"kind": PERSONAL[value], "pseudonym": new}] * 2
-    if PERSONAL[value] not in ("ipv4", "date", "credential"):
+    if PERSONAL[value] in ("email", "card", "iban", "phone", "ssn"):
         assert shape(new) == shape(value)
 
 
@@ -95,6 +98,7 @@ def test_one_value_stays_linked_across_spellings(pseudonym):
 
 def test_pseudonyms_are_valid_and_depend_on_the_secret(spark, pseudonym):
     ipaddress.IPv4Address(pseudonym["203.0.113.9"])
+    ipaddress.IPv6Address(pseudonym["2001:db8:0:1:2:3:4:ff00"])
     assert re.fullmatch("password=[0-9a-f]{18}", pseudonym["password=00ff00ff00ff00ff00"])
     docs = documents(spark, ["; ".join(pseudonym.values()), "; ".join(pseudonym)])
     again, other = records(pseudonymize(docs, "second secret"))
