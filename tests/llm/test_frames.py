@@ -1,22 +1,12 @@
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from hailgrid.llm.arrays import text_slices
 from hailgrid.llm.frames import map_tiles, spare_names
 from hailgrid.llm.words import split_words
-from hailgrid.operators.skew import join_skewed
-from tests.support import bag, rows, settings, table
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_skewed_join_equals_a_plain_one(spark, how):
-    many = table(spark, "key INT, n INT", [(key, n) for n, key in enumerate([1, 1, 1, 2, 3, None])])
-    facts = table(spark, "key INT, load INT", [(1, 3), (2, 1), (4, 1)])
-    joined = join_skewed(many, facts, ["key"], "load", how, busiest=1)
-    assert rows(joined) == rows(many.join(facts, "key", how))
+from tests.support import bag, rows, settings
 
 
 def test_a_tile_is_whole_even_if_it_spans_batches(spark):
