@@ -26,11 +26,11 @@ class DrawnPositions:
         self._centres = materialize(index.with_zone(centres.select("draw", "hexid", "lat", "lon")))
         self._seed = seed
 
-    def place_in_zones(self, pool: DataFrame, sent: DataFrame) -> DataFrame:
-        """The pool's drivers who stand in a zone, given the times at which they were `sent`."""
+    def free_in_zones(self, pool: DataFrame, sent: DataFrame) -> DataFrame:
+        """The pool's free drivers who stand in a zone, given when they were `sent` before."""
         matched = sent.groupBy("driverid").agg(F.max("matched_at").alias("matched_at"))
-        placed = self._place(pool.join(matched, "driverid", "left"))
-        return placed.where("city IS NOT NULL").select(pool.columns)
+        free = pool.join(matched, "driverid", "left").where("(matched_at > active_at) IS NOT TRUE")
+        return self._place(free).where("city IS NOT NULL").select(pool.columns)
 
     def possible_pool(self, riders: DataFrame, pool: DataFrame) -> DataFrame:
         """As many drivers as are to be expected, and one more in every zone that a draw can hit."""

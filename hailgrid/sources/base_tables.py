@@ -29,7 +29,7 @@ RAW_SUBFOLDERS = {
 
 @dataclass(frozen=True)
 class Load:
-    """How many rows one load read, and the table that it stored."""
+    """The table that one load stored, and the rows it read. Work that is redone counts again."""
 
     name: str
     rows_read: int
