@@ -10,13 +10,18 @@ from hailgrid.llm.html_tree import HEADINGS, Element
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr
-    hidden masthead menu modal nav navbar navigation newsletter notice overlay pager pagination
-    popup promo recommended related search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot alert complementary contentinfo dialog foot gdpr modal navbar
+    navigation overlay pager search share sharing side signup social toolbar topbar""".split()
+)
+# These also count as part of a longer word.
+_FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|consent|cookie|copyright|footer|masthead|menu|nav$|newsletter|notice"
+    "|pagination|popup|promo|recommend|related|sidebar|sponsor|subscribe|widget"
+)
+_DISCUSSION = re.compile(
+    "comment(?!ary)|comentario|kommentar|discussion|disqus|feedback|repl(?:y|ies)|respon(?:d|ses)",
+    re.IGNORECASE,
 )
-_DISCUSSION_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th tr".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MENU_LINK_SHARE = 0.6
@@ -95,7 +100,7 @@ def _wrappers(elements: list[Element]) -> set[Element]:
     for element in elements:
         if element.parent in discussion:
             discussion.add(element)
-        elif element.names and element not in titled and _words(element) & _DISCUSSION_WORDS:
+        elif element not in titled and _DISCUSSION.search(element.names):
             discussion.add(element)
             size -= element.size - element.linked
 
@@ -108,11 +113,12 @@ def _wrappers(elements: list[Element]) -> set[Element]:
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
-    if element.tag in _FURNITURE_TAGS:
+    if element.tag in _FURNITURE_TAGS or "hidden" in element.names.split():
         return True
     words = _words(element) if element.names else set()
-    if words & _FURNITURE_WORDS or words & _DISCUSSION_WORDS:
-        return element.tag not in HEADINGS or "hidden" in words
+    named = words & _FURNITURE_WORDS or any(map(_FURNITURE_STEMS.search, words))
+    if named or _DISCUSSION.search(element.names):
+        return element.tag != "h1"
     if element.tag == "header" or "header" in words:
         return not (in_article or words & {"article", "entry", "post", "story"})
     if element.tag in HEADINGS or (in_article and element.tag in _PROSE_TAGS):
@@ -131,7 +137,7 @@ def _container(weights: dict[Element, int]) -> Element:
     around_title = set(_lineage(title))
     articles = [element for element in weights if element.tag == "article" and weights[element]]
     article = max(articles, key=lambda x: (x in around_title, weights[x]), default=None)
-    if article and (article in around_title or 2 * weights[article] >= weights[root]):
+    if article and (not title or article in around_title or 2 * weights[article] >= weights[root]):
         return article
 
     main = max(filter(_is_main, weights), key=weights.get, default=root)

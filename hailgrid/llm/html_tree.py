@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A character number far beyond Unicode, which Python might refuse to read.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,7 +59,7 @@ class Element:
 def parse(page: str) -> list[Element]:
     """The root, and then every element that holds text, each before its children."""
     builder = _TreeBuilder()
-    first, *parts = _MARKUP.split(page)
+    first, *parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", page))
     builder.add_text(first)
     for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         if closing:

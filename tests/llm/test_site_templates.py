@@ -33,6 +33,7 @@ COMMENT = "<p>A reader disagrees with all of this, and does so at remarkable len
         f"<article>{BODY}<div class='ad-slot'>Advert</div><p hidden>Secret</p></article>",
         f"<article>{BODY}</article><article><h2>Teaser</h2><p>Another story</p></article>",
         f"<div class=x1>{BODY}</div><div class=x2><div>{COMMENT}</div><div>{COMMENT}</div></div>",
+        f"<div id=topnav>Up</div><p class=cookiebar>OK</p>{BODY}<h3 id=commentlist>3 replies</h3>",
         f"<table><tr><td>{MENU}<td>{BODY}</table>",
         f"<TITLE>Tab</TITLE><script>x='</p><p>no'</script><!-- <p>no --><style>p{{}}</style>{BODY}",
         f"<div title='a > b'>{BODY}<svg><text>chart</text></svg><button>More</button><script>cut",
@@ -52,6 +53,8 @@ def test_the_article_is_found_in_many_layouts(page):
         ("<p>seen<span style='display: none'>un<span>se</span>en</span> again", "seen again"),
         ("<article><header><h1>Title</h1></header><p>x</p><p>x</p></article>", "Title\nx\nx"),
         ("<p>cut off <a href='", "cut off"),
+        pytest.param("<p>&#" + "9" * 5000, "\ufffd", id="endless character number"),
+        ("<article><p class=overflow-hidden>short</article><div>A longer blurb</div>", "short"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
