@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.llm.boilerplate import remove_boilerplate
-from hailgrid.llm.bpe import encode
+from hailgrid.llm.bpe import round_trip
 from hailgrid.llm.frames import spare_names
 from hailgrid.llm.mixing import mix_sources
 from hailgrid.llm.quality import fit_quality
 from hailgrid.llm.queries import DECISION_THRESHOLD, default_vocabulary, held_out_of_quality, read
 from hailgrid.llm.text_duplicates import drop_near_duplicates
 from hailgrid.session import build_session
-from hailgrid.workspace import materialize, on_all_cores
+from hailgrid.workspace import LoopTable, on_all_cores, short_lived_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,16 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`. A null text has none."""
-    encoded = encode(on_all_cores(docs), default_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its `token_ids` and `n_tokens`; `lossless` says that they decode to it.
+
+    A null text has no tokens.
+    """
+    coded = round_trip(on_all_cores(docs), default_vocabulary())
+    results = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "lossless": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
+    }
+    return coded.withColumns(results).drop("text", "decoded")
 
 
 STAGES = [
@@ -66,10 +73,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to the `documents` table, keeping only the latest result on disk."""
+    docs, results = read(spark, sf_dir, "documents"), LoopTable(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with short_lived_tables(spark):
+            docs, _ = results.advance(stage(spark, docs, sf_dir))
     return docs
 
 
