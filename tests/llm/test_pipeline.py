@@ -69,6 +69,7 @@ def test_the_tokens_spell_the_mixture(stages):
     ids = pa.array([doc["token_ids"] for doc in stages["tokenize"]])
     decoded = queries.default_vocabulary().decode(ids).to_pylist()
     assert Counter(decoded) == Counter(doc["text"].encode() for doc in stages["mixing"])
+    assert all(doc["lossless"] for doc in stages["tokenize"])
 
 
 def test_empty_tables(spark, one_city, tmp_path):
