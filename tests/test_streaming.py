@@ -328,6 +328,7 @@ def test_the_service_goes_by_arrival_and_survives_a_restart(spark, tmp_path):
 
     raw = write_raw_folder(tmp_path / "raw")
     deliver(tmp_path, "driver_pings", [(1, at(0), 0.5, 0.5), (2, at(0), 0.5, 1.5)])
+    deliver(tmp_path, "driver_pings", [(3, at(125), 0.5, 0.5)])
     first_request = message(2, 20, 19, riderid=1, lat=0.5, lon=1.5)
     service = service_after(
         message(1, 10, 5, driverid=1, active=True),
