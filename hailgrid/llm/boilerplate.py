@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.columns import let
 from hailgrid.llm.arrays import offsets_of, owners_of
-from hailgrid.llm.frames import spare_names
+from hailgrid.llm.frames import called_once, spare_names
 from hailgrid.operators.skew import join_skewed
 from hailgrid.workspace import materialize, materialize_counted
 
@@ -131,7 +131,7 @@ def _positions_among(widespread: DataFrame, hashes: Column) -> Column:
         within = found - firsts[owners_of(n_lines)[found]]
         return pa.ListArray.from_arrays(np.searchsorted(found, firsts), within.astype(np.int32))
 
-    return positions(hashes)
+    return called_once(positions)(hashes)
 
 
 def _without_lines(text: Column, positions: Column) -> Column:

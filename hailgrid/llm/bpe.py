@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import offsets_of, ranges, text_slices
-from hailgrid.llm.frames import broadcast_model, spare_names
+from hailgrid.llm.frames import broadcast_model, called_once, spare_names
 from hailgrid.llm.rank_queue import RankQueue
 
 # The pattern that cuts a text into pre-tokens for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The distinct pre-tokens of about this much text share one queue.
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 5_000_000
+_PAIRS_PER_STEP = 250_000
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -60,10 +61,8 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. A pre-token is merged once, however often it occurs."""
-        split = partial(regex.compile(self.pattern).findall, concurrent=False)
-        numbers = defaultdict(count().__next__)
-        numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
-        ids, offsets = _Chain(self, [piece.encode() for piece in numbers]).merge_all()
+        numbered, distinct = self._pre_tokens(texts)
+        ids, offsets = _Chain(self, distinct).merge_all()
         lengths = np.diff(offsets)
         encoded = [ids[ranges(offsets[pieces], lengths[pieces])] for pieces in numbered]
         return pa.array(encoded, pa.list_(pa.int32()))
@@ -76,6 +75,13 @@ class Vocabulary:
         lists = pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null())
         return pc.binary_join(lists, b"")
 
+    def _pre_tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[bytes]]:
+        """Each text as numbers of pre-tokens, and the distinct pre-tokens by number."""
+        split = partial(regex.compile(self.pattern).findall, concurrent=False)
+        numbers = defaultdict(count().__next__)
+        numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
+        return numbered, [piece.encode() for piece in numbers]
+
 
 class _Chain:
     """Pre-tokens laid end to end, with gaps between them, as one doubly linked list of tokens.
@@ -103,7 +109,9 @@ class _Chain:
         self.before, self.after = positions - 1, positions + 1
         self.ranks = np.full(len(self.ids), _NO_MERGE, np.int32)
         self.queue = RankQueue(vocabulary.gap)
-        self._enqueue(positions[self.ids != vocabulary.gap])
+        tokens = positions[self.ids != vocabulary.gap]
+        for start in range(0, len(tokens), _PAIRS_PER_STEP):
+            self._enqueue(tokens[start : start + _PAIRS_PER_STEP])
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens, and the offsets at which each one's begin."""
@@ -174,7 +182,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
         for batch in batches:
             yield from map(shared.value.encode, text_slices(batch, _SLICE_BYTES))
 
-    return docs.withColumn("token_ids", token_ids(text))
+    return docs.withColumn("token_ids", called_once(token_ids)(text))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -> DataFrame:
@@ -185,7 +193,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -
     def decoded(batch: pa.Array) -> pa.Array:
         return shared.value.decode(batch)
 
-    return docs.withColumn("decoded", decoded(ids))
+    return docs.withColumn("decoded", called_once(decoded)(ids))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
@@ -201,4 +209,4 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
 
     (both,) = spare_names(docs, "round_trip")
     results = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
-    return docs.withColumn(both, there_and_back(text)).withColumns(results).drop(both)
+    return docs.withColumn(both, called_once(there_and_back)(text)).withColumns(results).drop(both)

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +38,11 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithClasses())
 
 
+def called_once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the optimizer from copying a call into a later filter, with a second Python worker."""
+    return udf.asNondeterministic()
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it was counted and found small enough."""
     return F.broadcast(table) if n_rows <= limit else table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import pack_rows, text_slices, unpack_rows
-from hailgrid.llm.frames import broadcast_model
+from hailgrid.llm.frames import broadcast_model, called_once
 from hailgrid.llm.random_indexing import IndexSpace, WordVectors, learn_word_vectors
 from hailgrid.llm.training import (
     Adam,
@@ -85,7 +85,7 @@ class QualityModel:
                 for texts in text_slices(batch, SLICE_BYTES):
                     yield pa.array(shared.value.probabilities(texts))
 
-        return docs.withColumn(into, quality(text))
+        return docs.withColumn(into, called_once(quality)(text))
 
 
 def fit_quality(

@@ -23,9 +23,16 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SECRET_SETTING = "spark.hailgrid.pseudonyms.secret"
 _PUBLIC_SECRET = "for trials only"
 _QUERY_EVERY = 100
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the folder. A session that has not chosen a size of Arrow batch gets a small one.
+
+    Spark's default of 64 MB is held several times over by each task, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

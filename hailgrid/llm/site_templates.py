@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import text_slices
 from hailgrid.llm.articles import article_text, prose_elements
-from hailgrid.llm.frames import BROADCAST_ROWS, spare_names
+from hailgrid.llm.frames import BROADCAST_ROWS, called_once, spare_names
 from hailgrid.llm.html_tree import parse
 from hailgrid.llm.words import SLICE_BYTES
 from hailgrid.operators.skew import BUSIEST_KEYS, join_skewed
@@ -73,7 +73,8 @@ def extract_articles(
             for part in text_slices(markup, SLICE_BYTES):
                 yield pa.array([article_text(parse(page), next(known)) for page in part])
 
-    return joined.withColumn("text", article(html, digests)).drop(host, digests, salts, salt)
+    extracted = joined.withColumn("text", called_once(article)(html, digests))
+    return extracted.drop(host, digests, salts, salt)
 
 
 def host_of(url: str) -> Column:

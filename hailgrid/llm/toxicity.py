@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import offsets_of, owners_of, ranges, text_slices
-from hailgrid.llm.frames import broadcast_model
+from hailgrid.llm.frames import broadcast_model, called_once
 from hailgrid.llm.lexicon import UNKNOWN, FeatureTable, Spelling
 from hailgrid.llm.recurrent import PADDING, AttentiveGru
 from hailgrid.llm.training import Adam, sample_labels, sigmoid, usable_labels, with_texts
@@ -163,7 +163,7 @@ class ToxicityModel:
                 for texts in text_slices(batch, _SLICE_BYTES):
                     yield pa.array(shared.value.probabilities(texts))
 
-        return docs.withColumn(into, toxicity(text))
+        return docs.withColumn(into, called_once(toxicity)(text))
 
 
 def fit_toxicity(

@@ -35,6 +35,7 @@ def test_only_lines_of_enough_sites_go(spark, broadcast_lines):
     assert cleaned.columns == docs.columns
     assert rows(cleaned) == bag(*((i, text, site, 7, 8, n) for i, _, site, text, n in cases))
     assert ("Exchange" in physical_plan(cleaned)) == (broadcast_lines == 0)
+    assert physical_plan(cleaned.where("text != ''")).count(") ArrowEvalPython") <= 1
 
 
 def test_coarse_sketches_still_decide_exactly(spark):
