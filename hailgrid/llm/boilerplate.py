@@ -49,7 +49,8 @@ def remove_boilerplate(
     Lines end at a line feed and are compared by a 64-bit hash, without surrounding blanks. All
     occurrences go, so a text of nothing else becomes empty. Blank lines, null texts and what only
     one site repeats stay as they are. The rows without a site count as one site. Ids may be null or
-    repeated, and repeated rows are all returned.
+    repeated, and repeated rows are all returned. Texts may be of any length, other columns pass
+    through, and an empty table stays empty.
     """
     lines = materialize(line_occurrences(docs, text, site, doc_id))
     widespread, n_widespread = materialize_counted(widespread_lines(lines, rule))

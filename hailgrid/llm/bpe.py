@@ -173,7 +173,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
     """Every row with the `token_ids` of its whole text, without special tokens.
 
     A null or empty text has no ids. Among merges of equal rank the leftmost comes first. Rows are
-    independent of each other, so repeated rows are all returned and nothing is shuffled.
+    independent of each other, so repeated rows are all returned and nothing is shuffled. Other
+    columns pass through, and an empty table stays empty.
     """
     shared = broadcast_model(docs.sparkSession, vocabulary)
 

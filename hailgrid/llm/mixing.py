@@ -69,6 +69,7 @@ def mix_sources(
     `tokens` defaults to the number of words; null and negative counts are 0. A row without tokens
     is drawn with its block, but a source without tokens is not drawn. A null source is a source of
     its own. Rows with equal id, text and source count as one document: all are drawn, or none.
+    Texts may be of any length, other columns pass through, and an empty table stays empty.
     """
     key, lot, plan = spare_names(docs, "source", "lot", "plan")
     drawn_by = F.xxhash64(F.lit(target.seed), doc_id, text)

@@ -54,7 +54,7 @@ def pseudonymize(docs: DataFrame, secret: str, *, text: str = "text") -> DataFra
 
     `pseudonyms` holds `(kind, pseudonym)` in the order of the text. A null or empty text stays as
     it is, with an empty list. Texts of any length are searched whole, and repeated rows are all
-    kept.
+    kept. Other columns pass through, and an empty table stays empty.
     """
     cipher, (found,) = Feistel(secret), spare_names(docs, "found")
 

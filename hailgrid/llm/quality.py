@@ -76,6 +76,7 @@ class QualityModel:
         """Every row with the probability that its whole text is good; 0 if it is null or blank.
 
         Nothing but the text is an input. Repeated rows are all scored, and nothing is shuffled.
+        Other columns pass through, and an empty table stays empty.
         """
         shared = broadcast_model(docs.sparkSession, self)
 

@@ -44,7 +44,8 @@ def extract_articles(
     The host's template goes, and so does what the markup calls a menu, header, footer, sidebar,
     notice, advert, form or comment. Character references are decoded, and white space in a block
     becomes one space. A null page gives an empty text. Markup may be broken or nested to any depth.
-    A page without a host has no template. Repeated rows are all returned.
+    A page without a host has no template. Repeated rows are all returned. Pages may be of any
+    length, other columns pass through, and an empty table stays empty.
     """
     template, n_subtrees = materialize_counted(site_templates(pages, rule, html=html, url=url))
     host, digests, salts, salt = spare_names(pages, "host", "digests", "salts", "salt")

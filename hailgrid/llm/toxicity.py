@@ -153,7 +153,8 @@ class ToxicityModel:
         """Every row with the probability that its text is toxic; 0 if it is null or blank.
 
         That is the highest probability among overlapping windows that cover the whole text. Nothing
-        but the text is an input. Repeated rows are all scored, and nothing is shuffled.
+        but the text is an input. Repeated rows are all scored, and nothing is shuffled. Other
+        columns pass through, and an empty table stays empty.
         """
         shared = broadcast_model(docs.sparkSession, self)
 

@@ -58,7 +58,8 @@ def near_duplicate_vectors(
     Two rows are linked if their cosine, in double precision, reaches the threshold. A component's
     id is its lowest vector id, the one that is `kept`. Repeated rows are all returned, and link
     with each other. A row links with nothing if its id or vector is null, or the vector is zero,
-    holds a null or non-finite component, or is not of the table's most common length.
+    holds a null or non-finite component, or is not of the table's most common length. An empty
+    table gives an empty result.
     """
     packed, space = pack_vectors(rows, vec_id, vector)
     keyed = packed.withColumn("digest", F.unhex(F.md5("vector")))

@@ -107,7 +107,8 @@ class VectorIndex:
         """`(query_id, rank, vec_id, score)`: each query's k nearest found, or all if fewer.
 
         The score is the Euclidean distance in double precision, and ties go to the lower id. A
-        query does not find the row of its own id.
+        query does not find the row of its own id. Without queries, or with an empty index, the
+        result is empty.
         """
         own = self._projection.space
         vectors, space = self._distinct(queries, own.dimensions)
