@@ -34,8 +34,8 @@ from hailgrid.llm.words import SLICE_BYTES
 from hailgrid.operators.skew import join_skewed
 from hailgrid.workspace import materialize, materialize_counted, materialize_measured
 
-# What a text costs a tile besides its shingles, counted in shingles.
-_TEXT_OVERHEAD = 1000
+# What a text costs a tile besides its shingles, counted in shingles. It bounds a tile's pairs.
+_TEXT_OVERHEAD = 4000
 # Pairs whose signatures agree less than the threshold by this many deviations are not verified.
 _SCREEN_DEVIATIONS = 5
 _FEW_BLOCKS = 3

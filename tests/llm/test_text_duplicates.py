@@ -70,7 +70,7 @@ def texts() -> list[str]:
     return [" ".join(text) for text in made]
 
 
-@pytest.mark.parametrize("limits", [Limits(), Limits(9000, 60, 0)], ids=["roomy", "tight"])
+@pytest.mark.parametrize("limits", [Limits(), Limits(36_000, 60, 0)], ids=["roomy", "tight"])
 def test_classes_equal_those_of_comparing_all_pairs(spark, texts, limits):
     bags = [shingles(text) for text in texts]
     linked = np.array([[(a & b).total() >= 0.8 * (a | b).total() for a in bags] for b in bags])
