@@ -76,7 +76,8 @@ def near_duplicate_classes(
     what links connect. Its id is its lowest document id, the one that is `kept`. Case and white
     space do not matter. A text shorter than a shingle is linked only with texts of the same words,
     and all null and blank texts form one class. Repeated rows are all returned and counted. A null
-    id is the class id only if the class has no other.
+    id is the class id only if the class has no other. Texts may be of any length, and an empty
+    table gives an empty result.
     """
     grouped = _grouped_texts(docs, similarity, limits, text, doc_id)
     rows = materialize(docs.select(doc_id, _digest(text)).toDF("id", "digest"))
