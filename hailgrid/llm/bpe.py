@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import offsets_of, ranges, text_slices
 from hailgrid.llm.frames import broadcast_model, called_once, spare_names
+from hailgrid.llm.pre_tokens import split_text
 from hailgrid.llm.rank_queue import RankQueue
 
 # The pattern that cuts a text into pre-tokens for the GPT-2 family of vocabularies.
@@ -77,7 +78,7 @@ class Vocabulary:
 
     def _pre_tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[bytes]]:
         """Each text as numbers of pre-tokens, and the distinct pre-tokens by number."""
-        split = partial(regex.compile(self.pattern).findall, concurrent=False)
+        split = partial(split_text, regex.compile(self.pattern))
         numbers = defaultdict(count().__next__)
         numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
         return numbered, [piece.encode() for piece in numbers]

@@ -47,6 +47,16 @@ def test_any_texts_get_the_published_ids(vocabulary, expected_ids, texts):
     assert vocabulary.encode(texts).to_pylist() == [expected_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_of_the_published_class(vocabulary, expected_ids, plane):
+    codes = range(plane << 16, plane + 1 << 16)
+    # An apostrophe joins a symbol before it, but not a letter or a number.
+    pieces = [f"{chr(code)}'s" for code in codes if not 0xD800 <= code <= 0xDFFF]
+    texts = ["\n".join(pieces[start : start + 256]) for start in range(0, len(pieces), 256)]
+    for text, ids in zip(texts, vocabulary.encode(texts).to_pylist(), strict=True):
+        assert ids == expected_ids(text)
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_ranks_in_any_order_merge_lowest_and_leftmost_first(seed):
     rng = random.Random(seed)
