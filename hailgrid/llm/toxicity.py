@@ -33,9 +33,8 @@ class ToxicitySettings:
     steps: int = 240
     batch_rows: int = 24
     learning_rate: float = 0.02
-    embedding_rate: float = 0.5
-    # The share of words hidden in training, so that a text is not recognised by many words only.
-    word_dropout: float = 0.25
+    # Embeddings that move much faster learn a small sample by heart.
+    embedding_rate: float = 0.1
     # The share of words that training shows by their characters alone, as if they were new.
     unknown_words: float = 0.05
     seed: int = 0
@@ -71,7 +70,7 @@ class WindowScorer:
             fold = folds[rng.choice(len(folds), p=chances / chances.sum())]
             in_fold = chances * (folds == fold)
             batch = rng.choice(len(folds), settings.batch_rows, p=in_fold / in_fold.sum())
-            sequence, offsets = self._thinned(texts, batch, rng)
+            sequence = texts.sequence[ranges(texts.offsets[batch], n_words[batch])]
             used, sequence = np.unique(sequence, return_inverse=True)
             grams = gram_rows[ranges(texts.gram_offsets[used], n_grams[used])]
             known = rng.random(len(used)) >= settings.unknown_words
@@ -80,7 +79,7 @@ class WindowScorer:
                 (self.grams, grams, offsets_of(n_grams[used])),
             ]
             inputs = np.hstack([table.inputs(*rows, fold) for table, *rows in features])
-            _, worst = self._worst_windows(inputs, sequence, offsets)
+            _, worst = self._worst_windows(inputs, sequence, offsets_of(n_words[batch]))
             labels = targets[batch].astype(np.float32)
             gradients, by_inputs = self.network.gradients(inputs, worst, labels)
             pace = 1 - step / settings.steps
@@ -96,16 +95,6 @@ class WindowScorer:
         inputs = np.hstack([self.words.inputs(*words, None), self.grams.inputs(*grams, None)])
         return self._worst_windows(inputs, texts.sequence, np.unique(texts.offsets))[0]
 
-    def _thinned(
-        self, texts: Spelling, batch: np.ndarray, rng: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        n_words = texts.offsets[batch + 1] - texts.offsets[batch]
-        firsts = offsets_of(n_words)[:-1]
-        shown = rng.random(n_words.sum()) >= self.settings.word_dropout
-        shown[firsts] = True
-        sequence = texts.sequence[ranges(texts.offsets[batch], n_words)[shown]]
-        return sequence, offsets_of(np.add.reduceat(shown, firsts, dtype=np.int64))
-
     def _worst_windows(
         self, inputs: np.ndarray, sequence: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
