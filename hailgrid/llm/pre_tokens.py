@@ -30,7 +30,8 @@ _LATER = re.compile(rf"[\u0558-\U0010ffff](?<=[{_LATER_LETTERS}{_LATER_NUMBERS}]
 _NEVER_ASSIGNED = "\uffff"
 
 
-def split_text(pattern: regex.Pattern, text: str) -> list[str]:
+# The annotation is quoted because it travels to the executors, and that class cannot be pickled.
+def split_text(pattern: "regex.Pattern", text: str) -> list[str]:
     """All matches of a pattern without groups, with later characters counting as unassigned."""
     masked, n_later = _LATER.subn(_NEVER_ASSIGNED, text)
     if not n_later:
