@@ -10,6 +10,7 @@ from hailgrid.dispatch.drawn import DrawnPositions
 from hailgrid.dispatch.policy import GREEDY, DispatchPolicy
 from hailgrid.dispatch.retries import request_histories
 from hailgrid.operators import batches
+from hailgrid.operators.candidates import Candidates
 from hailgrid.plans import streams
 from tests.brute_force import batch_costs, check_outcomes, greedy, grouped
 from tests.support import at, bag, records, rows, table
@@ -40,6 +41,44 @@ def test_a_request_is_carried_until_served_replaced_or_too_old(
     )
 
 
+def test_retries_that_cannot_happen_do_not_make_a_batch_too_large(
+    town, index, tmp_path, monkeypatch
+):
+    for driverid in range(100):
+        town.driver(driverid, 1.125 + driverid / 128)
+    for riderid in range(120):
+        town.rider(riderid, 1.5, second=120 * (riderid // 20) + 10)
+    town.statuses += [(driverid, at(730), True) for driverid in range(5)]
+    town.rider(999, 30, second=730)
+
+    monkeypatch.delattr("hailgrid.dispatch.replay.match_batches")
+    policy = DispatchPolicy(GREEDY, task_pairs=20 * 100, max_wait_seconds=600)
+    histories = request_histories(town.replay(index, tmp_path, policy), 600)
+    assert Counter((row.outcome, row.attempts) for row in histories.collect()) == {
+        ("matched", 1): 100,
+        ("matched", 2): 5,
+        ("no_driver", 2): 15,
+        ("outside_zones", 0): 1,
+    }
+
+
+def test_the_batches_of_an_hour_share_their_lanes_unless_those_are_many(town, index):
+    town.driver(1, 1.5)
+    town.leg(1, 2, 40, 10)
+    for lon, second in [(2.5, 10), (3.5, 130), (2.5, 3610)]:
+        town.rider(1, lon, second)
+    candidates = Candidates(*batches.stored_batches(*town.logs(), index), town.travel_times())
+
+    def periods(most_lanes):
+        lanes = candidates.shared_lanes(most_lanes)
+        lanes = lanes.selectExpr("batch_time", "until", "inline(lanes)")
+        return rows(lanes, "batch_time", "until", "destid", "fallback")
+
+    later = at(3720), at(3720), 2, 399996
+    assert periods(9) == bag((at(120), at(240), 2, 70), (at(120), at(240), 3, 399996), later)
+    assert periods(8) == bag((at(120), at(120), 2, 70), (at(240), at(240), 3, 399996), later)
+
+
 def test_retries_of_the_logs_equal_a_sequential_dispatch(spark, four_cities, logged):
     riders, pool, times = logged
     pools, sent_at, carried, fates = grouped(pool, "batch_time", "city"), {}, [], {}
