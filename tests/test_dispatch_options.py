@@ -9,6 +9,7 @@ from hailgrid import schemas
 from hailgrid.dispatch.drawn import DrawnPositions
 from hailgrid.dispatch.policy import GREEDY, DispatchPolicy
 from hailgrid.dispatch.retries import request_histories
+from hailgrid.dispatch.spans import cut_into_spans
 from hailgrid.operators import batches
 from hailgrid.operators.candidates import Candidates
 from hailgrid.plans import streams
@@ -147,3 +148,36 @@ def test_a_drawn_position_lasts_until_a_match_or_a_ping(spark, town, index, tmp_
         n_rides[row["driverid"]] += row["outcome"] == "matched"
     assert set(draws.values()) == {"west", "east", "far", "lost"}
     assert any(cell != draws[driverid, 0] for (driverid, _), cell in draws.items())
+
+
+def test_the_cells_are_not_read_again_for_every_window(spark, town, index, tmp_path, monkeypatch):
+    cells = [(name, "weekday", 1, 0.5, lon) for name, lon in [("west", 1.25), ("east", 2.5)]]
+    drawn = DrawnPositions(table(spark, schemas.CELLS, cells), index)
+    for window in range(4):
+        town.statuses.append((1, at(120 * window + 5), True))
+        town.rider(window, 1.5, second=120 * window + 10)
+    free_in_zones, files_read = drawn.free_in_zones, []
+
+    def watched(*tables):
+        free = free_in_zones(*tables)
+        files_read.append(set(free.inputFiles()))
+        return free
+
+    monkeypatch.setattr(drawn, "free_in_zones", watched)
+    outcomes = town.replay(index, tmp_path, DispatchPolicy(GREEDY), drawn)
+    assert rows(outcomes, "riderid", "driverid") == bag(*((window, 1) for window in range(4)))
+    assert [files & set(drawn._centres.inputFiles()) for files in files_read] == [set()] * 4
+
+
+def test_crowded_and_other_regions_share_a_job_when_both_go_window_by_window(town, index):
+    for driverid in range(10):
+        town.driver(driverid, 1.5)
+    for window in range(5):
+        town.statuses.append((99, at(120 * window + 5), True))
+        town.rider(1, 1.5, second=120 * window + 10)
+        town.rider(2, 50.5, second=120 * window + 10)
+    riders, pool = batches.stored_batches(*town.logs(), index, everyone=True)
+    zones = Candidates(riders, pool.where("city IS NOT NULL"), town.travel_times()).zones
+    spans, regions = cut_into_spans(zones, pool, 100)
+    assert regions.crowded.count() == 1
+    assert [(span.last - span.first, span.crowded) for span in spans] == [(0, None)] * 5
