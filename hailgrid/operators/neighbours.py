@@ -1,9 +1,9 @@
 """Exact nearest drivers, without comparing a rider with the whole of a large pool.
 
-Each batch's drivers are sorted along a space-filling curve and packed into a balanced tree of
+A large pool's drivers are sorted along a space-filling curve and packed into a balanced tree of
 bounding boxes. All riders descend it together. At each level, the boxes in view guarantee k drivers
 within some distance, the rider's *reach*, and only the boxes whose nearest edge is within reach are
-opened.
+opened. A small pool is a single leaf, so its riders and drivers are shuffled only once.
 """
 
 from collections.abc import Callable
@@ -13,16 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.geometry import planar_length
-from hailgrid.operators.batches import BATCH
+from hailgrid.operators.batches import BATCH, batch_counts
 from hailgrid.operators.ordering import number_rows
 from hailgrid.operators.skew import join_skewed
-from hailgrid.workspace import materialize, materialize_measured
+from hailgrid.workspace import materialize, materialize_measured, shuffle_width
 
 FANOUT = 12
+# Up to this many drivers, looking at all of them costs less than building and descending a tree.
+SMALL_POOL = 512
 # With more riders than this in a batch, the boxes that most of them open are broadcast.
 CROWDED_BATCH = 100_000
 
 _NODE = [*BATCH, "node"]
+_DRIVER = ("driverid", "movement_id AS sourceid", "lat AS driver_lat", "lon AS driver_lon")
+_AXES = ("lon", "lat")
 _ROUNDING_SLACK = 1e-9
 # The shifts and masks that move the 32 bits of a number to every second place.
 _SPREADING = {
@@ -70,34 +74,71 @@ def drivers_in_view(
     metric: Metric = Metric(),
     fanout: int = FANOUT,
     crowded_batch: int = CROWDED_BATCH,
+    small_pool: int = SMALL_POOL,
 ) -> DataFrame:
     """Every pair that the search looks at, with its `distance` and the rider's `reach`."""
-    riders = riders.where("city IS NOT NULL")
-    most_riders = riders.groupBy(*BATCH).count().agg(F.max("count")).first()[0] or 0
-
-    def opened(view: DataFrame, level: DataFrame) -> DataFrame:
-        if most_riders <= crowded_batch:
-            joined = view.join(level, _NODE)
-        else:
-            view = materialize(view)
-            visited = materialize(level.join(view.groupBy(*_NODE).count(), _NODE))
-            joined = join_skewed(view, visited, _NODE, "count")
-        return joined.select(*view.drop("node").columns, F.inline("children"))
-
-    view = riders.selectExpr(
+    is_large = f"n_drivers > {small_pool} OR n_riders > {crowded_batch}"
+    large, measured = materialize_measured(
+        batch_counts(riders, drivers).where(is_large), most_riders=F.max("n_riders")
+    )
+    view = riders.where("city IS NOT NULL").selectExpr(
         *BATCH,
         "riderid",
         "movement_id AS destid",
         "lat AS pickup_lat",
         "lon AS pickup_lon",
         "double('inf') AS reach",
-        "0L AS node",
     )
+
+    def sides(how: str) -> list[DataFrame]:
+        return [side.join(large, list(BATCH), how) for side in (view, drivers)]
+
+    if measured["most_riders"] is None:
+        pairs = _in_one_leaf(view, drivers, k, metric)
+    else:
+        crowded = measured["most_riders"] > crowded_batch
+        pairs = _in_one_leaf(*sides("left_anti"), k, metric).unionByName(
+            _down_the_tree(*sides("left_semi"), k, metric, fanout, crowded)
+        )
+    distance = metric.length(F.expr("pickup_lon - driver_lon"), F.expr("pickup_lat - driver_lat"))
+    return pairs.withColumn("distance", distance)
+
+
+def _in_one_leaf(view: DataFrame, drivers: DataFrame, k: int, metric: Metric) -> DataFrame:
+    def way_from(driver: Column) -> Column:
+        east, north = (F.col(f"pickup_{axis}") - driver[f"driver_{axis}"] for axis in _AXES)
+        return metric.length(east, north)
+
+    pools = (
+        drivers.repartition(shuffle_width(drivers), *BATCH)
+        .groupBy(*BATCH)
+        .agg(F.expr(f"collect_list(struct({', '.join(_DRIVER)})) AS children"))
+    )
+    sure = F.get(F.sort_array(F.transform("children", way_from)), k - 1)
+    return (
+        view.join(pools.hint("merge"), list(BATCH))
+        .withColumn("reach", F.least("reach", sure + (metric.slack + _ROUNDING_SLACK)))
+        .select(*view.columns, F.inline("children"))
+    )
+
+
+def _down_the_tree(
+    view: DataFrame, drivers: DataFrame, k: int, metric: Metric, fanout: int, crowded: bool
+) -> DataFrame:
+    def opened(view: DataFrame, level: DataFrame) -> DataFrame:
+        if crowded:
+            view = materialize(view)
+            visited = materialize(level.join(view.groupBy(*_NODE).count(), _NODE))
+            joined = join_skewed(view, visited, _NODE, "count")
+        else:
+            joined = view.join(level, _NODE)
+        return joined.select(*view.drop("node").columns, F.inline("children"))
+
+    view = view.selectExpr("*", "0L AS node")
     leaves, *upper_levels = _tree(drivers, k, fanout)
     for level in reversed(upper_levels):
         view = _within_reach(opened(view, level), k, metric).select(view.columns)
-    distance = metric.length(F.expr("pickup_lon - driver_lon"), F.expr("pickup_lat - driver_lat"))
-    return opened(view, leaves).withColumn("distance", distance)
+    return opened(view, leaves)
 
 
 def _tree(drivers: DataFrame, k: int, fanout: int) -> list[DataFrame]:
@@ -118,8 +159,7 @@ def _tree(drivers: DataFrame, k: int, fanout: int) -> list[DataFrame]:
     points = placed.selectExpr(
         "*", "place - 1 AS node", "1 AS n_drivers", "lon west", "lon east", "lat south", "lat north"
     )
-    driver = "driverid", "movement_id AS sourceid", "lat AS driver_lat", "lon AS driver_lon"
-    leaves, measured = materialize_measured(parents(points, *driver), last=F.max("node"))
+    leaves, measured = materialize_measured(parents(points, *_DRIVER), last=F.max("node"))
     levels, last = [leaves], measured["last"]
     while last:
         levels.append(parents(levels[-1], "node", "n_drivers", "west", "south", "east", "north"))

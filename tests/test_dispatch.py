@@ -298,6 +298,25 @@ def test_riders_in_the_outskirts_do_not_meet_the_whole_centre(spark, k, metric):
     assert many < 1.4 * few < 200
 
 
+def test_small_pools_stay_out_of_the_tree_and_find_the_same_drivers(spark, monkeypatch):
+    def people(name, n, n_in_villages):
+        return spark.range(n).selectExpr(
+            "timestamp_seconds(0) AS batch_time",
+            f"IF(id < {n_in_villages}, string(id % 7), 'capital') AS city",
+            f"id AS {name}",
+            "1L AS movement_id",
+            f"round(sin(id * {n}), 1) AS lat",
+            "round(cos(id * id), 1) AS lon",
+        )
+
+    sides = people("riderid", 40, 20), people("driverid", 632, 32)
+    through_tree = rows(neighbours.nearest_drivers(*sides, small_pool=0))
+    tree = Mock(wraps=neighbours._tree)
+    monkeypatch.setattr(neighbours, "_tree", tree)
+    assert rows(neighbours.nearest_drivers(*sides)) == through_tree
+    assert rows(tree.call_args.args[0].groupBy("city").count()) == bag(("capital", 600))
+
+
 def test_logged_batches_are_dispatched_optimally(spark, four_cities, logged):
     outcomes = records(queries.dispatch_batch(spark, four_cities))
     check_outcomes(outcomes, *logged, "min cost", retire=False)
