@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from hailgrid import schemas
 from hailgrid.filesystem import Folder
 from hailgrid.sources.stores import no_rows
+from hailgrid.workspace import shuffle_width
 
 # Quotes inside a quoted field are doubled, as in RFC 4180.
 DELIMITED = {"header": True, "escape": '"'}
@@ -49,7 +50,10 @@ def read_boundary_files(spark: SparkSession, path: str) -> DataFrame:
     if not any(name.startswith("city=") for name in Folder(spark, path).names(must_exist=True)):
         return no_rows(spark, StructType.fromDDL(schemas.ZONE_FILES))
     reader = spark.read.schema("geojson STRING, city STRING, file_id BIGINT")
-    return reader.text(path, wholetext=True).select("file_id", "city", "geojson").fillna("", "city")
+    # Spark counts each small file as several megabytes, and would start a task for every few.
+    files = reader.text(path, wholetext=True)
+    files = files.coalesce(max(shuffle_width(files), spark.sparkContext.defaultParallelism))
+    return files.select("file_id", "city", "geojson").fillna("", "city")
 
 
 def _delimited(spark: SparkSession, multiline: bool = False) -> DataFrameReader:

@@ -15,7 +15,7 @@ from hailgrid.sources.base_tables import BaseTables, refresh_travel_times, upser
 from hailgrid.sources.stores import SnapshotTable
 from tests.brute_force import parse_wkt
 from tests.raw_files import RING, collection, feature, write_raw_folder
-from tests.support import bag, rows, square, table, zone_table
+from tests.support import bag, rows, settings, square, table, zone_table
 
 
 def test_all_four_deliveries_load_and_a_rerun_changes_nothing(spark, tmp_path):
@@ -47,6 +47,18 @@ def test_all_four_deliveries_load_and_a_rerun_changes_nothing(spark, tmp_path):
     )
 
 
+def test_many_small_boundary_files_do_not_get_a_task_each(spark, tmp_path):
+    n_files = 5 * spark.sparkContext.defaultParallelism + 20
+    for file_id in range(n_files):
+        folder = tmp_path / "city=a" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        (folder / "map.geojson").write_text(f"[{file_id}]")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        files = deliveries.read_boundary_files(spark, str(tmp_path))
+        assert files.rdd.getNumPartitions() <= n_files / 5
+        assert rows(files) == bag(*((n, "a", f"[{n}]") for n in range(n_files)))
+
+
 def test_a_missing_boundary_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
     assert deliveries.read_boundary_files(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):
