@@ -230,6 +230,21 @@ def test_replay_mixes_spans_and_batches_too_large_for_a_task(town, index, tmp_pa
     check_outcomes(records(outcomes), *map(records, sides), times, name, retire=True)
 
 
+def test_a_run_of_oversize_windows_keeps_its_estimates(town, index, tmp_path):
+    for driverid in range(6):
+        town.driver(driverid, 2.5 + driverid % 4)
+    for source in range(2, 6):
+        town.leg(source, 1, 1000 - 100 * source, 10)
+        town.rider(source, 1.5, second=120 * source)
+    sides = batches.stored_batches(*town.logs(), index)
+    spans, _ = cut_into_spans(Candidates(*sides, town.travel_times()).zones, sides[1], 8)
+    assert [span.fits_tasks for span in spans] == [False] * 4
+
+    outcomes = town.replay(index, tmp_path, DispatchPolicy(GREEDY, task_pairs=8))
+    times = {leg[:3]: leg[3:5] for leg in town.times}
+    check_outcomes(records(outcomes), *map(records, sides), times, "greedy", retire=True)
+
+
 def test_cities_that_keep_exchanging_drivers_are_replayed_together(town, index, tmp_path):
     chance = random.Random(2)
     for driverid in range(20):
